@@ -31,3 +31,9 @@ def literal(value: str | int | float | date | None) -> str:
 def literals(values: Iterable[str | int | float | date | None]) -> str:
     """Comma-separated literals, for `IN (...)`, `array(...)` or `struct(...)`."""
     return ", ".join(literal(value) for value in values)
+
+
+def over(*keys: str, order: str | None = None) -> str:
+    """The window clause for rows with the same keys: all of them, or with an `order`, those up to this one."""
+    ordering = f" ORDER BY {order}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(keys)}{ordering})"

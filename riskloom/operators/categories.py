@@ -10,9 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskloom.domain import HCC, MEMBER_YEAR, V28
-from riskloom.functions.columns import assigned, literals, named
+from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.operators.periods import SPELL, Calendar
-from riskloom.operators.relational import over
 from riskloom.sources.value_sets import ValueSets
 
 # In V28 this heart-failure HCC only counts together with one of the others.

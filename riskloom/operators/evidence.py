@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import CLAIM, DISEASE, HCC, MEMBER
-from riskloom.functions.columns import assigned, literals, named
+from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import FACTOR_SEGMENT_CODE, version_in_force
 from riskloom.operators.conditions import with_descriptions
 from riskloom.operators.factors import scorable_members
-from riskloom.operators.relational import over
 from riskloom.sources.value_sets import NO_HIERARCHY, ValueSets
 
 HCC_TYPES = ("coded", "captured", "suspect")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.domain import HCC, MEMBER
-from riskloom.functions.columns import assigned, literals, named
+from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import version_in_force
 from riskloom.operators.evidence import COLLECTION_YEAR, HIERARCHY, LEDGER_KEY, with_providers
-from riskloom.operators.relational import first_per_key, join_nulls_equal, over
+from riskloom.operators.relational import first_per_key, join_nulls_equal
 from riskloom.sources.value_sets import NO_HIERARCHY
 
 CLOSED_BY_HIGHER = "closed - higher coefficient hcc in hierarchy group"

@@ -42,12 +42,15 @@ class Calendar:
             return 0
         return self.last_month if payment_year == self.last_payment_year else 12
 
-    def narrowed(self, payment_years: range) -> "Calendar":
-        """The part of this calendar that lies within some consecutive payment years."""
-        first = max(self.first_payment_year, payment_years.start)
-        last = min(self.last_payment_year, payment_years.stop - 1)
+    def narrowed(self, first: int, last: int) -> "Calendar":
+        """The part of this calendar from one payment year through another."""
+        first, last = max(self.first_payment_year, first), min(self.last_payment_year, last)
         return Calendar(first, last, self.months_of(last)) if first <= last else Calendar()
 
+    def completed(self) -> "Calendar":
+        """The payment years that have all twelve periods."""
+        return self if self.last_month == 12 else self.narrowed(self.first_payment_year, self.last_payment_year - 1)
+
     @property
     def final_month(self) -> str:
         """SQL for the month number of the last period of a row's `payment_year`."""

@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.domain import HCC, MEMBER_YEAR
-from riskloom.functions.columns import named
+from riskloom.domain import HCC, MEMBER_YEAR, PAYER_YEAR
+from riskloom.functions.columns import named, over
 from riskloom.operators.gaps import INELIGIBLE, NEW, OPEN
-from riskloom.operators.relational import over
-
-PAYER_YEAR = ("payer", "data_source", "payment_year")
 
 # Every measure is given without gaps that rest on a suspect, and for all gaps.
 _POPULATIONS = {"no_suspects_": "gap_suspect = 0", "": "true"}
@@ -56,7 +53,7 @@ def annual_rates(monthly: DataFrame) -> DataFrame:
 
 def year_to_date_rates(monthly: DataFrame) -> DataFrame:
     """Running counts, and the share of the whole year's gaps that was closed by each month."""
-    so_far = f"OVER (PARTITION BY {', '.join(PAYER_YEAR)} ORDER BY payment_year_month)"
+    so_far = over(*PAYER_YEAR, order="payment_year_month")
     return monthly.select(
         *PAYER_YEAR,
         "payment_year_month",

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import literals, named
+from riskloom.functions.columns import literals, named, over
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,15 +37,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
 
     Spark cuts each key down to `count` rows per task before the shuffle, so a huge key is harmless.
     """
-    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    position = f"row_number() {over(*keys, order=order)}"
     return rows.selectExpr("*", f"{position} AS _position").where(f"_position <= {count}").drop("_position")
 
 
-def over(*keys: str) -> str:
-    """The SQL window clause that spans all rows with the same keys."""
-    return f"OVER (PARTITION BY {', '.join(keys)})"
-
-
 def symmetric_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Distinct rows that only one side has, with `is_expected` telling which; nulls are equal.
 

@@ -7,10 +7,9 @@ in its key, so all of them reuse the partitioning that the factors arrive in.
 from pyspark.sql import DataFrame
 
 from riskloom.domain import MEMBER_YEAR, V24, V28
-from riskloom.functions.columns import assigned, named
+from riskloom.functions.columns import assigned, named, over
 from riskloom.functions.numbers import MILLION, as_double, rounded_quotient
 from riskloom.operators.periods import SPELL
-from riskloom.operators.relational import over
 from riskloom.sources.value_sets import ValueSets
 
 SCORE_CONTEXT = ("risk_model_code", "enrollment_status", "enrollment_status_default", "orec_default")
@@ -73,8 +72,8 @@ def with_member_months(scores: DataFrame, months_by_year: DataFrame) -> DataFram
 
 def total_scores(type_scores: DataFrame) -> DataFrame:
     """Scores per spell: the sum of the factor types' scores, which are already rounded."""
-    sums = named(**{name: f"sum({name})" for name in _SUMMED_SCORES})
-    return type_scores.groupBy(*_SCORED_SPELL, "member_months").agg(*sums)
+    spell = [name for name in type_scores.columns if name not in (*_SUMMED_SCORES, "factor_type")]
+    return type_scores.groupBy(*spell).agg(*named(**{name: f"sum({name})" for name in _SUMMED_SCORES}))
 
 
 def finish_scores(scores: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from riskloom.domain import CLINICAL_PAYER, MEMBER
-from riskloom.functions.columns import literal, literals, named
+from riskloom.functions.columns import literal, literals, named, over
 from riskloom.operators.clinical import CODE
-from riskloom.operators.relational import first_per_key, over, stacked
+from riskloom.operators.relational import first_per_key, stacked
 from riskloom.sources.value_sets import ValueSets
 
 COMPLICATED_DIABETES_HCC = "37"

@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from riskloom.domain import HCC, MEMBER, MEMBER_YEAR
+from riskloom.domain import HCC, MEMBER, MEMBER_YEAR, PAYER_YEAR
 from riskloom.operators.checks import Rule, accepted_values, not_null
 from riskloom.operators.evidence import HCC_SOURCES, HCC_TYPES
 from riskloom.operators.factors import FACTOR_TYPES
 from riskloom.operators.gaps import GAP_STATUSES, INELIGIBLE
-from riskloom.operators.recapture_rates import PAYER_YEAR
 from riskloom.options import RunOptions
 from riskloom.plans.recapture import recapture_inputs
 from riskloom.plans.risk import RISK_INPUTS

@@ -31,14 +31,16 @@ class RecapturePlan(Plan):
         """Supplies mapped conditions and suspects."""
         return SuspectPlan(self.inputs, self.options, self.values)
 
+    @cached_property
+    def coded_evidence(self) -> DataFrame:
+        """Billed HCCs, flagged where their claim is eligible."""
+        eligible_claims = encounters.eligible_claims(self.risk.eligible_lines, self.inputs["diagnoses"])
+        return evidence.coded_evidence(self.suspecting.mapped_conditions, eligible_claims, self.values)
+
     @cached_property
     def evidence(self) -> DataFrame:
         """Coded, suspected and, if switched on, supplied HCCs."""
-        eligible_claims = encounters.eligible_claims(self.risk.eligible_lines, self.inputs["diagnoses"])
-        found = [
-            evidence.coded_evidence(self.suspecting.mapped_conditions, eligible_claims, self.values),
-            evidence.suspected_evidence(self.suspecting.brief_findings),
-        ]
+        found = [self.coded_evidence, evidence.suspected_evidence(self.suspecting.brief_findings)]
         if self.options.use_supplied_hccs:
             found.append(evidence.supplied_evidence(self.inputs["supplied_hccs"]))
         return stacked(found)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from riskloom.domain import MEMBER, PERIOD
+from riskloom.functions.columns import assigned
 from riskloom.functions.numbers import as_double
 from riskloom.operators import categories, encounters, enrollment, factors, scores, staging
 from riskloom.operators.periods import Calendar, by_period
@@ -32,11 +33,25 @@ class RiskPlan(Plan):
         """The collection periods. Finding them reads one column of the claims."""
         return Calendar.from_claims(self.inputs["medical_claims"])
 
+    def _within(self, calendar: Calendar) -> "RiskPlan":
+        plan = RiskPlan(self.inputs, self.options, self.values)
+        plan.calendar = calendar
+        return plan
+
     def for_years(self, first: int, last: int | None = None) -> "RiskPlan":
-        """The same plan for some payment years only. Other years' claims are skipped at the scan."""
-        narrowed = RiskPlan(self.inputs, self.options, self.values)
-        narrowed.calendar = self.calendar.narrowed(range(first, (last or first) + 1))
-        return narrowed
+        """The plan for one payment year or a run of them. Other years' claims are skipped at the scan."""
+        return self._within(self.calendar.narrowed(first, last or first))
+
+    def for_complete_years(self, first: int, last: int | None = None) -> "RiskPlan":
+        """Like `for_years`, without a payment year whose claims don't reach December yet."""
+        return self._within(self.calendar.completed().narrowed(first, last or first))
+
+    def at_year_end(self) -> "RiskPlan":
+        """The plan with members, factors and scores for just the last period of each payment year."""
+        plan = self._within(self.calendar)
+        final = self.demographics.where(f"last_month = {self.calendar.final_month}")
+        plan.demographics = final.withColumns(assigned(first_month="last_month"))
+        return plan
 
     @cached_property
     def enrolled_years(self) -> DataFrame:
@@ -93,13 +108,6 @@ class RiskPlan(Plan):
         """Scorable members with their paid HCCs."""
         return factors.member_spells(self.demographics, self.coded_years, self.values)
 
-    @cached_property
-    def year_end_members(self) -> DataFrame:
-        """`member_spells` for just the last period of each payment year."""
-        at_year_end = self.demographics.where(f"last_month = {self.calendar.final_month}")
-        last_period = at_year_end.drop("first_month").selectExpr("*", "last_month AS first_month")
-        return factors.member_spells(last_period, self.coded_years, self.values)
-
     @cached_property
     def factor_spells(self) -> DataFrame:
         """Every labelled coefficient of every spell."""

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.domain import V28
 from riskloom.options import RunOptions
 from riskloom.plans.build import RUN_STAMP, Warehouse, build_marts
 from riskloom.plans.recapture import RecapturePlan, recapture_inputs
@@ -38,6 +39,12 @@ def recapture_plan(spark: SparkSession, folder: str, *required: str) -> Recaptur
     return RecapturePlan(Inputs(spark, folder).require(*(required or recapture_inputs(OPTIONS))), OPTIONS)
 
 
+def v28_hcc_sets(spark: SparkSession, folder: str, first_year: int, last_year: int | None = None) -> DataFrame:
+    """Each member's paid V28 HCCs on December 31, for one payment year or a run of them."""
+    plan = risk_plan(spark, folder, *CODING_INPUTS).for_complete_years(first_year, last_year)
+    return plan.year_end_hccs.where(f"model_version = '{V28}'")
+
+
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared folder."""
     return Warehouse(spark, fresh_location(spark, "marts"))

@@ -3,7 +3,7 @@
 WITH latest AS (
     SELECT *, year(recorded_date) AS recorded_year, format('{} ({}) on {}', concept_name, code, recorded_date) AS text
     FROM prepared_conditions JOIN concept_codes USING (code_type, code)
-    WHERE concept SIMILAR TO 'diabetes|chronic kidney disease, stage [12]'
+    WHERE concept IN ('diabetes', 'chronic kidney disease, stage 1', 'chronic kidney disease, stage 2')
     QUALIFY row_number() OVER (PARTITION BY person_id, payer, data_source, concept = 'diabetes'
                                ORDER BY recorded_date DESC NULLS LAST, code DESC, concept_name) = 1
 )

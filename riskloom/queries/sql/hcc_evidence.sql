@@ -7,7 +7,7 @@ WITH found AS (
     FROM condition_hccs
     LEFT JOIN (SELECT DISTINCT person_id, payer, data_source, claim_id, 1 AS backed FROM eligible_conditions_monthly)
         USING (person_id, payer, data_source, claim_id)
-    WHERE hcc_code IS NOT NULL AND lower(condition_type) SIMILAR TO '(billing|discharge)_diagnosis'
+    WHERE hcc_code IS NOT NULL AND lower(condition_type) IN ('billing_diagnosis', 'discharge_diagnosis')
     UNION
     SELECT person_id, payer, data_source, suspect_date, model_version, NULL, hcc_code, hcc_description,
            1, 1, reason, 'suspect'

@@ -2,8 +2,8 @@
 -- uses: member_enrollment
 WITH coded AS (
     SELECT *, original_reason_entitlement_code AS entitlement,
-           CASE WHEN dual_status_code SIMILAR TO '0[248]' THEN 'Full'
-                WHEN dual_status_code SIMILAR TO '0[1356]' THEN 'Partial' ELSE 'Non' END AS dual_status,
+           CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
+                WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
            ['0-34', '35-44', '45-54', '55-59', '60-64', '65-69', '70-74', '75-79', '80-84', '85-89', '90-94', '>=95'][
                len([low FOR low IN [0, 35, 45, 55, 60, 65, 70, 75, 80, 85, 90, 95] IF low <= age])] AS band
     FROM member_enrollment

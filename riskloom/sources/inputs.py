@@ -6,6 +6,9 @@ from riskloom.session import concurrently
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.schemas import SCHEMAS, conform
 
+# By default a stream ignores files dated a week before the newest it has seen. Late files must count.
+_ANY_FILE_AGE = "36500d"
+
 
 class Inputs:
     """Input tables by name, each opened on first use and checked against its declared schema.
@@ -36,6 +39,15 @@ class Inputs:
             raise KeyError(f"input {name} was not given, and there is no folder to read it from")
         return join_path(self._folder, f"{name}.parquet")
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table's files as a stream, oldest first. The files present now are checked against the schema."""
+        self.require(name)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A stream's path must be a folder or a pattern; as a pattern, it may also match a single file.
+        return reader.parquet(self.path(name).removesuffix("parquet") + "{parquet}")
+
     def require(self, *names: str) -> "Inputs":
         """Open and check tables now, so that a faulty one stops a job before it has done any work."""
         unopened = set(names) - set(self._given) - set(self._opened)

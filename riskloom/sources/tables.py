@@ -53,6 +53,13 @@ class Table:
         names = self._commits.names()
         return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
 
+    def current(self) -> Commit:
+        """The current state, which must exist."""
+        latest = self.latest()
+        if latest is None:
+            raise FileNotFoundError(f"no finished table at {self.location}")
+        return latest
+
     def notes(self) -> dict:
         """What the writer noted with the current state; empty without one."""
         latest = self.latest()
@@ -60,13 +67,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commit = self._current()
+        commit = self.current()
         return self._scan(commit.folders, commit.schema)
 
-    def draft(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+    def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers yet."""
         folder = uuid.uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(self._data(folder))
+        rows.write.parquet(self._data(folder))
         return Draft(folder, self._scan([folder], rows.schema.jsonValue()))
 
     def commit(self, draft: Draft, **notes) -> None:
@@ -88,16 +95,8 @@ class Table:
     def _data(self, folder: str) -> str:
         return join_path(self.location, "data", folder)
 
-    def _current(self) -> Commit:
-        latest = self.latest()
-        if latest is None:
-            raise FileNotFoundError(f"no finished table at {self.location}")
-        return latest
-
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        declared = StructType.fromJson(schema)
-        rows = self.spark.read.schema(declared).parquet(*map(self._data, folders))
-        return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self._data, folders))
 
     def _record(self, previous: Commit | None, folders: list[str], draft: Draft, notes: dict) -> None:
         commit = Commit(previous.number + 1 if previous else 1, folders, draft.rows.schema.jsonValue(), notes)
@@ -117,7 +116,7 @@ class KeyedTable(Table):
         self._max_changes = max_changes
 
     def read(self) -> DataFrame:
-        commit = self._current()
+        commit = self.current()
         rows = self._scan(commit.folders[:1], commit.schema)
         if commit.folders[1:]:
             changes = self._scan(commit.folders[1:], commit.schema)
@@ -125,17 +124,30 @@ class KeyedTable(Table):
             rows = untouched.unionByName(first_per_key(changes, self.key, "_commit DESC"))
         return self._live(rows)
 
-    def rows_matching(self, wanted: DataFrame) -> DataFrame:
-        """Current rows that agree with a row of `wanted`, whose columns are all or part of the key."""
-        commit = self._current()
-        stored = join_nulls_equal(self._scan(commit.folders, commit.schema), wanted, wanted.columns, "left_semi")
-        return self._live(first_per_key(stored, self.key, "_commit DESC") if commit.folders[1:] else stored)
+    def alongside(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """`rows`, plus the current rows that agree with one of them in `on`: the key or a part of it.
+
+        The column `stored` tells the two apart. Reducing the result per key gives what to `merge`.
+        """
+        on = tuple(on or self.key)
+        arrived = rows.selectExpr("*", "false AS stored")
+        commit = self.latest()
+        if commit is None:
+            return arrived
+        wanted = rows.selectExpr(*on).distinct()
+        stored = join_nulls_equal(self._scan(commit.folders, commit.schema), wanted, on, "left_semi")
+        if commit.folders[1:]:
+            stored = first_per_key(stored, self.key, "_commit DESC")
+        return arrived.unionByName(self._live(stored).selectExpr(*rows.columns, "true AS stored"))
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         return self._live(super().replace(rows.selectExpr("*", "false AS _deleted", "0 AS _commit"), **notes))
 
-    def merge(self, changes: DataFrame, delete_where: str = "false", **notes) -> None:
-        """Insert or replace the rows of `changes`, one per key; those that meet `delete_where` delete."""
+    def merge(self, changes: DataFrame, delete_where: str = "false", **notes) -> DataFrame:
+        """Insert or replace the rows of `changes`, one per key; those that meet `delete_where` delete.
+
+        Returns the inserted and replaced rows as they were stored.
+        """
         previous = self.latest()
         number = previous.number + 1 if previous else 1
         draft = self.draft(changes.selectExpr("*", f"{delete_where} AS _deleted", f"{number} AS _commit"))
@@ -143,10 +155,11 @@ class KeyedTable(Table):
         self._record(previous, folders, draft, notes)
         if len(folders) > self._max_changes:
             self.compact()
+        return self._live(draft.rows)
 
     def compact(self) -> None:
         """Fold all merged changes into one full copy."""
-        commit = self._current()
+        commit = self.current()
         if commit.folders[1:]:
             self.replace(self.read(), **commit.notes)
 
