@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from riskloom.domain import HCC, MEMBER_YEAR, V28
 from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.operators.periods import SPELL, Calendar
+from riskloom.operators.relational import spread
 from riskloom.sources.value_sets import ValueSets
 
 # In V28 this heart-failure HCC only counts together with one of the others.
@@ -22,7 +23,7 @@ HEART_SIBLING_HCCS = ("221", "222", "224", "225", "226")
 def first_codings(codings: DataFrame, *detail: str) -> DataFrame:
     """The `first_month` from which each HCC counts for a member-year, optionally per `detail` column."""
     first = codings.groupBy(*MEMBER_YEAR, *HCC, *detail).agg(*named(first_month="month(min(first_date))"))
-    return await_heart_sibling(first, MEMBER_YEAR)
+    return await_heart_sibling(spread(first, MEMBER_YEAR), MEMBER_YEAR)
 
 
 def await_heart_sibling(first: DataFrame, keys: Sequence[str]) -> DataFrame:

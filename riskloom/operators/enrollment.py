@@ -140,16 +140,11 @@ def member_months_by_year(member_months: DataFrame) -> DataFrame:
     Proper months are folded into a bit mask, so a member-year crosses the shuffle as one row and
     not twelve. Only malformed month texts need a distinct count.
     """
-    is_proper = r"year_month RLIKE r'\A[0-9]{4}(0[1-9]|1[0-2])\z'"
+    is_proper = "octet_length(year_month) = 6 AND number >= 100000 AND number % 100 BETWEEN 1 AND 12"
     return (
         member_months.where(r"year_month RLIKE r'\A[0-9]{4}'")
-        .select(
-            "*",
-            *named(
-                calendar_year="try_cast(left(year_month, 4) AS int)",
-                month_bit=f"if({is_proper}, shiftleft(1, try_cast(substring(year_month, 5) AS int)), 0)",
-            ),
-        )
+        .selectExpr("*", "try_cast(year_month AS int) AS number", "try_cast(left(year_month, 4) AS int) AS calendar_year")
+        .selectExpr("*", f"if({is_proper}, shiftleft(1, number % 100), 0) AS month_bit")
         .groupBy(*MEMBER, "calendar_year")
         .agg(
             *named(

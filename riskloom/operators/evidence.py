@@ -8,7 +8,7 @@ so stays small for every member. Decisions are joined back only where claim-leve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.domain import CLAIM, DISEASE, HCC, MEMBER
+from riskloom.domain import CLAIM, DISEASE, HCC, MEMBER, MEMBER_YEAR
 from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import FACTOR_SEGMENT_CODE, version_in_force
 from riskloom.operators.conditions import with_descriptions
@@ -95,8 +95,9 @@ def member_years(demographics: DataFrame, values: ValueSets) -> DataFrame:
     segments = "sort_array(collect_list(struct(last_month, model_version, risk_model_code)), false)"
     return (
         scorable_members(demographics, values, keep_unscored=True)
-        .groupBy(*MEMBER, *named(collection_year="payment_year - 1"))
-        .agg(*named(tracked=f"bool_or({_IS_TRACKED})", segments=segments))
+        .groupBy(*MEMBER_YEAR)
+        .agg(*named(collection_year="payment_year - 1", tracked=f"bool_or({_IS_TRACKED})", segments=segments))
+        .drop("payment_year")
     )
 
 
@@ -154,7 +155,7 @@ def with_providers(rows: DataFrame, medical_claims: DataFrame) -> DataFrame:
     same_member = " AND ".join(f"{key} = line_{key}" for key in MEMBER)
     return (
         rows.selectExpr("*", "coalesce(claim_id, '') AS claim_key")
-        .join(providers, F.expr(f"{same_member} AND claim_key = line_claim_id AND claim_id IS NOT NULL"), "left")
+        .join(providers, F.expr(f"claim_key = line_claim_id AND {same_member} AND claim_id IS NOT NULL"), "left")
         .drop(*(f"line_{key}" for key in CLAIM))
     )
 

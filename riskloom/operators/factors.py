@@ -1,8 +1,9 @@
 """Price members: find every coefficient that applies to each spell.
 
-Each coefficient is set off by one *term* of a spell: its sex and age band, its enrollment, its
-number of HCCs, or one of the HCCs. Listing a spell's terms and joining them once to the factor table
-prices all six factor types in a single pass, without moving the rows.
+The demographic coefficient comes with the cell that makes a member scorable. Every other one belongs
+to a segment and is set off by one *term*: an HCC, the number of HCCs, or the enrollment itself.
+Listing a spell's terms and joining them once to the factor table prices all factor types in a single
+pass, without moving the rows.
 """
 
 from collections.abc import Sequence
@@ -28,69 +29,76 @@ from riskloom.operators.periods import SPELL
 from riskloom.sources.value_sets import ValueSets
 
 
-@dataclass(frozen=True)
-class _Rule:
-    """When a factor type applies: the factor's term is among the spell's, and the condition holds."""
-
-    spell_terms: str
-    factor_term: str
-    condition: str
+def _segment(medicaid: str = "medicaid_status", dual: str = "dual_status", orec: str = "orec") -> str:
+    """A segment as one join key, null if a part is missing. Institutional segments aren't subdivided."""
+    community = f"concat({medicaid}, '/', {dual}, '/', {orec})"
+    return f"concat(enrollment_status, '/', institutional_status, if(institutional_status = 'Yes', '', {community}))"
 
 
-def _same(*attributes: str) -> str:
-    return " AND ".join(f"factor_{attribute} = {attribute}" for attribute in attributes)
-
+@dataclass(frozen=True)
+class _Rule:
+    """A factor applies to a spell in one of its segments that has its term and meets its condition."""
 
-_IN_SEGMENT = f"""
-    {_same('institutional_status')}
-    AND (institutional_status = 'Yes' OR {_same('dual_status', 'orec', 'medicaid_status')})"""
+    spell_terms: str = "hcc_codes"
+    factor_term: str = "hcc_code"
+    factor_segments: tuple[str, ...] = (_segment(),)
+    condition: str = "true"
 
-_IN_DEMOGRAPHIC_CELL = f"""
-    factor_plan_segment <=> if(enrollment_status = 'New' AND institutional_snp_flag = 1, 'C-SNP', NULL)
-    AND CASE enrollment_status
-        WHEN 'Continuing' THEN {_same('dual_status', 'orec', 'medicaid_status', 'institutional_status')}
-        WHEN 'New' THEN {_same('medicaid_status')}
-            AND factor_orec = if(originally_disabled_flag = 'Yes', 'Disabled', 'Aged')
-        ELSE enrollment_status = 'Institutional'
-    END"""
 
 _RULES = {
-    DEMOGRAPHIC: _Rule(
-        spell_terms="array(concat(gender, ' aged ', age_group))",
-        factor_term="concat(factor_gender, ' aged ', factor_age_group)",
-        condition=_IN_DEMOGRAPHIC_CELL,
+    DISEASE: _Rule(condition="enrollment_status != 'New'"),
+    DISEASE_INTERACTION: _Rule(condition="array_contains(hcc_codes, hcc_code_2)"),
+    DISABLED_INTERACTION: _Rule(
+        factor_segments=(
+            _segment("'No'", "'Non'", "'Disabled'"),
+            _segment("'Yes'", "'Full'", "'Disabled'"),
+            _segment("'Yes'", "'Partial'", "'Disabled'"),
+        ),
+        condition="orec = 'Disabled'",
+    ),
+    HCC_COUNT: _Rule(
+        spell_terms="array(concat('count ', if(size(hcc_codes) < 10, string(size(hcc_codes)), '>=10')))",
+        factor_term="concat('count ', nullif(payment_hcc_count, '0'))",
     ),
+    # Members who were first entitled by disability are 65 or over, and so in an 'Aged' segment.
     ENROLLMENT_INTERACTION: _Rule(
-        spell_terms="array(concat('institutional: ', institutional_status))",
-        factor_term="concat('institutional: ', factor_institutional_status)",
-        condition=f"""
+        spell_terms="array('enrollment')",
+        factor_term="'enrollment'",
+        factor_segments=(_segment(orec="'Aged'"),),
+        condition="""
             if(institutional_status = 'Yes',
                medicaid_status = 'Yes',
-               originally_disabled_flag = 'Yes' AND {_same('gender', 'medicaid_status', 'dual_status')})""",
-    ),
-    HCC_COUNT: _Rule(
-        spell_terms="array(concat('count: ', if(size(hcc_codes) < 10, string(size(hcc_codes)), '>=10')))",
-        factor_term="concat('count: ', factor_payment_hcc_count)",
-        condition=f"size(hcc_codes) > 0 AND {_IN_SEGMENT}",
-    ),
-    DISEASE: _Rule(
-        spell_terms="hcc_codes",
-        factor_term="factor_hcc_code",
-        condition=f"{_IN_SEGMENT} AND enrollment_status != 'New'",
-    ),
-    DISEASE_INTERACTION: _Rule(
-        spell_terms="hcc_codes",
-        factor_term="factor_hcc_code",
-        condition=f"{_IN_SEGMENT} AND array_contains(hcc_codes, factor_hcc_code_2)",
-    ),
-    DISABLED_INTERACTION: _Rule(
-        spell_terms="hcc_codes",
-        factor_term="factor_hcc_code",
-        condition=f"orec = 'Disabled' AND {_same('institutional_status')}",
+               originally_disabled_flag = 'Yes' AND gender = factor_gender)""",
     ),
 }
 
-FACTOR_TYPES = tuple(_RULES)
+FACTOR_TYPES = (DEMOGRAPHIC, *_RULES)
+
+_CELL_ATTRIBUTES = (
+    "enrollment_status",
+    "gender",
+    "age_group",
+    "medicaid_status",
+    "dual_status",
+    "orec",
+    "institutional_status",
+)
+
+
+def _same(*attributes: str) -> str:
+    return " AND ".join(f"cell_{attribute} = {attribute}" for attribute in attributes)
+
+
+_FITS_CELL = f"""
+    {_same('enrollment_status', 'gender', 'age_group')}
+    AND plan_segment <=> if(enrollment_status = 'New' AND institutional_snp_flag = 1, 'C-SNP', NULL)
+    AND CASE enrollment_status
+        WHEN 'Continuing' THEN {_same('dual_status', 'orec', 'medicaid_status', 'institutional_status')}
+        WHEN 'New' THEN {_same('medicaid_status')}
+            AND cell_orec = if(originally_disabled_flag = 'Yes', 'Disabled', 'Aged')
+        ELSE enrollment_status = 'Institutional'
+    END
+    AND {version_in_force('payment_year')}"""
 
 _LABEL = f"""
     CASE factor_type
@@ -104,20 +112,22 @@ _LABEL = f"""
 
 
 def scorable_members(demographics: DataFrame, values: ValueSets, keep_unscored: bool = False) -> DataFrame:
-    """Each demographics row once per `model_version` that has a cell for it, with its `risk_model_code`.
+    """Each demographics row once per `model_version` that has a demographic cell for it.
 
-    Members outside every cell, such as those with kidney-failure status, cannot be scored. They are
-    dropped, or with `keep_unscored` stay once with a null version.
+    Rows gain `risk_model_code` and the cell's coefficient as `cell_thousandths`. Members outside
+    every cell, such as those with kidney-failure status, cannot be scored. They are dropped, or with
+    `keep_unscored` stay once with a null version.
     """
-    cells = values.coefficients.where(f"factor_type = '{DEMOGRAPHIC}'").withColumnRenamed(
-        "factor_model_version", "model_version"
+    cells = values.coefficients.where(f"factor_type = '{DEMOGRAPHIC}'").selectExpr(
+        "model_version",
+        "plan_segment",
+        *(f"{name} AS cell_{name}" for name in (*_CELL_ATTRIBUTES, "thousandths")),
     )
-    fits = (
-        f"{_same('enrollment_status', 'gender', 'age_group')} AND {_IN_DEMOGRAPHIC_CELL} "
-        f"AND {version_in_force('payment_year')}"
+    matched = demographics.join(
+        values.lookup(cells, "model_factors"), F.expr(_FITS_CELL), "left" if keep_unscored else "inner"
     )
-    return demographics.join(cells, F.expr(fits), "left" if keep_unscored else "inner").selectExpr(
-        *demographics.columns, "model_version", f"{MEMBER_SEGMENT_CODE} AS risk_model_code"
+    return matched.selectExpr(
+        *demographics.columns, "model_version", f"{MEMBER_SEGMENT_CODE} AS risk_model_code", "cell_thousandths"
     )
 
 
@@ -126,8 +136,29 @@ def member_spells(demographics: DataFrame, coded_years: DataFrame, values: Value
 
     Both model versions are cut at the same months, so their spells line up for blending.
     """
-    spells = split_at_codings(demographics.join(coded_years, list(MEMBER_YEAR), "left"))
-    return apply_hierarchy(scorable_members(spells, values))
+    members = demographics.join(coded_years, list(MEMBER_YEAR), "left")
+    return apply_hierarchy(split_at_codings(scorable_members(members, values)))
+
+
+def _by_factor_type(choices: dict[str, str]) -> str:
+    return "CASE factor_type " + " ".join(f"WHEN '{name}' THEN {choice}" for name, choice in choices.items()) + " END"
+
+
+def _price_list(values: ValueSets, factor_types: Sequence[str]) -> DataFrame:
+    """The coefficients under the version, segment and term by which spells look them up."""
+    segments = _by_factor_type({name: f"array({', '.join(rule.factor_segments)})" for name, rule in _RULES.items()})
+    rows = values.coefficients.where(f"factor_type IN ({literals(factor_types)})").selectExpr(
+        "model_version AS factor_version",
+        f"explode_outer(array_distinct({segments})) AS factor_segment",
+        f"{_by_factor_type({name: rule.factor_term for name, rule in _RULES.items()})} AS factor_term",
+        "gender AS factor_gender",
+        "factor_type",
+        "hcc_code",
+        "hcc_code_2",
+        "description",
+        "thousandths",
+    )
+    return values.lookup(rows, "model_factors")
 
 
 def price(spells: DataFrame, values: ValueSets, factor_types: Sequence[str] = FACTOR_TYPES) -> DataFrame:
@@ -136,25 +167,25 @@ def price(spells: DataFrame, values: ValueSets, factor_types: Sequence[str] = FA
     Rows gain `factor_type`, `description`, the coefficient in `thousandths`, and the factor's
     `hcc_code` and `hcc_code_2`. Spells need `hcc_codes` only for the types that depend on diagnoses.
     """
-    rules = {factor_type: _RULES[factor_type] for factor_type in factor_types}
-    terms = ", ".join(dict.fromkeys(rule.spell_terms for rule in rules.values()))
-    factor_term = " ".join(f"WHEN '{name}' THEN {rule.factor_term}" for name, rule in rules.items())
-    condition = " ".join(f"WHEN '{name}' THEN {rule.condition}" for name, rule in rules.items())
+    # The null term finds no factor. Its row carries the demographic coefficient.
+    terms = dict.fromkeys(_RULES[name].spell_terms if name in _RULES else "array(string(NULL))" for name in factor_types)
     applies = f"""
-        {_same('model_version', 'enrollment_status')}
-        AND term = CASE factor_type {factor_term} END
-        AND CASE factor_type {condition} END"""
+        model_version = factor_version AND segment = factor_segment AND term = factor_term
+        AND {_by_factor_type({name: _RULES.get(name, _Rule()).condition for name in factor_types})}"""
     return (
-        spells.selectExpr("*", f"explode_outer(concat({terms})) AS term")
-        .join(values.coefficients.where(f"factor_type IN ({literals(rules)})"), F.expr(applies))
+        spells.selectExpr("*", f"{_segment()} AS segment")
+        .selectExpr("*", f"explode_outer(concat({', '.join(terms)})) AS term")
+        .join(_price_list(values, factor_types), F.expr(applies), "left")
+        .where("term IS NULL OR factor_type IS NOT NULL")
         .selectExpr(
             *spells.columns,
-            "factor_type",
-            "factor_hcc_code AS hcc_code",
-            "factor_hcc_code_2 AS hcc_code_2",
+            f"coalesce(factor_type, '{DEMOGRAPHIC}') AS factor_type",
+            "hcc_code",
+            "hcc_code_2",
             "description",
-            "thousandths",
+            "if(term IS NULL, cell_thousandths, thousandths) AS thousandths",
         )
+        .where("true" if DEMOGRAPHIC in factor_types else f"factor_type != '{DEMOGRAPHIC}'")
     )
 
 

@@ -12,7 +12,7 @@ from riskloom.domain import HCC, MEMBER
 from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import version_in_force
 from riskloom.operators.evidence import COLLECTION_YEAR, HIERARCHY, LEDGER_KEY, with_providers
-from riskloom.operators.relational import first_per_key, join_nulls_equal
+from riskloom.operators.relational import first_per_key, join_nulls_equal, spread
 from riskloom.sources.value_sets import NO_HIERARCHY
 
 CLOSED_BY_HIGHER = "closed - higher coefficient hcc in hierarchy group"
@@ -79,12 +79,12 @@ def _roles(ledger: DataFrame) -> DataFrame:
             WHEN hcc_type = 'suspect' THEN array('gap')
             WHEN hcc_type IS NULL THEN array('untyped')
         END"""
-    return (
+    rows = (
         ledger.where("outranked = 0")
         .selectExpr(*_SAME_HCC, *_CLOSER_FIRST, "suspect_hcc_flag", f"explode({roles}) AS role")
         .withColumns(assigned(collection_year="collection_year + if(role = 'gap' AND hcc_type = 'coded', 1, 0)"))
-        .repartition(*COLLECTION_YEAR)
     )
+    return spread(rows, COLLECTION_YEAR)
 
 
 def gap_candidates(ledger: DataFrame) -> DataFrame:
@@ -105,6 +105,10 @@ def gap_candidates(ledger: DataFrame) -> DataFrame:
         END"""
     return (
         _roles(ledger)
+        .selectExpr("*", f"min({closing_rank}) {over(*_SAME_GROUP)} AS best_rank")
+        .selectExpr(
+            "*", f"collect_set(if({closing_rank} = best_rank, hcc_code, NULL)) {over(*_SAME_GROUP)} AS best_codes"
+        )
         .select(
             "*",
             *named(
@@ -112,10 +116,6 @@ def gap_candidates(ledger: DataFrame) -> DataFrame:
                 is_due=f"bool_or(role = 'gap') {over(*_SAME_HCC)}",
             ),
         )
-        .selectExpr("*", f"min({closing_rank}) {over(*_SAME_GROUP)} AS best_rank")
-        .selectExpr(
-            "*", f"collect_set(if({closing_rank} = best_rank, hcc_code, NULL)) {over(*_SAME_GROUP)} AS best_codes"
-        )
         .where("NOT (role = 'closer' AND is_due)")
         .selectExpr("*", "explode_outer(if(role = 'gap', closers, NULL)) AS closer")
         .selectExpr("*", "explode_outer(if(role = 'gap', best_codes, NULL)) AS best_current_year_hcc_code")
@@ -134,7 +134,7 @@ def gap_candidates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def resolve_gaps(candidates: DataFrame, tracked: DataFrame) -> DataFrame:
+def resolve_gaps(candidates: DataFrame, member_years: DataFrame) -> DataFrame:
     """One status per tracked member, HCC and payment year.
 
     The firmest evidence wins, and further columns make the choice repeatable. Gaps of last year and
@@ -158,7 +158,7 @@ def resolve_gaps(candidates: DataFrame, tracked: DataFrame) -> DataFrame:
             ),
         )
         .where(version_in_force("payment_year"))
-        .join(tracked, list(COLLECTION_YEAR))
+        .join(member_years.where("tracked"), list(COLLECTION_YEAR))
         .selectExpr(*GAP_COLUMNS, *HIERARCHY, "filtered_by_hierarchy_flag")
     )
 
@@ -190,27 +190,27 @@ def ledger_status(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
     )
 
 
-def hcc_status(evidence: DataFrame, status: DataFrame, medical_claims: DataFrame) -> DataFrame:
-    """Claim-level evidence with its provider and the `ledger_status` that it stands under.
+def hcc_status(evidence: DataFrame, status: DataFrame, medical_claims: DataFrame, may_overlap: bool) -> DataFrame:
+    """Distinct claim-level evidence with its provider and the `ledger_status` that it stands under.
 
     All rows of a member, payment year and version show the segment of the latest evidence. A row
     without a gap shows each hierarchy verdict that was reached for its HCC on the same claim.
+    Only a supplied list `may_overlap` with other evidence; without one, no repeats can arise.
     """
-    latest = f"max(struct(collection_year, risk_model_code)) {over(*MEMBER, 'payment_year', 'model_version')}"
-    decided = status.withColumns(assigned(risk_model_code=f"({latest}).risk_model_code"))
-    same_claim = over(*MEMBER, "claim_key", "collection_year", *HCC, "hcc_hierarchy_group")
-    return (
+    latest = f"max_by(risk_model_code, collection_year) {over(*MEMBER, 'payment_year', 'model_version')}"
+    decided = status.withColumns(assigned(risk_model_code=latest))
+    same_claim = over("claim_key", *MEMBER, "collection_year", *HCC, "hcc_hierarchy_group")
+    rows = (
         with_providers(join_nulls_equal(evidence, decided, LEDGER_KEY), medical_claims)
-        .selectExpr("*", f"collect_set(outranked) {same_claim} AS verdicts")
-        .selectExpr("*", "explode_outer(if(gap_filtered IS NULL, verdicts, NULL)) AS verdict")
-        .withColumns(
-            assigned(
-                suspect_hcc_flag="coalesce(gap_suspect, suspect_hcc_flag)",
-                filtered_by_hierarchy_flag="coalesce(gap_filtered, verdict, 0)",
-            )
+        .select(
+            "*",
+            *named(
+                lowest_verdict=f"coalesce(gap_filtered, min(outranked) {same_claim}, 0)",
+                highest_verdict=f"coalesce(gap_filtered, max(outranked) {same_claim}, 0)",
+            ),
         )
-        # With the claim key still present, rows are made distinct where they already lie.
-        .selectExpr(*STATUS_COLUMNS, "claim_key")
-        .distinct()
-        .drop("claim_key")
+        .selectExpr("*", "explode_outer(sequence(lowest_verdict, highest_verdict)) AS filtered_by_hierarchy_flag")
+        .withColumns(assigned(suspect_hcc_flag="coalesce(gap_suspect, suspect_hcc_flag)"))
+        .selectExpr(*STATUS_COLUMNS)
     )
+    return rows.distinct() if may_overlap else rows

@@ -41,6 +41,15 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int =
     return rows.selectExpr("*", f"{position} AS _position").where(f"_position <= {count}").drop("_position")
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows by keys ahead of work that is much heavier than their size suggests.
+
+    Adaptive execution merges partitions by bytes, which would leave such work to too few tasks. It
+    leaves an explicit number of partitions alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def symmetric_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Distinct rows that only one side has, with `is_expected` telling which; nulls are equal.
 

@@ -1,6 +1,6 @@
 """Bring coding history and rule findings together into the lists that outreach teams work from."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,11 @@ MEDICATION = "Medication suspect"
 _LISTED = (*MEMBER, *HCC, "hcc_description", "reason", "contributing_factor", "suspect_date")
 
 
-def rule_findings(by_reason: Iterable[tuple[str, DataFrame]], values: ValueSets) -> DataFrame:
+def rule_findings(by_reason: Mapping[str, DataFrame], values: ValueSets) -> DataFrame:
     """The rows of several rules under their `reason`. An HCC that the model doesn't describe is left out."""
     findings = stacked(
         rows.selectExpr(*MEMBER, "hcc_code", f"'{reason}' AS reason", "contributing_factor", "suspect_date")
-        for reason, rows in by_reason
+        for reason, rows in by_reason.items()
     )
     return findings.join(values.descriptions, "hcc_code").selectExpr(*_LISTED)
 

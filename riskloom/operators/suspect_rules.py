@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from riskloom.domain import CLINICAL_PAYER, MEMBER
+from riskloom.domain import CLINICAL_PAYER, MEMBER, PERSON
 from riskloom.functions.columns import literal, literals, named, over
 from riskloom.operators.clinical import CODE
 from riskloom.operators.relational import first_per_key, stacked
@@ -78,23 +78,31 @@ def diabetes_with_kidney_disease(found: DataFrame) -> DataFrame:
     )
 
 
-def one_comorbidity_per_year(found: DataFrame) -> DataFrame:
-    """Enough `comorbidities` for `morbid_obesity` to find the same members and dates, with fewer texts."""
-    return first_per_key(found, ["person_id", "payer", "year(recorded_date)", "concept"], "recorded_date, code")
-
+def latest_per_year(found: DataFrame) -> DataFrame:
+    """Enough `comorbidities` for the rules to find the same members and dates, though not their texts."""
+    return (
+        found.groupBy(*MEMBER, "concept", *named(year="year(recorded_date)"))
+        .agg(*named(recorded_date="max(recorded_date)"))
+        .selectExpr(*MEMBER, "recorded_date", "'' AS code", "concept", "concept AS concept_name")
+    )
 
-def morbid_obesity(observations: DataFrame, found: DataFrame, values: ValueSets) -> DataFrame:
-    """Morbid obesity, from a very high body mass index or a high one in a year with a comorbidity.
 
-    Charts and claims usually come in different feeds, so this one rule matches on `person_id` alone.
-    Both sides are made distinct first: every joined row is then a row of the result.
-    """
-    readings = (
+def high_body_mass(observations: DataFrame, values: ValueSets) -> DataFrame:
+    """The distinct body mass readings that are high enough for `morbid_obesity` to consider."""
+    return (
         observations.join(values.concepts(BODY_MASS_INDEX), list(CODE), "left_semi")
         .where(f"result >= {min(MORBID_BMI_WITH.values())}")
-        .selectExpr("person_id", "data_source", "result", "observation_date", "year(observation_date) AS year")
+        .selectExpr(*PERSON, "result", "observation_date", "year(observation_date) AS year")
         .distinct()
     )
+
+
+def morbid_obesity(readings: DataFrame, found: DataFrame) -> DataFrame:
+    """Morbid obesity, from a very high body mass index or a high one in a year with a comorbidity.
+
+    Charts and claims usually come in different feeds, so this one rule matches on `person_id` alone.
+    Both sides are distinct before they meet, so the join makes no row that the result doesn't need.
+    """
     threshold = " ".join(f"WHEN '{concept}' THEN {bmi}" for concept, bmi in MORBID_BMI_WITH.items())
     conditions = (
         found.where(f"concept IN ({literals(MORBID_BMI_WITH)})")

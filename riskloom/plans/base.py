@@ -1,5 +1,8 @@
 """What the three mart plans have in common."""
 
+import threading
+from functools import cached_property
+
 from riskloom.options import RunOptions
 from riskloom.session import concurrently
 from riskloom.sources.inputs import Inputs
@@ -8,19 +11,39 @@ from riskloom.sources.value_sets import ValueSets
 
 
 class Plan:
-    """A family of related DataFrames, each a cached property that is put together on first use."""
+    """A family of related DataFrames, each a `step` that is put together on first use.
+
+    Assigning to a step replaces it for every step that is put together afterwards.
+    """
 
     def __init__(self, inputs: Inputs, options: RunOptions | None = None, values: ValueSets | None = None):
         self.inputs = inputs
         self.options = options or RunOptions()
         self.values = values or ValueSets(inputs)
         self._stored: set[str] = set()
+        self._locks: dict[str, threading.RLock] = {}
+
+    def lock(self, name: str):
+        """The lock under which a step is put together or stored."""
+        return self._locks.setdefault(name, threading.RLock())
 
     def store(self, *names: str) -> None:
-        """Compute some relations now, so that everything built afterwards reads the stored rows."""
+        """Compute some steps now, side by side, so that later steps read their stored rows."""
+
+        def store_once(name: str) -> None:
+            with self.lock(name):
+                if name not in self._stored:
+                    setattr(self, name, checkpointed(getattr(self, name)))
+                    self._stored.add(name)
+
+        concurrently(self.inputs.spark, store_once, [name for name in names if name not in self._stored])
+
 
-        def store_one(name: str) -> None:
-            setattr(self, name, checkpointed(getattr(self, name)))
-            self._stored.add(name)
+class step(cached_property):
+    """A cached property of a plan that is evaluated once, even if several threads ask for it."""
 
-        concurrently(self.inputs.spark, store_one, [name for name in names if name not in self._stored])
+    def __get__(self, plan: Plan | None, owner: type | None = None):
+        if plan is None:
+            return self
+        with plan.lock(self.attrname):
+            return super().__get__(plan, owner)

@@ -32,7 +32,6 @@ _STEPS = {
         ("risk_scores_by_factor_type", "risk_scores_monthly", "risk_scores_annual"),
     ),
     RECAPTURE: (
-        ("evidence", "member_years"),
         ("ledger",),
         ("resolved_gaps",),
         ("gap_status", "hcc_status", "recapture_rates_monthly"),

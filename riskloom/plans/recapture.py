@@ -1,16 +1,17 @@
 """The recapture mart: which of last year's chronic HCCs have been coded again."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from riskloom.operators import encounters, evidence, gaps, recapture_rates
 from riskloom.operators.relational import stacked
 from riskloom.options import RunOptions
-from riskloom.plans.base import Plan
+from riskloom.plans.base import Plan, step
 from riskloom.plans.risk import RISK_INPUTS, RiskPlan
 from riskloom.plans.suspecting import SuspectPlan, suspect_inputs
 
+# Everything that the gap logic takes from the raw tables. It is read several times, so it is stored.
+_FOUNDATIONS = ("coded_evidence", "suspected_evidence", "member_years")
+
 
 def recapture_inputs(options: RunOptions) -> tuple[str, ...]:
     """The tables that gaps are found in, given the options."""
@@ -21,31 +22,36 @@ def recapture_inputs(options: RunOptions) -> tuple[str, ...]:
 class RecapturePlan(Plan):
     """Relations of the recapture mart, which publishes `gap_status`, `hcc_status` and the rates."""
 
-    @cached_property
+    @step
     def risk(self) -> RiskPlan:
         """Supplies eligible claims and members."""
         return RiskPlan(self.inputs, self.options, self.values)
 
-    @cached_property
+    @step
     def suspecting(self) -> SuspectPlan:
         """Supplies mapped conditions and suspects."""
         return SuspectPlan(self.inputs, self.options, self.values)
 
-    @cached_property
+    @step
     def coded_evidence(self) -> DataFrame:
         """Billed HCCs, flagged where their claim is eligible."""
         eligible_claims = encounters.eligible_claims(self.risk.eligible_lines, self.inputs["diagnoses"])
         return evidence.coded_evidence(self.suspecting.mapped_conditions, eligible_claims, self.values)
 
-    @cached_property
+    @step
+    def suspected_evidence(self) -> DataFrame:
+        """What the suspect rules found."""
+        return evidence.suspected_evidence(self.suspecting.brief_findings)
+
+    @step
     def evidence(self) -> DataFrame:
         """Coded, suspected and, if switched on, supplied HCCs."""
-        found = [self.coded_evidence, evidence.suspected_evidence(self.suspecting.brief_findings)]
+        found = [self.coded_evidence, self.suspected_evidence]
         if self.options.use_supplied_hccs:
             found.append(evidence.supplied_evidence(self.inputs["supplied_hccs"]))
         return stacked(found)
 
-    @cached_property
+    @step
     def member_years(self) -> DataFrame:
         """Segment and eligibility per member and collection year."""
         return evidence.member_years(self.risk.demographics, self.values)
@@ -53,62 +59,62 @@ class RecapturePlan(Plan):
     def _enriched(self, rows: DataFrame) -> DataFrame:
         return evidence.enrich(rows, self.member_years, self.values, self.options.chronic_list)
 
-    @cached_property
+    @step
     def enriched_evidence(self) -> DataFrame:
         """Claim-level evidence with hierarchy group, flags, segment and provider."""
+        self.store(*_FOUNDATIONS)
         rows = evidence.with_providers(self._enriched(self.evidence), self.inputs["medical_claims"])
         return rows.drop("claim_key")
 
-    @cached_property
+    @step
     def ledger(self) -> DataFrame:
         """The evidence summarized per member, year, HCC and kind, and ranked within hierarchy groups."""
+        self.store(*_FOUNDATIONS)
         return evidence.rank_ledger(self._enriched(evidence.summarize(self.evidence)))
 
-    @cached_property
+    @step
     def recapturable_evidence(self) -> DataFrame:
         """The claim-level evidence that can open or close a gap."""
-        self.store("evidence", "member_years")
         return evidence.recapturable_evidence(self.enriched_evidence, self.ledger)
 
-    @cached_property
+    @step
     def gap_candidates(self) -> DataFrame:
         """Every status that each HCC could be given, with repeats."""
         return gaps.gap_candidates(self.ledger)
 
-    @cached_property
+    @step
     def resolved_gaps(self) -> DataFrame:
         """One status per member, HCC and payment year, outranked ones included."""
-        tracked = self.member_years.where("tracked").selectExpr(*evidence.COLLECTION_YEAR)
-        return gaps.resolve_gaps(self.gap_candidates, tracked)
+        return gaps.resolve_gaps(self.gap_candidates, self.member_years)
 
-    @cached_property
+    @step
     def ledger_status(self) -> DataFrame:
         """The ledger with the gaps that it explains. It is read twice, so it is stored first."""
         self.store("ledger")
         return gaps.ledger_status(self.ledger, self.resolved_gaps)
 
-    @cached_property
+    @step
     def gap_status(self) -> DataFrame:
         """Which chronic HCCs are open, closed or new, per member and payment year."""
         return self.resolved_gaps.where("filtered_by_hierarchy_flag = 0").selectExpr(*gaps.GAP_COLUMNS)
 
-    @cached_property
+    @step
     def hcc_status(self) -> DataFrame:
         """Every coded or suspected HCC with its claim, provider and gap status."""
-        self.store("evidence", "member_years")
-        return gaps.hcc_status(self.evidence, self.ledger_status, self.inputs["medical_claims"])
+        status, claims = self.ledger_status, self.inputs["medical_claims"]
+        return gaps.hcc_status(self.evidence, status, claims, may_overlap=self.options.use_supplied_hccs)
 
-    @cached_property
+    @step
     def recapture_rates_monthly(self) -> DataFrame:
         """Closed and open gaps per payer and month."""
         return recapture_rates.monthly_rates(self.ledger_status)
 
-    @cached_property
+    @step
     def recapture_rates_ytd(self) -> DataFrame:
         """Each payer's progress through the year."""
         return recapture_rates.year_to_date_rates(self.recapture_rates_monthly)
 
-    @cached_property
+    @step
     def recapture_rates_annual(self) -> DataFrame:
         """Closed and open gaps per payer and year."""
         return recapture_rates.annual_rates(self.recapture_rates_monthly)

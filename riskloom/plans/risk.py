@@ -1,7 +1,5 @@
 """The risk mart: from enrollment, claims and diagnoses to risk factors and scores."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from riskloom.domain import MEMBER, PERIOD
@@ -9,7 +7,7 @@ from riskloom.functions.columns import assigned
 from riskloom.functions.numbers import as_double
 from riskloom.operators import categories, encounters, enrollment, factors, scores, staging
 from riskloom.operators.periods import Calendar, by_period
-from riskloom.plans.base import Plan
+from riskloom.plans.base import Plan, step
 
 RISK_INPUTS = (
     "patients",
@@ -28,7 +26,7 @@ _FACTOR = (*enrollment.DEFAULT_FLAGS, "factor_type", "risk_factor_description",
 class RiskPlan(Plan):
     """Relations of the risk mart. Those whose names begin with `risk_` are its published tables."""
 
-    @cached_property
+    @step
     def calendar(self) -> Calendar:
         """The collection periods. Finding them reads one column of the claims."""
         return Calendar.from_claims(self.inputs["medical_claims"])
@@ -53,105 +51,105 @@ class RiskPlan(Plan):
         plan.demographics = final.withColumns(assigned(first_month="last_month"))
         return plan
 
-    @cached_property
+    @step
     def enrolled_years(self) -> DataFrame:
         """Coverage and governing span per member and payment year."""
         return enrollment.enrolled_years(staging.medicare_spans(self.inputs["eligibility"]), self.calendar)
 
-    @cached_property
+    @step
     def member_enrollment(self) -> DataFrame:
         """Spells of enrollment status, with age and the span's codes."""
         return enrollment.member_enrollment(self.enrolled_years, self.inputs["patients"], self.calendar)
 
-    @cached_property
+    @step
     def demographics(self) -> DataFrame:
         """Spells of scoring attributes."""
         return enrollment.member_demographics(self.member_enrollment)
 
-    @cached_property
+    @step
     def scorable_members(self) -> DataFrame:
         """Demographic spells per model version that can score them."""
         return factors.scorable_members(self.demographics, self.values)
 
-    @cached_property
+    @step
     def member_months(self) -> DataFrame:
         """Enrolled months per member and calendar year."""
         return enrollment.member_months_by_year(self.inputs["member_months"])
 
-    @cached_property
+    @step
     def eligible_lines(self) -> DataFrame:
         """Claim lines that count for risk adjustment, with repeats."""
         return encounters.eligible_lines(self.inputs["medical_claims"], self.values, self.calendar)
 
-    @cached_property
+    @step
     def claim_years(self) -> DataFrame:
         """Eligible claims per payment year."""
         return encounters.claim_years(self.eligible_lines)
 
-    @cached_property
+    @step
     def codings(self) -> DataFrame:
         """Diagnoses on eligible claims with their HCCs."""
         return encounters.codings(self.claim_years, self.inputs["diagnoses"], self.values)
 
-    @cached_property
+    @step
     def coded_years(self) -> DataFrame:
         """The HCCs coded in each member-year, before the hierarchy."""
         return categories.gather_codings(categories.first_codings(self.codings), self.values)
 
-    @cached_property
+    @step
     def year_end_hccs(self) -> DataFrame:
         """The paid HCCs per member, year and version in the year's last period, enrolled or not."""
         return categories.year_end_hccs(self.coded_years, self.calendar)
 
-    @cached_property
+    @step
     def member_spells(self) -> DataFrame:
         """Scorable members with their paid HCCs."""
         return factors.member_spells(self.demographics, self.coded_years, self.values)
 
-    @cached_property
+    @step
     def factor_spells(self) -> DataFrame:
         """Every labelled coefficient of every spell."""
         return factors.labelled_factors(factors.price(self.member_spells, self.values))
 
-    @cached_property
+    @step
     def type_score_spells(self) -> DataFrame:
         """Scores in thousandths per spell and factor type, with the member months."""
         by_type = scores.scores_by_factor_type(self.factor_spells, self.values)
         return scores.with_member_months(by_type, self.member_months)
 
-    @cached_property
+    @step
     def score_spells(self) -> DataFrame:
         """Scores in thousandths per spell."""
         return scores.total_scores(self.type_score_spells)
 
-    @cached_property
+    @step
     def risk_factors_monthly(self) -> DataFrame:
         """Every factor of every member in each cumulative month."""
         return by_period(self.factor_spells).selectExpr(
             *MEMBER, "enrollment_status", "risk_model_code", *_FACTOR, *PERIOD
         )
 
-    @cached_property
+    @step
     def risk_factors_annual(self) -> DataFrame:
         """The factors behind each member's final score for the chosen payment year."""
         final = scores.final_spells(self.factor_spells, self.options.payment_year)
         return final.selectExpr(*MEMBER, *_FACTOR, "payment_year")
 
-    @cached_property
+    @step
     def risk_scores_by_factor_type(self) -> DataFrame:
         """Each factor type's part of each member's score in each cumulative month."""
         return by_period(scores.finish_scores(self.type_score_spells)).selectExpr(
             *MEMBER, "factor_type", *scores.SCORE_CONTEXT, *scores.SCORES, "member_months", *PERIOD
         )
 
-    @cached_property
+    @step
     def risk_scores_monthly(self) -> DataFrame:
         """Each member's score in each cumulative month."""
         return by_period(scores.finish_scores(self.score_spells)).selectExpr(
             *MEMBER, *scores.SCORE_CONTEXT, *PERIOD, *scores.SCORES, "member_months"
         )
 
-    @cached_property
+    @step
     def risk_scores_annual(self) -> DataFrame:
         """Each member's final score for the chosen payment year."""
         final = scores.final_spells(self.score_spells, self.options.payment_year)

@@ -1,16 +1,17 @@
 """The suspect mart: members who probably have an HCC that has not been billed this year."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from riskloom.operators import clinical, conditions, staging, suspect_lists, suspect_rules
 from riskloom.options import RunOptions
-from riskloom.plans.base import Plan
+from riskloom.plans.base import Plan, step
 
 _CLINICAL_FEEDS = ("lab_results", "observations", "medications")
 _CLAIMS_FEEDS = ("pharmacy_claims",)
 
+# Small extracts of the large feeds. Storing them lets all rules, in both marts, share one scan of each.
+_RULE_INPUTS = ("comorbidities", "high_body_mass", "findings_without_diagnoses")
+
 
 def suspect_inputs(options: RunOptions) -> tuple[str, ...]:
     """The tables that suspects are found in, given which feeds are switched on."""
@@ -25,104 +26,118 @@ class SuspectPlan(Plan):
         """A feed's rows, or none if it is switched off."""
         return self.inputs[name] if name in suspect_inputs(self.options) else self.inputs.empty(name)
 
-    @cached_property
+    @step
     def prepared_conditions(self) -> DataFrame:
         """Conditions with SNOMED codes translated, with repeats."""
         return conditions.prepare_conditions(self.inputs["diagnoses"], self.values)
 
-    @cached_property
+    @step
     def mapped_conditions(self) -> DataFrame:
         """The conditions that map to an HCC, with repeats."""
         return conditions.map_conditions(self.prepared_conditions, self.values)
 
-    @cached_property
+    @step
     def coding_history(self) -> DataFrame:
         """When each member's HCCs were recorded and billed."""
         return conditions.coding_history(self.mapped_conditions, self.options.as_of)
 
-    @cached_property
+    @step
     def comorbidities(self) -> DataFrame:
         """The conditions that the suspect rules look for."""
         return suspect_rules.comorbidities(self.prepared_conditions, self.values)
 
-    @cached_property
+    @step
     def numeric_observations(self) -> DataFrame:
         """Observations with a numeric result."""
         return clinical.numeric_observations(staging.coded_observations(self._feed("observations")))
 
-    @cached_property
+    @step
+    def high_body_mass(self) -> DataFrame:
+        """Body mass readings that may mean morbid obesity."""
+        return suspect_rules.high_body_mass(self.numeric_observations, self.values)
+
+    @step
     def egfr_reports(self) -> DataFrame:
         """Kidney filtration results as text, with repeats."""
         return clinical.egfr_reports(staging.coded_lab_results(self._feed("lab_results")), self.values)
 
-    @cached_property
+    @step
     def medications(self) -> DataFrame:
         """Billed and charted drugs."""
         return clinical.all_medications(self._feed("pharmacy_claims"), self._feed("medications"))
 
-    @cached_property
+    @step
     def comorbidity_suspects(self) -> DataFrame:
         """Diabetes together with early kidney disease."""
         return suspect_rules.diabetes_with_kidney_disease(self.comorbidities)
 
-    @cached_property
+    @step
     def obesity_suspects(self) -> DataFrame:
         """High body mass readings, with each comorbidity of their year."""
-        return suspect_rules.morbid_obesity(self.numeric_observations, self.comorbidities, self.values)
+        return suspect_rules.morbid_obesity(self.high_body_mass, self.comorbidities)
 
-    @cached_property
+    @step
     def depression_screen_suspects(self) -> DataFrame:
         """Positive recent depression screenings."""
         return suspect_rules.positive_depression_screen(self.numeric_observations, self.values)
 
-    @cached_property
+    @step
     def kidney_lab_suspects(self) -> DataFrame:
         """Kidney filtration that stayed low."""
         window = suspect_rules.kidney_window(clinical.egfr_values(self.egfr_reports))
         return suspect_rules.kidney_disease_stage(window)
 
-    @cached_property
+    @step
     def medication_suspects(self) -> DataFrame:
         """Recently dispensed antidepressants."""
         return suspect_rules.antidepressant_use(self.medications, self.values, self.options.as_of)
 
-    def _findings(self, obesity: DataFrame) -> DataFrame:
-        by_reason = [
-            (suspect_lists.COMORBIDITY, self.comorbidity_suspects),
-            (suspect_lists.OBSERVATION, obesity),
-            (suspect_lists.OBSERVATION, self.depression_screen_suspects),
-            (suspect_lists.LAB_RESULT, self.kidney_lab_suspects),
-            (suspect_lists.MEDICATION, self.medication_suspects),
-        ]
+    @step
+    def findings_without_diagnoses(self) -> DataFrame:
+        """What the screening, lab and medication rules found."""
+        by_reason = {
+            suspect_lists.OBSERVATION: self.depression_screen_suspects,
+            suspect_lists.LAB_RESULT: self.kidney_lab_suspects,
+            suspect_lists.MEDICATION: self.medication_suspects,
+        }
         return suspect_lists.rule_findings(by_reason, self.values)
 
-    @cached_property
+    def _findings(self, comorbidities: DataFrame) -> DataFrame:
+        by_reason = {
+            suspect_lists.COMORBIDITY: suspect_rules.diabetes_with_kidney_disease(comorbidities),
+            suspect_lists.OBSERVATION: suspect_rules.morbid_obesity(self.high_body_mass, comorbidities),
+        }
+        return suspect_lists.rule_findings(by_reason, self.values).unionByName(self.findings_without_diagnoses)
+
+    @step
     def findings(self) -> DataFrame:
         """What all suspect rules found."""
-        return self._findings(self.obesity_suspects)
+        self.store(*_RULE_INPUTS)
+        return self._findings(self.comorbidities)
 
-    @cached_property
+    @step
     def brief_findings(self) -> DataFrame:
         """The same members, HCCs, reasons and dates as `findings`, without every supporting text."""
-        witnesses = suspect_rules.one_comorbidity_per_year(self.comorbidities)
-        return self._findings(suspect_rules.morbid_obesity(self.numeric_observations, witnesses, self.values))
+        self.store(*_RULE_INPUTS)
+        return self._findings(suspect_rules.latest_per_year(self.comorbidities)).drop("contributing_factor")
 
-    @cached_property
+    @step
     def suspect_list_all(self) -> DataFrame:
         """Every sign that a member has an HCC, and whether that HCC was billed this year."""
+        self.store("coding_history", *_RULE_INPUTS)
         return suspect_lists.all_suspects(self.coding_history, self.findings, self.values)
 
-    @cached_property
+    @step
     def suspect_list_open(self) -> DataFrame:
         """The signs of HCCs that have not been billed this year."""
         return suspect_lists.open_suspects(self.suspect_list_all)
 
-    @cached_property
+    @step
     def suspect_list_rollup(self) -> DataFrame:
         """One line per member and open HCC."""
         return suspect_lists.latest_evidence(self.suspect_list_open)
 
-    @cached_property
+    @step
     def suspect_summary(self) -> DataFrame:
         """One line per living member with open suspects."""
         patients = self.inputs["patients"]

@@ -1,22 +1,62 @@
 """The plain SQL statements of the queries, for checking them on another engine.
 
 Each file in `sql` holds one DuckDB SELECT over the input tables. It may read the results of other
-files, which it then names in a line that starts with `-- uses:`.
+files, which it then names in a line that starts with `-- uses:`. A query that runs with other options
+or inputs is stated as a `Variant` of such a file.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from pathlib import Path
 
+from riskloom.sources.schemas import SCHEMAS
+
 _FOLDER = Path(__file__).parent / "sql"
 _USES = "-- uses:"
 
 
+@dataclass(frozen=True)
+class Variant:
+    """The SQL file `of`, with some tables or other files exchanged for a SELECT that reads `{original}`."""
+
+    of: str
+    exchanged: Mapping[str, str]
+
+
+_NO_ROWS = "SELECT * FROM {original} WHERE false"
+_LOADED_BEFORE_2026 = "SELECT * FROM {original} WHERE ingest_datetime < TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+_CUSTOM_CHRONIC_LIST = """
+    SELECT * REPLACE (if(set_name = 'custom_chronic_hccs', 'chronic_hccs', set_name) AS set_name)
+    FROM (SELECT * FROM {original} WHERE set_name <> 'chronic_hccs')"""
+_WITH_SUPPLIED_HCCS = """
+    SELECT * FROM {original}
+    UNION BY NAME
+    SELECT *, year(recorded_date)::INT AS collection_year FROM supplied_hccs
+    WHERE hcc_code IS NOT NULL AND (model_version = 'V24' AND year(recorded_date) >= 2025) IS NOT TRUE"""
+
+VARIANTS = {
+    "gap_status_with_supplied_hccs": Variant("gap_status", {"hcc_evidence": _WITH_SUPPLIED_HCCS}),
+    "hcc_status_with_supplied_hccs": Variant("hcc_status", {"hcc_evidence": _WITH_SUPPLIED_HCCS}),
+    "recapture_rates_custom_chronic": Variant("recapture_rates_annual", {"code_sets": _CUSTOM_CHRONIC_LIST}),
+    "suspects_claims_only": Variant(
+        "suspect_list_open", dict.fromkeys(("lab_results", "observations", "medications"), _NO_ROWS)
+    ),
+    "suspects_clinical_only": Variant("suspect_list_open", {"pharmacy_claims": _NO_ROWS}),
+    "scores_before_2026": Variant(
+        "risk_scores_monthly", dict.fromkeys(("medical_claims", "diagnoses"), _LOADED_BEFORE_2026)
+    ),
+}
+
+
 def stated_names() -> list[str]:
-    """The names that have a SQL file."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    """The names that have a SQL file or are a variant of one."""
+    return sorted([*(path.stem for path in _FOLDER.glob("*.sql")), *VARIANTS])
 
 
 def select_text(name: str) -> str:
-    """The content of one SQL file."""
+    """The SELECT that a name stands for."""
+    if name in VARIANTS:
+        return standalone(select_text(VARIANTS[name].of), VARIANTS[name].exchanged)
     return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
 
 
@@ -30,7 +70,13 @@ def prerequisites(text: str) -> list[str]:
     return list(ordered)
 
 
-def standalone(text: str) -> str:
+def standalone(text: str, exchanged: Mapping[str, str] | None = None) -> str:
     """A SELECT together with everything it reads, as one statement over the input tables alone."""
-    parts = [f"{name} AS MATERIALIZED (\n{select_text(name)})" for name in prerequisites(text)]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})" if parts else text
+    exchanged = exchanged or {}
+    parts = {name: f"SELECT * FROM main.{name}" for name in exchanged if name in SCHEMAS}
+    parts.update({name: select_text(name) for name in prerequisites(text)})
+    parts.update({name: select.replace("{original}", f"(\n{parts[name]})") for name, select in exchanged.items()})
+    if not parts:
+        return text
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{select})" for name, select in parts.items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{text})".replace(_USES, "-- reads:")

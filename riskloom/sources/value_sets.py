@@ -15,21 +15,6 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 NO_HIERARCHY = "no hierarchy"
 
-_FACTOR_CRITERIA = (
-    "model_version",
-    "enrollment_status",
-    "plan_segment",
-    "gender",
-    "age_group",
-    "medicaid_status",
-    "dual_status",
-    "orec",
-    "institutional_status",
-    "hcc_code",
-    "hcc_code_2",
-    "payment_hcc_count",
-)
-
 
 def _size_in_bytes(table: DataFrame) -> int:
     """Spark's size statistic: the file sizes for stored data, and a huge number where it is unknown."""
@@ -48,20 +33,27 @@ class ValueSets:
         self._broadcast_limit = broadcast_limit
         self._small: dict[str, bool] = {}
 
-    def lookup(self, rows: DataFrame, *sources: str) -> DataFrame:
-        """Mark rows derived from the value-set tables `sources` for broadcast, if those are small."""
-        for source in sources:
-            if source not in self._small:
-                self._small[source] = _size_in_bytes(self._inputs[source]) <= self._broadcast_limit
-        return F.broadcast(rows) if all(self._small[source] for source in sources) else rows
+    def _is_small(self, source: str) -> bool:
+        if source not in self._small:
+            self._small[source] = _size_in_bytes(self._inputs[source]) <= self._broadcast_limit
+        return self._small[source]
+
+    def _rows(self, source: str, condition: str) -> DataFrame:
+        """Rows of a value-set table. Those of a small one form one partition, so cleaning them needs no shuffle."""
+        rows = self._inputs[source].where(condition)
+        return rows.coalesce(1) if self._is_small(source) else rows
+
+    def lookup(self, rows: DataFrame, source: str) -> DataFrame:
+        """Mark rows derived from the value-set table `source` for broadcast, if that table is small."""
+        return F.broadcast(rows) if self._is_small(source) else rows
 
     def code_set(self, name: str) -> DataFrame:
         """The rows of one code list, as they are."""
-        return self._inputs["code_sets"].where(f"set_name = {literal(name)}")
+        return self._rows("code_sets", f"set_name = {literal(name)}")
 
     def factor_set(self, factor_type: str) -> DataFrame:
         """The rows of one coefficient set, as they are."""
-        return self._inputs["model_factors"].where(f"factor_type = {literal(factor_type)}")
+        return self._rows("model_factors", f"factor_type = {literal(factor_type)}")
 
     def _forward_filled(self, name: str) -> DataFrame:
         """A yearly list whose newest edition also serves the next year, until that year's appears."""
@@ -180,18 +172,8 @@ class ValueSets:
 
     @cached_property
     def coefficients(self) -> DataFrame:
-        """Every coefficient as `thousandths`, with the criteria it applies to as `factor_*` columns."""
-        rows = (
-            self._inputs["model_factors"]
-            .where(f"factor_type != '{ADJUSTMENT}'")
-            .selectExpr(
-                "factor_type",
-                *(f"{name} AS factor_{name}" for name in _FACTOR_CRITERIA),
-                "description",
-                f"{thousandths('coefficient')} AS thousandths",
-            )
-        )
-        return self.lookup(rows, "model_factors")
+        """The factor table with each coefficient as `thousandths`. Lookups cut from it need `lookup`."""
+        return self._inputs["model_factors"].selectExpr("*", f"{thousandths('coefficient')} AS thousandths")
 
     @cached_property
     def adjustment_rates(self) -> DataFrame:

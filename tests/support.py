@@ -11,33 +11,22 @@ from riskloom.sources.schemas import SCHEMAS
 
 
 class SqlEngine:
-    """DuckDB over a folder of input tables, evaluating the library's SQL files on demand.
+    """DuckDB over a folder of input tables. Each of the library's SQL files is evaluated once, on demand."""
 
-    `rewrites` maps a table or SQL file to a SELECT that takes its place, in which `{original}`
-    stands for what it replaces.
-    """
-
-    def __init__(self, folder: str, **rewrites: str):
+    def __init__(self, folder: str):
         self._connection = duckdb.connect()
-        self._rewrites = rewrites
         self._ready: set[str] = set()
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                self._define("VIEW", name, f"SELECT * FROM read_parquet('{files}')")
-
-    def _define(self, kind: str, name: str, text: str) -> None:
-        if name in self._rewrites:
-            text = self._rewrites[name].replace("{original}", f"(\n{text}\n)")
-        self._connection.execute(f"CREATE {kind} {name} AS\n{text}")
-        self._ready.add(name)
+                self._connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
     def run(self, text: str) -> pa.Table:
         """The rows of a SELECT, which names the SQL files that it reads in `-- uses:` lines."""
         for name in prerequisites(text):
             if name not in self._ready:
-                self._define("TABLE", name, select_text(name))
+                self._connection.execute(f"CREATE TABLE {name} AS\n{select_text(name)}")
+                self._ready.add(name)
         return self._connection.sql(text).to_arrow_table()
 
     def result(self, name: str) -> pa.Table:
