@@ -1,55 +1,70 @@
-"""Group members with similar HCCs into cohorts for care programs."""
+"""Group members with similar HCCs into cohorts for care programs.
 
-from pyspark.ml.clustering import KMeans
+This is k-means on 0/1 vectors. It starts from the HCCs that divide the population most evenly and not
+from random members, so a rerun gives the same cohorts and no cohort is spent on one extreme member.
+Each pass is one aggregation, of which only a count per cohort and HCC is collected.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame
 
-from riskloom.analytics.terms import vocabulary, with_indicators
+from riskloom.analytics.terms import vocabulary
 from riskloom.domain import MEMBER
-from riskloom.functions.columns import named, over
+from riskloom.functions.columns import literal, literals, named
 from riskloom.sources.scratch import checkpointed
 
-_MAX_ITERATIONS = 100
-
+_MAX_PASSES = 200
 
-def condition_cohorts(hcc_sets: DataFrame, cohorts: int = 8, seed: int = 1) -> DataFrame:
-    """Each member's k-means `cohort`, and the `squared_distance` of their 0/1 HCC vector from its mean.
 
-    Members with the same HCCs are clustered as one weighted point.
-    """
-    members = checkpointed(hcc_sets.selectExpr(*MEMBER, "sort_array(hcc_codes) AS codes"))
-    profiles = checkpointed(members.groupBy("codes").agg(*named(weight="count(*)")))
-    hccs = vocabulary(profiles, "codes")
+def condition_cohorts(hcc_sets: DataFrame, cohorts: int = 8) -> DataFrame:
+    """Each member's `cohort`, and the `squared_distance` of their HCCs from that cohort's mean."""
+    members = checkpointed(hcc_sets.selectExpr(*MEMBER, "hcc_codes"))
+    hccs = vocabulary(members, "hcc_codes")
     if not hccs:
-        return members.selectExpr(*MEMBER, "size(codes) AS hcc_count", "0 AS cohort", "0D AS squared_distance")
-
-    points = with_indicators(profiles, "codes", hccs)
-    model = KMeans(
-        k=cohorts,
-        seed=seed,
-        maxIter=_MAX_ITERATIONS,
-        featuresCol="indicators",
-        weightCol="weight",
-        predictionCol="cohort",
-    ).fit(points)
-
-    # For a 0/1 vector, the distance is the mean's own square plus 1 - 2 * share for each HCC held.
-    distance = "aggregate(codes, mean.square, (total, code) -> total + 1 - 2 * mean.shares[code])"
-    return (
-        model.transform(with_indicators(members, "codes", hccs))
-        .withColumn("means", _cohort_means(model.transform(points)).scalar())
-        .selectExpr(*MEMBER, "codes", "cohort", "means[cohort] AS mean")
-        .selectExpr(*MEMBER, "size(codes) AS hcc_count", "cohort", f"greatest({distance}, 0D) AS squared_distance")
+        return members.selectExpr(*MEMBER, "0 AS hcc_count", "0 AS cohort", "0D AS squared_distance")
+
+    positions = f"transform(hcc_codes, code -> int(array_position(array({literals(hccs)}), code)) - 1)"
+    members = members.selectExpr(*MEMBER, f"sort_array({positions}) AS held")
+    profiles = checkpointed(members.groupBy("held").agg(*named(weight="count(*)")))
+
+    (shares,) = _means(profiles.selectExpr("*", "0 AS cohort"), len(hccs))
+    dividers = [hcc for hcc in np.argsort(-shares * (1 - shares), kind="stable") if shares[hcc] < 1]
+    means = np.vstack([np.zeros(len(hccs)), np.eye(len(hccs))[dividers[: cohorts - 1][::-1]]])
+    for _ in range(_MAX_PASSES):
+        previous, means = means, _means(_with_nearest(profiles, means), len(hccs))
+        if np.array_equal(previous, means):
+            settled = _with_nearest(members, means)
+            return settled.selectExpr(*MEMBER, "size(held) AS hcc_count", "cohort", "squared_distance")
+    raise RuntimeError(f"cohorts did not settle within {_MAX_PASSES} passes")
+
+
+def _with_nearest(rows: DataFrame, means: np.ndarray) -> DataFrame:
+    """Add the nearest mean and its distance: its own square, plus 1 - 2 * share for each HCC held."""
+    distances = ", ".join(
+        f"aggregate(held, {literal(float(mean @ mean))}, "
+        f"(total, hcc) -> total + array({literals((1 - 2 * mean).tolist())})[hcc])"
+        for mean in means
+    )
+    return rows.selectExpr("*", f"array({distances}) AS distances").select(
+        "*",
+        *named(
+            cohort="int(array_position(distances, array_min(distances))) - 1",
+            squared_distance="greatest(array_min(distances), 0D)",
+        ),
     )
 
 
-def _cohort_means(assigned_profiles: DataFrame) -> DataFrame:
-    """One value that maps each cohort to the `shares` of its members with each HCC, and their `square` sum."""
-    return (
-        assigned_profiles.selectExpr("cohort", "weight", "posexplode(codes) AS (position, code)")
-        .groupBy("cohort", "code")
-        .agg(*named(holders="sum(weight)", counted_once="sum(if(position = 0, weight, 0))"))
-        .selectExpr("cohort", "code", f"holders / sum(counted_once) {over('cohort')} AS share")
-        .groupBy("cohort")
-        .agg(*named(shares="map_from_entries(collect_list(struct(code, share)))", square="sum(share * share)"))
-        .selectExpr("map_from_entries(collect_list(struct(cohort, struct(shares, square))))")
+def _means(profiles: DataFrame, hcc_count: int) -> np.ndarray:
+    """For each cohort that has members, the share of them who hold each HCC."""
+    counts = (
+        profiles.selectExpr("cohort", "weight", f"explode_outer(array_append(held, {hcc_count})) AS hcc")
+        .groupBy("cohort", "hcc")
+        .sum("weight")
+        .collect()
     )
+    # Everyone holds the extra, last position, which thereby counts the cohort's members.
+    holders = np.zeros((max(cohort for cohort, _, _ in counts) + 1, hcc_count + 1))
+    for cohort, hcc, members in counts:
+        holders[cohort, hcc] = members
+    occupied = holders[holders[:, -1] > 0]
+    return occupied[:, :-1] / occupied[:, -1:]

@@ -8,11 +8,13 @@ hold any number of files, which are read in parallel.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.domain import ICD_10_CM
 from riskloom.session import concurrently
 from riskloom.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
-from riskloom.sources.files import join_path
+from riskloom.sources.files import Folder, join_path
+from riskloom.sources.schemas import SchemaError
 
 # The regulator's codes for a beneficiary's sex.
 _CODE_OF_SEX = {"male": "1", "female": "2"}
@@ -43,13 +45,20 @@ def write_flat_files(patients: DataFrame, diagnoses: DataFrame, root: str) -> No
     concurrently(patients.sparkSession, write, files)
 
 
-def _read(spark: SparkSession, root: str, name: str, columns: str) -> DataFrame:
-    return spark.read.schema(f"{columns}, data_source string").options(**READ_OPTIONS).csv(join_path(root, name))
+def _read(spark: SparkSession, location: str, *required: str) -> DataFrame:
+    """Files whose header has the `required` columns, and perhaps others. Every column is declared as text."""
+    header = list(required)
+    if Folder(spark, location).names():
+        header = spark.read.options(**READ_OPTIONS, recursiveFileLookup="true").csv(location).columns
+    if missing := [name for name in required if name not in header]:
+        raise SchemaError(f"files in {location} lack {', '.join(missing)}")
+    schema = StructType([StructField(name, StringType()) for name in (*header, "data_source")])
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(location)
 
 
 def read_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
     """The beneficiaries in the layout of `patients`. An unreadable date or sex code becomes null."""
-    return _read(spark, root, "beneficiaries", "ID string, DOB string, SEX string").selectExpr(
+    return _read(spark, join_path(root, "beneficiaries"), "ID", "DOB", "SEX").selectExpr(
         "ID AS person_id",
         "data_source",
         f"{_translated('SEX', _SEX_OF_CODE)} AS sex",
@@ -60,5 +69,5 @@ def read_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
 
 def read_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
     """(person_id, data_source, code), with the codes exactly as written."""
-    diagnoses = _read(spark, root, "diagnoses", "ID string, ICD10 string")
+    diagnoses = _read(spark, join_path(root, "diagnoses"), "ID", "ICD10")
     return diagnoses.selectExpr("ID AS person_id", "data_source", "ICD10 AS code")

@@ -1,14 +1,90 @@
 """Helpers shared by the tests."""
 
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom import Inputs
 from riskloom.queries.statements import prerequisites, select_text
 from riskloom.sources.schemas import SCHEMAS
 
+# What a made-up row holds in the columns that its test says nothing about. All others are null.
+_USUAL_VALUES = {
+    "person_id": "p",
+    "payer": "plan",
+    "data_source": "feed",
+    "claim_line_number": "1",
+    "ingest_datetime": "2020-01-01",
+}
+
+_FROM_TEXT = {
+    "date": date.fromisoformat,
+    "timestamp": lambda text: datetime.fromisoformat(text).replace(tzinfo=timezone.utc),
+    "decimal": Decimal,
+}
+
+
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    """Rows of an input table from partial dictionaries. Dates, times and amounts are given as text."""
+    parsers = {field.name: _FROM_TEXT.get(field.dataType.typeName(), lambda same: same) for field in SCHEMAS[name]}
+    usual = {column: value for column, value in _USUAL_VALUES.items() if column in parsers}
+    typed = [
+        {column: None if value is None else parsers[column](value) for column, value in {**usual, **row}.items()}
+        for row in rows
+    ]
+    return pa.Table.from_pylist(typed, to_arrow_schema(SCHEMAS[name]))
+
+
+def make_inputs(spark: SparkSession, **tables: Iterable[Mapping]) -> Inputs:
+    """Inputs that hold the given rows, and no rows in the other tables."""
+    return Inputs(spark, **{name: spark.createDataFrame(arrow_table(name, tables.get(name, []))) for name in SCHEMAS})
+
+
+def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Write the given rows, and empty other tables, as an input folder."""
+    folder.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def listed(rows: DataFrame, *columns: str) -> list:
+    """Sorted tuples of some expressions, or sorted values of a single one. Dates and decimals become text."""
+    plain = [
+        tuple(str(value) if isinstance(value, (date, Decimal)) else value for value in row)
+        for row in rows.selectExpr(*(columns or ["*"])).collect()
+    ]
+    plain.sort(key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in plain] if len(columns) == 1 else plain
+
+
+def by_person(rows: DataFrame, *columns: str) -> dict[str, list]:
+    """`listed`, split up by `person_id`."""
+    found: dict[str, list] = {}
+    for person, *values in listed(rows, "person_id", *columns):
+        found.setdefault(person, []).append(tuple(values) if len(values) > 1 else values[0])
+    return found
+
+
+@contextmanager
+def computed_ahead(request: pytest.FixtureRequest, rows_of: Callable[[str], DataFrame]) -> Iterator[dict[str, Future]]:
+    """Start on the rows of each `name` that a selected test of the module has; small queries leave cores idle."""
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(item.callspec.params["name"] for item in cases if "name" in item.callspec.params)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda name=name: rows_of(name).toArrow()) for name in names}
+        pool.shutdown(cancel_futures=True)
+
 
 class SqlEngine:
     """DuckDB over a folder of input tables. Each of the library's SQL files is evaluated once, on demand."""
