@@ -17,7 +17,7 @@ _MEASURES = ("log_visits", "share_of_year")
 _PENALTY = 20.0
 
 
-def recoding_cases(coded_evidence: DataFrame, chronic_hccs: DataFrame, tracked_members: DataFrame) -> DataFrame:
+def recoding_cases(billed_hccs: DataFrame, chronic_hccs: DataFrame, tracked_members: DataFrame) -> DataFrame:
     """Chronic V28 HCCs of members who are tracked the next year, and whether they were `recoded` in it.
 
     The features describe the case's own year only: on how many days the HCC was coded, and how much
@@ -26,7 +26,7 @@ def recoding_cases(coded_evidence: DataFrame, chronic_hccs: DataFrame, tracked_m
     next_coding = f"lead(collection_year) {over(*MEMBER, 'hcc_code', order='collection_year')}"
     staying = tracked_members.selectExpr(*MEMBER, "collection_year - 1 AS collection_year")
     return (
-        coded_evidence.where(f"model_version = '{V28}' AND eligible_claim_flag = 1")
+        billed_hccs.where(f"model_version = '{V28}' AND eligible_claim_flag = 1")
         .join(chronic_hccs, list(HCC), "left_semi")
         .groupBy(*COLLECTION_YEAR, "hcc_code")
         .agg(

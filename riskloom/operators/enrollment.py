@@ -141,15 +141,11 @@ def member_months_by_year(member_months: DataFrame) -> DataFrame:
     not twelve. Only malformed month texts need a distinct count.
     """
     is_proper = "octet_length(year_month) = 6 AND number >= 100000 AND number % 100 BETWEEN 1 AND 12"
+    months = "int(bit_count(bit_or(month_bit)) + count(DISTINCT if(month_bit = 0, year_month, NULL)))"
     return (
         member_months.where(r"year_month RLIKE r'\A[0-9]{4}'")
-        .selectExpr("*", "try_cast(year_month AS int) AS number", "try_cast(left(year_month, 4) AS int) AS calendar_year")
+        .select("*", *named(calendar_year="try_cast(left(year_month, 4) AS int)", number="try_cast(year_month AS int)"))
         .selectExpr("*", f"if({is_proper}, shiftleft(1, number % 100), 0) AS month_bit")
         .groupBy(*MEMBER, "calendar_year")
-        .agg(
-            *named(
-                member_months="""
-                    int(bit_count(bit_or(month_bit)) + count(DISTINCT if(month_bit = 0, year_month, NULL)))"""
-            )
-        )
+        .agg(*named(member_months=months))
     )

@@ -13,6 +13,7 @@ from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import FACTOR_SEGMENT_CODE, version_in_force
 from riskloom.operators.conditions import with_descriptions
 from riskloom.operators.factors import scorable_members
+from riskloom.operators.relational import join_nulls_equal
 from riskloom.sources.value_sets import NO_HIERARCHY, ValueSets
 
 HCC_TYPES = ("coded", "captured", "suspect")
@@ -48,22 +49,21 @@ def _in_force(rows: DataFrame) -> DataFrame:
     return dated.where(version_in_force("collection_year + 1"))
 
 
-def coded_evidence(mapped: DataFrame, eligible_claims: DataFrame, values: ValueSets) -> DataFrame:
-    """Evidence from billed conditions, flagged where the claim counts for risk adjustment."""
-    billed = (
+def billed_hccs(mapped: DataFrame, eligible_claims: DataFrame) -> DataFrame:
+    """The distinct HCCs of billed conditions per claim and day, flagged where the claim counts."""
+    return (
         _in_force(mapped.where(f"lower(condition_type) IN ({literals(BILLED_CONDITION_TYPES)})"))
         .selectExpr(*CLAIM, "collection_year", "recorded_date", *HCC)
         .distinct()
         .join(eligible_claims.selectExpr("*", "1 AS eligible_claim_flag"), list(CLAIM), "left")
+        .fillna({"eligible_claim_flag": 0})
     )
-    constants = assigned(
-        eligible_claim_flag="coalesce(eligible_claim_flag, 0)",
-        suspect_hcc_flag="0",
-        reason="'prior coding history'",
-        hcc_type="'coded'",
-        hcc_source="'payer'",
-    )
-    return with_descriptions(billed, values).withColumns(constants).selectExpr(*EVIDENCE)
+
+
+def coded_evidence(billed: DataFrame, values: ValueSets) -> DataFrame:
+    """Evidence from `billed_hccs`."""
+    constants = named(suspect_hcc_flag="0", reason="'prior coding history'", hcc_type="'coded'", hcc_source="'payer'")
+    return with_descriptions(billed, values).select("*", *constants).selectExpr(*EVIDENCE)
 
 
 def suspected_evidence(findings: DataFrame) -> DataFrame:
@@ -173,12 +173,6 @@ def rank_ledger(enriched_summary: DataFrame) -> DataFrame:
     return enriched_summary.selectExpr("*", f"if(recapturable_flag = 1, {outranked}, NULL) AS outranked")
 
 
-def recapturable_evidence(enriched: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The recapturable claim-level rows, with the ledger's verdict as `filtered_by_hierarchy_flag`."""
-    winning_rank = [*_CONTEST, "hcc_hierarchy_group_rank"]
-    winners = ledger.where("outranked = 0").selectExpr(*winning_rank, "outranked").distinct()
-    return (
-        enriched.where("recapturable_flag = 1")
-        .join(winners, winning_rank, "left")
-        .selectExpr(*enriched.columns, "coalesce(outranked, 1) AS filtered_by_hierarchy_flag")
-    )
+def per_claim(ledger: DataFrame, evidence: DataFrame, medical_claims: DataFrame) -> DataFrame:
+    """Ledger rows once per claim-level row that they stand for, `with_providers`."""
+    return with_providers(join_nulls_equal(evidence, ledger, LEDGER_KEY), medical_claims)

@@ -167,15 +167,17 @@ def price(spells: DataFrame, values: ValueSets, factor_types: Sequence[str] = FA
     Rows gain `factor_type`, `description`, the coefficient in `thousandths`, and the factor's
     `hcc_code` and `hcc_code_2`. Spells need `hcc_codes` only for the types that depend on diagnoses.
     """
-    # The null term finds no factor. Its row carries the demographic coefficient.
-    terms = dict.fromkeys(_RULES[name].spell_terms if name in _RULES else "array(string(NULL))" for name in factor_types)
-    applies = f"""
-        model_version = factor_version AND segment = factor_segment AND term = factor_term
-        AND {_by_factor_type({name: _RULES.get(name, _Rule()).condition for name in factor_types})}"""
+    rules = {name: _RULES[name] for name in factor_types if name != DEMOGRAPHIC}
+    terms = list(dict.fromkeys(rule.spell_terms for rule in rules.values()))
+    if DEMOGRAPHIC in factor_types:
+        # A null term finds no factor. Its row is kept, and carries the cell's coefficient.
+        terms.append("array(string(NULL))")
+    condition = _by_factor_type({name: rule.condition for name, rule in rules.items()}) if rules else "false"
+    applies = f"model_version = factor_version AND segment = factor_segment AND term = factor_term AND {condition}"
     return (
         spells.selectExpr("*", f"{_segment()} AS segment")
         .selectExpr("*", f"explode_outer(concat({', '.join(terms)})) AS term")
-        .join(_price_list(values, factor_types), F.expr(applies), "left")
+        .join(_price_list(values, factor_types), F.expr(applies), "left" if DEMOGRAPHIC in factor_types else "inner")
         .where("term IS NULL OR factor_type IS NOT NULL")
         .selectExpr(
             *spells.columns,
@@ -185,7 +187,6 @@ def price(spells: DataFrame, values: ValueSets, factor_types: Sequence[str] = FA
             "description",
             "if(term IS NULL, cell_thousandths, thousandths) AS thousandths",
         )
-        .where("true" if DEMOGRAPHIC in factor_types else f"factor_type != '{DEMOGRAPHIC}'")
     )
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from riskloom.domain import HCC, MEMBER
 from riskloom.functions.columns import assigned, literals, named, over
 from riskloom.functions.segments import version_in_force
-from riskloom.operators.evidence import COLLECTION_YEAR, HIERARCHY, LEDGER_KEY, with_providers
-from riskloom.operators.relational import first_per_key, join_nulls_equal, spread
+from riskloom.operators.evidence import COLLECTION_YEAR, HIERARCHY, per_claim
+from riskloom.operators.relational import first_per_key, spread
 from riskloom.sources.value_sets import NO_HIERARCHY
 
 CLOSED_BY_HIGHER = "closed - higher coefficient hcc in hierarchy group"
@@ -201,7 +201,7 @@ def hcc_status(evidence: DataFrame, status: DataFrame, medical_claims: DataFrame
     decided = status.withColumns(assigned(risk_model_code=latest))
     same_claim = over("claim_key", *MEMBER, "collection_year", *HCC, "hcc_hierarchy_group")
     rows = (
-        with_providers(join_nulls_equal(evidence, decided, LEDGER_KEY), medical_claims)
+        per_claim(decided, evidence, medical_claims)
         .select(
             "*",
             *named(

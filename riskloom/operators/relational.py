@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import literals, named, over
 
+# Rows are marked for broadcast only while the files that they come from take at most this much.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's size statistic: the file sizes for stored data, and a huge number where it is unknown."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -23,15 +31,35 @@ def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) ->
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
+    """Like `left.join(right, keys, how)`, except that a null key matches a null key. Types must agree.
+
+    Spark would turn each null-safe comparison into two sort keys. Joining on the keys' hash lets it
+    sort by a single number, and the keys themselves are then compared only for the rows that meet.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(aliases.values())})"
+    differences = " + ".join(f"int({key} IS DISTINCT FROM {alias})" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{same_hash} AND {differences} < 1"), how)
     if how == "full":
         joined = joined.withColumns({key: F.expr(f"coalesce({key}, {alias})") for key, alias in aliases.items()})
     return joined.drop(*aliases.values())
 
 
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_rows: int) -> DataFrame:
+    """An inner join in which a key with many left rows is cut into slices of about `slice_rows`.
+
+    For joins whose output dwarfs their input: adaptive execution only splits keys whose input is large.
+    """
+    slices = left.groupBy(*keys).agg(*named(_slices=f"int(ceil(count(*) / {slice_rows}))")).where("_slices > 1")
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(slices, list(keys), "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+
+    one_slice = salted(left, f"pmod(hash({', '.join(left.columns)}), coalesce(_slices, 1))")
+    every_slice = salted(right, "explode_outer(sequence(0, coalesce(_slices, 1) - 1))")
+    return spread(one_slice, [*keys, "_salt"]).join(every_slice, [*keys, "_salt"]).drop("_salt")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
     """The first `count` rows of each key in the given SQL order.
 

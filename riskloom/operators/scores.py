@@ -10,6 +10,7 @@ from riskloom.domain import MEMBER_YEAR, V24, V28
 from riskloom.functions.columns import assigned, named, over
 from riskloom.functions.numbers import MILLION, as_double, rounded_quotient
 from riskloom.operators.periods import SPELL
+from riskloom.operators.relational import spread
 from riskloom.sources.value_sets import ValueSets
 
 SCORE_CONTEXT = ("risk_model_code", "enrollment_status", "enrollment_status_default", "orec_default")
@@ -44,7 +45,8 @@ def adjust(raw_scores: DataFrame, values: ValueSets) -> DataFrame:
 
 def scores_by_factor_type(factors: DataFrame, values: ValueSets) -> DataFrame:
     """Scores per spell and factor type, with the model versions blended."""
-    raw = factors.groupBy(*_SCORED_SPELL, "factor_type", "model_version").agg(*named(raw="sum(thousandths)"))
+    by_member = spread(factors, MEMBER_YEAR)
+    raw = by_member.groupBy(*_SCORED_SPELL, "factor_type", "model_version").agg(*named(raw="sum(thousandths)"))
 
     def share(version: str) -> str:
         return rounded_quotient(f"sum(if(model_version = '{version}', weighted, NULL))", MILLION)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.domain import CLINICAL_PAYER, MEMBER, PERSON
 from riskloom.functions.columns import literal, literals, named, over
 from riskloom.operators.clinical import CODE
-from riskloom.operators.relational import first_per_key, stacked
+from riskloom.operators.relational import first_per_key, join_salted, stacked
 from riskloom.sources.value_sets import ValueSets
 
 COMPLICATED_DIABETES_HCC = "37"
@@ -39,6 +39,8 @@ RECENT_SCREENINGS = 3
 POSITIVE_SCREENING_SCORE = 15
 ANTIDEPRESSANT_LOOKBACK_YEARS = 5
 
+_READINGS_PER_SLICE = 100
+
 
 def comorbidities(conditions: DataFrame, values: ValueSets) -> DataFrame:
     """The distinct dated conditions that some rule looks for, with `concept` and `concept_name`."""
@@ -101,7 +103,8 @@ def morbid_obesity(readings: DataFrame, found: DataFrame) -> DataFrame:
     """Morbid obesity, from a very high body mass index or a high one in a year with a comorbidity.
 
     Charts and claims usually come in different feeds, so this one rule matches on `person_id` alone.
-    Both sides are distinct before they meet, so the join makes no row that the result doesn't need.
+    The result lists every pair of a reading and a condition. Both sides are distinct before they meet,
+    and a person with very many readings is split over tasks.
     """
     threshold = " ".join(f"WHEN '{concept}' THEN {bmi}" for concept, bmi in MORBID_BMI_WITH.items())
     conditions = (
@@ -117,7 +120,8 @@ def morbid_obesity(readings: DataFrame, found: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    accompanied = readings.join(conditions, ["person_id", "year"]).where("result >= threshold")
+    pairs = join_salted(readings, conditions, ["person_id", "year"], _READINGS_PER_SLICE)
+    accompanied = pairs.where("result >= threshold")
     alone = readings.where(f"result >= {MORBID_BMI_ALONE}").selectExpr("*", f"'{CLINICAL_PAYER}' AS payer")
     return stacked([accompanied, alone]).selectExpr(
         *MEMBER,

@@ -2,27 +2,38 @@
 
 import threading
 from functools import cached_property
+from typing import TypeVar
 
 from riskloom.options import RunOptions
 from riskloom.session import concurrently
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.scratch import checkpointed
+from riskloom.sources.scratch import Scratch
 from riskloom.sources.value_sets import ValueSets
 
+Related = TypeVar("Related", bound="Plan")
+
 
 class Plan:
     """A family of related DataFrames, each a `step` that is put together on first use.
 
-    Assigning to a step replaces it for every step that is put together afterwards.
+    Assigning to a step replaces it for every step that is put together afterwards. Stored steps
+    stay in the shared folder until `scratch.clear()`.
     """
 
     def __init__(self, inputs: Inputs, options: RunOptions | None = None, values: ValueSets | None = None):
         self.inputs = inputs
         self.options = options or RunOptions()
         self.values = values or ValueSets(inputs)
+        self.scratch = Scratch(inputs.spark)
         self._stored: set[str] = set()
         self._locks: dict[str, threading.RLock] = {}
 
+    def related(self, kind: type[Related]) -> Related:
+        """A new plan that shares this one's inputs, options, value sets and scratch storage."""
+        plan = kind(self.inputs, self.options, self.values)
+        plan.scratch = self.scratch
+        return plan
+
     def lock(self, name: str):
         """The lock under which a step is put together or stored."""
         return self._locks.setdefault(name, threading.RLock())
@@ -33,7 +44,7 @@ class Plan:
         def store_once(name: str) -> None:
             with self.lock(name):
                 if name not in self._stored:
-                    setattr(self, name, checkpointed(getattr(self, name)))
+                    setattr(self, name, self.scratch.store(getattr(self, name), name))
                     self._stored.add(name)
 
         concurrently(self.inputs.spark, store_once, [name for name in names if name not in self._stored])

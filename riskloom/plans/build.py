@@ -16,26 +16,38 @@ from riskloom.plans.base import Plan
 from riskloom.plans.marts import MARTS, RECAPTURE, RISK, SUSPECT, TABLES, MartTable, select_tables
 from riskloom.plans.publishing import CHECK_RESULT_SCHEMA, CheckResult, publish, run_checks
 from riskloom.plans.recapture import RecapturePlan
-from riskloom.session import concurrently
+from riskloom.session import concurrently, side_by_side
 from riskloom.sources.files import join_path
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.tables import Table
 
 RUN_STAMP = "run_time"
 
-# The order of work within each mart. The names of one step run side by side. A name that is not a
-# table is a relation that several tables read; it is stored when more than one table is wanted.
-_STEPS = {
+_FACTOR_TABLES = ("risk_factors_monthly", "risk_factors_annual")
+_SCORE_TABLES = ("risk_scores_by_factor_type", "risk_scores_monthly", "risk_scores_annual")
+_GAP_TABLES = ("gap_status", "hcc_status", "recapture_rates_monthly")
+_YEARLY_RATE_TABLES = ("recapture_rates_ytd", "recapture_rates_annual")
+
+# Steps that several tables read. One is stored when at least two of its readers are to be built.
+_READERS = {
+    "factor_spells": (*_FACTOR_TABLES, *_SCORE_TABLES),
+    "type_score_spells": _SCORE_TABLES,
+    "resolved_gaps": (*_GAP_TABLES, *_YEARLY_RATE_TABLES),
+    "ledger": (*_GAP_TABLES, *_YEARLY_RATE_TABLES),
+}
+
+# The order of work within each mart. The names on one line run side by side.
+_WORK = {
     RISK: (
-        ("factor_spells", "member_months"),
-        ("risk_factors_monthly", "risk_factors_annual", "type_score_spells"),
-        ("risk_scores_by_factor_type", "risk_scores_monthly", "risk_scores_annual"),
+        ("factor_spells",),
+        ("type_score_spells", *_FACTOR_TABLES),
+        _SCORE_TABLES,
     ),
     RECAPTURE: (
         ("ledger",),
         ("resolved_gaps",),
-        ("gap_status", "hcc_status", "recapture_rates_monthly"),
-        ("recapture_rates_ytd", "recapture_rates_annual"),
+        _GAP_TABLES,
+        _YEARLY_RATE_TABLES,
     ),
     SUSPECT: (
         ("suspect_list_all",),
@@ -43,8 +55,6 @@ _STEPS = {
     ),
 }
 
-_ONLY_FOR_SCORES = ("member_months", "type_score_spells")
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -128,7 +138,7 @@ def build_marts(
     run = _Run(inputs, warehouse, options, wanted)
     kept = [table for table in wanted if resume and run.is_finished(table)]
     due = [table for table in wanted if table not in kept]
-    input_checks = run.execute(due)
+    input_checks, _ = side_by_side(inputs.spark, run.check_inputs, lambda: run.build(due))
     return Build(
         warehouse,
         run.run_id,
@@ -155,32 +165,35 @@ class _Run:
     def is_finished(self, table: MartTable) -> bool:
         return self._warehouse.table(table.name).notes().get("parameters") == self._parameters(table)
 
-    def execute(self, tables: Sequence[MartTable]) -> list[CheckResult]:
-        """Build the marts side by side, and return the results of the tests on the inputs."""
-        by_mart = {mart: [table for table in tables if table.mart == mart] for mart in MARTS}
-        if [table.name for table in by_mart[RISK]] in (["risk_factors_annual"], ["risk_scores_annual"]):
-            self._plans[RISK] = self._plans[RISK].for_years(self._options.payment_year)
-        jobs = [lambda: self._check_inputs() if by_mart[RISK] else []]
-        jobs += [lambda mart=mart: self._build_mart(mart, by_mart[mart]) for mart in MARTS if by_mart[mart]]
-        return concurrently(self._inputs.spark, lambda job: job(), jobs)[0]
-
-    def _check_inputs(self) -> list[CheckResult]:
+    def check_inputs(self) -> list[CheckResult]:
         """Patients without a birth date get no score, which is worth a warning but not a stop."""
+        if "patients" not in self._signatures:
+            return []
         return run_checks(self._inputs["patients"], "patients", [not_null("birth_date", WARN)])
 
-    def _build_mart(self, mart: str, tables: Sequence[MartTable]) -> None:
-        plan = self._plans[mart]
+    def build(self, tables: Sequence[MartTable]) -> None:
+        """Build the marts side by side, then remove the intermediate results."""
         names = {table.name for table in tables}
-        needs_scores = any("member_months" in table.further_inputs for table in tables)
+        with self._plans[RECAPTURE].scratch:
+            concurrently(self._inputs.spark, lambda mart: self._build_mart(mart, names), MARTS)
+
+    def _build_mart(self, mart: str, wanted: set[str]) -> None:
+        plan = self._plans[mart]
+        names = {name for name in wanted if TABLES[name].mart == mart}
+        if not names:
+            return
+        if names <= {"risk_factors_annual", "risk_scores_annual"}:
+            plan = plan.for_years(self._options.payment_year)
+        shared = {name for name, readers in _READERS.items() if len(names.intersection(readers)) > 1}
 
         def work(name: str) -> None:
-            if name in names:
-                self._publish(plan, TABLES[name])
-            elif name not in TABLES and len(names) > 1 and (needs_scores or name not in _ONLY_FOR_SCORES):
+            if name in shared:
                 plan.store(name)
+            else:
+                self._publish(plan, TABLES[name])
 
-        for step in _STEPS[mart]:
-            concurrently(self._inputs.spark, work, step)
+        for line in _WORK[mart]:
+            concurrently(self._inputs.spark, work, [name for name in line if name in names | shared])
 
     def _publish(self, plan: Plan, table: MartTable) -> None:
         """Publish a table, and let the tables derived from it read the published rows."""

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 
 from riskloom.operators.checks import ERROR, PASS, Rule, check_columns, count_rows_sharing_a_key
-from riskloom.session import concurrently
+from riskloom.session import side_by_side
 from riskloom.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -47,10 +47,10 @@ class CheckFailed(RuntimeError):
 
 def run_checks(rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[str] = ()) -> list[CheckResult]:
     """Test rows against at least one column rule and, if given, a unique key. Failures are logged."""
-    counts, sharing_a_key = concurrently(
+    counts, sharing_a_key = side_by_side(
         rows.sparkSession,
-        lambda test: test(),
-        [check_columns(rows, name, rules).collect, lambda: count_rows_sharing_a_key(rows, key) if key else 0],
+        lambda: check_columns(rows, name, rules).collect(),
+        lambda: count_rows_sharing_a_key(rows, key) if key else 0,
     )
     results = [CheckResult(*row) for row in counts]
     if key:

@@ -10,7 +10,7 @@ from riskloom.plans.risk import RISK_INPUTS, RiskPlan
 from riskloom.plans.suspecting import SuspectPlan, suspect_inputs
 
 # Everything that the gap logic takes from the raw tables. It is read several times, so it is stored.
-_FOUNDATIONS = ("coded_evidence", "suspected_evidence", "member_years")
+_FOUNDATIONS = ("billed_hccs", "suspected_evidence", "member_years")
 
 
 def recapture_inputs(options: RunOptions) -> tuple[str, ...]:
@@ -25,18 +25,18 @@ class RecapturePlan(Plan):
     @step
     def risk(self) -> RiskPlan:
         """Supplies eligible claims and members."""
-        return RiskPlan(self.inputs, self.options, self.values)
+        return self.related(RiskPlan)
 
     @step
     def suspecting(self) -> SuspectPlan:
         """Supplies mapped conditions and suspects."""
-        return SuspectPlan(self.inputs, self.options, self.values)
+        return self.related(SuspectPlan)
 
     @step
-    def coded_evidence(self) -> DataFrame:
-        """Billed HCCs, flagged where their claim is eligible."""
+    def billed_hccs(self) -> DataFrame:
+        """The distinct billed HCCs per claim and day, flagged where the claim is eligible."""
         eligible_claims = encounters.eligible_claims(self.risk.eligible_lines, self.inputs["diagnoses"])
-        return evidence.coded_evidence(self.suspecting.mapped_conditions, eligible_claims, self.values)
+        return evidence.billed_hccs(self.suspecting.mapped_conditions, eligible_claims)
 
     @step
     def suspected_evidence(self) -> DataFrame:
@@ -46,7 +46,7 @@ class RecapturePlan(Plan):
     @step
     def evidence(self) -> DataFrame:
         """Coded, suspected and, if switched on, supplied HCCs."""
-        found = [self.coded_evidence, self.suspected_evidence]
+        found = [evidence.coded_evidence(self.billed_hccs, self.values), self.suspected_evidence]
         if self.options.use_supplied_hccs:
             found.append(evidence.supplied_evidence(self.inputs["supplied_hccs"]))
         return stacked(found)
@@ -75,7 +75,9 @@ class RecapturePlan(Plan):
     @step
     def recapturable_evidence(self) -> DataFrame:
         """The claim-level evidence that can open or close a gap."""
-        return evidence.recapturable_evidence(self.enriched_evidence, self.ledger)
+        recapturable = self.ledger.where("recapturable_flag = 1")
+        rows = evidence.per_claim(recapturable, self.evidence, self.inputs["medical_claims"])
+        return rows.withColumnRenamed("outranked", "filtered_by_hierarchy_flag").drop("claim_key", "first_recorded")
 
     @step
     def gap_candidates(self) -> DataFrame:

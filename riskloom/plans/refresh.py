@@ -12,7 +12,6 @@ from riskloom.operators.relational import join_nulls_equal, stacked
 from riskloom.plans.risk import RISK_INPUTS, RiskPlan
 from riskloom.sources.files import join_path
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.scratch import checkpointed
 from riskloom.sources.tables import KeyedTable, Table
 
 _FEEDS = ("medical_claims", "diagnoses")
@@ -51,15 +50,15 @@ class MonthlyScores:
         if "refresh" in before and all(before[name] == value for name, value in notes.items()):
             return self.change_log(before["refresh"]).read()
 
-        old = self.scores.read()
-        if before["inputs"] == notes["inputs"]:
-            old = _narrow_to_affected(plan, old, before["cutoff_micros"], Calendar(*before["calendar"]))
-        changes = checkpointed(_differences(old, plan.risk_scores_monthly))
-
         refresh = published.number + 1
-        log = self.change_log(refresh).replace(_log_entries(changes))
-        restated = changes.selectExpr(*(name if name in _SCORE_KEY else f"new.{name}" for name in old.columns))
-        self.scores.merge(restated, delete_where="collection_start_date IS NULL", refresh=refresh, **notes)
+        with plan.scratch as scratch:
+            old = self.scores.read()
+            if before["inputs"] == notes["inputs"]:
+                old = _narrow_to_affected(plan, old, before["cutoff_micros"], Calendar(*before["calendar"]))
+            changes = scratch.store(_differences(old, plan.risk_scores_monthly))
+            log = self.change_log(refresh).replace(_log_entries(changes))
+            restated = changes.selectExpr(*(name if name in _SCORE_KEY else f"new.{name}" for name in old.columns))
+            self.scores.merge(restated, delete_where="collection_start_date IS NULL", refresh=refresh, **notes)
         return log
 
     def change_log(self, refresh: int) -> Table:
@@ -96,7 +95,7 @@ def _narrow_to_affected(plan: RiskPlan, scores: DataFrame, since_micros: int, be
     )
     plan.store("claim_years")
     touched_claims = plan.claim_years.join(arrived.distinct(), list(CLAIM), "left_semi")
-    touched = checkpointed(touched_claims.selectExpr(*MEMBER_YEAR, "true AS touched").distinct())
+    touched = plan.scratch.store(touched_claims.selectExpr(*MEMBER_YEAR, "true AS touched").distinct())
     years = {*before.payment_years, *plan.calendar.payment_years}
     extended = sorted(year for year in years if before.months_of(year) != plan.calendar.months_of(year))
     is_affected = f"touched OR payment_year IN ({literals(extended)})" if extended else "touched"

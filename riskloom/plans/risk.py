@@ -32,7 +32,7 @@ class RiskPlan(Plan):
         return Calendar.from_claims(self.inputs["medical_claims"])
 
     def _within(self, calendar: Calendar) -> "RiskPlan":
-        plan = RiskPlan(self.inputs, self.options, self.values)
+        plan = self.related(RiskPlan)
         plan.calendar = calendar
         return plan
 

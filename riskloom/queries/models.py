@@ -42,7 +42,7 @@ def gap_closure_propensity(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each chronic HCC of 2024 is coded again, as learned from those of 2023."""
     plan = recapture_plan(spark, folder, *ENROLLMENT_INPUTS, *CODING_INPUTS)
     cases = closure_propensity.recoding_cases(
-        plan.coded_evidence,
+        plan.billed_hccs,
         plan.values.chronic_hccs(plan.options.chronic_list),
         tracked_members(plan.risk.demographics),
     )

@@ -16,4 +16,5 @@ LEFT JOIN ranked_hccs USING (model_version, hcc_code)
 LEFT JOIN chronic USING (model_version, hcc_code)
 LEFT JOIN medical_claims USING (person_id, payer, data_source, claim_id)
 LEFT JOIN segments USING (person_id, payer, data_source, model_version, collection_year)
-LEFT JOIN (SELECT *, 1 AS tracked FROM recapture_eligible_members) USING (person_id, payer, data_source, collection_year)
+LEFT JOIN (SELECT *, 1 AS tracked FROM recapture_eligible_members)
+    USING (person_id, payer, data_source, collection_year)

@@ -58,3 +58,7 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._hadoop_path(self._path, name)):
             raise FileExistsError(join_path(self.url, name))
+
+    def remove(self) -> None:
+        """Delete the folder with its content. Meant only for a scratch folder that the caller made."""
+        self._files.delete(self._path, True)

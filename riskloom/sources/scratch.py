@@ -35,11 +35,35 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor.
+class Scratch:
+    """Intermediate results in the shared folder, where they outlive any executor.
 
     They are written as Parquet: later plans then know their true size, and read only what they need.
     """
-    location = fresh_location(rows.sparkSession, "rows")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def store(self, rows: DataFrame, purpose: str = "rows") -> DataFrame:
+        """Compute `rows` once, and return a DataFrame without their lineage."""
+        location = fresh_location(self._spark, purpose)
+        self._made.append(location)
+        rows.write.parquet(location)
+        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+    def clear(self) -> None:
+        """Remove the folders that `store` made. The DataFrames that it returned become unusable."""
+        while self._made:
+            Folder(self._spark, self._made.pop()).remove()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.clear()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Store rows that a lazy result goes on reading. They stay in the application's checkpoint folder."""
+    return Scratch(rows.sparkSession).store(rows)

@@ -2,7 +2,7 @@
 
 A write goes to a new folder under `data/` and only counts once a small record in `commits/` names
 it. A stopped job therefore leaves the last complete table readable, and rows can be checked before
-anyone sees them. Nothing is ever deleted; `superseded` lists what a retention job may remove.
+anyone sees them. No table data is ever deleted; `superseded` lists what a retention job may remove.
 A table has one writer at a time.
 """
 
@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.relational import first_per_key, join_nulls_equal
+from riskloom.operators.relational import BROADCAST_LIMIT_BYTES, first_per_key, join_nulls_equal, size_in_bytes
 from riskloom.sources.files import Folder, join_path
+from riskloom.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -106,14 +108,15 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key that takes inserts, updates and deletes; nulls in a key are equal.
 
-    A merge writes only the changed rows, so its cost follows the change and not the table. Readers
-    lay the changes over the last full copy, and a new full copy is made after `max_changes` merges.
+    A merge writes only the changed rows. Readers lay the changes over the last full copy, and a new
+    full copy is made after `max_changes` merges.
     """
 
     def __init__(self, spark: SparkSession, location: str, key: Sequence[str], max_changes: int = 16):
         super().__init__(spark, location)
         self.key = tuple(key)
         self._max_changes = max_changes
+        self._scratch = Scratch(spark)
 
     def read(self) -> DataFrame:
         commit = self.current()
@@ -125,17 +128,22 @@ class KeyedTable(Table):
         return self._live(rows)
 
     def alongside(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """`rows`, plus the current rows that agree with one of them in `on`: the key or a part of it.
+        """`rows`, plus the current rows that they touch; valid until the next `merge`.
 
-        The column `stored` tells the two apart. Reducing the result per key gives what to `merge`.
+        A row is touched if it has the same hash of `on`, the key or a part of it. The column `stored`
+        tells the two kinds apart, and reducing the result per key gives what to merge. The touched
+        hashes are found first, so that whole stored rows cross a shuffle only if very many are touched.
         """
-        on = tuple(on or self.key)
         arrived = rows.selectExpr("*", "false AS stored")
         commit = self.latest()
         if commit is None:
             return arrived
-        wanted = rows.selectExpr(*on).distinct()
-        stored = join_nulls_equal(self._scan(commit.folders, commit.schema), wanted, on, "left_semi")
+        key_hash = f"xxhash64({', '.join(on or self.key)}) AS _hash"
+        stored = self._scan(commit.folders, commit.schema).selectExpr("*", key_hash)
+        touched = self._scratch.store(rows.selectExpr(key_hash).distinct().join(stored, "_hash", "left_semi"))
+        if size_in_bytes(touched) <= BROADCAST_LIMIT_BYTES:
+            touched = F.broadcast(touched)
+        stored = stored.join(touched, "_hash", "left_semi")
         if commit.folders[1:]:
             stored = first_per_key(stored, self.key, "_commit DESC")
         return arrived.unionByName(self._live(stored).selectExpr(*rows.columns, "true AS stored"))
@@ -153,6 +161,7 @@ class KeyedTable(Table):
         draft = self.draft(changes.selectExpr("*", f"{delete_where} AS _deleted", f"{number} AS _commit"))
         folders = [*(previous.folders if previous else []), draft.folder]
         self._record(previous, folders, draft, notes)
+        self._scratch.clear()
         if len(folders) > self._max_changes:
             self.compact()
         return self._live(draft.rows)

@@ -8,19 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.domain import ADJUSTMENT, HCC, V24, V28
 from riskloom.functions.columns import literal, literals, named
 from riskloom.functions.numbers import millionths, thousandths
+from riskloom.operators.relational import BROADCAST_LIMIT_BYTES, size_in_bytes
 from riskloom.sources.inputs import Inputs
 
-# Lookups are broadcast only while the table they are cut from is stored in at most this many bytes.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-
 NO_HIERARCHY = "no hierarchy"
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Spark's size statistic: the file sizes for stored data, and a huge number where it is unknown."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 class ValueSets:
     """Code lists and coefficients, cleaned of repeats and ready to be joined.
 
@@ -35,7 +28,7 @@ class ValueSets:
 
     def _is_small(self, source: str) -> bool:
         if source not in self._small:
-            self._small[source] = _size_in_bytes(self._inputs[source]) <= self._broadcast_limit
+            self._small[source] = size_in_bytes(self._inputs[source]) <= self._broadcast_limit
         return self._small[source]
 
     def _rows(self, source: str, condition: str) -> DataFrame:
@@ -57,11 +50,10 @@ class ValueSets:
 
     def _forward_filled(self, name: str) -> DataFrame:
         """A yearly list whose newest edition also serves the next year, until that year's appears."""
+        editions = self.code_set(name).where("payment_year IS NOT NULL")
         return (
-            self.code_set(name)
-            .where("payment_year IS NOT NULL")
-            .selectExpr("*", "payment_year = max(payment_year) OVER (PARTITION BY set_name) AS newest")
-            .selectExpr("*", "explode(if(newest, array(false, true), array(false))) AS carried_forward")
+            editions.withColumn("newest", editions.selectExpr("max(payment_year)").scalar())
+            .selectExpr("*", "explode(if(payment_year = newest, array(false, true), array(false))) AS carried_forward")
             .withColumn("payment_year", F.expr("payment_year + int(carried_forward)"))
         )
 

@@ -13,7 +13,7 @@ from riskloom.streaming.job import StreamJob
 class KidneySuspectStream(StreamJob):
     """After each batch, the table equals the batch rule over all results read so far.
 
-    A second table remembers each person's `kidney_window`. A batch judges only the persons it brings
+    A second table remembers each person's `kidney_window`. A batch restages only the persons it brings
     results for. Taking the same results in twice leaves a window as it is, which makes replays safe.
     """
 

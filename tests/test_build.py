@@ -8,7 +8,9 @@ from riskloom import Inputs, Warehouse, build_marts
 from riskloom.plans.build import RUN_STAMP
 from riskloom.plans.marts import RECAPTURE, TABLES, select_tables
 from riskloom.queries.presets import OPTIONS
+from riskloom.sources.files import Folder
 from riskloom.sources.schemas import SchemaError
+from riskloom.sources.scratch import shared_folder
 from riskloom.sources.tables import Table
 from tests.support import assert_same_rows, listed
 
@@ -55,7 +57,7 @@ def test_a_second_run_replaces_a_table_and_warns_about_missing_birth_dates(spark
     assert listed(second.summary()) == [("risk_factors_annual", "risk", 0, 0)]
 
 
-def test_a_build_that_dies_is_resumed_without_touching_finished_tables(spark, build, tiny_tables, tmp_path, monkeypatch):
+def test_a_build_that_dies_is_resumed_and_keeps_finished_tables(spark, build, tiny_tables, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path)
     commit = Table.commit
 
@@ -94,7 +96,10 @@ def test_resuming_rebuilds_a_table_whose_options_or_inputs_changed(spark, tiny_t
 def test_without_claims_only_suspects_are_built_and_claims_need_not_exist(spark, sql_engine, tiny_tables, tmp_path):
     charts = ("patients", "diagnoses", "lab_results", "observations", "medications", "code_sets")
     inputs = Inputs(spark, copy_of(tiny_tables, tmp_path / "input", *charts))
+    shared = Folder(spark, shared_folder(spark))
+    stored_before = shared.names()
     build = build_marts(inputs, Warehouse(spark, tmp_path / "output"), replace(OPTIONS, claims=False))
+    assert shared.names() == stored_before
     assert {TABLES[name].mart for name in build.tables} == {"suspect"}
     open_suspects = build.warehouse.read("suspect_list_open").drop(RUN_STAMP)
     assert_same_rows(open_suspects, sql_engine(tiny_tables).result("suspects_clinical_only"))
@@ -110,8 +115,8 @@ def test_tables_that_cannot_be_built_are_refused():
 
 def test_a_missing_or_mistyped_column_stops_the_build_before_it_writes(spark, tiny_tables, tmp_path):
     folder = copy_of(tiny_tables, tmp_path / "input", "diagnoses", "code_sets")
-    faulty = Inputs(spark, tiny_tables)["pharmacy_claims"].drop("paid_date", "ndc_code").selectExpr("*", "7 AS ndc_code")
-    faulty.write.parquet(f"{folder}/pharmacy_claims.parquet")
+    faulty = Inputs(spark, tiny_tables)["pharmacy_claims"].drop("paid_date", "ndc_code")
+    faulty.selectExpr("*", "7 AS ndc_code").write.parquet(f"{folder}/pharmacy_claims.parquet")
     warehouse = Warehouse(spark, tmp_path / "output")
     with pytest.raises(SchemaError, match="paid_date is missing; ndc_code is int, not string"):
         build_marts(Inputs(spark, folder), warehouse, replace(OPTIONS, clinical=False), ["suspect_list_all"])

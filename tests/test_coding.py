@@ -49,7 +49,11 @@ def test_only_the_newest_service_list_is_carried_forward_and_by_one_year(spark):
 
 
 def test_a_diagnosis_counts_only_on_its_own_members_claim(spark):
-    claims = [stay("c", "2024-11-20"), stay("c", "2024-12-01", data_source="other"), stay("c", "2024-01-01", payer=None)]
+    claims = [
+        stay("c", "2024-11-20"),
+        stay("c", "2024-12-01", data_source="other"),
+        stay("c", "2024-01-01", payer=None),
+    ]
     diagnoses = [
         diagnosis("c", "kept"),
         diagnosis("c", "kept", condition_rank=2),

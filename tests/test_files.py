@@ -16,7 +16,7 @@ from tests.made_up import diagnosis, entry, factor, mappings, overrides, patient
 from tests.support import assert_same_rows, listed, make_inputs
 
 # Texts made up to break a careless CSV reader or writer.
-AWKWARD = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", "\\N", "two\nlines", "dos\r\nend", "cr\r", "#α😀", "null"]
+AWKWARD = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", "\\N", "a\nb", "a\r\nb", "cr\r", "#α😀", "null"]
 
 
 def test_a_snapshot_gives_back_the_value_sets_with_one_file_per_set(spark, tiny_tables, tmp_path):
@@ -69,7 +69,11 @@ def test_exported_files_are_assigned_their_paid_hccs(spark, values, tmp_path):
     codes = [("007", "D1"), ("007", "D2"), ("007", "D2"), ("heart", "D223"), ("heart", " D1"), ("nobody", "D1")]
     inputs = make_inputs(
         spark,
-        patients=[patient("007", "1950-12-03"), patient("007", None, "M", data_source="01"), patient("heart", sex="male")],
+        patients=[
+            patient("007", "1950-12-03"),
+            patient("007", None, "M", data_source="01"),
+            patient("heart", sex="male"),
+        ],
         diagnoses=[diagnosis(None, code, person=person) for person, code in [*codes, ("007", None)]],
     )
     write_flat_files(inputs["patients"], inputs["diagnoses"], tmp_path)

@@ -4,8 +4,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from riskloom.functions.dates import age_on, utc_date
 from riskloom.functions.numbers import plain_number, rounded_quotient, thousandths
-from riskloom.operators.relational import constant_rows, first_per_key, join_nulls_equal, symmetric_difference
-from tests.support import listed
+from riskloom.operators.relational import (
+    constant_rows,
+    first_per_key,
+    join_nulls_equal,
+    join_salted,
+    symmetric_difference,
+)
+from tests.support import assert_same_rows, listed
 
 
 def test_only_plainly_written_numbers_are_parsed(spark):
@@ -60,6 +66,14 @@ def test_null_keys_can_be_joined(spark):
     assert listed(join_nulls_equal(left, right, ["key"], "full")) == [(None, 1, 3), ("", None, 4), ("x", 2, None)]
 
 
+def test_a_salted_join_spreads_a_hot_key_and_loses_no_pair(spark):
+    left = spark.range(900).selectExpr("if(id < 800, 0, id) AS key", "id AS a")
+    right = spark.range(797, 803).selectExpr("if(id < 800, 0, id) AS key", "id AS b")
+    joined = join_salted(left, right, ["key"], slice_rows=10)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert len(set(listed(joined.where("key = 0"), "spark_partition_id()"))) > 4
+
+
 def test_first_rows_of_each_key(spark):
     rows = constant_rows(spark, "key string, n int", [("a", 1), ("a", 3), ("a", 3), (None, 2)])
     assert listed(first_per_key(rows, ["key"], "n DESC", 2)) == [(None, 2), ("a", 3), ("a", 3)]

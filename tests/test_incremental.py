@@ -25,10 +25,10 @@ SECOND_DELIVERY = [
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 0)])
 def test_the_newest_line_wins_in_any_order_and_a_replay_writes_nothing(spark, tmp_path, order):
-    deliveries = [make_inputs(spark, medical_claims=rows)["medical_claims"] for rows in (FIRST_DELIVERY, SECOND_DELIVERY)]
+    deliveries = [make_inputs(spark, medical_claims=rows) for rows in (FIRST_DELIVERY, SECOND_DELIVERY)]
     lines = ClaimLineTable(spark, tmp_path)
     for index in order:
-        lines.apply(deliveries[index])
+        lines.apply(deliveries[index]["medical_claims"])
     assert listed(lines.read(), "claim_id", "payer", "paid_amount") == [
         ("corrected", None, "7.00"),
         ("corrected", "plan", None),

@@ -90,7 +90,8 @@ def test_closure_propensity_ranks_a_held_out_year_and_is_calibrated(spark, sql_e
 
 @pytest.mark.parametrize(("training", "expected"), [([], 0.5), ([("a", 2023, True)], 1.0)])
 def test_closure_propensity_falls_back_to_a_constant_without_both_outcomes(spark, training, expected):
-    cases = of_one_plan(spark, "person_id string, collection_year int, recoded boolean", [*training, ("b", 2024, False)])
+    rows = [*training, ("b", 2024, False)]
+    cases = of_one_plan(spark, "person_id string, collection_year int, recoded boolean", rows)
     cases = cases.selectExpr("*", "'1' AS hcc_code", "0D AS log_visits", "0D AS share_of_year")
     assert listed(recoding_probabilities(cases, 2023, 2024), "person_id", "probability") == [("b", expected)]
 

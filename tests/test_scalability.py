@@ -35,7 +35,7 @@ def test_scoring_reads_each_large_table_once_and_joins_only_on_equal_keys(large,
 
 def test_gaps_and_suspects_join_only_on_equal_keys(large, tiny_tables):
     plan = RecapturePlan(Inputs(large, tiny_tables), OPTIONS)
-    for rows in (plan.coded_evidence, plan.suspecting.suspect_list_all, plan.hcc_status):
+    for rows in (plan.billed_hccs, plan.suspecting.suspect_list_all, plan.hcc_status):
         assert not re.search("Cartesian|NestedLoop|Python|Exchange SinglePartition", physical_plan(rows))
 
 

@@ -216,4 +216,7 @@ def test_score_arithmetic(spark, factors, year_rates, expected):
 def test_rounding_per_factor_type_can_differ_from_rounding_the_total(spark):
     values = ValueSets(make_inputs(spark, model_factors=[rates("V28", 2024, 2.0, 0.0, 1.0)]))
     differences = rounding_differences(labelled(spark, ("Demographic", "V28", 101), ("Disease", "V28", 101)), values)
-    assert listed(differences, "failure", "payment_risk_score") == [("missing_or_changed", 0.101), ("unexpected", 0.102)]
+    assert listed(differences, "failure", "payment_risk_score") == [
+        ("missing_or_changed", 0.101),
+        ("unexpected", 0.102),
+    ]

@@ -16,10 +16,8 @@ def plan_for(spark, code_sets=(), **tables) -> SuspectPlan:
 
 def test_snomed_conditions_follow_only_the_default_map_rules(spark):
     rules = [("1", "TRUE", "A"), ("1", "Otherwise True", "B"), ("2", "TRUE", "C"), ("1", "IFA male", "D")]
-    snomed_map = [
-        {"set_name": "snomed_map", "referenced_component_id": "s", "map_group": group, "map_rule": rule, "map_target": to}
-        for group, rule, to in rules
-    ]
+    source = {"set_name": "snomed_map", "referenced_component_id": "s"}
+    snomed_map = [{**source, "map_group": group, "map_rule": rule, "map_target": to} for group, rule, to in rules]
     diagnoses = [
         diagnosis(None, "s", code_system="SNOMED-CT"),
         diagnosis(None, "unknown", code_system="snomed-ct"),
