@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.domain import DISEASE, MEMBER, MEMBER_YEAR, PAYER_YEAR, V24, V28
+from riskloom.domain import ADJUSTMENT, DISEASE, MEMBER, MEMBER_YEAR, PAYER_YEAR, V24, V28
 from riskloom.functions.columns import assigned, named, over
-from riskloom.functions.numbers import as_decimal, as_double
+from riskloom.functions.numbers import as_decimal, as_double, mean_as_double
 from riskloom.operators.periods import SPELL, by_period
 from riskloom.sources.value_sets import ValueSets
 
@@ -37,9 +37,9 @@ def payer_trend(score_spells: DataFrame) -> DataFrame:
         .agg(
             *named(
                 members="sum(members)",
-                mean_score=as_double("sum(score) / sum(members)"),
+                mean_score=mean_as_double("sum(score)", "sum(members)"),
                 member_months="coalesce(sum(months), 0)",
-                weighted_mean_score=as_double("try_divide(sum(weighted), sum(months))"),
+                weighted_mean_score=mean_as_double("sum(weighted)", "sum(months)"),
             )
         )
     )
@@ -73,6 +73,13 @@ def score_percentiles(score_spells: DataFrame, percents: Sequence[int] = (10, 50
     )
 
 
+def blend_years(values: ValueSets) -> tuple[int, int]:
+    """The first and last payment year that have rates for both V24 and V28; zeros if none has."""
+    v24, v28 = (values.factor_set(ADJUSTMENT).where(f"model_version = '{version}'") for version in (V24, V28))
+    both = v24.join(v28, "payment_year", "left_semi")
+    return tuple(both.selectExpr("coalesce(min(payment_year), 0)", "coalesce(max(payment_year), 0)").collect()[0])
+
+
 def version_transition(year_end_factors: DataFrame, values: ValueSets) -> DataFrame:
     """Raw scores under V24 and V28 per payer and segment, for the years that blend the two."""
     return (
@@ -90,8 +97,8 @@ def version_transition(year_end_factors: DataFrame, values: ValueSets) -> DataFr
         .agg(
             *named(
                 members="count(*)",
-                mean_v24=as_double("sum(v24) / count(*)"),
-                mean_v28=as_double("sum(v28) / count(*)"),
+                mean_v24=mean_as_double("sum(v24)", "count(*)"),
+                mean_v28=mean_as_double("sum(v28)", "count(*)"),
                 members_up="count_if(v28 > v24)",
                 members_down="count_if(v28 < v24)",
             )

@@ -32,6 +32,11 @@ def as_double(amount: str) -> str:
     return f"(({amount}) / {THOUSAND}D)"
 
 
+def mean_as_double(total: str, count: str) -> str:
+    """A total of thousandths divided by a count, as the nearest double; null for a count of zero."""
+    return f"try_divide({total}, ({count}) * {THOUSAND}D)"
+
+
 def as_decimal(amount: str) -> str:
     """Whole thousandths as an exact decimal."""
     return f"cast(({amount}) * 0.001BD AS decimal(18,3))"

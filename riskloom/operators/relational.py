@@ -11,10 +11,13 @@ from riskloom.functions.columns import literals, named, over
 # Rows are marked for broadcast only while the files that they come from take at most this much.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
+_SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
 
-def size_in_bytes(table: DataFrame) -> int:
-    """Spark's size statistic: the file sizes for stored data, and a huge number where it is unknown."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The total size of the files that `rows` are computed from, and a huge number if that is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,9 +76,13 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition rows by keys ahead of work that is much heavier than their size suggests.
 
     Adaptive execution merges partitions by bytes, which would leave such work to too few tasks. It
-    leaves an explicit number of partitions alone.
+    leaves an explicit number alone: here the session's, or one per core if the input is small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    session = rows.sparkSession
+    partitions, cores = int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism
+    if cores < partitions and size_in_bytes(rows) <= cores * _SMALL_INPUT_BYTES_PER_CORE:
+        partitions = cores
+    return rows.repartition(partitions, *keys)
 
 
 def symmetric_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:

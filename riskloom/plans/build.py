@@ -1,19 +1,20 @@
 """The job that builds, tests and publishes the marts."""
 
+import threading
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import PERSON
 from riskloom.functions.columns import literal, named
-from riskloom.operators.checks import WARN, not_null
 from riskloom.operators.relational import constant_rows, stacked
 from riskloom.options import RunOptions
 from riskloom.plans.base import Plan
-from riskloom.plans.marts import MARTS, RECAPTURE, RISK, SUSPECT, TABLES, MartTable, select_tables
+from riskloom.plans.marts import INPUT_CHECKS, MARTS, RECAPTURE, RISK, SUSPECT, TABLES, MartTable, select_tables
 from riskloom.plans.publishing import CHECK_RESULT_SCHEMA, CheckResult, publish, run_checks
 from riskloom.plans.recapture import RecapturePlan
 from riskloom.session import concurrently, side_by_side
@@ -73,6 +74,12 @@ class Warehouse:
         """The published rows of a mart table."""
         return self.table(name).read()
 
+    def create_views(self) -> None:
+        """Let this session's SQL read each published table, as it is now, under its name."""
+        for name in TABLES:
+            if self.table(name).latest():
+                self.read(name).createOrReplaceTempView(name)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -159,6 +166,8 @@ class _Run:
         self._signatures = {name: inputs.signature(name) for name in needed}
         self._warehouse = warehouse
         self._options = options
+        self._checking_inputs = threading.Lock()
+        self._input_checks: list[CheckResult] | None = None
         recapture = RecapturePlan(inputs, options)
         self._plans = {RISK: recapture.risk, RECAPTURE: recapture, SUSPECT: recapture.suspecting}
 
@@ -166,10 +175,16 @@ class _Run:
         return self._warehouse.table(table.name).notes().get("parameters") == self._parameters(table)
 
     def check_inputs(self) -> list[CheckResult]:
-        """Patients without a birth date get no score, which is worth a warning but not a stop."""
-        if "patients" not in self._signatures:
-            return []
-        return run_checks(self._inputs["patients"], "patients", [not_null("birth_date", WARN)])
+        """Test this run's inputs once, and raise `CheckFailed` on an error. Every table waits for this."""
+
+        def check(name: str) -> list[CheckResult]:
+            return run_checks(self._inputs[name], name, *INPUT_CHECKS[name])
+
+        with self._checking_inputs:
+            if self._input_checks is None:
+                tested = [name for name in INPUT_CHECKS if name in self._signatures]
+                self._input_checks = list(chain.from_iterable(concurrently(self._inputs.spark, check, tested)))
+        return self._input_checks
 
     def build(self, tables: Sequence[MartTable]) -> None:
         """Build the marts side by side, then remove the intermediate results."""
@@ -200,6 +215,7 @@ class _Run:
         rows = getattr(plan, table.name)
         if table.stamped:
             rows = rows.selectExpr("*", f"TIMESTAMP_LTZ'{self._started}' AS {RUN_STAMP}")
+        self.check_inputs()
         stored = publish(
             self._warehouse.table(table.name),
             rows,

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from riskloom.domain import HCC, MEMBER, MEMBER_YEAR, PAYER_YEAR
-from riskloom.operators.checks import Rule, accepted_values, not_null
+from riskloom.domain import HCC, MEMBER, MEMBER_YEAR, PAYER_YEAR, PERSON
+from riskloom.operators.checks import WARN, Rule, accepted_values, not_null
 from riskloom.operators.evidence import HCC_SOURCES, HCC_TYPES
 from riskloom.operators.factors import FACTOR_TYPES
 from riskloom.operators.gaps import GAP_STATUSES, INELIGIBLE
@@ -12,6 +12,7 @@ from riskloom.options import RunOptions
 from riskloom.plans.recapture import recapture_inputs
 from riskloom.plans.risk import RISK_INPUTS
 from riskloom.plans.suspecting import suspect_inputs
+from riskloom.sources.schemas import SCHEMAS
 
 RISK = "risk"
 RECAPTURE = "recapture"
@@ -87,6 +88,18 @@ TABLES = {
     )
 }
 
+_FACTOR_VALUES = ("description", "coefficient", "normalization_factor", "coding_adjustment", "blend_weight")
+
+# The (rules, key) that inputs are tested for before a build. A patient without a birth date merely
+# goes unscored, while a factor that is listed twice would be paid twice.
+INPUT_CHECKS = {
+    "patients": ((not_null("birth_date", WARN),), PERSON),
+    "model_factors": (
+        (not_null("factor_type"), not_null("model_version")),
+        tuple(name for name in SCHEMAS["model_factors"].names if name not in _FACTOR_VALUES),
+    ),
+}
+
 
 def select_tables(names: Sequence[str], options: RunOptions) -> list[MartTable]:
     """The tables meant by a list of table and mart names; an empty list means all that `options` allow."""

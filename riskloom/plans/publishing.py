@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.checks import ERROR, PASS, Rule, check_columns, count_rows_sharing_a_key
+from riskloom.operators.checks import ERROR, PASS, WARN, Rule, check_columns, count_rows_sharing_a_key
 from riskloom.session import side_by_side
 from riskloom.sources.tables import Table
 
@@ -38,7 +38,7 @@ CHECK_RESULT_SCHEMA = (
 
 
 class CheckFailed(RuntimeError):
-    """A table failed a data test, and was not published."""
+    """A table failed a data test, so nothing that rests on it was published."""
 
     def __init__(self, failures: Sequence[CheckResult]):
         super().__init__("; ".join(map(str, failures)))
@@ -46,7 +46,10 @@ class CheckFailed(RuntimeError):
 
 
 def run_checks(rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[str] = ()) -> list[CheckResult]:
-    """Test rows against at least one column rule and, if given, a unique key. Failures are logged."""
+    """Test rows against at least one column rule and, if given, a unique key.
+
+    Warnings are logged. If a test ends in an error, `CheckFailed` is raised once all tests have run.
+    """
     counts, sharing_a_key = side_by_side(
         rows.sparkSession,
         lambda: check_columns(rows, name, rules).collect(),
@@ -57,8 +60,10 @@ def run_checks(rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[
         outcome = ERROR if sharing_a_key else PASS
         results.append(CheckResult(name, ", ".join(key), "unique", results[0].checked_rows, sharing_a_key, outcome))
     for result in results:
-        if result.outcome != PASS:
-            _log.warning("%s: %s", result.outcome, result)
+        if result.outcome == WARN:
+            _log.warning("%s", result)
+    if errors := [result for result in results if result.outcome == ERROR]:
+        raise CheckFailed(errors)
     return results
 
 
@@ -72,8 +77,6 @@ def publish(
     """
     draft = table.draft(rows)
     results = run_checks(draft.rows, name, rules, key)
-    if errors := [result for result in results if result.outcome == ERROR]:
-        raise CheckFailed(errors)
     row_count = results[0].checked_rows
     table.commit(draft, row_count=row_count, checks=[asdict(result) for result in results], **notes)
     _log.info("published %s: %d rows at %s", name, row_count, table.location)

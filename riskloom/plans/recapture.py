@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.columns import literal
 from riskloom.operators import encounters, evidence, gaps, recapture_rates
 from riskloom.operators.relational import stacked
 from riskloom.options import RunOptions
@@ -100,6 +101,14 @@ class RecapturePlan(Plan):
         """Which chronic HCCs are open, closed or new, per member and payment year."""
         return self.resolved_gaps.where("filtered_by_hierarchy_flag = 0").selectExpr(*gaps.GAP_COLUMNS)
 
+    def gaps_of(self, payment_year: int, model_version: str) -> DataFrame:
+        """One year's and version's `gap_status`, from only the two years of billing that bear on it."""
+        of_version = f"model_version = {literal(model_version)}"
+        plan = self.related(RecapturePlan)
+        plan.risk = self.risk
+        plan.billed_hccs = self.billed_hccs.where(f"{of_version} AND {payment_year:d} - collection_year IN (1, 2)")
+        return plan.gap_status.where(f"{of_version} AND payment_year = {payment_year:d}")
+
     @step
     def hcc_status(self) -> DataFrame:
         """Every coded or suspected HCC with its claim, provider and gap status."""

@@ -42,7 +42,8 @@ def recapture_plan(spark: SparkSession, folder: str, *required: str) -> Recaptur
 def v28_hcc_sets(spark: SparkSession, folder: str, first_year: int, last_year: int | None = None) -> DataFrame:
     """Each member's paid V28 HCCs on December 31, for one payment year or a run of them."""
     plan = risk_plan(spark, folder, *CODING_INPUTS).for_complete_years(first_year, last_year)
-    return plan.year_end_hccs.where(f"model_version = '{V28}'")
+    plan.codings = plan.codings.where(f"model_version = '{V28}'")
+    return plan.year_end_hccs
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:

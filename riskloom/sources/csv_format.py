@@ -1,5 +1,10 @@
 """A CSV dialect that gives back every text exactly, except that empty text reads as null."""
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
 WRITE_OPTIONS = {
@@ -10,5 +15,15 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Headers must match the declared schema, and a malformed row stops the read instead of becoming nulls.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+# Headers must match the declared fields, and a malformed row stops the read instead of becoming nulls.
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
+
+def read_header(spark: SparkSession, location: str) -> list[str]:
+    """The column names of the files below a location."""
+    return spark.read.options(**_READ_OPTIONS, recursiveFileLookup="true").csv(location).columns
+
+
+def read_csv(spark: SparkSession, location: str, fields: Sequence[StructField]) -> DataFrame:
+    """The files below a location with declared types; nothing is inferred."""
+    return spark.read.schema(StructType(list(fields))).options(**_READ_OPTIONS).csv(location)

@@ -8,11 +8,11 @@ hold any number of files, which are read in parallel.
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 from riskloom.domain import ICD_10_CM
 from riskloom.session import concurrently
-from riskloom.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from riskloom.sources.csv_format import WRITE_OPTIONS, read_csv, read_header
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.schemas import SchemaError
 
@@ -47,13 +47,10 @@ def write_flat_files(patients: DataFrame, diagnoses: DataFrame, root: str) -> No
 
 def _read(spark: SparkSession, location: str, *required: str) -> DataFrame:
     """Files whose header has the `required` columns, and perhaps others. Every column is declared as text."""
-    header = list(required)
-    if Folder(spark, location).names():
-        header = spark.read.options(**READ_OPTIONS, recursiveFileLookup="true").csv(location).columns
+    header = read_header(spark, location) if Folder(spark, location).names() else required
     if missing := [name for name in required if name not in header]:
         raise SchemaError(f"files in {location} lack {', '.join(missing)}")
-    schema = StructType([StructField(name, StringType()) for name in (*header, "data_source")])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(location)
+    return read_csv(spark, location, [StructField(name, StringType()) for name in (*header, "data_source")])
 
 
 def read_beneficiaries(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Versioned snapshots of the value sets, as compressed CSV files that can be handed around.
 
-A snapshot is `<root>/<version>/<table>/<set column>=<set>/` with one gzip file per set. Value sets
-change on the regulator's schedule, so their version is chosen apart from that of the code.
+A snapshot is `<root>/<version>/<table>/<set column>=<set>/` with one gzip file per set. A file may
+leave out the columns that its set doesn't use. Value sets change on the regulator's schedule, so
+their version is chosen apart from that of the code.
 """
 
 from urllib.parse import quote, unquote
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.columns import literal
 from riskloom.operators.relational import stacked
 from riskloom.session import concurrently
-from riskloom.sources.csv_format import READ_OPTIONS, WRITE_OPTIONS
+from riskloom.sources.csv_format import WRITE_OPTIONS, read_csv, read_header
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.schemas import SCHEMAS, SchemaError
 from riskloom.sources.tables import Table
 
 DEFAULT_VERSION = "1.0.0"
@@ -33,10 +34,15 @@ def write_snapshot(inputs: Inputs, root: str, version: str = DEFAULT_VERSION) ->
     concurrently(inputs.spark, write, SET_COLUMNS)
 
 
-def read_snapshot(spark: SparkSession, root: str, table: str, version: str = DEFAULT_VERSION) -> DataFrame:
-    """One stacked table of a snapshot with its declared types. Codes stay text, and keep their zeros."""
-    files = spark.read.schema(SCHEMAS[table]).options(**READ_OPTIONS).csv(join_path(root, version, table))
-    return files.selectExpr(*SCHEMAS[table].names)
+def _read_set(spark: SparkSession, location: str, table: str, set_name: str) -> DataFrame:
+    """One set's file in the layout and types of its stacked table. Codes stay text, and keep their zeros."""
+    declared, header = SCHEMAS[table], read_header(spark, location)
+    if unknown := [name for name in header if name not in declared.names]:
+        raise SchemaError(f"set {set_name}: {table} has no column {', '.join(unknown)}")
+    values = {**{name: name for name in header}, SET_COLUMNS[table]: literal(set_name)}
+    return read_csv(spark, location, [declared[name] for name in header]).selectExpr(
+        *(f"{field.dataType.simpleString()}({values.get(field.name, 'NULL')}) AS {field.name}" for field in declared)
+    )
 
 
 class ValueSetStore:
@@ -52,13 +58,15 @@ class ValueSetStore:
 
     def load(self, root: str, version: str = DEFAULT_VERSION) -> dict[str, DataFrame]:
         """Replace the table of each set in a snapshot, and return the loaded sets as `read` does."""
-        sets = []
-        for table, column in SET_COLUMNS.items():
-            rows = read_snapshot(self._spark, root, table, version)
-            folders = Folder(self._spark, join_path(root, version, table)).names()
-            for set_name in (unquote(folder.removeprefix(f"{column}=")) for folder in folders):
-                sets.append((self.table(table, set_name), rows.where(f"{column} = {literal(set_name)}")))
-        concurrently(self._spark, lambda pair: pair[0].replace(pair[1], version=version), sets)
+
+        def load_set(found: tuple[str, str]) -> None:
+            table, folder = found
+            set_name = unquote(folder.removeprefix(f"{SET_COLUMNS[table]}="))
+            rows = _read_set(self._spark, join_path(root, version, table, folder), table, set_name)
+            self.table(table, set_name).replace(rows, version=version)
+
+        folders = {table: Folder(self._spark, join_path(root, version, table)).names() for table in SET_COLUMNS}
+        concurrently(self._spark, load_set, [(table, name) for table, names in folders.items() for name in names])
         return self.read(version)
 
     def read(self, version: str = DEFAULT_VERSION) -> dict[str, DataFrame]:

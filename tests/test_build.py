@@ -7,6 +7,7 @@ import pytest
 from riskloom import Inputs, Warehouse, build_marts
 from riskloom.plans.build import RUN_STAMP
 from riskloom.plans.marts import RECAPTURE, TABLES, select_tables
+from riskloom.plans.publishing import CheckFailed
 from riskloom.queries.presets import OPTIONS
 from riskloom.sources.files import Folder
 from riskloom.sources.schemas import SchemaError
@@ -42,18 +43,23 @@ def test_risk_and_suspect_tables_share_one_run_time(build):
 
 
 def test_the_report_lists_the_tests_of_every_table(build):
-    report = listed(build.check_report().where("relation_name != 'patients'"), "relation_name", "rule_name", "outcome")
-    assert {name for name, _, _ in report} == set(TABLES)
+    report = listed(build.check_report().where("column_name != 'birth_date'"), "relation_name", "rule_name", "outcome")
+    assert {name for name, _, _ in report} == {*TABLES, "patients", "model_factors"}
     assert {rule for _, rule, _ in report} == {"unique", "not_null", "accepted_values"}
     assert {outcome for _, _, outcome in report} == {"pass"}
 
 
+def test_published_tables_can_be_queried_in_sql(spark, build):
+    build.warehouse.create_views()
+    assert listed(spark.sql("SELECT DISTINCT payment_year FROM risk_scores_annual")) == [(2025,)]
+
+
 def test_a_second_run_replaces_a_table_and_warns_about_missing_birth_dates(spark, tiny_tables, tmp_path):
     inputs, warehouse = Inputs(spark, tiny_tables), Warehouse(spark, tmp_path)
     build_marts(inputs, warehouse, OPTIONS, only=["risk_factors_annual"])
     ageless = inputs["patients"].drop("birth_date").selectExpr("*", "date(NULL) AS birth_date")
     second = build_marts(inputs.replacing(patients=ageless), warehouse, OPTIONS, only=["risk_factors_annual"])
-    assert [(check.column_name, check.outcome) for check in second.input_checks] == [("birth_date", "warn")]
+    assert [check.column_name for check in second.input_checks if check.outcome == "warn"] == ["birth_date"]
     assert listed(second.summary()) == [("risk_factors_annual", "risk", 0, 0)]
 
 
@@ -121,3 +127,11 @@ def test_a_missing_or_mistyped_column_stops_the_build_before_it_writes(spark, ti
     with pytest.raises(SchemaError, match="paid_date is missing; ndc_code is int, not string"):
         build_marts(Inputs(spark, folder), warehouse, replace(OPTIONS, clinical=False), ["suspect_list_all"])
     assert not (tmp_path / "output").exists()
+
+
+def test_a_factor_that_is_listed_twice_stops_the_build_before_it_writes(spark, tiny_tables, tmp_path):
+    inputs = Inputs(spark, tiny_tables)
+    doubled = inputs["model_factors"].union(inputs["model_factors"].where("factor_type = 'HCC Count'"))
+    with pytest.raises(CheckFailed, match="unique on model_factors"):
+        build_marts(inputs.replacing(model_factors=doubled), Warehouse(spark, tmp_path / "output"), OPTIONS)
+    assert not (tmp_path / "output").exists()

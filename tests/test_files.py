@@ -1,6 +1,7 @@
 """Value-set snapshots and the regulator's flat files."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,11 +10,11 @@ from pyspark.errors import AnalysisException
 from riskloom import Inputs
 from riskloom.plans.flat_file_scoring import assign_hccs
 from riskloom.sources.flat_files import write_flat_files
-from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.snapshots import SET_COLUMNS, ValueSetStore, read_snapshot, write_snapshot
+from riskloom.sources.schemas import SchemaError
+from riskloom.sources.snapshots import SET_COLUMNS, ValueSetStore, write_snapshot
 from riskloom.sources.value_sets import ValueSets
 from tests.made_up import diagnosis, entry, factor, mappings, overrides, patient
-from tests.support import assert_same_rows, listed, make_inputs
+from tests.support import arrow_table, assert_same_rows, listed, make_inputs
 
 # Texts made up to break a careless CSV reader or writer.
 AWKWARD = ["007", " padded ", "a,b", 'say "hi"', '"', "back\\", "\\N", "a\nb", "a\r\nb", "cr\r", "#α😀", "null"]
@@ -51,13 +52,29 @@ def test_loading_another_version_replaces_the_sets(spark, tmp_path):
         write_snapshot(inputs, tmp_path / "snapshots", "2")
 
 
-def test_a_snapshot_file_with_other_columns_is_refused(spark, tmp_path):
-    folder = tmp_path / "1.0.0" / "code_sets" / "set_name=chronic_hccs"
-    folder.mkdir(parents=True)
-    reversed_header = ",".join(SCHEMAS["code_sets"].names[:0:-1])
-    (folder / "set.csv.gz").write_bytes(gzip.compress(f"{reversed_header}\n".encode()))
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_snapshot(spark, tmp_path, "code_sets").collect()
+def write_set(root: Path, folder: str, text: str) -> None:
+    path = root / "1.0.0" / folder / "set.csv.gz"
+    path.parent.mkdir(parents=True)
+    path.write_bytes(gzip.compress(text.encode()))
+
+
+def test_a_snapshot_file_needs_only_the_columns_of_its_set(spark, tmp_path):
+    write_set(tmp_path, "code_sets/set_name=chronic_hccs", "chronic_flag,hcc_code\n1,007\n")
+    write_set(tmp_path, "model_factors/factor_type=Adjustment", "model_version,blend_weight\nV28,0.33\n")
+    loaded = ValueSetStore(spark, tmp_path / "store").load(tmp_path)
+    chronic = entry("chronic_hccs", "007", model_version=None, chronic_flag=1)
+    assert_same_rows(loaded["code_sets"], arrow_table("code_sets", [chronic]))
+    assert listed(loaded["model_factors"], "factor_type", "blend_weight") == [("Adjustment", 0.33)]
+
+
+@pytest.mark.parametrize(
+    ("text", "refusal", "message"),
+    [("hcc,chronic_flag\n1,1\n", SchemaError, "no column hcc"), ("chronic_flag\nyes\n", Py4JJavaError, "MALFORMED")],
+)
+def test_a_snapshot_file_with_an_unknown_column_or_a_bad_value_is_refused(spark, tmp_path, text, refusal, message):
+    write_set(tmp_path, "code_sets/set_name=chronic_hccs", text)
+    with pytest.raises(refusal, match=message):
+        ValueSetStore(spark, tmp_path / "store").load(tmp_path)
 
 
 @pytest.fixture(scope="module")
