@@ -64,7 +64,7 @@ def _options(args: argparse.Namespace) -> RunOptions:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, test and publish the risk, recapture and suspect marts."""
-    warehouse = Warehouse(spark, args.output, args.prefix)
+    warehouse = Warehouse(spark, args.output, args.prefix, args.partition_by_year)
     build = build_marts(_inputs(spark, args), warehouse, _options(args), args.only, args.resume)
     _show(build.check_report())
     _show(build.summary())
@@ -161,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = command("build", _build, locations, options)
     build.add_argument("--prefix", default="", help="put before each mart's name")
+    build.add_argument("--partition-by-year", action="store_true", help="split large tables by payment year")
     build.add_argument("--only", nargs="+", default=(), choices=[*MARTS, *TABLES], metavar="MART_OR_TABLE")
     build.add_argument("--resume", action="store_true", help="keep tables that a like run has finished")
 

@@ -73,12 +73,15 @@ def claim_years(lines: DataFrame) -> DataFrame:
 
 
 def codings(claims: DataFrame, diagnoses: DataFrame, values: ValueSets) -> DataFrame:
-    """Each raw diagnosis on one of the `claim_years`, once per HCC it maps to in that payment year.
+    """Each diagnosis code on one of the `claim_years`, once per HCC it maps to in that payment year.
 
-    The join is on the claim, so a member with very many claims is spread over all tasks.
+    The join is on the claim, so a member with very many claims is spread over all tasks. Repeats are
+    removed before it, so the diagnosis map bounds what a single claim can bring to one task.
     """
     return (
         payable_diagnoses(diagnoses, values)
+        .selectExpr(*CLAIM, "code")
+        .distinct()
         .join(claims, list(CLAIM))
         .join(values.diagnosis_map, ["payment_year", "code"])
     )

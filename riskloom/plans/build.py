@@ -14,7 +14,17 @@ from riskloom.functions.columns import literal, named
 from riskloom.operators.relational import constant_rows, stacked
 from riskloom.options import RunOptions
 from riskloom.plans.base import Plan
-from riskloom.plans.marts import INPUT_CHECKS, MARTS, RECAPTURE, RISK, SUSPECT, TABLES, MartTable, select_tables
+from riskloom.plans.marts import (
+    INPUT_CHECKS,
+    MARTS,
+    MEMBER_HISTORY_TABLES,
+    RECAPTURE,
+    RISK,
+    SUSPECT,
+    TABLES,
+    MartTable,
+    select_tables,
+)
 from riskloom.plans.publishing import CHECK_RESULT_SCHEMA, CheckResult, publish, run_checks
 from riskloom.plans.recapture import RecapturePlan
 from riskloom.session import concurrently, side_by_side
@@ -59,16 +69,22 @@ _WORK = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the marts lie: table `t` of mart `m` is at `<root>/<prefix>_m/t`, or `<root>/m/t`."""
+    """Where the marts lie: table `t` of mart `m` is at `<root>/<prefix>_m/t`, or `<root>/m/t`.
+
+    With `partition_by_year`, the member-level tables that span years get a folder per payment year.
+    Queries for one year then read only that year, and the build pays for it with a sort.
+    """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    partition_by_year: bool = False
 
     def table(self, name: str) -> Table:
         """A mart table, published or not."""
-        mart = TABLES[name].mart
-        return Table(self.spark, join_path(self.root, f"{self.prefix}_{mart}" if self.prefix else mart, name))
+        mart = f"{self.prefix}_{TABLES[name].mart}" if self.prefix else TABLES[name].mart
+        partition_by = ["payment_year"] if self.partition_by_year and name in MEMBER_HISTORY_TABLES else []
+        return Table(self.spark, join_path(self.root, mart, name), partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a mart table."""

@@ -88,6 +88,15 @@ TABLES = {
     )
 }
 
+# The large tables, which hold every member for every payment year.
+MEMBER_HISTORY_TABLES = (
+    "risk_factors_monthly",
+    "risk_scores_by_factor_type",
+    "risk_scores_monthly",
+    "gap_status",
+    "hcc_status",
+)
+
 _FACTOR_VALUES = ("description", "coefficient", "normalization_factor", "coding_adjustment", "blend_weight")
 
 # The (rules, key) that inputs are tested for before a build. A patient without a birth date merely

@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -45,15 +46,20 @@ def _record_name(number: int) -> str:
 class Table:
     """A table that is replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.location = str(location)
+        self._partition_by = partition_by
         self._commits = Folder(spark, join_path(location, "commits"))
 
     def latest(self) -> Commit | None:
         """The current state, or None if nothing was ever committed."""
-        names = self._commits.names()
-        return Commit(**json.loads(self._commits.read_text(names[-1]))) if names else None
+        # Commits are numbered without gaps, so bisection finds the last without listing years of them.
+        beyond = 1
+        while self._commits.has(_record_name(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda number: not self._commits.has(_record_name(number)))
+        return Commit(**json.loads(self._commits.read_text(_record_name(number)))) if number else None
 
     def current(self) -> Commit:
         """The current state, which must exist."""
@@ -75,7 +81,7 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers yet."""
         folder = uuid.uuid4().hex
-        rows.write.parquet(self._data(folder))
+        rows.write.partitionBy(*self._partition_by).parquet(self._data(folder))
         return Draft(folder, self._scan([folder], rows.schema.jsonValue()))
 
     def commit(self, draft: Draft, **notes) -> None:
@@ -98,7 +104,9 @@ class Table:
         return join_path(self.location, "data", folder)
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(*map(self._data, folders))
+        declared = StructType.fromJson(schema)
+        rows = self.spark.read.schema(declared).parquet(*map(self._data, folders))
+        return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)
 
     def _record(self, previous: Commit | None, folders: list[str], draft: Draft, notes: dict) -> None:
         commit = Commit(previous.number + 1 if previous else 1, folders, draft.rows.schema.jsonValue(), notes)

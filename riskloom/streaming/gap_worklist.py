@@ -1,5 +1,7 @@
 """This year's worklist of last year's chronic HCCs, closed item by item as diagnoses arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from riskloom.domain import HCC, MEMBER, V28
@@ -7,35 +9,43 @@ from riskloom.functions.columns import named
 from riskloom.operators.encounters import codings
 from riskloom.operators.gaps import CLOSED, OPEN
 from riskloom.plans.risk import RiskPlan
+from riskloom.sources.scratch import checkpointed
 from riskloom.streaming.job import StreamJob
 
+_DATES = {"last_prior_date": "max(last_prior_date)", "closed_date": "min(closed_date)"}
+
 
 class GapWorklistStream(StreamJob):
     """Chronic V28 HCCs coded in the year before that of `as_of`, and when they were first coded again.
 
-    The claims are read once, when the job starts. A closing diagnosis is remembered even if nothing
+    The claims are read once per start of the job. A closing diagnosis is remembered even if nothing
     has opened its item yet, so the two may arrive in either order.
     """
 
     key = (*MEMBER, "hcc_code")
-    output_mode = "update"
+
+    @cached_property
+    def _claims(self) -> DataFrame:
+        """The eligible claims of last year and this, which set this payment year and the next."""
+        year = self.options.as_of.year
+        return checkpointed(RiskPlan(self.inputs, self.options, self.values).for_years(year, year + 1).claim_years)
 
     def stream(self) -> DataFrame:
-        this_year = self.options.as_of.year
-        plan = RiskPlan(self.inputs, self.options, self.values).for_years(this_year, this_year + 1)
-        plan.store("claim_years")
-        return (
-            codings(plan.claim_years, self.feed("diagnoses"), self.values)
+        return self.feed("diagnoses").drop("recorded_date", "condition_type", "condition_rank")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        is_prior = f"payment_year = {self.options.as_of.year}"
+        items = (
+            codings(self._claims, batch, self.values)
             .where(f"model_version = '{V28}'")
             .join(self.values.chronic_hccs(self.options.chronic_list), list(HCC), "left_semi")
-            .groupBy(*self.key)
-            .agg(
-                *named(
-                    last_prior_date=f"max(if(year(last_date) < {this_year}, last_date, NULL))",
-                    closed_date=f"min(if(year(first_date) = {this_year}, first_date, NULL))",
-                )
+            .selectExpr(
+                *self.key,
+                f"if({is_prior}, last_date, NULL) AS last_prior_date",
+                f"if({is_prior}, NULL, first_date) AS closed_date",
             )
         )
+        self.table.merge(self.table.alongside(items).groupBy(*self.key).agg(*named(**_DATES)), batch=batch_id)
 
     def result(self) -> DataFrame:
         due = super().result().where("last_prior_date IS NOT NULL")

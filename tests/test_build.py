@@ -25,13 +25,14 @@ def copy_of(tables: str, folder: Path, *names: str) -> str:
 
 @pytest.fixture(scope="module")
 def build(spark, tiny_tables, tmp_path_factory):
-    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), prefix="dev")
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")), prefix="dev", partition_by_year=True)
     return build_marts(Inputs(spark, tiny_tables), warehouse, OPTIONS)
 
 
 def test_a_full_build_publishes_every_table_with_the_right_rows(build, sql_engine, tiny_tables):
     assert {path.name for path in Path(build.warehouse.root).iterdir()} == {"dev_risk", "dev_recapture", "dev_suspect"}
     assert len(build.tables) == 14
+    assert all("/payment_year=" in file for file in build.warehouse.read("risk_scores_monthly").inputFiles())
     for name in build.tables:
         assert_same_rows(build.warehouse.read(name).drop(RUN_STAMP), sql_engine(tiny_tables).result(name))
 

@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster and cannot be seen in small results."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import SparkContext
@@ -9,8 +10,8 @@ from riskloom import Inputs, RecapturePlan, RiskPlan
 from riskloom.queries.presets import OPTIONS
 from riskloom.sources.scratch import checkpointed, shared_folder
 from riskloom.sources.value_sets import ValueSets
-from tests.made_up import mappings, stay
-from tests.support import make_inputs
+from tests.made_up import coded, mappings
+from tests.support import listed, make_inputs
 
 
 def physical_plan(rows) -> str:
@@ -53,24 +54,18 @@ def test_one_payment_year_reads_only_its_own_claims(large, tiny_tables):
     assert "paid_amount" not in scan
 
 
-def test_a_claim_with_most_of_the_diagnoses_is_split_over_tasks(spark):
+def test_copies_and_a_hot_member_do_not_pile_up_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    inputs = make_inputs(session, medical_claims=[stay("hot", "2024-05-01")] * 50, code_sets=mappings("1"))
-    repeated = session.range(200_000, numPartitions=8).selectExpr(
-        "'p' AS person_id",
-        "'plan' AS payer",
-        "'feed' AS data_source",
-        "if(id < 100, string(id), 'hot') AS claim_id",
-        "'icd-10-cm' AS code_system",
-        "'D1' AS normalized_code",
-    )
-    diagnoses = repeated.unionByName(inputs["diagnoses"], allowMissingColumns=True)
-    coded = RiskPlan(inputs.replacing(diagnoses=diagnoses)).coded_years
-    assert [len(row.coded) for row in coded.collect()] == [1]
-    assert "skew=true" in physical_plan(coded)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    visits = coded(*[("hot", "2024-05-01", "1")] * 800)
+    visits["diagnoses"] += visits["diagnoses"][:1] * 5000
+    visits["medical_claims"] += visits["medical_claims"][:1] * 5000
+    plan = RiskPlan(make_inputs(session, code_sets=mappings("1"), **visits))
+    rows_per_task = Counter(listed(plan.codings, "spark_partition_id()"))
+    assert rows_per_task.total() == 800
+    assert max(rows_per_task.values()) < 200
+    assert listed(plan.coded_years, "size(coded)") == [1]
 
 
 def test_intermediate_rows_go_to_the_configured_shared_folder(spark):

@@ -3,12 +3,14 @@
 import os
 import random
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import Inputs
 from riskloom.queries.presets import OPTIONS
@@ -17,6 +19,7 @@ from riskloom.streaming.claim_feed_monitor import ClaimFeedMonitor
 from riskloom.streaming.gap_worklist import GapWorklistStream
 from riskloom.streaming.hcc_capture import HccCaptureStream
 from riskloom.streaming.hcc_history import HccHistoryStream
+from riskloom.streaming.job import StreamJob
 from riskloom.streaming.kidney_suspects import KidneySuspectStream
 from tests.made_up import CONCEPTS, lab
 from tests.support import arrow_table, assert_same_rows, listed
@@ -47,37 +50,56 @@ def shuffled_parts(path: Path) -> list[pa.Table]:
     return [rows.take(order[part::DELIVERIES]) for part in range(DELIVERIES)]
 
 
-@pytest.mark.parametrize("query", JOBS)
-def test_a_stream_survives_a_stop_after_any_commit(query, spark, sql_engine, tiny_tables, tmp_path, monkeypatch):
-    job, feeds = JOBS[query]
-    parts = {feed: shuffled_parts(Path(tiny_tables) / f"{feed}.parquet") for feed in feeds}
-    for name in {"code_sets", "medical_claims"} - set(feeds):
-        shutil.copyfile(Path(tiny_tables) / f"{name}.parquet", tmp_path / f"{name}.parquet")
+def stopping_once_per_table(job: type[StreamJob], stopped_after: set[str]) -> type[StreamJob]:
+    """The job, made to fail right after the next commit to each of its tables."""
 
-    def restarted():
-        return job(Inputs(spark, tmp_path), tmp_path / "job", OPTIONS, files_per_batch=1)
+    class StoppingTable(KeyedTable):
+        def merge(self, *arguments, **notes):
+            merged = super().merge(*arguments, **notes)
+            if self.location not in stopped_after:
+                stopped_after.add(self.location)
+                raise ConnectionError("stopped")
+            return merged
 
-    for feed in feeds:
-        deliver(tmp_path, feed, 0, parts[feed][0])
-    restarted().catch_up()
-    for feed in feeds:
-        for number in range(1, DELIVERIES):
-            deliver(tmp_path, feed, number, parts[feed][number])
+    class StoppingJob(job):
+        def keyed_table(self, name, key):
+            return StoppingTable(self.inputs.spark, super().keyed_table(name, key).location, key)
+
+    return StoppingJob
+
+
+def interrupted_run(spark: SparkSession, name: str, tables: Path, folder: Path) -> DataFrame:
+    job, feeds = JOBS[name]
+    parts = {feed: shuffled_parts(tables / f"{feed}.parquet") for feed in feeds}
+    for static in {"code_sets", "medical_claims"} - set(feeds):
+        shutil.copyfile(tables / f"{static}.parquet", folder / f"{static}.parquet")
 
-    merge, stopped_after = KeyedTable.merge, set()
+    def started(kind: type[StreamJob]) -> StreamJob:
+        return kind(Inputs(spark, folder), folder / "job", OPTIONS, files_per_batch=1)
 
-    def merge_and_stop_once(table: KeyedTable, *arguments, **notes):
-        merged = merge(table, *arguments, **notes)
-        if table.location not in stopped_after:
-            stopped_after.add(table.location)
-            raise ConnectionError("stopped")
-        return merged
+    for feed in feeds:
+        deliver(folder, feed, 0, parts[feed][0])
+    started(job).catch_up()
+    for feed, number in product(feeds, range(1, DELIVERIES)):
+        deliver(folder, feed, number, parts[feed][number])
 
-    monkeypatch.setattr(KeyedTable, "merge", merge_and_stop_once)
-    while restarted().table.location not in stopped_after:
+    stopped_after: set[str] = set()
+    while started(job).table.location not in stopped_after:
         with pytest.raises(StreamingQueryException, match="stopped"):
-            restarted().catch_up()
-    assert_same_rows(restarted().catch_up(), sql_engine(tiny_tables).result(query))
+            started(stopping_once_per_table(job, stopped_after)).catch_up()
+    return started(job).catch_up()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tiny_tables, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
+    with computed_ahead(request, lambda name: interrupted_run(spark, name, Path(tiny_tables), folders[name])) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stream_survives_a_stop_after_any_commit(name, results, sql_engine, tiny_tables):
+    assert_same_rows(results[name].result(), sql_engine(tiny_tables).result(name))
 
 
 def test_a_kidney_suspect_is_raised_by_a_late_result_restaged_and_withdrawn(spark, tmp_path):
