@@ -4,6 +4,8 @@ import threading
 from functools import cached_property
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
 from riskloom.options import RunOptions
 from riskloom.session import concurrently
 from riskloom.sources.inputs import Inputs
@@ -38,14 +40,18 @@ class Plan:
         """The lock under which a step is put together or stored."""
         return self._locks.setdefault(name, threading.RLock())
 
+    def use_stored(self, name: str, rows: DataFrame) -> None:
+        """Take rows that are stored already for a step."""
+        setattr(self, name, rows)
+        self._stored.add(name)
+
     def store(self, *names: str) -> None:
         """Compute some steps now, side by side, so that later steps read their stored rows."""
 
         def store_once(name: str) -> None:
             with self.lock(name):
                 if name not in self._stored:
-                    setattr(self, name, self.scratch.store(getattr(self, name), name))
-                    self._stored.add(name)
+                    self.use_stored(name, self.scratch.store(getattr(self, name), name))
 
         concurrently(self.inputs.spark, store_once, [name for name in names if name not in self._stored])
 

@@ -38,13 +38,16 @@ _FACTOR_TABLES = ("risk_factors_monthly", "risk_factors_annual")
 _SCORE_TABLES = ("risk_scores_by_factor_type", "risk_scores_monthly", "risk_scores_annual")
 _GAP_TABLES = ("gap_status", "hcc_status", "recapture_rates_monthly")
 _YEARLY_RATE_TABLES = ("recapture_rates_ytd", "recapture_rates_annual")
+_OPEN_SUSPECT_TABLES = ("suspect_list_open", "suspect_list_rollup", "suspect_summary")
 
-# Steps that several tables read. One is stored when at least two of its readers are to be built.
+# Steps that several tables read. Unless it is published, one is stored if two of its readers are due.
 _READERS = {
     "factor_spells": (*_FACTOR_TABLES, *_SCORE_TABLES),
     "type_score_spells": _SCORE_TABLES,
-    "resolved_gaps": (*_GAP_TABLES, *_YEARLY_RATE_TABLES),
-    "ledger": (*_GAP_TABLES, *_YEARLY_RATE_TABLES),
+    "ledger": _GAP_TABLES,
+    "resolved_gaps": _GAP_TABLES,
+    "recapture_rates_monthly": _YEARLY_RATE_TABLES,
+    "suspect_list_all": _OPEN_SUSPECT_TABLES,
 }
 
 # The order of work within each mart. The names on one line run side by side.
@@ -62,7 +65,7 @@ _WORK = {
     ),
     SUSPECT: (
         ("suspect_list_all",),
-        ("suspect_list_open", "suspect_list_rollup", "suspect_summary"),
+        _OPEN_SUSPECT_TABLES,
     ),
 }
 
@@ -161,7 +164,7 @@ def build_marts(
     run = _Run(inputs, warehouse, options, wanted)
     kept = [table for table in wanted if resume and run.is_finished(table)]
     due = [table for table in wanted if table not in kept]
-    input_checks, _ = side_by_side(inputs.spark, run.check_inputs, lambda: run.build(due))
+    input_checks, _ = side_by_side(inputs.spark, run.check_inputs, lambda: run.build(due, kept))
     return Build(
         warehouse,
         run.run_id,
@@ -202,9 +205,11 @@ class _Run:
                 self._input_checks = list(chain.from_iterable(concurrently(self._inputs.spark, check, tested)))
         return self._input_checks
 
-    def build(self, tables: Sequence[MartTable]) -> None:
-        """Build the marts side by side, then remove the intermediate results."""
-        names = {table.name for table in tables}
+    def build(self, due: Sequence[MartTable], kept: Sequence[MartTable]) -> None:
+        """Build the marts side by side, starting from the kept tables, then remove the intermediate results."""
+        for table in kept:
+            self._plans[table.mart].use_stored(table.name, self._warehouse.read(table.name).drop(RUN_STAMP))
+        names = {table.name for table in due}
         with self._plans[RECAPTURE].scratch:
             concurrently(self._inputs.spark, lambda mart: self._build_mart(mart, names), MARTS)
 
@@ -218,10 +223,10 @@ class _Run:
         shared = {name for name, readers in _READERS.items() if len(names.intersection(readers)) > 1}
 
         def work(name: str) -> None:
-            if name in shared:
-                plan.store(name)
-            else:
+            if name in names:
                 self._publish(plan, TABLES[name])
+            else:
+                plan.store(name)
 
         for line in _WORK[mart]:
             concurrently(self._inputs.spark, work, [name for name in line if name in names | shared])
@@ -242,7 +247,7 @@ class _Run:
             run_time=self._started,
             parameters=self._parameters(table),
         )
-        setattr(plan, table.name, stored.drop(RUN_STAMP))
+        plan.use_stored(table.name, stored.drop(RUN_STAMP))
 
     def _parameters(self, table: MartTable) -> dict:
         inputs = {name: self._signatures[name] for name in table.inputs(self._options)}

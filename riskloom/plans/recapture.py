@@ -1,5 +1,7 @@
 """The recapture mart: which of last year's chronic HCCs have been coded again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import literal
@@ -106,7 +108,8 @@ class RecapturePlan(Plan):
         of_version = f"model_version = {literal(model_version)}"
         plan = self.related(RecapturePlan)
         plan.risk = self.risk
-        plan.billed_hccs = self.billed_hccs.where(f"{of_version} AND {payment_year:d} - collection_year IN (1, 2)")
+        first_day, last_day = literal(date(payment_year - 2, 1, 1)), literal(date(payment_year - 1, 12, 31))
+        plan.billed_hccs = self.billed_hccs.where(f"{of_version} AND recorded_date BETWEEN {first_day} AND {last_day}")
         return plan.gap_status.where(f"{of_version} AND payment_year = {payment_year:d}")
 
     @step

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import V28
 from riskloom.options import RunOptions
-from riskloom.plans.build import RUN_STAMP, Warehouse, build_marts
+from riskloom.plans.build import RUN_STAMP, Build, Warehouse, build_marts
 from riskloom.plans.recapture import RecapturePlan, recapture_inputs
 from riskloom.plans.risk import RiskPlan
 from riskloom.plans.suspecting import SuspectPlan
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.scratch import fresh_location
+from riskloom.sources.scratch import repeatable_location
 
 OPTIONS = RunOptions(payment_year=2025, as_of=date(2026, 6, 30))
 
@@ -46,13 +46,12 @@ def v28_hcc_sets(spark: SparkSession, folder: str, first_year: int, last_year: i
     return plan.year_end_hccs
 
 
-def fresh_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared folder."""
-    return Warehouse(spark, fresh_location(spark, "marts"))
+def build(spark: SparkSession, folder: str, *only: str, **options) -> Build:
+    """Build marts or tables in the shared folder, replacing those of the last such build."""
+    warehouse = Warehouse(spark, repeatable_location(spark, "marts", folder, only, options))
+    return build_marts(Inputs(spark, folder), warehouse, replace(OPTIONS, **options), only)
 
 
 def published(spark: SparkSession, folder: str, table: str, mart: str | None = None, **options) -> DataFrame:
     """Publish one table, or the whole of its `mart`, and return the table's rows without the run stamp."""
-    warehouse = fresh_warehouse(spark)
-    build_marts(Inputs(spark, folder), warehouse, replace(OPTIONS, **options), only=[mart or table])
-    return warehouse.read(table).drop(RUN_STAMP)
+    return build(spark, folder, mart or table, **options).warehouse.read(table).drop(RUN_STAMP)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators.staging import stage
 from riskloom.plans.staging import stage_core_tables
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.scratch import fresh_location
+from riskloom.sources.scratch import repeatable_location
 
 
 def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -14,7 +14,7 @@ def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine staged tables, and count the rows and persons kept from each feed."""
-    return stage_core_tables(Inputs(spark, folder), fresh_location(spark, "staging"))
+    return stage_core_tables(Inputs(spark, folder), repeatable_location(spark, "staging", folder))
 
 
 def staged_eligibility(spark: SparkSession, folder: str) -> DataFrame:

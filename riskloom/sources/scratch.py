@@ -35,6 +35,11 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def repeatable_location(spark: SparkSession, purpose: str, *identity: object) -> str:
+    """A location in the shared folder that is the same whenever `purpose` and `identity` are."""
+    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid5(uuid.NAMESPACE_URL, repr(identity)).hex[:12]}")
+
+
 class Scratch:
     """Intermediate results in the shared folder, where they outlive any executor.
 

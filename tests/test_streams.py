@@ -22,7 +22,7 @@ from riskloom.streaming.hcc_history import HccHistoryStream
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.kidney_suspects import KidneySuspectStream
 from tests.made_up import CONCEPTS, lab
-from tests.support import arrow_table, assert_same_rows, listed
+from tests.support import arrow_table, assert_same_rows, computed_ahead, listed
 
 DELIVERIES = 3
 SECONDS_PER_YEAR = 365 * 86_400
