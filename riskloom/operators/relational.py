@@ -28,9 +28,7 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A handful of literal rows, such as pinned values to compare with, without a Python worker."""
     structs = ", ".join(f"struct({literals(row)})" for row in rows)
-    return spark.range(1, numPartitions=1).selectExpr(
-        f"inline(cast(array({structs}) AS array<struct<{schema}>>))"
-    )
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(cast(array({structs}) AS array<struct<{schema}>>))")
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,6 +39,7 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     """
     aliases = {key: f"_right_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(aliases.values())})"
+    # Written as an inequality, so that Spark doesn't take the comparisons for further join keys.
     differences = " + ".join(f"int({key} IS DISTINCT FROM {alias})" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(f"{same_hash} AND {differences} < 1"), how)
     if how == "full":

@@ -43,6 +43,7 @@ _OPEN_SUSPECT_TABLES = ("suspect_list_open", "suspect_list_rollup", "suspect_sum
 # Steps that several tables read. Unless it is published, one is stored if two of its readers are due.
 _READERS = {
     "factor_spells": (*_FACTOR_TABLES, *_SCORE_TABLES),
+    "member_months": _SCORE_TABLES,
     "type_score_spells": _SCORE_TABLES,
     "ledger": _GAP_TABLES,
     "resolved_gaps": _GAP_TABLES,
@@ -53,7 +54,7 @@ _READERS = {
 # The order of work within each mart. The names on one line run side by side.
 _WORK = {
     RISK: (
-        ("factor_spells",),
+        ("factor_spells", "member_months"),
         ("type_score_spells", *_FACTOR_TABLES),
         _SCORE_TABLES,
     ),

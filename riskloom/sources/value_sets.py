@@ -100,9 +100,9 @@ class ValueSets:
 
     @cached_property
     def mapped_codes(self) -> DataFrame:
-        """(code) of every diagnosis that is paid for in some year; for semi joins, so with repeats."""
+        """(code) of every diagnosis that is paid for in some year."""
         rows = self.code_set("icd_mappings").where("hcc_v24_flag = 'Yes' OR hcc_v28_flag = 'Yes'")
-        return self.lookup(rows.selectExpr("diagnosis_code AS code"), "code_sets")
+        return self.lookup(rows.selectExpr("diagnosis_code AS code").distinct(), "code_sets")
 
     @cached_property
     def superiors(self) -> DataFrame:
