@@ -48,19 +48,27 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: list[str] = []
+        self._made: dict[str, DataFrame | None] = {}
 
     def store(self, rows: DataFrame, purpose: str = "rows") -> DataFrame:
         """Compute `rows` once, and return a DataFrame without their lineage."""
         location = fresh_location(self._spark, purpose)
-        self._made.append(location)
+        self._made[location] = None
         rows.write.parquet(location)
-        return rows.sparkSession.read.schema(rows.schema).parquet(location)
+        self._made[location] = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        return self._made[location]
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove the folders behind results of `store` that nothing will read again. Other DataFrames are ignored."""
+        for location, rows in list(self._made.items()):
+            if any(rows is unneeded for unneeded in stored):
+                Folder(self._spark, location).remove()
+                del self._made[location]
 
     def clear(self) -> None:
         """Remove the folders that `store` made. The DataFrames that it returned become unusable."""
         while self._made:
-            Folder(self._spark, self._made.pop()).remove()
+            Folder(self._spark, self._made.popitem()[0]).remove()
 
     def __enter__(self) -> "Scratch":
         return self
