@@ -16,7 +16,12 @@ WORD = r"r'\S+'"
 _BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 _SMALL_CORPUS_BYTES_PER_CORE = 4 * 1024 * 1024
 _TASKS_PER_CORE = 4
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Results do not depend on these settings.
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
@@ -24,15 +29,18 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Shared storage for the steps of one operator, removed when it ends.
 
     Meanwhile Spark drops the shuffle files of each step as soon as the step's result is stored, so
-    an operator needs the disk of its largest step rather than that of all of them.
+    an operator needs the disk of its largest step rather than that of all of them. It also hands
+    texts to Python in smaller batches.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
+    for name, value in _WORKSPACE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
