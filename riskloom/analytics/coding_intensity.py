@@ -12,11 +12,10 @@ from riskloom.domain import CLAIM, MEMBER, V28
 from riskloom.functions.columns import assigned, literal, named
 from riskloom.operators.encounters import claim_diagnoses
 from riskloom.operators.relational import stacked
-from riskloom.sources.scratch import checkpointed
+from riskloom.sources.scratch import Scratch, checkpointed
 from riskloom.sources.value_sets import ValueSets
 
 _PROVIDER = "rendering_npi"
-_MAX_STEPS = 500
 
 
 def claim_examples(
@@ -47,21 +46,26 @@ def provider_effects(examples: DataFrame, penalty: float = 5.0, tolerance: float
     The system is strictly diagonally dominant, so the largest residual divided by its row's `margin`
     of dominance bounds the error of every effect. The iteration stops on that bound.
     """
-    visits = checkpointed(examples.groupBy(*MEMBER, _PROVIDER).agg(*named(claims="count(*)", hccs="sum(hccs)")))
-    state = checkpointed(_initial_state(visits, penalty))
-    previous = None
-    for _ in range(_MAX_STEPS):
-        if state.where(f"abs(residual) > {literal(tolerance)} * margin").isEmpty():
-            return state.selectExpr(_PROVIDER, "claims", "hccs / claims AS mean_hccs", "effect")
-        state, previous = _step(state, visits, penalty, previous)
-    raise RuntimeError(f"provider effects did not settle within {_MAX_STEPS} steps")
+    with Scratch(examples.sparkSession) as scratch:
+        visits = scratch.store(examples.groupBy(*MEMBER, _PROVIDER).agg(*named(claims="count(*)", hccs="sum(hccs)")))
+        state = stored = _initial_state(visits, penalty, scratch)
+        previous = None
+        while not state.where(f"abs(residual) > {literal(tolerance)} * margin").isEmpty():
+            outdated, stored = stored, _probed(state, visits, penalty, scratch)
+            scratch.release(outdated)
+            state, previous = _step(stored, previous)
+        return checkpointed(state.selectExpr(_PROVIDER, "claims", "hccs / claims AS mean_hccs", "effect"))
 
 
-def _through_members(visits: DataFrame, valued_visits: DataFrame, penalty: float, **totals: str) -> DataFrame:
-    """Per provider, the part of each total that the effects of its members would absorb."""
+def _member_effects(valued_visits: DataFrame, penalty: float, scratch: Scratch, **totals: str) -> DataFrame:
+    """Each member's shrunken mean of some totals. It is stored, so that a join with it can split a hot member."""
     shrunk = {name: f"sum({total}) / (sum(claims) + {literal(penalty)})" for name, total in totals.items()}
-    member_effects = valued_visits.groupBy(*MEMBER).agg(*named(**shrunk))
-    absorbed = {name: f"sum(claims * {name})" for name in totals}
+    return scratch.store(valued_visits.groupBy(*MEMBER).agg(*named(**shrunk)))
+
+
+def _through_members(visits: DataFrame, member_effects: DataFrame) -> DataFrame:
+    """Per provider, the part of each total that the effects of its members would absorb."""
+    absorbed = {name: f"sum(claims * {name})" for name in member_effects.columns if name not in MEMBER}
     return (
         visits.join(member_effects, list(MEMBER))
         .groupBy(_PROVIDER)
@@ -69,10 +73,11 @@ def _through_members(visits: DataFrame, valued_visits: DataFrame, penalty: float
     )
 
 
-def _initial_state(visits: DataFrame, penalty: float) -> DataFrame:
+def _initial_state(visits: DataFrame, penalty: float, scratch: Scratch) -> DataFrame:
     mean = literal(visits.selectExpr("coalesce(sum(hccs) / sum(claims), 0D)").collect()[0][0])
     excess = f"hccs - claims * {mean}"
-    return _through_members(visits, visits, penalty, absorbed=excess, coupling="claims").select(
+    member_effects = _member_effects(visits, penalty, scratch, absorbed=excess, coupling="claims")
+    state = _through_members(visits, member_effects).select(
         _PROVIDER,
         "claims",
         "hccs",
@@ -85,22 +90,31 @@ def _initial_state(visits: DataFrame, penalty: float) -> DataFrame:
             direction_image="0D",
         ),
     )
+    stored = scratch.store(state)
+    scratch.release(member_effects)
+    return stored
 
 
-def _step(
-    state: DataFrame, visits: DataFrame, penalty: float, previous: tuple[float, float] | None
-) -> tuple[DataFrame, tuple[float, float]]:
-    """One preconditioned step, in the form of Chronopoulos and Gear, which needs one pass over the visits."""
-    probed = visits.join(state.selectExpr(_PROVIDER, "residual / diagonal AS probe"), _PROVIDER)
-    absorbed = _through_members(visits, probed, penalty, absorbed="claims * probe").selectExpr(_PROVIDER, "absorbed")
-    state = checkpointed(
-        state.join(absorbed, _PROVIDER).selectExpr(
-            *state.columns, "residual / diagonal AS probe", "residual - absorbed AS probe_image"
-        )
-    )
+def _probed(state: DataFrame, visits: DataFrame, penalty: float, scratch: Scratch) -> DataFrame:
+    """The stored state with the preconditioned residual as `probe`, and what the system makes of it."""
+    state = state.selectExpr("*", "residual / diagonal AS probe")
+    probed_visits = visits.join(state.select(_PROVIDER, "probe"), _PROVIDER)
+    member_effects = _member_effects(probed_visits, penalty, scratch, absorbed="claims * probe")
+    absorbed = _through_members(visits, member_effects).select(_PROVIDER, "absorbed")
+    image = "residual - absorbed AS probe_image"
+    stored = scratch.store(state.join(absorbed, _PROVIDER).selectExpr(*state.columns, image))
+    scratch.release(member_effects)
+    return stored
+
+
+def _step(state: DataFrame, previous: tuple[float, float] | None) -> tuple[DataFrame, tuple[float, float]]:
+    """One preconditioned step, in the form of Chronopoulos and Gear, which needs one probe of the system."""
     ((energy, curvature),) = state.selectExpr("sum(probe * residual)", "sum(probe * probe_image)").collect()
     carry = energy / previous[0] if previous else 0.0
-    length = energy / (curvature - (carry * energy / previous[1] if previous else 0.0))
+    curvature -= carry * energy / previous[1] if previous else 0.0
+    if not (energy > 0 and curvature > 0):
+        raise ArithmeticError("rounding errors have broken the fit down; ask for a larger tolerance or penalty")
+    length = energy / curvature
     turned = assigned(
         direction=f"probe + {literal(carry)} * direction",
         direction_image=f"probe_image + {literal(carry)} * direction_image",

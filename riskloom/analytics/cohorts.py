@@ -13,11 +13,16 @@ from riskloom.domain import MEMBER
 from riskloom.functions.columns import literal, literals, named
 from riskloom.sources.scratch import checkpointed
 
-_MAX_PASSES = 200
+# Distances that differ by less than this are a tie, so rounding cannot keep members moving.
+_TIE = 1e-9
 
 
-def condition_cohorts(hcc_sets: DataFrame, cohorts: int = 8) -> DataFrame:
-    """Each member's `cohort`, and the `squared_distance` of their HCCs from that cohort's mean."""
+def condition_cohorts(hcc_sets: DataFrame, cohorts: int = 8, tolerance: float = 0.002) -> DataFrame:
+    """Each member's `cohort`, and the `squared_distance` of their HCCs from that cohort's mean.
+
+    Passes go on until at most the share `tolerance` of members is nearer to another cohort's mean. Each
+    pass before that lowers the total distance, so the point is always reached.
+    """
     members = checkpointed(hcc_sets.selectExpr(*MEMBER, "hcc_codes"))
     hccs = vocabulary(members, "hcc_codes")
     if not hccs:
@@ -27,35 +32,36 @@ def condition_cohorts(hcc_sets: DataFrame, cohorts: int = 8) -> DataFrame:
     members = members.selectExpr(*MEMBER, f"sort_array({positions}) AS held")
     profiles = checkpointed(members.groupBy("held").agg(*named(weight="count(*)")))
 
-    (shares,) = _means(profiles.selectExpr("*", "0 AS cohort"), len(hccs))
+    (shares,) = _means(profiles.selectExpr("*", "0 AS cohort"), np.zeros((1, len(hccs))))
     dividers = [hcc for hcc in np.argsort(-shares * (1 - shares), kind="stable") if shares[hcc] < 1]
     means = np.vstack([np.zeros(len(hccs)), np.eye(len(hccs))[dividers[: cohorts - 1][::-1]]])
-    for _ in range(_MAX_PASSES):
-        previous, means = means, _means(_with_nearest(profiles, means), len(hccs))
-        if np.array_equal(previous, means):
-            settled = _with_nearest(members, means)
-            return settled.selectExpr(*MEMBER, "size(held) AS hcc_count", "cohort", "squared_distance")
-    raise RuntimeError(f"cohorts did not settle within {_MAX_PASSES} passes")
+    misplaced = f"sum(if(array_min(distances) < distances[cohort] - {literal(_TIE)}, weight, 0)) / sum(weight)"
+    while True:
+        centres, means = means, _means(_with_nearest(profiles, means), means)
+        if _with_distances(_with_nearest(profiles, centres), means).selectExpr(misplaced).first()[0] <= tolerance:
+            return _with_distances(_with_nearest(members, centres), means).selectExpr(
+                *MEMBER, "size(held) AS hcc_count", "cohort", "greatest(distances[cohort], 0D) AS squared_distance"
+            )
 
 
-def _with_nearest(rows: DataFrame, means: np.ndarray) -> DataFrame:
-    """Add the nearest mean and its distance: its own square, plus 1 - 2 * share for each HCC held."""
+def _with_distances(rows: DataFrame, means: np.ndarray) -> DataFrame:
+    """Add the squared distance from each mean: its own square, plus 1 - 2 * share for each HCC held."""
     distances = ", ".join(
         f"aggregate(held, {literal(float(mean @ mean))}, "
         f"(total, hcc) -> total + array({literals((1 - 2 * mean).tolist())})[hcc])"
         for mean in means
     )
-    return rows.selectExpr("*", f"array({distances}) AS distances").select(
-        "*",
-        *named(
-            cohort="int(array_position(distances, array_min(distances))) - 1",
-            squared_distance="greatest(array_min(distances), 0D)",
-        ),
-    )
+    return rows.selectExpr("*", f"array({distances}) AS distances")
+
+
+def _with_nearest(rows: DataFrame, means: np.ndarray) -> DataFrame:
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS cohort"
+    return _with_distances(rows, means).selectExpr(*rows.columns, nearest)
 
 
-def _means(profiles: DataFrame, hcc_count: int) -> np.ndarray:
-    """For each cohort that has members, the share of them who hold each HCC."""
+def _means(profiles: DataFrame, former: np.ndarray) -> np.ndarray:
+    """For each cohort, the share of its members who hold each HCC. One without members keeps its former mean."""
+    cohorts, hcc_count = former.shape
     counts = (
         profiles.selectExpr("cohort", "weight", f"explode_outer(array_append(held, {hcc_count})) AS hcc")
         .groupBy("cohort", "hcc")
@@ -63,8 +69,7 @@ def _means(profiles: DataFrame, hcc_count: int) -> np.ndarray:
         .collect()
     )
     # Everyone holds the extra, last position, which thereby counts the cohort's members.
-    holders = np.zeros((max(cohort for cohort, _, _ in counts) + 1, hcc_count + 1))
+    holders = np.zeros((cohorts, hcc_count + 1))
     for cohort, hcc, members in counts:
         holders[cohort, hcc] = members
-    occupied = holders[holders[:, -1] > 0]
-    return occupied[:, :-1] / occupied[:, -1:]
+    return np.divide(holders[:, :-1], holders[:, -1:], out=former.copy(), where=holders[:, -1:] > 0)

@@ -1,11 +1,14 @@
 """Which HCCs a population has, what supports them, and where the code lists fall short."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from riskloom.domain import HCC, MEMBER_YEAR, PAYER_YEAR, PERSON
-from riskloom.functions.columns import named, over
+from riskloom.functions.columns import literals, named, over
 from riskloom.functions.numbers import as_double
-from riskloom.sources.scratch import checkpointed
+from riskloom.operators.relational import broadcast_if_small
+from riskloom.sources.scratch import Scratch, checkpointed
 from riskloom.sources.value_sets import ValueSets
 
 # Sketches of 2^14 registers: a standard error of 0.8%, in at most 16 KiB per row.
@@ -98,39 +101,37 @@ def frequent_unmapped_codes(conditions: DataFrame, min_share: float = 0.005) ->
 def frequent_combinations(hcc_sets: DataFrame, min_support: float, min_members: int = 2) -> DataFrame:
     """The pairs and triples of HCCs that enough members have, with their support and lift.
 
-    Members with the same HCCs are counted together, and combinations stop at three, so the work per
-    distinct set is bounded by the model's HCC list. FP-growth would also list every longer subset.
+    Members with the same HCCs are counted together. Only frequent HCCs are paired, and only frequent pairs
+    are extended to triples. FP-growth would also list every longer subset.
     """
 
-    def pick_after(position: str) -> str:
-        later = f"if({position} < size(codes) - 1, sequence({position} + 1, size(codes) - 1), array())"
-        return f"explode(concat(array(int(NULL)), {later}))"
-
-    counts = checkpointed(
-        hcc_sets.groupBy(*named(codes="sort_array(hcc_codes)"))
-        .count()
-        .selectExpr("*", f"{pick_after('-1')} AS first")
-        .selectExpr("*", f"{pick_after('first')} AS second")
-        .selectExpr("*", f"{pick_after('second')} AS third")
-        .groupBy(*named(first_hcc="get(codes, first)", second_hcc="get(codes, second)", third_hcc="get(codes, third)"))
-        .agg(*named(members="sum(count)"))
-        .selectExpr("array_compact(array(first_hcc, second_hcc, third_hcc)) AS codes", "members")
-    )
-    everyone = counts.where("size(codes) = 0").selectExpr("max(members)")
-    singles = counts.where("size(codes) = 1").selectExpr("map_from_entries(collect_list(struct(codes[0], members)))")
-    expected_support = "aggregate(codes, 1D, (share, code) -> share * singles[code] / everyone)"
-    return (
-        counts.where(f"size(codes) > 1 AND members >= {min_members:d}")
-        .withColumns({"everyone": everyone.scalar(), "singles": singles.scalar()})
-        .where(f"members >= {min_support}BD * everyone")
-        .select(
-            *named(
-                hcc_codes="array_join(codes, ',')",
-                set_size="size(codes)",
-                members="members",
-                support="members / everyone",
-                lift=f"members / everyone / {expected_support}",
-            )
+    def extended(combinations: DataFrame) -> DataFrame:
+        later = combinations.selectExpr("*", "explode(filter(held, hcc -> hcc > element_at(codes, -1))) AS next")
+        return later.selectExpr("held", "count", "array_append(codes, next) AS codes")
+
+    with Scratch(hcc_sets.sparkSession) as scratch:
+        profiles = scratch.store(hcc_sets.groupBy(*named(held="sort_array(hcc_codes)")).count())
+        everyone = profiles.selectExpr("coalesce(sum(count), 0)").first()[0]
+
+        def frequent(combinations: DataFrame) -> DataFrame:
+            counted = combinations.groupBy("codes").agg(*named(members="sum(count)"))
+            return checkpointed(counted.where(f"members >= greatest({min_members:d}, {min_support}BD * {everyone})"))
+
+        each_hcc = "explode(transform(held, hcc -> array(hcc))) AS codes"
+        singles = {codes[0]: members for codes, members in frequent(profiles.selectExpr("*", each_hcc)).collect()}
+        holders = f"cast(map({literals(chain.from_iterable(singles.items()))}) AS map<string, bigint>)"
+        common = profiles.selectExpr(f"array_intersect(held, map_keys({holders})) AS held", "count")
+        paired = extended(common.selectExpr("*", each_hcc))
+        pairs = frequent(paired)
+        triples = frequent(extended(paired.join(broadcast_if_small(pairs), "codes", "left_semi")))
+    expected_support = f"aggregate(codes, 1D, (share, code) -> share * {holders}[code] / {max(everyone, 1)})"
+    return pairs.unionByName(triples).select(
+        *named(
+            hcc_codes="array_join(codes, ',')",
+            set_size="size(codes)",
+            members="members",
+            support=f"members / {max(everyone, 1)}",
+            lift=f"members / {max(everyone, 1)} / {expected_support}",
         )
     )
 
@@ -146,13 +147,14 @@ def hierarchy_closure(values: ValueSets) -> DataFrame:
         .selectExpr("model_version", "hcc_code AS upper_hcc", "hccs_to_exclude AS lower_hcc", "1 AS distance")
         .distinct()
     )
-    reach = 1
+    reach, scratch = 1, Scratch(paths.sparkSession)
     while True:
         heads = paths.selectExpr("model_version", "upper_hcc", "lower_hcc AS via", "distance AS head")
         tails = paths.selectExpr("model_version", "upper_hcc AS via", "lower_hcc", "distance AS tail")
         longer = heads.join(tails, ["model_version", "via"]).where("upper_hcc != lower_hcc")
         both = paths.unionByName(longer.selectExpr(*_OVERRIDE, "head + tail AS distance"))
-        paths = checkpointed(both.groupBy(*_OVERRIDE).agg(*named(distance="min(distance)")))
+        outdated, paths = paths, scratch.store(both.groupBy(*_OVERRIDE).agg(*named(distance="min(distance)")))
+        scratch.release(outdated)
         reach *= 2
         if paths.where(f"distance = {reach}").isEmpty():
             return paths

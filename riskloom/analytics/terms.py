@@ -12,16 +12,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A matrix of this many terms takes 128 MiB. The published models have about 150.
-MAX_TERMS = 4096
-
 
 def vocabulary(rows: DataFrame, terms: str) -> list[str]:
     """The sorted terms that occur in an array expression."""
-    found = rows.selectExpr(f"explode({terms})").distinct().limit(MAX_TERMS + 1).collect()
-    if len(found) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} different terms; the value sets are not those of an HCC model")
-    return sorted(term for (term,) in found)
+    return sorted(term for (term,) in rows.selectExpr(f"explode({terms})").distinct().collect())
 
 
 def with_indicators(rows: DataFrame, column: str, terms: Sequence[str]) -> DataFrame:

@@ -20,6 +20,11 @@ def size_in_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if their files are within the limit. Beyond it, a join with them shuffles."""
+    return F.broadcast(stored) if size_in_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
+
+
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
