@@ -22,7 +22,7 @@ class ClaimLineTable(KeyedTable):
     """A stored table of `current_lines` that deliveries are merged into."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, CLAIM_LINE)
+        super().__init__(spark, location, CLAIM_LINE, ["data_source"])
 
     def apply(self, delivery: DataFrame) -> None:
         """Insert new lines and replace older ones. A delivery that was applied before changes nothing."""

@@ -9,6 +9,9 @@ from riskloom.sources.schemas import SCHEMAS, conform
 # By default a stream ignores files dated a week before the newest it has seen. Late files must count.
 _ANY_FILE_AGE = "36500d"
 
+# A backlog is taken in batches of about this size, so a stop loses one batch and not all of it.
+_BYTES_PER_BATCH = 64 * 1024**3
+
 
 class Inputs:
     """Input tables by name, each opened on first use and checked against its declared schema.
@@ -45,6 +48,8 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A stream's path must be a folder or a pattern; as a pattern, it may also match a single file.
         return reader.parquet(self.path(name).removesuffix("parquet") + "{parquet}")
 

@@ -9,17 +9,20 @@ A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.relational import BROADCAST_LIMIT_BYTES, first_per_key, join_nulls_equal, size_in_bytes
+from riskloom.operators.relational import broadcast_if_small, first_per_key, join_nulls_equal
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.scratch import Scratch
 
+# A batch with up to so many values in its first key column hands them to the Parquet reader as a filter.
+_PUSHED_VALUES = 200
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -49,7 +52,7 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.location = str(location)
-        self._partition_by = partition_by
+        self.partition_by = tuple(partition_by)
         self._commits = Folder(spark, join_path(location, "commits"))
 
     def latest(self) -> Commit | None:
@@ -81,12 +84,12 @@ class Table:
     def draft(self, rows: DataFrame) -> Draft:
         """Write rows without showing them to readers yet."""
         folder = uuid.uuid4().hex
-        rows.write.partitionBy(*self._partition_by).parquet(self._data(folder))
-        return Draft(folder, self._scan([folder], rows.schema.jsonValue()))
+        self._write(rows, self._data(folder))
+        return Draft(folder, self._scan(self._pieces(folder), rows.schema.jsonValue()))
 
     def commit(self, draft: Draft, **notes) -> None:
         """Make a draft the whole table."""
-        self._record(self.latest(), [draft.folder], draft, notes)
+        self._record(self.latest(), self._pieces(draft.folder), draft, notes)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Write and commit in one go, and return the stored rows."""
@@ -98,13 +101,23 @@ class Table:
         """Data folders that the current state does not use: older states and abandoned drafts."""
         latest = self.latest()
         names = Folder(self.spark, join_path(self.location, "data")).names()
-        return [self._data(name) for name in names if not latest or name not in latest.folders]
+        pieces = [piece for name in names for piece in self._pieces(name) or [name]]
+        return [self._data(piece) for piece in pieces if not latest or piece not in latest.folders]
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(location)
+
+    def _pieces(self, folder: str) -> list[str]:
+        """The folders by which commits refer to one write."""
+        return [folder]
 
     def _data(self, folder: str) -> str:
         return join_path(self.location, "data", folder)
 
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         declared = StructType.fromJson(schema)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in declared))
         rows = self.spark.read.schema(declared).parquet(*map(self._data, folders))
         return rows if rows.columns == declared.names else rows.selectExpr(*declared.names)
 
@@ -116,45 +129,51 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key that takes inserts, updates and deletes; nulls in a key are equal.
 
-    A merge writes only the changed rows. Readers lay the changes over the last full copy, and a new
-    full copy is made after `max_changes` merges.
+    Rows are kept apart by the key columns `partition_by`, such as the feed, and sorted by key within each
+    file. A merge writes only the changed rows, and readers lay the changes over a partition's last full
+    copy. A partition gets a new full copy after `max_changes` merges have touched it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, location)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        max_changes: int = 16,
+    ):
+        super().__init__(spark, location, partition_by)
         self.key = tuple(key)
         self._max_changes = max_changes
         self._scratch = Scratch(spark)
+        self._partition = f"hex(xxhash64({', '.join(['0', *partition_by])})) AS part"
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` may pick some by their keys, ahead of any shuffle."""
         commit = self.current()
-        rows = self._scan(commit.folders[:1], commit.schema)
-        if commit.folders[1:]:
-            changes = self._scan(commit.folders[1:], commit.schema)
-            untouched = join_nulls_equal(rows, changes.selectExpr(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(first_per_key(changes, self.key, "_commit DESC"))
-        return self._live(rows)
+        return self._live(self._overlaid(commit, list(self._partitions(commit)), narrow))
 
     def alongside(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """`rows`, plus the current rows that they touch; valid until the next `merge`.
+        """`rows`, which are computed once, plus the current rows that they touch; valid until the next `merge`.
 
-        A row is touched if it has the same hash of `on`, the key or a part of it. The column `stored`
-        tells the two kinds apart, and reducing the result per key gives what to merge. The touched
-        hashes are found first, so that whole stored rows cross a shuffle only if very many are touched.
+        A row is touched if it has the same hash of `on`: the key, or a part of it that includes `partition_by`.
+        The column `stored` tells the two kinds apart, and reducing the result per key gives what to merge. Only
+        the partitions of `rows` are opened, and stored rows cross a shuffle only if very many are touched.
         """
-        arrived = rows.selectExpr("*", "false AS stored")
-        commit = self.latest()
+        on, commit = on or self.key, self.latest()
         if commit is None:
-            return arrived
-        key_hash = f"xxhash64({', '.join(on or self.key)}) AS _hash"
-        stored = self._scan(commit.folders, commit.schema).selectExpr("*", key_hash)
-        touched = self._scratch.store(rows.selectExpr(key_hash).distinct().join(stored, "_hash", "left_semi"))
-        if size_in_bytes(touched) <= BROADCAST_LIMIT_BYTES:
-            touched = F.broadcast(touched)
-        stored = stored.join(touched, "_hash", "left_semi")
-        if commit.folders[1:]:
-            stored = first_per_key(stored, self.key, "_commit DESC")
-        return arrived.unionByName(self._live(stored).selectExpr(*rows.columns, "true AS stored"))
+            return rows.selectExpr("*", "false AS stored")
+        rows, partitions = self._scratch.store(rows), self._partitions(commit)
+        touched = [f"part={part}" for (part,) in rows.selectExpr(self._partition).distinct().collect()]
+        stored = self._scan([piece for name in touched for piece in partitions.get(name, ())], commit.schema)
+        leading = [value for (value,) in rows.select(on[0]).distinct().take(_PUSHED_VALUES + 1)]
+        if len(leading) <= _PUSHED_VALUES and None not in leading:
+            stored = stored.where(F.col(on[0]).isin(leading))
+        key_hash = f"xxhash64({', '.join(on)}) AS _hash"
+        hashes = broadcast_if_small(self._scratch.store(rows.selectExpr(key_hash).distinct()))
+        versions = stored.selectExpr("*", key_hash).join(hashes, "_hash", "left_semi")
+        current = self._live(first_per_key(versions, self.key, "_commit DESC"))
+        return rows.selectExpr("*", "false AS stored").unionByName(current.selectExpr(*rows.columns, "true AS stored"))
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         return self._live(super().replace(rows.selectExpr("*", "false AS _deleted", "0 AS _commit"), **notes))
@@ -167,18 +186,44 @@ class KeyedTable(Table):
         previous = self.latest()
         number = previous.number + 1 if previous else 1
         draft = self.draft(changes.selectExpr("*", f"{delete_where} AS _deleted", f"{number} AS _commit"))
-        folders = [*(previous.folders if previous else []), draft.folder]
-        self._record(previous, folders, draft, notes)
+        self._record(previous, [*(previous.folders if previous else []), *self._pieces(draft.folder)], draft, notes)
         self._scratch.clear()
-        if len(folders) > self._max_changes:
-            self.compact()
+        self.compact(self._max_changes)
         return self._live(draft.rows)
 
-    def compact(self) -> None:
-        """Fold all merged changes into one full copy."""
+    def compact(self, least_changes: int = 1) -> None:
+        """Fold the changes of each partition that has so many into one full copy. Other partitions stay as they are."""
         commit = self.current()
-        if commit.folders[1:]:
-            self.replace(self.read(), **commit.notes)
+        partitions = self._partitions(commit)
+        if due := [name for name, pieces in partitions.items() if len(pieces) > least_changes]:
+            draft = self.draft(self._overlaid(commit, due, lambda rows: rows).where("NOT _deleted"))
+            others = [piece for name, pieces in partitions.items() if name not in due for piece in pieces]
+            self._record(commit, [*others, *self._pieces(draft.folder)], draft, commit.notes)
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        ordered = rows.selectExpr("*", self._partition).sortWithinPartitions("part", *self.key)
+        ordered.write.partitionBy("part").parquet(location)
+
+    def _pieces(self, folder: str) -> list[str]:
+        return [join_path(folder, name) for name in Folder(self.spark, self._data(folder)).names()]
+
+    def _partitions(self, commit: Commit) -> dict[str, list[str]]:
+        """The folders of each partition: its full copy, then its changes."""
+        found: dict[str, list[str]] = {}
+        for piece in commit.folders:
+            if "/" not in piece:
+                raise ValueError(f"the table at {self.location} has no partitions; build it anew")
+            found.setdefault(piece.rpartition("/")[2], []).append(piece)
+        return found
+
+    def _overlaid(self, commit: Commit, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        partitions = self._partitions(commit)
+        rows = narrow(self._scan([partitions[name][0] for name in names], commit.schema))
+        if later := [piece for name in names for piece in partitions[name][1:]]:
+            changes = narrow(self._scan(later, commit.schema))
+            untouched = join_nulls_equal(rows, changes.selectExpr(*self.key), self.key, "left_anti")
+            rows = untouched.unionByName(first_per_key(changes, self.key, "_commit DESC"))
+        return rows
 
     @staticmethod
     def _live(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ class GapWorklistStream(StreamJob):
     """Chronic V28 HCCs coded in the year before that of `as_of`, and when they were first coded again.
 
     The claims are read once per start of the job. A closing diagnosis is remembered even if nothing
-    has opened its item yet, so the two may arrive in either order.
+    has opened its item yet, so the two may arrive in either order. A location holds one year's worklist.
     """
 
     key = (*MEMBER, "hcc_code")
@@ -31,6 +31,9 @@ class GapWorklistStream(StreamJob):
         return checkpointed(RiskPlan(self.inputs, self.options, self.values).for_years(year, year + 1).claim_years)
 
     def stream(self) -> DataFrame:
+        year = self.options.as_of.year
+        if (stored_year := self.table.notes().get("year", year)) != year:
+            raise ValueError(f"{self.location} holds the worklist of {stored_year}; start that of {year} elsewhere")
         return self.feed("diagnoses").drop("recorded_date", "condition_type", "condition_rank")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +48,8 @@ class GapWorklistStream(StreamJob):
                 f"if({is_prior}, NULL, first_date) AS closed_date",
             )
         )
-        self.table.merge(self.table.alongside(items).groupBy(*self.key).agg(*named(**_DATES)), batch=batch_id)
+        updated = self.table.alongside(items).groupBy(*self.key).agg(*named(**_DATES))
+        self.table.merge(updated, batch=batch_id, year=self.options.as_of.year)
 
     def result(self) -> DataFrame:
         due = super().result().where("last_prior_date IS NOT NULL")

@@ -23,6 +23,7 @@ class HccCaptureStream(StreamJob):
     """
 
     key = (*MEMBER_YEAR, *HCC)
+    partition_by = ("data_source", "payment_year")
 
     def stream(self) -> DataFrame:
         lines = eligible_lines(self.feed("medical_claims").where("payer IS NOT NULL"), self.values, calendar=None)

@@ -7,16 +7,23 @@ from riskloom.functions.columns import named
 from riskloom.operators.conditions import HISTORY_DATES, billed_in_year_of, map_conditions, prepare_conditions
 from riskloom.streaming.job import StreamJob
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 
 class HccHistoryStream(StreamJob):
     """First recorded, last recorded and last billed date per member with a payer and HCC.
 
-    The state is three dates per row of the result. Whether an HCC was billed this year is worked out
-    on reading, so the turn of a year rewrites nothing.
+    The state is three dates per row of the result. It lives on the executors' disks, and a batch saves only
+    its changes to it. Whether an HCC was billed this year is worked out on reading, so the turn of a year
+    rewrites nothing.
     """
 
     key = (*MEMBER, *HCC)
     output_mode = "update"
+    settings = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def stream(self) -> DataFrame:
         conditions = prepare_conditions(self.feed("diagnoses").where("payer IS NOT NULL"), self.values)

@@ -1,12 +1,13 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.options import RunOptions
+from riskloom.session import configured
 from riskloom.sources.files import join_path
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.tables import KeyedTable
@@ -22,7 +23,9 @@ class StreamJob(ABC):
     """
 
     key: Sequence[str]
+    partition_by: Sequence[str] = ("data_source",)
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(
         self, inputs: Inputs, location: str, options: RunOptions | None = None, files_per_batch: int | None = None
@@ -31,7 +34,7 @@ class StreamJob(ABC):
         self.location = location
         self.options = options or RunOptions()
         self.values = ValueSets(inputs)
-        self.table = self.keyed_table("result", self.key)
+        self.table = self.keyed_table("result", self.key, self.partition_by)
         self._files_per_batch = files_per_batch
 
     @abstractmethod
@@ -49,14 +52,15 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '10 minutes', or take in those present and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_once)
             .option("checkpointLocation", join_path(self.location, "checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        with configured(self.inputs.spark, self.settings):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in all files that have arrived since the last run, and return the result."""
@@ -67,9 +71,9 @@ class StreamJob(ABC):
         """An input table as a stream."""
         return self.inputs.stream(name, self._files_per_batch)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, key: Sequence[str], partition_by: Sequence[str] = ("data_source",)) -> KeyedTable:
         """A table that belongs to this job."""
-        return KeyedTable(self.inputs.spark, join_path(self.location, name), key)
+        return KeyedTable(self.inputs.spark, join_path(self.location, name), key, partition_by)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if holds_batch(self.table, batch_id):

@@ -3,6 +3,8 @@
 import os
 import random
 import shutil
+from dataclasses import replace
+from datetime import date
 from itertools import product
 from pathlib import Path
 
@@ -62,8 +64,9 @@ def stopping_once_per_table(job: type[StreamJob], stopped_after: set[str]) -> ty
             return merged
 
     class StoppingJob(job):
-        def keyed_table(self, name, key):
-            return StoppingTable(self.inputs.spark, super().keyed_table(name, key).location, key)
+        def keyed_table(self, *arguments):
+            table = super().keyed_table(*arguments)
+            return StoppingTable(table.spark, table.location, table.key, table.partition_by)
 
     return StoppingJob
 
@@ -113,3 +116,16 @@ def test_a_kidney_suspect_is_raised_by_a_late_result_restaged_and_withdrawn(spar
     for number, (day, result, expected) in enumerate(arrivals):
         deliver(tmp_path, "lab_results", number, arrow_table("lab_results", [lab("p", day, result)]))
         assert listed(KidneySuspectStream(Inputs(spark, tmp_path), tmp_path / "job").catch_up(), "hcc_code") == expected
+
+
+def test_the_history_keeps_its_state_off_the_heap_and_leaves_the_session_as_it_was(spark, tiny_tables, tmp_path):
+    session = spark.newSession()
+    HccHistoryStream(Inputs(session, tiny_tables), tmp_path).catch_up()
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_worklist_is_not_continued_in_another_year(spark, tiny_tables, tmp_path):
+    GapWorklistStream(Inputs(spark, tiny_tables), tmp_path, OPTIONS).catch_up()
+    with pytest.raises(ValueError, match="worklist of 2026"):
+        GapWorklistStream(Inputs(spark, tiny_tables), tmp_path, replace(OPTIONS, as_of=date(2027, 1, 1))).start()

@@ -81,3 +81,20 @@ def test_a_warning_is_recorded_but_an_error_stops_publication(spark, rows, tmp_p
     failures = [(failure.rule_name, failure.failing_rows) for failure in refusal.value.failures]
     assert failures == [("accepted_values", 1), ("unique", 2)]
     assert listed(table.read()) == [("a", 1), ("b", None)]
+
+
+def test_a_batch_of_one_feed_neither_reads_nor_rewrites_the_files_of_another(spark, tmp_path):
+    def rows(*values):
+        return constant_rows(spark, "key string, feed string, value int", values)
+
+    table = KeyedTable(spark, tmp_path, ["key", "feed"], ["feed"], max_changes=2)
+    table.merge(rows(("a", "quiet", 1), ("a", "busy", 1), ("b", "busy", 1)))
+    (quiet_file,) = listed(table.read().where("feed = 'quiet'"), "input_file_name()")
+    for value in (2, 3):
+        touched = table.alongside(rows(("a", "busy", value)))
+        assert listed(touched, "value") == [value - 1, value] and quiet_file not in touched.inputFiles()
+        assert "EqualTo(key,a)" in touched._jdf.queryExecution().executedPlan().toString()
+        table.merge(touched.where("NOT stored").drop("stored"))
+    assert len(table.current().folders) == 2 and quiet_file in table.read().inputFiles()
+    assert listed(table.read()) == [("a", "busy", 3), ("a", "quiet", 1), ("b", "busy", 1)]
+    assert len(table.superseded()) == 3
