@@ -5,17 +5,18 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.domain import CLAIM, MEMBER, MEMBER_YEAR
+from riskloom.domain import MEMBER, PERSON
 from riskloom.functions.columns import literals, named
 from riskloom.operators.periods import Calendar
-from riskloom.operators.relational import join_nulls_equal, stacked
+from riskloom.operators.relational import broadcast_if_small, join_nulls_equal, stacked
+from riskloom.plans.loads import FEEDS, find_arrivals, record_loads
 from riskloom.plans.risk import RISK_INPUTS, RiskPlan
 from riskloom.sources.files import join_path
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.tables import KeyedTable, Table
 
-_FEEDS = ("medical_claims", "diagnoses")
-_OTHER_INPUTS = tuple(name for name in (*RISK_INPUTS, "member_months") if name not in _FEEDS)
+_OTHER_INPUTS = tuple(name for name in (*RISK_INPUTS, "member_months") if name not in FEEDS)
+_PERSONAL_INPUTS = (*FEEDS, "patients", "eligibility", "member_months")
 _SCORE_KEY = (*MEMBER, "payment_year", "collection_end_date")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -23,89 +24,100 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 class MonthlyScores:
     """A stored table of monthly risk scores, and a change log for each time it was refreshed.
 
-    Claims and diagnoses are taken to be append-only, with `ingest_datetime` saying when a row came.
-    A refresh rescores the member-years that new rows touch, and the payment years that gained months.
-    If any other input has changed, it rescores everyone, and still writes only the differences.
+    A refresh rescores the persons whose claims or diagnoses differ from those that were read before,
+    whatever their load times, and the payment years that gained or lost months. If any other input has
+    changed, it rescores everyone. Either way it writes only the differences.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        self.scores = KeyedTable(spark, join_path(location, "scores"), _SCORE_KEY)
+        self.scores = KeyedTable(spark, join_path(location, "scores"), _SCORE_KEY, ["data_source", "payment_year"])
 
     def publish(self, inputs: Inputs, cutoff: datetime | None = None) -> None:
-        """Score everyone from the rows loaded before `cutoff`, or from all rows."""
-        plan, notes = _plan_until(inputs, _cutoff_micros(inputs, cutoff))
-        self.scores.replace(plan.risk_scores_monthly, **notes)
+        """Score everyone from the rows loaded before `cutoff`, or from all rows. Naive times are UTC."""
+        plan, notes = _plan_until(inputs, _micros(cutoff) if cutoff else None)
+        latest = self.scores.latest()
+        number = latest.number + 1 if latest else 1
+        self._loads(number).replace(record_loads(plan.inputs))
+        self.scores.replace(plan.risk_scores_monthly, loads=number, **notes)
 
     def refresh(self, inputs: Inputs, cutoff: datetime | None = None) -> DataFrame:
-        """Take in the rows loaded since the last cutoff, and return the log of restated scores.
+        """Take in what has changed, of new rows only those loaded before `cutoff`, and return the log of restatements.
 
         The log is committed before the scores, so a refresh that stops halfway can simply be run
         again. Repeating a finished refresh changes nothing and returns the same log.
         """
         published = self.scores.current()
-        before = published.notes
-        plan, notes = _plan_until(inputs, max(_cutoff_micros(inputs, cutoff), before["cutoff_micros"]))
-        if "refresh" in before and all(before[name] == value for name, value in notes.items()):
-            return self.change_log(before["refresh"]).read()
-
-        refresh = published.number + 1
+        before, refresh = published.notes, published.number + 1
+        recorded = self._loads(before["loads"]).read()
+        plan, notes = _plan_until(inputs, _no_earlier_than_read(cutoff, recorded) if cutoff else None)
         with plan.scratch as scratch:
-            old = self.scores.read()
-            if before["inputs"] == notes["inputs"]:
-                old = _narrow_to_affected(plan, old, before["cutoff_micros"], Calendar(*before["calendar"]))
-            changes = scratch.store(_differences(old, plan.risk_scores_monthly))
+            arrivals = find_arrivals(plan.inputs, recorded, scratch)
+            if before["inputs"] != notes["inputs"]:
+                changes = _differences(self.scores.read(), plan.risk_scores_monthly)
+            elif arrivals.persons is not None:
+                changes = self.restatements(plan, arrivals.persons, Calendar(*before["calendar"]))
+            elif "refresh" in before:
+                return self.change_log(before["refresh"]).read()
+            else:
+                changes = _differences(self.scores.read().limit(0), plan.risk_scores_monthly.limit(0))
+            changes = scratch.store(changes)
             log = self.change_log(refresh).replace(_log_entries(changes))
-            restated = changes.selectExpr(*(name if name in _SCORE_KEY else f"new.{name}" for name in old.columns))
-            self.scores.merge(restated, delete_where="collection_start_date IS NULL", refresh=refresh, **notes)
+            self._loads(refresh).replace(arrivals.loads)
+            columns = (name if name in _SCORE_KEY else f"new.{name}" for name in self.scores.read().columns)
+            notes.update(refresh=refresh, loads=refresh)
+            self.scores.merge(changes.selectExpr(*columns), delete_where="collection_start_date IS NULL", **notes)
         return log
 
+    def restatements(self, plan: RiskPlan, persons: DataFrame, before: Calendar) -> DataFrame:
+        """The scores that `plan` changes for some stored `persons`, and for everyone in years with other months.
+
+        Every large table is cut down to these persons as it is read, ahead of any aggregation or join.
+        """
+        persons = broadcast_if_small(persons)
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return rows.join(persons, list(PERSON), "left_semi").select(*rows.columns)
+
+        narrowed = plan.inputs.replacing(**{name: theirs(plan.inputs[name]) for name in _PERSONAL_INPUTS})
+        personal = RiskPlan(narrowed, values=plan.values)
+        personal.calendar = plan.calendar
+        changes = _differences(self.scores.read(theirs), personal.risk_scores_monthly)
+        years = {*before.payment_years, *plan.calendar.payment_years}
+        if not (resized := sorted(year for year in years if before.months_of(year) != plan.calendar.months_of(year))):
+            return changes
+        is_resized = f"payment_year IN ({literals(resized)})"
+        everyone = _differences(
+            self.scores.read(lambda rows: rows.where(is_resized)),
+            plan.for_years(resized[0], resized[-1]).risk_scores_monthly.where(is_resized),
+        )
+        return stacked([changes.where(f"NOT {is_resized}"), everyone])
+
     def change_log(self, refresh: int) -> Table:
         """The log of the refresh that made commit number `refresh` of the scores."""
         return Table(self._spark, join_path(self._location, "change_logs", str(refresh)))
 
+    def _loads(self, commit: int) -> Table:
+        return Table(self._spark, join_path(self._location, "loads", str(commit)))
 
-def _cutoff_micros(inputs: Inputs, cutoff: datetime | None) -> int:
-    """A cutoff as microseconds since 1970, by default just after the last load. Naive times are UTC."""
-    if cutoff is not None:
-        return (cutoff.replace(tzinfo=cutoff.tzinfo or timezone.utc) - _EPOCH) // timedelta(microseconds=1)
-    loads = stacked(inputs[name].select("ingest_datetime") for name in _FEEDS)
-    return loads.selectExpr("coalesce(unix_micros(max(ingest_datetime)) + 1, 0)").collect()[0][0]
 
+def _micros(moment: datetime) -> int:
+    return (moment.replace(tzinfo=moment.tzinfo or timezone.utc) - _EPOCH) // timedelta(microseconds=1)
 
-def _plan_until(inputs: Inputs, cutoff_micros: int) -> tuple[RiskPlan, dict]:
+
+def _no_earlier_than_read(cutoff: datetime, recorded: DataFrame) -> int:
+    """A cutoff in microseconds, moved forward if it would take back rows that were read already."""
+    return recorded.selectExpr(f"greatest({_micros(cutoff)}L, unix_micros(max(last_loaded)) + 1)").first()[0]
+
+
+def _plan_until(inputs: Inputs, cutoff_micros: int | None) -> tuple[RiskPlan, dict]:
     """The risk plan over the rows loaded before a cutoff, and the notes that describe that state."""
-    inputs.require(*_FEEDS, *_OTHER_INPUTS)
-    loaded = {name: inputs[name].where(f"ingest_datetime < timestamp_micros({cutoff_micros})") for name in _FEEDS}
-    plan = RiskPlan(inputs.replacing(**loaded))
-    notes = {
-        "cutoff_micros": cutoff_micros,
-        "calendar": list(astuple(plan.calendar)),
-        "inputs": {name: inputs.signature(name) for name in _OTHER_INPUTS},
-    }
-    return plan, notes
-
-
-def _narrow_to_affected(plan: RiskPlan, scores: DataFrame, since_micros: int, before: Calendar) -> DataFrame:
-    """Restrict the plan to the member-years that may have changed, and return their stored scores."""
-    arrived = stacked(
-        plan.inputs[name].where(f"ingest_datetime >= timestamp_micros({since_micros})").selectExpr(*CLAIM)
-        for name in _FEEDS
-    )
-    plan.store("claim_years")
-    touched_claims = plan.claim_years.join(arrived.distinct(), list(CLAIM), "left_semi")
-    touched = plan.scratch.store(touched_claims.selectExpr(*MEMBER_YEAR, "true AS touched").distinct())
-    years = {*before.payment_years, *plan.calendar.payment_years}
-    extended = sorted(year for year in years if before.months_of(year) != plan.calendar.months_of(year))
-    is_affected = f"touched OR payment_year IN ({literals(extended)})" if extended else "touched"
-
-    def affected(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, list(MEMBER_YEAR), "left").where(is_affected).selectExpr(*rows.columns)
-
-    plan.claim_years = affected(plan.claim_years)
-    plan.enrolled_years = affected(plan.enrolled_years)
-    return affected(scores)
+    inputs.require(*FEEDS, *_OTHER_INPUTS)
+    is_loaded = "true" if cutoff_micros is None else f"ingest_datetime < timestamp_micros({cutoff_micros})"
+    plan = RiskPlan(inputs.replacing(**{name: inputs[name].where(is_loaded) for name in FEEDS}))
+    signatures = {name: inputs.signature(name) for name in _OTHER_INPUTS}
+    return plan, {"calendar": list(astuple(plan.calendar)), "inputs": signatures}
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

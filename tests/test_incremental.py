@@ -27,14 +27,16 @@ SECOND_DELIVERY = [
 def test_the_newest_line_wins_in_any_order_and_a_replay_writes_nothing(spark, tmp_path, order):
     deliveries = [make_inputs(spark, medical_claims=rows) for rows in (FIRST_DELIVERY, SECOND_DELIVERY)]
     lines = ClaimLineTable(spark, tmp_path)
+    folders = []
     for index in order:
         lines.apply(deliveries[index]["medical_claims"])
+        folders.append(lines.current().folders)
     assert listed(lines.read(), "claim_id", "payer", "paid_amount") == [
         ("corrected", None, "7.00"),
         ("corrected", "plan", None),
         ("tied", "plan", "5.00"),
     ]
-    assert spark.read.parquet(str(tmp_path / "data" / lines.current().folders[-1])).isEmpty()
+    assert folders[-1] == folders[-2]
 
 
 def test_refreshes_end_equal_to_a_full_run_despite_stops_and_repeats(
@@ -68,3 +70,18 @@ def test_a_change_in_enrollment_is_picked_up_and_can_delete_scores(spark, tiny_t
     fewer = inputs.replacing(patients=inputs["patients"].where("sex = 'female'"))
     assert set(listed(published.refresh(fewer), "change_type", "new_payment_risk_score")) == {("delete", None)}
     assert_same_rows(published.scores.read(), RiskPlan(fewer).risk_scores_monthly)
+
+
+@pytest.mark.parametrize("held_back", ["year(ingest_datetime) = 2025", "hash(claim_id) % 2 = 0"])
+def test_rows_that_land_after_newer_ones_or_are_withdrawn_restate_scores(
+    spark, sql_engine, tiny_tables, tmp_path, held_back
+):
+    inputs, published = Inputs(spark, tiny_tables), MonthlyScores(spark, tmp_path)
+    (feed,) = listed(inputs["diagnoses"], "mode(data_source)")
+    early = inputs.replacing(diagnoses=inputs["diagnoses"].where(f"NOT (data_source = '{feed}' AND {held_back})"))
+    published.publish(early)
+    at_first = published.scores.read()
+    assert not published.refresh(inputs).isEmpty()
+    assert_same_rows(published.scores.read(), sql_engine(tiny_tables).result("risk_scores_monthly"))
+    published.refresh(early)
+    assert_same_rows(published.scores.read(), at_first)

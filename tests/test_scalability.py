@@ -7,8 +7,10 @@ import pytest
 from pyspark import SparkContext
 
 from riskloom import Inputs, RecapturePlan, RiskPlan
+from riskloom.analytics.coding_intensity import provider_effects
+from riskloom.plans.refresh import MonthlyScores
 from riskloom.queries.presets import OPTIONS
-from riskloom.sources.scratch import checkpointed, shared_folder
+from riskloom.sources.scratch import Scratch, checkpointed, shared_folder
 from riskloom.sources.value_sets import ValueSets
 from tests.made_up import coded, mappings
 from tests.support import listed, make_inputs
@@ -68,6 +70,48 @@ def test_copies_and_a_hot_member_do_not_pile_up_in_one_task(spark):
     assert listed(plan.coded_years, "size(coded)") == [1]
 
 
+def shuffled_rows(rows) -> int:
+    """How many rows cross a shuffle, in a session without adaptive execution."""
+    rows.collect()
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
+def test_a_refresh_shuffles_only_the_rows_of_the_persons_it_touches(spark, small_tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan, published = RiskPlan(Inputs(session, small_tables)), MonthlyScores(session, tmp_path)
+    published.publish(plan.inputs)
+    few = checkpointed(plan.inputs["patients"].select("person_id", "data_source").sort("person_id").offset(9).limit(5))
+    assert 0 < shuffled_rows(published.restatements(plan, few, plan.calendar)) < shuffled_rows(plan.score_spells) / 20
+
+
+def test_a_member_whom_every_provider_has_seen_is_split_and_steps_free_their_storage(spark, monkeypatch):
+    session, store, plans, held = spark.newSession(), Scratch.store, [], []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+
+    def watched(scratch, rows, *purpose):
+        if "margin" in rows.columns:
+            rows.toArrow()
+            plans.append(physical_plan(rows))
+            held.append(len(scratch._made))
+        return store(scratch, rows, *purpose)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    member = "if(id < 9000, 'hot', string(id % 300)) AS person_id", "'plan' AS payer", "'feed' AS data_source"
+    provider_effects(session.range(10_000).selectExpr(*member, "string(id % 9000) AS rendering_npi", "id % 7 AS hccs"))
+    assert len(plans) > 1 and all("skew=true" in plan for plan in plans) and max(held) <= 3
+
+
 def test_intermediate_rows_go_to_the_configured_shared_folder(spark):
     files = checkpointed(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
