@@ -26,3 +26,6 @@ DISABLED_INTERACTION = "Disabled Interaction"
 DISEASE_INTERACTION = "Disease Interaction"
 HCC_COUNT = "HCC Count"
 ADJUSTMENT = "Adjustment"
+
+# The model's segments: community by dual status and entitlement, institutional, and new enrollees.
+SEGMENTS = ("CNA", "CND", "CFA", "CFD", "CPA", "CPD", "INS", "E", "SNPNE")

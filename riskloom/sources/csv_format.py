@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from riskloom.functions.columns import literal
+
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
 WRITE_OPTIONS = {
@@ -16,7 +18,10 @@ WRITE_OPTIONS = {
 }
 
 # Headers must match the declared fields, and a malformed row stops the read instead of becoming nulls.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
+
+# What keeps a text on one line, in the order of writing.
+_PERCENT_CODES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 
 def read_header(spark: SparkSession, location: str) -> list[str]:
@@ -24,6 +29,23 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS, recursiveFileLookup="true").csv(location).columns
 
 
-def read_csv(spark: SparkSession, location: str, fields: Sequence[StructField]) -> DataFrame:
-    """The files below a location with declared types; nothing is inferred."""
-    return spark.read.schema(StructType(list(fields))).options(**_READ_OPTIONS).csv(location)
+def read_csv(spark: SparkSession, location: str, fields: Sequence[StructField], multi_line: bool = False) -> DataFrame:
+    """The files below a location with declared types; nothing is inferred.
+
+    Many tasks share a large file, unless `multi_line` allows line breaks inside values.
+    """
+    return spark.read.schema(StructType(list(fields))).options(**_READ_OPTIONS, multiLine=multi_line).csv(location)
+
+
+def on_one_line(text: str) -> str:
+    """SQL for a text with its line breaks and percent signs written as percent codes."""
+    for character, code in _PERCENT_CODES.items():
+        text = f"replace({text}, {literal(character)}, '{code}')"
+    return text
+
+
+def with_line_breaks(text: str) -> str:
+    """SQL for the inverse of `on_one_line`."""
+    for character, code in reversed(_PERCENT_CODES.items()):
+        text = f"replace({text}, '{code}', {literal(character)})"
+    return text

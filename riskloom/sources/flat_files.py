@@ -2,17 +2,20 @@
 
 That layout has no column for the feed, so each feed's files lie in a folder of their own:
 `<root>/beneficiaries/data_source=<feed>/` and `<root>/diagnoses/data_source=<feed>/`. A folder may
-hold any number of files, which are read in parallel.
+hold any number of files. Every row is one line, with line breaks inside values written as `%0A` and `%0D`
+and a percent sign as `%25`, so even a single large file is read in parallel.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
 from riskloom.domain import ICD_10_CM
+from riskloom.functions.columns import literal
 from riskloom.session import concurrently
-from riskloom.sources.csv_format import WRITE_OPTIONS, read_csv, read_header
+from riskloom.sources.csv_format import WRITE_OPTIONS, on_one_line, read_csv, read_header, with_line_breaks
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.schemas import SchemaError
 
@@ -20,6 +23,19 @@ from riskloom.sources.schemas import SchemaError
 _CODE_OF_SEX = {"male": "1", "female": "2"}
 _SEX_OF_CODE = {code: sex for sex, code in _CODE_OF_SEX.items()}
 
+# The column of the software's output that holds the raw score of each segment.
+_SCORE_COLUMNS = {
+    "CNA": "SCORE_COMMUNITY_NA",
+    "CND": "SCORE_COMMUNITY_ND",
+    "CFA": "SCORE_COMMUNITY_FBA",
+    "CFD": "SCORE_COMMUNITY_FBD",
+    "CPA": "SCORE_COMMUNITY_PBA",
+    "CPD": "SCORE_COMMUNITY_PBD",
+    "INS": "SCORE_INSTITUTIONAL",
+    "E": "SCORE_NE",
+    "SNPNE": "SCORE_SNP_NE",
+}
+
 
 def _translated(column: str, table: Mapping[str, str]) -> str:
     return f"CASE {column} " + " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in table.items()) + " END"
@@ -29,13 +45,13 @@ def write_flat_files(patients: DataFrame, diagnoses: DataFrame, root: str) -> No
     """Export patients and their ICD-10-CM diagnoses to a location that doesn't hold an export yet."""
     files = {
         "beneficiaries": patients.selectExpr(
-            "person_id AS ID",
+            f"{on_one_line('person_id')} AS ID",
             "date_format(birth_date, 'MM/dd/yyyy') AS DOB",
             f"{_translated('sex', _CODE_OF_SEX)} AS SEX",
             "data_source",
         ),
         "diagnoses": diagnoses.where(f"code_system = '{ICD_10_CM}'").selectExpr(
-            "person_id AS ID", "normalized_code AS ICD10", "data_source"
+            f"{on_one_line('person_id')} AS ID", f"{on_one_line('normalized_code')} AS ICD10", "data_source"
         ),
     }
 
@@ -56,7 +72,7 @@ def _read(spark: SparkSession, location: str, *required: str) -> DataFrame:
 def read_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
     """The beneficiaries in the layout of `patients`. An unreadable date or sex code becomes null."""
     return _read(spark, join_path(root, "beneficiaries"), "ID", "DOB", "SEX").selectExpr(
-        "ID AS person_id",
+        f"{with_line_breaks('ID')} AS person_id",
         "data_source",
         f"{_translated('SEX', _SEX_OF_CODE)} AS sex",
         "date(try_to_timestamp(DOB, 'M/d/yyyy')) AS birth_date",
@@ -67,4 +83,31 @@ def read_beneficiaries(spark: SparkSession, root: str) -> DataFrame:
 def read_diagnosis_codes(spark: SparkSession, root: str) -> DataFrame:
     """(person_id, data_source, code), with the codes exactly as written."""
     diagnoses = _read(spark, join_path(root, "diagnoses"), "ID", "ICD10")
-    return diagnoses.selectExpr("ID AS person_id", "data_source", "ICD10 AS code")
+    return diagnoses.selectExpr(
+        f"{with_line_breaks('ID')} AS person_id", "data_source", f"{with_line_breaks('ICD10')} AS code"
+    )
+
+
+def read_official_scores(spark: SparkSession, location: str, interactions: Mapping[str, str]) -> DataFrame:
+    """The software's output in the layout of `official_scores`. It names no segment, so `risk_model_code` is null.
+
+    The files have a numeric `ID`, a 0/1 column `HCC<code>` per HCC, and a raw score per segment. `interactions`
+    gives the label that each of their 0/1 interaction columns stands for; without any, `interactions` is null.
+    """
+    header = read_header(spark, str(location))
+    if "ID" not in header:
+        raise SchemaError(f"files in {location} lack ID")
+
+    def flagged(labels: Mapping[str, str]) -> str:
+        flags = ", ".join(f"if(double(`{column}`) = 1, {literal(label)}, NULL)" for column, label in labels.items())
+        return f"array_compact(cast(array({flags}) AS array<string>))"
+
+    hccs = {name: name.removeprefix("HCC") for name in header if re.fullmatch(r"HCC\d+", name)}
+    scores = {segment: name if name in header else "NULL" for segment, name in _SCORE_COLUMNS.items()}
+    return read_csv(spark, str(location), [StructField(name, StringType()) for name in header]).selectExpr(
+        "bigint(ID) AS beneficiary_id",
+        "string(NULL) AS risk_model_code",
+        f"{flagged(hccs)} AS hcc_codes",
+        f"{flagged(interactions) if interactions else 'cast(NULL AS array<string>)'} AS interactions",
+        *(f"double({column}) AS score_{segment.lower()}" for segment, column in scores.items()),
+    )

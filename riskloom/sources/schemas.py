@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
     TimestampType,
 )
 
+from riskloom.domain import SEGMENTS
+
 _TEXT, _INT, _DOUBLE, _DATE, _TIMESTAMP = StringType(), IntegerType(), DoubleType(), DateType(), TimestampType()
 
 
@@ -167,6 +171,23 @@ SCHEMAS = {
         map_rule=_TEXT,
         map_target=_TEXT,
     ),
+    "official_beneficiaries": _schema(
+        beneficiary_id=LongType(),
+        sex=_TEXT,
+        birth_date=_DATE,
+        original_reason_entitlement_code=_TEXT,
+        dual_status_code=_TEXT,
+        enrollment_status=_TEXT,
+        institutional_snp_flag=_INT,
+    ),
+    "official_diagnoses": _schema(beneficiary_id=LongType(), diagnosis_code=_TEXT),
+    "official_scores": _schema(
+        beneficiary_id=LongType(),
+        risk_model_code=_TEXT,
+        hcc_codes=ArrayType(_TEXT),
+        interactions=ArrayType(_TEXT),
+        **{f"score_{segment.lower()}": _DOUBLE for segment in SEGMENTS},
+    ),
 }
 
 
@@ -185,7 +206,7 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     for field in SCHEMAS[name]:
         if field.name not in found:
             faults.append(f"{field.name} is missing")
-        elif found[field.name] != field.dataType:
+        elif found[field.name].simpleString() != field.dataType.simpleString():
             faults.append(
                 f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}"
             )
