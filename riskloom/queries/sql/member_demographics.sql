@@ -1,11 +1,13 @@
--- Scoring attributes. The age band is the last one whose lowest age has been reached.
+-- Scoring attributes.
 -- uses: member_enrollment
 WITH coded AS (
     SELECT *, original_reason_entitlement_code AS entitlement,
            CASE WHEN dual_status_code IN ('02', '04', '08') THEN 'Full'
                 WHEN dual_status_code IN ('01', '03', '05', '06') THEN 'Partial' ELSE 'Non' END AS dual_status,
-           ['0-34', '35-44', '45-54', '55-59', '60-64', '65-69', '70-74', '75-79', '80-84', '85-89', '90-94', '>=95'][
-               len([low FOR low IN [0, 35, 45, 55, 60, 65, 70, 75, 80, 85, 90, 95] IF low <= age])] AS band
+           CASE WHEN age >= 95 THEN '>=95' WHEN age >= 90 THEN '90-94' WHEN age >= 85 THEN '85-89'
+                WHEN age >= 80 THEN '80-84' WHEN age >= 75 THEN '75-79' WHEN age >= 70 THEN '70-74'
+                WHEN age >= 65 THEN '65-69' WHEN age >= 60 THEN '60-64' WHEN age >= 55 THEN '55-59'
+                WHEN age >= 45 THEN '45-54' WHEN age >= 35 THEN '35-44' WHEN age >= 0 THEN '0-34' END AS band
     FROM member_enrollment
 )
 SELECT person_id, payer, data_source, payment_year, collection_start_date, collection_end_date, enrollment_status,

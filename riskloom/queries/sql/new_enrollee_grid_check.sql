@@ -1,11 +1,11 @@
--- The 80 cells are numbered, and each looks up its disabled and its aged row.
+-- Each of the 80 cells looks up its disabled and its aged row.
 WITH cells AS (
-    SELECT ['V24', 'V28'][n % 2 + 1] AS model_version, [NULL, 'C-SNP'][n // 2 % 2 + 1] AS plan_segment,
-           ['Female', 'Male'][n // 4 % 2 + 1] AS gender,
-           ['0-34', '35-44', '45-54', '55-59', '60-64'][n // 16 + 1] AS age_group,
-           ['No', 'Yes'][n // 8 % 2 + 1] AS medicaid_status,
-           [model_version, plan_segment, gender, age_group, medicaid_status, NULL, NULL]::VARCHAR AS cell
-    FROM range(80) numbers(n)
+    SELECT *, [model_version, plan_segment, gender, age_group, medicaid_status, NULL, NULL]::VARCHAR AS cell
+    FROM (VALUES ('V24'), ('V28')) versions(model_version),
+         (VALUES (NULL), ('C-SNP')) segments(plan_segment),
+         (VALUES ('Female'), ('Male')) genders(gender),
+         (VALUES ('0-34'), ('35-44'), ('45-54'), ('55-59'), ('60-64')) ages(age_group),
+         (VALUES ('No'), ('Yes')) medicaid(medicaid_status)
 ), candidates AS (
     SELECT model_version, plan_segment, gender, age_group, medicaid_status, coefficient,
            if(orec = 'Aged', 'aged_counterpart', 'disabled_row') AS side,
