@@ -1,7 +1,7 @@
 """Risk scores, recapture gaps and suspect lists for health-plan members, on Apache Spark."""
 
 from riskloom.options import RunOptions
-from riskloom.plans.build import Build, Warehouse, build_marts
+from riskloom.plans.build import Build, Strictness, Warehouse, build_marts
 from riskloom.plans.recapture import RecapturePlan
 from riskloom.plans.risk import RiskPlan
 from riskloom.plans.suspecting import SuspectPlan
@@ -14,6 +14,7 @@ __all__ = [
     "RecapturePlan",
     "RiskPlan",
     "RunOptions",
+    "Strictness",
     "SuspectPlan",
     "Warehouse",
     "build_marts",

@@ -11,16 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.options import RunOptions
-from riskloom.plans.build import Warehouse, build_marts
+from riskloom.plans.build import Strictness, Warehouse, build_marts
 from riskloom.plans.claim_lines import ClaimLineTable
 from riskloom.plans.flat_file_scoring import assign_hccs
 from riskloom.plans.marts import MARTS, TABLES
 from riskloom.plans.publishing import CheckFailed
 from riskloom.plans.refresh import MonthlyScores
 from riskloom.plans.staging import stage_core_tables
-from riskloom.queries import jobs, models, quality, recapture, reports, risk, staging, streams, suspecting
+from riskloom.quality.parity import BY_DESCRIPTION, BY_PAIR, official_parity
+from riskloom.queries import jobs, models, presets, quality, recapture, reports, risk, staging, streams, suspecting
 from riskloom.session import start_session
-from riskloom.sources.flat_files import write_flat_files
+from riskloom.sources.flat_files import read_official_scores, write_flat_files
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.snapshots import DEFAULT_VERSION, ValueSetStore, write_snapshot
 from riskloom.sources.tables import Table
@@ -53,9 +54,12 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
+def _value_sets(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    return ValueSetStore(spark, args.value_sets).read(args.version) if args.value_sets else {}
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    value_sets = ValueSetStore(spark, args.value_sets).read(args.version) if args.value_sets else {}
-    return Inputs(spark, args.input, **value_sets)
+    return Inputs(spark, args.input, **_value_sets(spark, args))
 
 
 def _options(args: argparse.Namespace) -> RunOptions:
@@ -65,7 +69,8 @@ def _options(args: argparse.Namespace) -> RunOptions:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, test and publish the risk, recapture and suspect marts."""
     warehouse = Warehouse(spark, args.output, args.prefix, args.partition_by_year)
-    build = build_marts(_inputs(spark, args), warehouse, _options(args), args.only, args.resume)
+    build = build_marts(_inputs(spark, args), warehouse, _options(args), args.only, args.resume, args.strictness)
+    _show(warehouse.test_report().read().orderBy("outcome", "relation_name", "test_name"))
     _show(build.check_report())
     _show(build.summary())
 
@@ -102,8 +107,8 @@ def _release_value_sets(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_value_sets(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load one version of the snapshots in the input folder into typed tables."""
-    ValueSetStore(spark, args.output).load(args.input, args.version)
+    """Audit one version of the snapshots in the input folder, and load it into typed tables."""
+    ValueSetStore(spark, args.output).load(args.input, args.version, args.strict)
 
 
 def _export_flat_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,29 +123,39 @@ def _assign_hccs(spark: SparkSession, args: argparse.Namespace) -> None:
     Table(spark, args.output).replace(assigned)
 
 
+def _check_parity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the cohort that went through the regulator's software, and compare with that software's output."""
+    inputs = _inputs(spark, args)
+    if args.scores:
+        interactions = dict(pair.split("=", 1) for pair in args.interaction)
+        inputs = inputs.replacing(official_scores=read_official_scores(spark, args.scores, interactions))
+    compared = official_parity(inputs, args.payment_year, interaction=BY_DESCRIPTION if args.scores else BY_PAIR)
+    _show(Table(spark, args.output).replace(compared).groupBy("verdict").count().orderBy("verdict"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them to a new Parquet folder."""
-    rows = QUERIES[args.name](spark, args.input)
+    with presets.running_with(_options(args), **_value_sets(spark, args)):
+        rows = QUERIES[args.name](spark, args.input)
     if args.output:
         rows.write.parquet(args.output)
     else:
         _show(rows)
 
 
-def _location_arguments() -> argparse.ArgumentParser:
+def _location_arguments(needs_output: bool = True) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
     parser.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
-    parser.add_argument("--output", required=True, help="location to write to")
+    parser.add_argument("--output", required=needs_output, help="location to write to")
     parser.add_argument("--value-sets", help="take the value sets from this output of load-value-sets")
     parser.add_argument("--version", default=DEFAULT_VERSION, help="version of the value sets")
     return parser
 
 
-def _option_arguments() -> argparse.ArgumentParser:
+def _option_arguments(defaults: RunOptions) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
-    defaults = RunOptions()
-    parser.add_argument("--payment-year", type=int, default=defaults.payment_year, help="default: this year")
-    parser.add_argument("--as-of", type=date.fromisoformat, default=defaults.as_of, help="default: today")
+    parser.add_argument("--payment-year", type=int, default=defaults.payment_year, help="default: %(default)s")
+    parser.add_argument("--as-of", type=date.fromisoformat, default=defaults.as_of, help="default: %(default)s")
     parser.add_argument("--no-claims", dest="claims", action="store_false", help="there are no claims feeds")
     parser.add_argument("--no-clinical", dest="clinical", action="store_false", help="there are no clinical feeds")
     parser.add_argument("--chronic-list", default=defaults.chronic_list, help="the code set of chronic HCCs")
@@ -152,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[8]'; leave out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
-    locations, options = _location_arguments(), _option_arguments()
+    locations, options = _location_arguments(), _option_arguments(RunOptions())
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
@@ -164,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--partition-by-year", action="store_true", help="split large tables by payment year")
     build.add_argument("--only", nargs="+", default=(), choices=[*MARTS, *TABLES], metavar="MART_OR_TABLE")
     build.add_argument("--resume", action="store_true", help="keep tables that a like run has finished")
+    build.add_argument("--strictness", type=Strictness, choices=Strictness, default=Strictness.STANDARD)
 
     refresh = command("refresh-scores", _refresh_scores, locations)
     refresh.add_argument("--cutoff", type=datetime.fromisoformat, help="use rows loaded before this UTC time")
@@ -177,18 +193,23 @@ def _parser() -> argparse.ArgumentParser:
     assign.add_argument("--files", required=True, help="folder with beneficiaries/ and diagnoses/")
     assign.add_argument("--payment-year", type=int, required=True)
 
+    parity = command("check-parity", _check_parity, locations)
+    parity.add_argument("--payment-year", type=int, required=True)
+    parity.add_argument("--scores", help="the software's CSV output; default: the table official_scores")
+    parity.add_argument("--interaction", action="append", default=[], metavar="COLUMN=FACTOR_DESCRIPTION")
+
+    load = command("load-value-sets", _load_value_sets, locations)
+    load.add_argument("--strict", action="store_true", help="load nothing if the audit finds an error")
+
     command("stage", _stage, locations)
     command("merge-claims", _merge_claims, locations)
     command("release-value-sets", _release_value_sets, locations)
-    command("load-value-sets", _load_value_sets, locations)
     command("export-flat-files", _export_flat_files, locations)
 
-    query = command("query", _query)
+    query = command("query", _query, _location_arguments(needs_output=False), _option_arguments(presets.OPTIONS))
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--input", required=True, help="folder with one <table>.parquet per input table")
-    query.add_argument("--output", help="Parquet folder to create")
     return parser
 
 

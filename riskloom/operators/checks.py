@@ -67,8 +67,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def count_rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> int:
-    """How many rows have the same key as another row. Runs the count.
+def count_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
+    """How many keys occur more than once, nulls equal, and how many rows have such a key. Runs the counts.
 
     A sound table is cleared by shuffling eight bytes per row. The keys themselves are compared only
     for rows whose hash repeats, so the answer is exact either way.
@@ -76,6 +76,11 @@ def count_rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> int:
     hashed = rows.selectExpr(*key, f"xxhash64({', '.join(key)}) AS _hash")
     repeated_hashes = hashed.groupBy("_hash").count().where("count > 1")
     if not repeated_hashes.count():
-        return 0
+        return 0, 0
     repeated = repeated_keys(hashed.join(repeated_hashes, "_hash", "left_semi"), key)
-    return repeated.selectExpr("coalesce(sum(row_count), 0)").collect()[0][0]
+    return tuple(repeated.selectExpr("count(*)", "coalesce(sum(row_count), 0)").first())
+
+
+def count_rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> int:
+    """How many rows have the same key as another row."""
+    return count_repeats(rows, key)[1]

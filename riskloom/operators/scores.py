@@ -28,15 +28,17 @@ SCORES = (*_SUMMED_SCORES, "payment_risk_score_weighted_by_months")
 _SCORED_SPELL = (*MEMBER_YEAR, *SPELL, *SCORE_CONTEXT)
 
 
-def adjust(raw_scores: DataFrame, values: ValueSets) -> DataFrame:
+def adjust(raw_scores: DataFrame, values: ValueSets, keep_unrated: bool = False) -> DataFrame:
     """Apply the rates of each row's version and year to its `raw` thousandths.
 
     Adds `weighted`, the version's exact share of the blend in billionths, then `normalized` and
-    `payment`, each rounded to thousandths as the payment rules require. Rows without rates are dropped.
+    `payment`, each rounded to thousandths as the payment rules require. Rows without rates are dropped,
+    or with `keep_unrated` stay with a null `rated`.
     """
     payment = rounded_quotient(f"normalized * ({MILLION} - coding_adjustment)", MILLION)
+    rates = values.adjustment_rates.selectExpr("*", "true AS rated")
     return (
-        raw_scores.join(values.adjustment_rates, ["model_version", "payment_year"])
+        raw_scores.join(rates, ["model_version", "payment_year"], "left" if keep_unrated else "inner")
         .selectExpr("*", "raw * blend_weight AS weighted")
         .selectExpr("*", f"{rounded_quotient('weighted', 'normalization_factor')} AS normalized")
         .selectExpr("*", f"{payment} AS payment")

@@ -2,24 +2,28 @@
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
+from enum import StrEnum
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import PERSON
 from riskloom.functions.columns import literal, named
+from riskloom.operators.checks import count_repeats
 from riskloom.operators.relational import constant_rows, stacked
 from riskloom.options import RunOptions
 from riskloom.plans.base import Plan
 from riskloom.plans.marts import (
+    ANNUAL_RISK_TABLES,
     INPUT_CHECKS,
     MARTS,
     MEMBER_HISTORY_TABLES,
     RECAPTURE,
     RISK,
+    STATUS_GRAIN,
     SUSPECT,
     TABLES,
     MartTable,
@@ -27,6 +31,7 @@ from riskloom.plans.marts import (
 )
 from riskloom.plans.publishing import CHECK_RESULT_SCHEMA, CheckResult, publish, run_checks
 from riskloom.plans.recapture import RecapturePlan
+from riskloom.quality.audit import FINDING_SCHEMA, Finding, announce, audit_inputs, finding
 from riskloom.session import concurrently, side_by_side
 from riskloom.sources.files import join_path
 from riskloom.sources.inputs import Inputs
@@ -71,6 +76,17 @@ _WORK = {
 }
 
 
+class Strictness(StrEnum):
+    """What a failed test stops."""
+
+    # Nothing: every table is published, and failures are only reported.
+    LENIENT = "lenient"
+    # A table that fails its own tests, and all tables if a patient or factor is listed twice.
+    STANDARD = "standard"
+    # Besides, all tables if the audit of inputs and value sets finds an error.
+    STRICT = "strict"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Where the marts lie: table `t` of mart `m` is at `<root>/<prefix>_m/t`, or `<root>/m/t`.
@@ -86,9 +102,12 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A mart table, published or not."""
-        mart = f"{self.prefix}_{TABLES[name].mart}" if self.prefix else TABLES[name].mart
         partition_by = ["payment_year"] if self.partition_by_year and name in MEMBER_HISTORY_TABLES else []
-        return Table(self.spark, join_path(self.root, mart, name), partition_by)
+        return Table(self.spark, join_path(self._folder(TABLES[name].mart), name), partition_by)
+
+    def test_report(self) -> Table:
+        """The findings of the last audited build, with a folder each for passes, warnings and errors."""
+        return Table(self.spark, join_path(self._folder("quality"), "test_report"), ["outcome"])
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a mart table."""
@@ -100,6 +119,9 @@ class Warehouse:
             if self.table(name).latest():
                 self.read(name).createOrReplaceTempView(name)
 
+    def _folder(self, mart: str) -> str:
+        return join_path(self.root, f"{self.prefix}_{mart}" if self.prefix else mart)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -150,6 +172,9 @@ def build_marts(
     options: RunOptions | None = None,
     only: Sequence[str] = (),
     resume: bool = False,
+    strictness: Strictness = Strictness.STANDARD,
+    audit: bool = True,
+    before_commit: Callable[[str], None] | None = None,
 ) -> Build:
     """Publish mart tables, replacing those of earlier runs.
 
@@ -158,14 +183,26 @@ def build_marts(
         warehouse: Where to publish.
         options: Payment year, as-of date, feed switches and list overrides.
         only: Names of marts or tables. By default, all tables that the feed switches allow.
-        resume: Keep each table that an earlier run finished with the same options and inputs.
+        resume: Keep each table that an earlier run finished from the same inputs and the options that it uses.
+        strictness: What a failed test stops.
+        audit: Test the grain of the inputs and the value sets too, and write `warehouse.test_report()`.
+            A strict build always does.
+        before_commit: Called with the name of each table that is written and tested. If it raises, the
+            build stops without that table, and can be resumed.
     """
     options = options or RunOptions()
     wanted = select_tables(only, options)
-    run = _Run(inputs, warehouse, options, wanted)
+    run = _Run(inputs, warehouse, options, wanted, strictness, before_commit)
     kept = [table for table in wanted if resume and run.is_finished(table)]
     due = [table for table in wanted if table not in kept]
-    input_checks, _ = side_by_side(inputs.spark, run.check_inputs, lambda: run.build(due, kept))
+    actions = [run.check_inputs, lambda: run.build(due, kept)]
+    if strictness == Strictness.STRICT:
+        run.audit_inputs()
+    elif audit:
+        actions.append(run.audit_inputs)
+    input_checks, *_ = side_by_side(inputs.spark, *actions)
+    if audit or strictness == Strictness.STRICT:
+        run.write_report(wanted)
     return Build(
         warehouse,
         run.run_id,
@@ -178,7 +215,15 @@ def build_marts(
 class _Run:
     """One run's plans and the facts that it records with each table."""
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, options: RunOptions, tables: Sequence[MartTable]):
+    def __init__(
+        self,
+        inputs: Inputs,
+        warehouse: Warehouse,
+        options: RunOptions,
+        tables: Sequence[MartTable],
+        strictness: Strictness,
+        before_commit: Callable[[str], None] | None,
+    ):
         needed = sorted({name for table in tables for name in table.inputs(options)})
         self.run_id = uuid.uuid4().hex
         self._started = datetime.now(timezone.utc).isoformat()
@@ -186,10 +231,17 @@ class _Run:
         self._signatures = {name: inputs.signature(name) for name in needed}
         self._warehouse = warehouse
         self._options = options
+        self._strictness = strictness
+        self._enforce = strictness != Strictness.LENIENT
+        self._before_commit = before_commit
+        self._findings: list[Finding] = []
         self._checking_inputs = threading.Lock()
         self._input_checks: list[CheckResult] | None = None
         recapture = RecapturePlan(inputs, options)
         self._plans = {RISK: recapture.risk, RECAPTURE: recapture, SUSPECT: recapture.suspecting}
+        if any(table.mart == RECAPTURE for table in tables):
+            # Looked up now, so that an unknown list is refused before anything is published.
+            recapture.values.chronic_hccs(options.chronic_list)
 
     def is_finished(self, table: MartTable) -> bool:
         return self._warehouse.table(table.name).notes().get("parameters") == self._parameters(table)
@@ -198,7 +250,7 @@ class _Run:
         """Test this run's inputs once, and raise `CheckFailed` on an error. Every table waits for this."""
 
         def check(name: str) -> list[CheckResult]:
-            return run_checks(self._inputs[name], name, *INPUT_CHECKS[name])
+            return run_checks(self._inputs[name], name, *INPUT_CHECKS[name], self._enforce)
 
         with self._checking_inputs:
             if self._input_checks is None:
@@ -206,6 +258,25 @@ class _Run:
                 self._input_checks = list(chain.from_iterable(concurrently(self._inputs.spark, check, tested)))
         return self._input_checks
 
+    def audit_inputs(self) -> None:
+        self._findings = audit_inputs(self._inputs, self._signatures, self._options.chronic_list)
+        announce(self._findings, self._strictness == Strictness.STRICT)
+
+    def write_report(self, tables: Sequence[MartTable]) -> None:
+        """Store the findings on the inputs together with those on the grain of the published tables."""
+        keyed = [table for table in tables if table.key or table.name == "hcc_status"]
+        grains = concurrently(self._inputs.spark, self._grain_finding, keyed)
+        announce(grains)
+        report = constant_rows(self._inputs.spark, FINDING_SCHEMA, map(astuple, [*self._findings, *grains]))
+        self._warehouse.test_report().replace(report, run_id=self.run_id)
+
+    def _grain_finding(self, table: MartTable) -> Finding:
+        stored = self._warehouse.table(table.name)
+        notes = stored.notes()
+        is_proven = any(check["rule_name"] == "unique" and not check["failing_rows"] for check in notes["checks"])
+        repeated_keys = 0 if is_proven else count_repeats(stored.read(), table.key or STATUS_GRAIN)[0]
+        return finding(table.name, "unique", notes["row_count"], repeated_keys)
+
     def build(self, due: Sequence[MartTable], kept: Sequence[MartTable]) -> None:
         """Build the marts side by side, starting from the kept tables, then remove the intermediate results."""
         for table in kept:
@@ -219,7 +290,7 @@ class _Run:
         names = {name for name in wanted if TABLES[name].mart == mart}
         if not names:
             return
-        if names <= {"risk_factors_annual", "risk_scores_annual"}:
+        if names <= set(ANNUAL_RISK_TABLES):
             plan = plan.for_years(self._options.payment_year)
         shared = {name for name, readers in _READERS.items() if len(names.intersection(readers)) > 1}
 
@@ -242,8 +313,10 @@ class _Run:
             self._warehouse.table(table.name),
             rows,
             table.name,
-            table.rules,
+            table.rules_under(self._options),
             table.key,
+            self._enforce,
+            self._before_commit,
             run_id=self.run_id,
             run_time=self._started,
             parameters=self._parameters(table),
@@ -252,4 +325,4 @@ class _Run:
 
     def _parameters(self, table: MartTable) -> dict:
         inputs = {name: self._signatures[name] for name in table.inputs(self._options)}
-        return {"options": self._options.as_record(), "inputs": inputs}
+        return {"options": table.used_options(self._options), "inputs": inputs}

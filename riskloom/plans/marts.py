@@ -1,13 +1,13 @@
 """The published tables: which mart each belongs to, its key, and the tests it must pass."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from riskloom.domain import HCC, MEMBER, MEMBER_YEAR, PAYER_YEAR, PERSON
 from riskloom.operators.checks import WARN, Rule, accepted_values, not_null
 from riskloom.operators.evidence import HCC_SOURCES, HCC_TYPES
 from riskloom.operators.factors import FACTOR_TYPES
-from riskloom.operators.gaps import GAP_STATUSES, INELIGIBLE
+from riskloom.operators.gaps import GAP_STATUSES, INELIGIBLE, STATUS_COLUMNS
 from riskloom.options import RunOptions
 from riskloom.plans.recapture import recapture_inputs
 from riskloom.plans.risk import RISK_INPUTS
@@ -20,6 +20,8 @@ SUSPECT = "suspect"
 
 MARTS = (RISK, RECAPTURE, SUSPECT)
 
+ANNUAL_RISK_TABLES = ("risk_factors_annual", "risk_scores_annual")
+
 
 @dataclass(frozen=True)
 class MartTable:
@@ -41,6 +43,21 @@ class MartTable:
         by_mart = {RISK: RISK_INPUTS, RECAPTURE: recapture_inputs(options), SUSPECT: suspect_inputs(options)}
         return (*by_mart[self.mart], *self.further_inputs)
 
+    def used_options(self, options: RunOptions) -> dict:
+        """The options that the rows depend on, as plain JSON values."""
+        feeds = ("as_of", "claims", "clinical")
+        by_mart = {
+            RISK: ("payment_year",) if self.name in ANNUAL_RISK_TABLES else (),
+            RECAPTURE: (*feeds, "chronic_list", "use_supplied_hccs"),
+            SUSPECT: feeds,
+        }
+        return {name: value for name, value in options.as_record().items() if name in by_mart[self.mart]}
+
+    def rules_under(self, options: RunOptions) -> list[Rule]:
+        """The column tests. A supplied list may bring types and sources of its own, which then only warn."""
+        lenient = ("hcc_type", "hcc_source") if options.use_supplied_hccs else ()
+        return [replace(rule, severity=WARN) if rule.column in lenient else rule for rule in self.rules]
+
     def is_allowed(self, options: RunOptions) -> bool:
         """Suspects can come from either kind of feed; scores and gaps need claims."""
         return options.claims or (self.mart == SUSPECT and options.clinical)
@@ -97,6 +114,19 @@ MEMBER_HISTORY_TABLES = (
     "hcc_status",
 )
 
+_STATUS_ATTRIBUTES = (
+    "hcc_description",
+    "risk_model_code",
+    "gap_status",
+    "hcc_chronic_flag",
+    "recapturable_flag",
+    "eligible_claim_flag",
+    "eligible_bene_flag",
+)
+
+# What should tell the rows of hcc_status apart. Contradictory evidence can repeat it, so it is reported, not enforced.
+STATUS_GRAIN = tuple(name for name in STATUS_COLUMNS if name not in _STATUS_ATTRIBUTES)
+
 _FACTOR_VALUES = ("description", "coefficient", "normalization_factor", "coding_adjustment", "blend_weight")
 
 # The (rules, key) that inputs are tested for before a build. A patient without a birth date merely

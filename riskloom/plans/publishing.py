@@ -1,12 +1,12 @@
 """Write a table, test what was written, and only then let readers see it."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
-from riskloom.operators.checks import ERROR, PASS, WARN, Rule, check_columns, count_rows_sharing_a_key
+from riskloom.operators.checks import ERROR, PASS, Rule, check_columns, count_rows_sharing_a_key
 from riskloom.session import side_by_side
 from riskloom.sources.tables import Table
 
@@ -45,10 +45,12 @@ class CheckFailed(RuntimeError):
         self.failures = list(failures)
 
 
-def run_checks(rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[str] = ()) -> list[CheckResult]:
+def run_checks(
+    rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[str] = (), enforce: bool = True
+) -> list[CheckResult]:
     """Test rows against at least one column rule and, if given, a unique key.
 
-    Warnings are logged. If a test ends in an error, `CheckFailed` is raised once all tests have run.
+    Failures are logged. With `enforce`, an error raises `CheckFailed` once all tests have run.
     """
     counts, sharing_a_key = side_by_side(
         rows.sparkSession,
@@ -60,24 +62,34 @@ def run_checks(rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[
         outcome = ERROR if sharing_a_key else PASS
         results.append(CheckResult(name, ", ".join(key), "unique", results[0].checked_rows, sharing_a_key, outcome))
     for result in results:
-        if result.outcome == WARN:
+        if result.outcome != PASS:
             _log.warning("%s", result)
-    if errors := [result for result in results if result.outcome == ERROR]:
+    if enforce and (errors := [result for result in results if result.outcome == ERROR]):
         raise CheckFailed(errors)
     return results
 
 
 def publish(
-    table: Table, rows: DataFrame, name: str, rules: Sequence[Rule], key: Sequence[str] = (), **notes
+    table: Table,
+    rows: DataFrame,
+    name: str,
+    rules: Sequence[Rule],
+    key: Sequence[str] = (),
+    enforce: bool = True,
+    before_commit: Callable[[str], None] | None = None,
+    **notes,
 ) -> DataFrame:
     """Replace a table's rows if they pass their tests, and return the stored rows.
 
-    The row count and test results are kept in the table's notes. If a test ends in an error,
-    `CheckFailed` is raised and readers go on seeing the previous rows.
+    The row count and test results are kept in the table's notes. If a test ends in an error and
+    `enforce` is set, `CheckFailed` is raised and readers go on seeing the previous rows. They do so too if
+    `before_commit`, which is called with the name, raises.
     """
     draft = table.draft(rows)
-    results = run_checks(draft.rows, name, rules, key)
+    results = run_checks(draft.rows, name, rules, key, enforce)
     row_count = results[0].checked_rows
+    if before_commit:
+        before_commit(name)
     table.commit(draft, row_count=row_count, checks=[asdict(result) for result in results], **notes)
     _log.info("published %s: %d rows at %s", name, row_count, table.location)
     return draft.rows

@@ -16,6 +16,12 @@ _SPAN_DATES = ("enrollment_start_date", "enrollment_end_date")
 
 DECLARED_KEYS = {"medical_claims": CLAIM_LINE, "eligibility": (*MEMBER, *_SPAN_DATES)}
 
+PATIENT_RULES = (not_null("birth_date", WARN),)
+CHRONIC_LIST_RULES = (
+    *map(not_null, ("hcc_code", "model_version", "chronic_flag")),
+    accepted_values("chronic_flag", [1]),
+)
+
 
 def key_violations(inputs: Inputs) -> DataFrame:
     """The keys that several staged claim lines or spans share, and how many of those rows differ."""
@@ -29,12 +35,9 @@ def key_violations(inputs: Inputs) -> DataFrame:
 def column_checks(plan: RiskPlan) -> DataFrame:
     """Outcomes of the column tests. A missing birth date or age band only warns: it costs one member's score."""
     tested = {
-        "patients": (plan.inputs["patients"], [not_null("birth_date", WARN)]),
+        "patients": (plan.inputs["patients"], PATIENT_RULES),
         "member_demographics": (by_period(plan.demographics), [not_null("person_id"), not_null("age_group", WARN)]),
-        "chronic_hccs": (
-            plan.values.code_set(plan.options.chronic_list),
-            [*map(not_null, ("hcc_code", "model_version", "chronic_flag")), accepted_values("chronic_flag", [1])],
-        ),
+        "chronic_hccs": (plan.values.code_set(plan.options.chronic_list), CHRONIC_LIST_RULES),
         "supplied_hccs": (
             plan.inputs["supplied_hccs"],
             [accepted_values("hcc_type", HCC_TYPES), accepted_values("hcc_source", HCC_SOURCES)],

@@ -1,32 +1,15 @@
 """Compare the mart's year-end results with the way the regulator's software arrives at them."""
 
-import re
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from riskloom.domain import DISEASE_INTERACTION, MEMBER, MEMBER_YEAR, V28
+from riskloom.domain import MEMBER, MEMBER_YEAR, V28
 from riskloom.functions.columns import literal, named
-from riskloom.functions.numbers import MILLION, as_decimal, as_double, rounded_quotient
+from riskloom.functions.numbers import MILLION, as_double, rounded_quotient
 from riskloom.operators import scores
-from riskloom.operators.relational import join_nulls_equal, symmetric_difference
+from riskloom.operators.relational import symmetric_difference
 from riskloom.sources.value_sets import ValueSets
 
-# The column of the regulator's output that holds the raw score of each segment.
-OFFICIAL_SCORE_COLUMNS = {
-    "CNA": "SCORE_COMMUNITY_NA",
-    "CND": "SCORE_COMMUNITY_ND",
-    "CFA": "SCORE_COMMUNITY_FBA",
-    "CFD": "SCORE_COMMUNITY_FBD",
-    "CPA": "SCORE_COMMUNITY_PBA",
-    "CPD": "SCORE_COMMUNITY_PBD",
-    "INS": "SCORE_INSTITUTIONAL",
-    "E": "SCORE_NE",
-    "SNPNE": "SCORE_SNP_NE",
-}
-
 _COMPARED_SCORES = ("blended_risk_score", "normalized_risk_score", "payment_risk_score")
-_SUBJECTS = ("hccs", "interactions", "raw_score")
 
 
 def rounding_differences(factors: DataFrame, values: ValueSets, model_version: str = V28) -> DataFrame:
@@ -56,72 +39,3 @@ def rounding_differences(factors: DataFrame, values: ValueSets, model_version: s
         "risk_model_code",
         *(f"{as_double(name)} AS {name}" for name in _COMPARED_SCORES),
     )
-
-
-def _listed(array: str) -> str:
-    return f"array_join(sort_array({array}), '; ')"
-
-
-def _flagged(labels: Mapping[str, str]) -> str:
-    """The labels of the flag columns that are 1, as one sorted text."""
-    flags = ", ".join(f"if(`{column}` = 1, {literal(label)}, NULL)" for column, label in labels.items())
-    return _listed(f"cast(array({flags}) AS array<string>)")
-
-
-def official_parity(
-    priced: DataFrame,
-    official: DataFrame,
-    interactions: Mapping[str, str],
-    score_columns: Mapping[str, str] = OFFICIAL_SCORE_COLUMNS,
-) -> DataFrame:
-    """Each member's HCCs, disease interactions and raw score in the mart and in the regulator's output.
-
-    Args:
-        priced: `factors.price` rows of one period and model version.
-        official: That software's output, one row per member: the member's key, a 0/1 column
-            `HCC<code>` for each HCC and one for each interaction, and a raw score for each segment.
-        interactions: The factor description that each interaction column stands for.
-        score_columns: The score column of each segment. The mart's segment picks the one compared.
-
-    Returns:
-        One row per member of either side, whose `verdict` is 'match' or names the first difference.
-    """
-    ours = priced.groupBy(*MEMBER, "risk_model_code").agg(
-        *named(
-            mart_hccs=_listed("any_value(hcc_codes)"),
-            mart_interactions=_listed(f"collect_set(if(factor_type = '{DISEASE_INTERACTION}', description, NULL))"),
-            mart_raw_score=as_decimal("sum(thousandths)"),
-        )
-    )
-    hcc_columns = {name: name.removeprefix("HCC") for name in official.columns if re.fullmatch(r"HCC\d+", name)}
-    given_scores = {name: f"`{name}`" for name in official.columns}
-    segment_scores = ", ".join(
-        f"{literal(segment)}, cast({given_scores.get(column, 'NULL')} AS decimal(18,3))"
-        for segment, column in score_columns.items()
-    )
-    theirs = official.select(
-        *MEMBER,
-        *named(
-            official_hccs=_flagged(hcc_columns),
-            official_interactions=_flagged(interactions),
-            segment_scores=f"map({segment_scores})",
-        ),
-    )
-    differences = " ".join(f"WHEN NOT (mart_{name} <=> official_{name}) THEN 'different_{name}'" for name in _SUBJECTS)
-    verdict = f"""
-        CASE
-            WHEN mart_hccs IS NULL THEN 'not_in_mart'
-            WHEN official_hccs IS NULL THEN 'not_in_official_output'
-            {differences}
-            ELSE 'match'
-        END"""
-    return (
-        join_nulls_equal(ours, theirs, MEMBER, "full")
-        .selectExpr("*", "segment_scores[risk_model_code] AS official_raw_score")
-        .selectExpr(
-            *MEMBER,
-            "risk_model_code",
-            f"{verdict} AS verdict",
-            *(f"{side}_{name}" for name in _SUBJECTS for side in ("mart", "official")),
-        )
-    )

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and gives a DataFrame.
 
-They run with the fixed parameters of `presets`. Those that stand for a job run it, with its output in
-the shared folder, and return what it stored. The `sql` folder states the same results month by month
-in plain DuckDB SQL; the tests hold the two against each other.
+They run with the parameters of `presets`, which `presets.running_with` changes. Those that stand for a job
+run it, with its output in the shared folder, and return what it stored. The `sql` folder states the same
+results month by month in plain DuckDB SQL; the tests hold the two against each other.
 """

@@ -10,14 +10,16 @@ from riskloom.plans.risk import RISK_INPUTS
 from riskloom.queries.presets import (
     CODING_INPUTS,
     ENROLLMENT_INPUTS,
-    SETTLED_PAYMENT_YEAR,
     recapture_plan,
     risk_plan,
+    settled_year,
     v28_hcc_sets,
 )
 
-# The two latest collection years whose following year is complete, so that outcomes are known.
-_EARLIER_YEAR, _LATER_YEAR = 2023, 2024
+
+def _last_judged_year() -> int:
+    """The latest payment year that is over, so that its spending and coding are known."""
+    return settled_year() - 1
 
 
 def provider_coding_intensity(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,36 +27,37 @@ def provider_coding_intensity(spark: SparkSession, folder: str) -> DataFrame:
     plan = risk_plan(spark, folder, *CODING_INPUTS)
     claims, diagnoses = plan.inputs["medical_claims"], plan.inputs["diagnoses"]
     return coding_intensity.provider_effects(
-        coding_intensity.claim_examples(claims, plan.eligible_lines, diagnoses, plan.values, SETTLED_PAYMENT_YEAR)
+        coding_intensity.claim_examples(claims, plan.eligible_lines, diagnoses, plan.values, settled_year())
     )
 
 
 def cost_model_recalibration(spark: SparkSession, folder: str) -> DataFrame:
     """V28 demographic and HCC coefficients refitted to the members' own spending in the following year."""
     plan = risk_plan(spark, folder, *RISK_INPUTS, "member_months")
-    plan = plan.for_complete_years(_EARLIER_YEAR + 1, _LATER_YEAR + 1).at_year_end()
+    plan = plan.for_complete_years(_last_judged_year() - 1, _last_judged_year()).at_year_end()
     members = plan.member_spells.where(f"model_version = '{V28}'")
     lines = current_lines(plan.inputs["medical_claims"])
     return cost_model.fit_cost_model(cost_model.cost_examples(members, plan.member_months, lines))
 
 
 def gap_closure_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that each chronic HCC of 2024 is coded again, as learned from those of 2023."""
+    """The chance that each chronic HCC of the year before last is coded again, as learned from a year earlier."""
     plan = recapture_plan(spark, folder, *ENROLLMENT_INPUTS, *CODING_INPUTS)
     cases = closure_propensity.recoding_cases(
         plan.billed_hccs,
         plan.values.chronic_hccs(plan.options.chronic_list),
         tracked_members(plan.risk.demographics),
     )
-    return closure_propensity.recoding_probabilities(cases, training_year=_EARLIER_YEAR, scored_year=_LATER_YEAR)
+    collected = _last_judged_year() - 1
+    return closure_propensity.recoding_probabilities(cases, training_year=collected - 1, scored_year=collected)
 
 
 def next_hcc_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """The three V28 HCCs that each member is likeliest to gain, as learned from 2023 and 2024."""
-    sets = v28_hcc_sets(spark, folder, _EARLIER_YEAR + 1, _LATER_YEAR + 1)
-    return hcc_suggestions.suggest_hccs(sets, payment_year=_LATER_YEAR + 1)
+    """The three V28 HCCs that each member is likeliest to gain, as learned from the two years before last."""
+    sets = v28_hcc_sets(spark, folder, _last_judged_year() - 1, _last_judged_year())
+    return hcc_suggestions.suggest_hccs(sets, payment_year=_last_judged_year())
 
 
 def member_condition_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Members in up to eight cohorts of similar V28 HCCs, as of the last complete year."""
-    return cohorts.condition_cohorts(v28_hcc_sets(spark, folder, SETTLED_PAYMENT_YEAR))
+    return cohorts.condition_cohorts(v28_hcc_sets(spark, folder, settled_year()))

@@ -1,5 +1,8 @@
 """The parameters that the ready-made queries run with."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import replace
 from datetime import date
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import V28
 from riskloom.options import RunOptions
-from riskloom.plans.build import RUN_STAMP, Build, Warehouse, build_marts
+from riskloom.plans.build import RUN_STAMP, Warehouse, build_marts
 from riskloom.plans.recapture import RecapturePlan, recapture_inputs
 from riskloom.plans.risk import RiskPlan
 from riskloom.plans.suspecting import SuspectPlan
@@ -16,27 +19,51 @@ from riskloom.sources.scratch import repeatable_location
 
 OPTIONS = RunOptions(payment_year=2025, as_of=date(2026, 6, 30))
 
-# The payment year whose collection year is the last complete one, and the one still being collected.
-SETTLED_PAYMENT_YEAR = 2026
-OPEN_PAYMENT_YEAR = 2027
-
 ENROLLMENT_INPUTS = ("patients", "eligibility", "medical_claims")
 CODING_INPUTS = ("medical_claims", "diagnoses", "code_sets")
 
+_CHOSEN: ContextVar[tuple[RunOptions, Mapping[str, DataFrame]]] = ContextVar("chosen", default=(OPTIONS, {}))
+
+
+@contextmanager
+def running_with(options: RunOptions, **tables: DataFrame) -> Iterator[None]:
+    """Let the queries called within the block use other options, and other tables such as loaded value sets."""
+    token = _CHOSEN.set((options, tables))
+    try:
+        yield
+    finally:
+        _CHOSEN.reset(token)
+
+
+def run_options() -> RunOptions:
+    """The options in force: `OPTIONS`, unless `running_with` has chosen others."""
+    return _CHOSEN.get()[0]
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """The tables of a folder, except those that `running_with` has exchanged."""
+    return Inputs(spark, folder, **_CHOSEN.get()[1])
+
+
+def settled_year() -> int:
+    """The payment year whose collection year is the last complete one. The next is still being collected."""
+    return run_options().as_of.year
+
 
 def risk_plan(spark: SparkSession, folder: str, *required: str) -> RiskPlan:
     """The risk mart's relations, with the `required` inputs opened and checked."""
-    return RiskPlan(Inputs(spark, folder).require(*required), OPTIONS)
+    return RiskPlan(open_inputs(spark, folder).require(*required), run_options())
 
 
 def suspect_plan(spark: SparkSession, folder: str, *required: str) -> SuspectPlan:
     """The suspect mart's relations, with the `required` inputs opened and checked."""
-    return SuspectPlan(Inputs(spark, folder).require(*required), OPTIONS)
+    return SuspectPlan(open_inputs(spark, folder).require(*required), run_options())
 
 
 def recapture_plan(spark: SparkSession, folder: str, *required: str) -> RecapturePlan:
     """The recapture mart's relations, with the `required` inputs, by default all, opened and checked."""
-    return RecapturePlan(Inputs(spark, folder).require(*(required or recapture_inputs(OPTIONS))), OPTIONS)
+    options = run_options()
+    return RecapturePlan(open_inputs(spark, folder).require(*(required or recapture_inputs(options))), options)
 
 
 def v28_hcc_sets(spark: SparkSession, folder: str, first_year: int, last_year: int | None = None) -> DataFrame:
@@ -46,12 +73,14 @@ def v28_hcc_sets(spark: SparkSession, folder: str, first_year: int, last_year: i
     return plan.year_end_hccs
 
 
-def build(spark: SparkSession, folder: str, *only: str, **options) -> Build:
-    """Build marts or tables in the shared folder, replacing those of the last such build."""
-    warehouse = Warehouse(spark, repeatable_location(spark, "marts", folder, only, options))
-    return build_marts(Inputs(spark, folder), warehouse, replace(OPTIONS, **options), only)
+def shared_warehouse(spark: SparkSession, *identity: object) -> Warehouse:
+    """A warehouse in the shared folder, in which a build replaces the last one with the same `identity`."""
+    return Warehouse(spark, repeatable_location(spark, "marts", *identity))
 
 
-def published(spark: SparkSession, folder: str, table: str, mart: str | None = None, **options) -> DataFrame:
+def published(spark: SparkSession, folder: str, table: str, mart: str | None = None, **changes) -> DataFrame:
     """Publish one table, or the whole of its `mart`, and return the table's rows without the run stamp."""
-    return build(spark, folder, mart or table, **options).warehouse.read(table).drop(RUN_STAMP)
+    options, only = replace(run_options(), **changes), [mart or table]
+    warehouse = shared_warehouse(spark, folder, only, options)
+    build_marts(open_inputs(spark, folder), warehouse, options, only, audit=False)
+    return warehouse.read(table).drop(RUN_STAMP)

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans.risk import RISK_INPUTS
-from riskloom.quality import inputs, reconciliation, value_sets
-from riskloom.queries.presets import ENROLLMENT_INPUTS, SETTLED_PAYMENT_YEAR, risk_plan
-from riskloom.sources.inputs import Inputs
+from riskloom.quality import attrition, inputs, parity, reconciliation, value_sets
+from riskloom.queries.presets import ENROLLMENT_INPUTS, open_inputs, risk_plan, settled_year
 
 
 def input_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
     """The claim lines and enrollment spans whose declared key occurs more than once."""
-    return inputs.key_violations(Inputs(spark, folder).require(*inputs.DECLARED_KEYS))
+    return inputs.key_violations(open_inputs(spark, folder).require(*inputs.DECLARED_KEYS))
 
 
 def column_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,21 +24,31 @@ def unscored_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def adjustment_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The loaded normalization, coding and blend rates against the published ones."""
-    return value_sets.rate_drift(Inputs(spark, folder)["model_factors"])
+    return value_sets.rate_drift(open_inputs(spark, folder)["model_factors"])
 
 
 def factor_set_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Size, misfiled rows and zeroed new-enrollee rows of each coefficient set."""
-    return value_sets.factor_set_audit(Inputs(spark, folder)["model_factors"])
+    return value_sets.factor_set_audit(open_inputs(spark, folder)["model_factors"])
 
 
 def new_enrollee_grid_check(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, surplus and unequal coefficients among the new-enrollee cells under 65."""
-    return value_sets.new_enrollee_grid_failures(Inputs(spark, folder)["model_factors"])
+    return value_sets.new_enrollee_grid_failures(open_inputs(spark, folder)["model_factors"])
 
 
 def score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Both sides of each year-end score that would differ if the raw total were adjusted in one step."""
-    plan = risk_plan(spark, folder, *RISK_INPUTS).for_complete_years(SETTLED_PAYMENT_YEAR).at_year_end()
+    plan = risk_plan(spark, folder, *RISK_INPUTS).for_complete_years(settled_year()).at_year_end()
     plan.store("factor_spells")
     return reconciliation.rounding_differences(plan.factor_spells, plan.values)
+
+
+def official_score_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether segment, HCCs, interactions and raw V28 score agree with the regulator's software on its cohort."""
+    return parity.official_parity(open_inputs(spark, folder), settled_year())
+
+
+def diagnosis_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """How many diagnoses reach a paid HCC, and at which rule the others are lost, per payer and feed."""
+    return attrition.diagnosis_attrition(risk_plan(spark, folder, *RISK_INPUTS))

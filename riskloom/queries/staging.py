@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.staging import stage
 from riskloom.plans.staging import stage_core_tables
-from riskloom.sources.inputs import Inputs
+from riskloom.queries.presets import open_inputs
 from riskloom.sources.scratch import repeatable_location
 
 
 def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return stage(table, Inputs(spark, folder)[table])
+    return stage(table, open_inputs(spark, folder)[table])
 
 
 def stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the nine staged tables, and count the rows and persons kept from each feed."""
-    return stage_core_tables(Inputs(spark, folder), repeatable_location(spark, "staging", folder))
+    return stage_core_tables(open_inputs(spark, folder), repeatable_location(spark, "staging", folder))
 
 
 def staged_eligibility(spark: SparkSession, folder: str) -> DataFrame:

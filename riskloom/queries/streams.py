@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.queries.presets import CODING_INPUTS, OPTIONS
-from riskloom.sources.inputs import Inputs
+from riskloom.queries.presets import CODING_INPUTS, open_inputs, run_options
 from riskloom.sources.scratch import fresh_location
 from riskloom.streaming.claim_feed_monitor import ClaimFeedMonitor
 from riskloom.streaming.gap_worklist import GapWorklistStream
@@ -14,7 +13,7 @@ from riskloom.streaming.kidney_suspects import KidneySuspectStream
 
 
 def _caught_up(job: type[StreamJob], spark: SparkSession, folder: str, *required: str) -> DataFrame:
-    return job(Inputs(spark, folder).require(*required), fresh_location(spark, "stream"), OPTIONS).catch_up()
+    return job(open_inputs(spark, folder).require(*required), fresh_location(spark, "stream"), run_options()).catch_up()
 
 
 def stream_hcc_history(spark: SparkSession, folder: str) -> DataFrame:

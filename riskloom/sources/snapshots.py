@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.columns import literal
 from riskloom.operators.relational import stacked
+from riskloom.quality.audit import announce, audit_inputs
 from riskloom.session import concurrently
 from riskloom.sources.csv_format import WRITE_OPTIONS, read_csv, read_header
 from riskloom.sources.files import Folder, join_path
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import SCHEMAS, SchemaError
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import Draft, Table
 
 DEFAULT_VERSION = "1.0.0"
 
@@ -40,7 +41,7 @@ def _read_set(spark: SparkSession, location: str, table: str, set_name: str) ->
     if unknown := [name for name in header if name not in declared.names]:
         raise SchemaError(f"set {set_name}: {table} has no column {', '.join(unknown)}")
     values = {**{name: name for name in header}, SET_COLUMNS[table]: literal(set_name)}
-    return read_csv(spark, location, [declared[name] for name in header]).selectExpr(
+    return read_csv(spark, location, [declared[name] for name in header], multi_line=True).selectExpr(
         *(f"{field.dataType.simpleString()}({values.get(field.name, 'NULL')}) AS {field.name}" for field in declared)
     )
 
@@ -56,17 +57,28 @@ class ValueSetStore:
         """The table of one set."""
         return Table(self._spark, join_path(self._location, stacked_table, "set-" + quote(set_name, safe=" ")))
 
-    def load(self, root: str, version: str = DEFAULT_VERSION) -> dict[str, DataFrame]:
-        """Replace the table of each set in a snapshot, and return the loaded sets as `read` does."""
+    def load(self, root: str, version: str = DEFAULT_VERSION, strict: bool = False) -> dict[str, DataFrame]:
+        """Replace the table of each set in a snapshot, and return the loaded sets as `read` does.
 
-        def load_set(found: tuple[str, str]) -> None:
+        The sets are audited first, and failures logged. With `strict`, an error raises `AuditFailed` and
+        leaves all tables as they were.
+        """
+
+        def draft_set(found: tuple[str, str]) -> tuple[str, Table, Draft]:
             table, folder = found
             set_name = unquote(folder.removeprefix(f"{SET_COLUMNS[table]}="))
             rows = _read_set(self._spark, join_path(root, version, table, folder), table, set_name)
-            self.table(table, set_name).replace(rows, version=version)
+            stored = self.table(table, set_name)
+            return table, stored, stored.draft(rows)
 
         folders = {table: Folder(self._spark, join_path(root, version, table)).names() for table in SET_COLUMNS}
-        concurrently(self._spark, load_set, [(table, name) for table, names in folders.items() for name in names])
+        drafts = concurrently(self._spark, draft_set, [(table, name) for table in folders for name in folders[table]])
+        if absent := [table for table, names in folders.items() if not names]:
+            raise FileNotFoundError(f"no {', '.join(absent)} of version {version} at {root}")
+        sets = {name: stacked(draft.rows for table, _, draft in drafts if table == name) for name in SET_COLUMNS}
+        announce(audit_inputs(Inputs(self._spark, **sets), sets), strict)
+        for _, stored, draft in drafts:
+            stored.commit(draft, version=version)
         return self.read(version)
 
     def read(self, version: str = DEFAULT_VERSION) -> dict[str, DataFrame]:

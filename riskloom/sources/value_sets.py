@@ -13,6 +13,8 @@ from riskloom.sources.inputs import Inputs
 
 NO_HIERARCHY = "no hierarchy"
 
+_USUAL_CHRONIC_LISTS = ("chronic_hccs", "custom_chronic_hccs")
+
 
 class ValueSets:
     """Code lists and coefficients, cleaned of repeats and ready to be joined.
@@ -129,6 +131,8 @@ class ValueSets:
 
     def chronic_hccs(self, list_name: str) -> DataFrame:
         """(model_version, hcc_code, hcc_chronic_flag) of the HCCs that the named list calls chronic."""
+        if list_name not in _USUAL_CHRONIC_LISTS and self.code_set(list_name).isEmpty():
+            raise ValueError(f"code_sets has no chronic list named {list_name}")
         rows = self.code_set(list_name).where("chronic_flag = 1").selectExpr(*HCC, "1 AS hcc_chronic_flag")
         return self.lookup(rows.distinct(), "code_sets")
 

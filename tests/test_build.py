@@ -1,13 +1,15 @@
 import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from riskloom import Inputs, Warehouse, build_marts
+from riskloom import Inputs, Strictness, Warehouse, build_marts
 from riskloom.plans.build import RUN_STAMP
 from riskloom.plans.marts import RECAPTURE, TABLES, select_tables
 from riskloom.plans.publishing import CheckFailed
+from riskloom.quality.audit import AuditFailed
 from riskloom.queries.presets import OPTIONS
 from riskloom.sources.files import Folder
 from riskloom.sources.schemas import SchemaError
@@ -30,7 +32,8 @@ def build(spark, tiny_tables, tmp_path_factory):
 
 
 def test_a_full_build_publishes_every_table_with_the_right_rows(build, sql_engine, tiny_tables):
-    assert {path.name for path in Path(build.warehouse.root).iterdir()} == {"dev_risk", "dev_recapture", "dev_suspect"}
+    folders = {path.name for path in Path(build.warehouse.root).iterdir()}
+    assert folders == {"dev_risk", "dev_recapture", "dev_suspect", "dev_quality"}
     assert len(build.tables) == 14
     assert all("/payment_year=" in file for file in build.warehouse.read("risk_scores_monthly").inputFiles())
     for name in build.tables:
@@ -50,6 +53,34 @@ def test_the_report_lists_the_tests_of_every_table(build):
     assert {outcome for _, _, outcome in report} == {"pass"}
 
 
+def test_the_audit_counts_the_faults_of_inputs_value_sets_and_grains(build, sql_engine, tiny_tables):
+    report = {(name, test): counts for name, test, *counts in listed(build.warehouse.test_report().read())}
+    expected = {
+        ("medical_claims", "unique"): ("input_grain_violations", "count_if(table_name = 'medical_claims')"),
+        ("eligibility", "unique"): ("input_grain_violations", "count_if(table_name = 'eligibility')"),
+        ("patients", "column_rules"): ("column_rule_checks", "sum(failing_rows) FILTER (relation_name = 'patients')"),
+        ("model_factors", "rates"): ("adjustment_rate_drift", "count_if(status <> 'ok')"),
+        ("model_factors", "inventory"): ("factor_set_audit", "count_if(NOT inventory_ok)"),
+        ("model_factors", "institutional"): ("factor_set_audit", "sum(inconsistent_rows)"),
+        ("model_factors", "zero_coefficient"): ("factor_set_audit", "sum(zero_coefficient_rows)"),
+        ("model_factors", "new_enrollee_grid"): ("new_enrollee_grid_check", "count(*)"),
+    }
+    for (name, test), (source, failures) in expected.items():
+        statement = f"-- uses: {source}\nSELECT (SELECT count(*) FROM {name}), {failures} FROM {source}"
+        rows, count = sql_engine(tiny_tables).run(statement).to_pylist()[0].values()
+        assert report[name, test] == [rows, count, ("warn" if name == "patients" else "error") if count else "pass"]
+    chronic = sql_engine(tiny_tables).run("FROM code_sets WHERE set_name = 'chronic_hccs'").to_pandas()
+    copies = chronic.value_counts(["model_version", "hcc_code"], dropna=False)
+    assert len(report) == 20 and report["chronic_hccs", "unique"][:2] == [len(chronic), sum(copies > 1)]
+    assert [counts[1:] for (name, _), counts in report.items() if name in TABLES] == [[0, "pass"]] * 10
+
+
+def test_a_resume_on_the_next_day_keeps_the_risk_tables(spark, build, tiny_tables):
+    next_day = replace(OPTIONS, as_of=date(2026, 7, 1))
+    resumed = build_marts(Inputs(spark, tiny_tables), build.warehouse, next_day, ["risk"], resume=True, audit=False)
+    assert (len(resumed.kept), resumed.built) == (5, ())
+
+
 def test_published_tables_can_be_queried_in_sql(spark, build):
     build.warehouse.create_views()
     assert listed(spark.sql("SELECT DISTINCT payment_year FROM risk_scores_annual")) == [(2025,)]
@@ -94,10 +125,10 @@ def test_resuming_rebuilds_a_table_whose_options_or_inputs_changed(spark, tiny_t
         return bool(build_marts(Inputs(spark, folder), warehouse, options, ["suspect_list_all"], resume=True).built)
 
     assert is_built()
-    assert not is_built()
-    assert is_built(payment_year=2024)
+    assert not is_built(payment_year=2024)
+    assert is_built(as_of=date(2026, 7, 1))
     copy_of(small_tables, tmp_path / "input", "pharmacy_claims")
-    assert is_built(payment_year=2024)
+    assert is_built(as_of=date(2026, 7, 1))
 
 
 def test_without_claims_only_suspects_are_built_and_claims_need_not_exist(spark, sql_engine, tiny_tables, tmp_path):
@@ -136,3 +167,27 @@ def test_a_factor_that_is_listed_twice_stops_the_build_before_it_writes(spark, t
     with pytest.raises(CheckFailed, match="unique on model_factors"):
         build_marts(inputs.replacing(model_factors=doubled), Warehouse(spark, tmp_path / "output"), OPTIONS)
     assert not (tmp_path / "output").exists()
+
+
+def test_a_lenient_build_reports_what_would_stop_another(spark, tiny_tables, tmp_path):
+    inputs = Inputs(spark, tiny_tables)
+    doubled = inputs.replacing(patients=inputs["patients"].union(inputs["patients"]))
+    build = build_marts(doubled, Warehouse(spark, tmp_path), OPTIONS, ["suspect_summary"], False, Strictness.LENIENT)
+    assert build.built == ("suspect_summary",) and "error" in {check.outcome for check in build.input_checks}
+
+
+def test_a_strict_build_or_a_mistyped_list_publishes_nothing(spark, tiny_tables, tmp_path):
+    inputs, warehouse = Inputs(spark, tiny_tables), Warehouse(spark, tmp_path / "output")
+    with pytest.raises(AuditFailed, match="unique on medical_claims"):
+        build_marts(inputs, warehouse, OPTIONS, strictness=Strictness.STRICT)
+    with pytest.raises(ValueError, match="no chronic list named cronic_hccs"):
+        build_marts(inputs, warehouse, replace(OPTIONS, chronic_list="cronic_hccs"))
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_build_with_supplied_hccs_finishes_and_warns_about_their_odd_values(spark, small_tables, tmp_path):
+    options = replace(OPTIONS, use_supplied_hccs=True)
+    build = build_marts(Inputs(spark, small_tables), Warehouse(spark, tmp_path), options)
+    faults = listed(build.check_report().where("outcome != 'pass' AND relation_name != 'patients'"))
+    assert len(build.built) == 14
+    assert [(column, outcome) for _, column, *_, outcome in faults] == [("hcc_source", "warn"), ("hcc_type", "warn")]

@@ -53,3 +53,8 @@ def test_a_query_is_written_as_parquet(spark, run, sql_engine, tiny_tables, tmp_
     assert run("query", "member_months_by_year") == 0
     written = spark.read.parquet(str(tmp_path / "query"))
     assert_same_rows(written, sql_engine(tiny_tables).result("member_months_by_year"))
+
+
+def test_a_query_takes_the_payment_year(spark, run, tmp_path):
+    assert run("query", "risk_factors_annual", "--payment-year", 2024) == 0
+    assert set(listed(spark.read.parquet(str(tmp_path / "query")), "payment_year")) == {2024}

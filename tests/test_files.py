@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 
 from riskloom import Inputs
 from riskloom.plans.flat_file_scoring import assign_hccs
-from riskloom.sources.flat_files import write_flat_files
+from riskloom.quality.audit import AuditFailed
+from riskloom.sources.flat_files import read_diagnosis_codes, write_flat_files
 from riskloom.sources.schemas import SchemaError
 from riskloom.sources.snapshots import SET_COLUMNS, ValueSetStore, write_snapshot
 from riskloom.sources.value_sets import ValueSets
@@ -52,6 +53,14 @@ def test_loading_another_version_replaces_the_sets(spark, tmp_path):
         write_snapshot(inputs, tmp_path / "snapshots", "2")
 
 
+def test_a_strict_load_refuses_faulty_value_sets(spark, tiny_tables, tmp_path):
+    write_snapshot(Inputs(spark, tiny_tables), tmp_path / "snapshots")
+    store = ValueSetStore(spark, tmp_path / "store")
+    with pytest.raises(AuditFailed, match="rates on model_factors"):
+        store.load(tmp_path / "snapshots", strict=True)
+    assert store.table("code_sets", "chronic_hccs").latest() is None
+
+
 def write_set(root: Path, folder: str, text: str) -> None:
     path = root / "1.0.0" / folder / "set.csv.gz"
     path.parent.mkdir(parents=True)
@@ -113,3 +122,13 @@ def test_hand_written_files_may_have_further_columns_and_windows_line_ends(spark
         ("A", "feed", "female", "1950-01-02", "2"),
         ("B", "feed", "male", None, None),
     ]
+
+
+def test_one_large_file_is_shared_by_several_tasks_and_awkward_ids_survive(spark, tmp_path):
+    session, texts = spark.newSession(), [*AWKWARD, "%0A", "100%", "%25\n"] * 100
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    inputs = make_inputs(session, diagnoses=[diagnosis(None, text, person=text) for text in texts])
+    write_flat_files(inputs["patients"], inputs["diagnoses"].coalesce(1), tmp_path)
+    codes = read_diagnosis_codes(session, tmp_path)
+    assert len(codes.inputFiles()) == 1 and len(set(listed(codes, "spark_partition_id()"))) > 3
+    assert listed(codes, "person_id", "code") == sorted(zip(texts, texts))

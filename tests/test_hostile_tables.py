@@ -31,6 +31,7 @@ CHECKED_QUERIES = (
     "hcc_status_with_supplied_hccs",
     "recapture_rates_monthly",
     "unscored_members",
+    "diagnosis_attrition",
     "hierarchy_closure_impact",
     "claim_line_upsert",
     "incremental_score_refresh",

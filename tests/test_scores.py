@@ -4,10 +4,9 @@ import pytest
 
 from riskloom import RiskPlan, RunOptions
 from riskloom.operators import scores
-from riskloom.operators.factors import price
 from riskloom.operators.relational import constant_rows
 from riskloom.quality.inputs import unscored_members
-from riskloom.quality.reconciliation import official_parity, rounding_differences
+from riskloom.quality.reconciliation import rounding_differences
 from riskloom.sources.value_sets import ValueSets
 from tests.made_up import coded, factor, mappings, patient, rates, span
 from tests.support import by_person, listed, make_inputs
@@ -139,34 +138,6 @@ def test_unscored_members_are_explained(plan):
     }
 
 
-def test_parity_with_official_output_names_the_first_difference(spark, plan):
-    # Made-up output in the layout of the regulator's software.
-    official = constant_rows(
-        spark,
-        "person_id string, HCC37 int, HCC226 int, HCC280 int, HCC326 int, DIABETES_HF int, HF_LUNG int, HF_KIDNEY int,"
-        "SCORE_COMMUNITY_NA double, SCORE_NE double, SCORE_SNP_NE double",
-        [
-            ("sick", 1, 1, 1, 1, 1, 1, 1, 2.491, 0.9, 0.9),
-            ("newcomer", 1, 0, 0, 0, 0, 0, 0, 1.1, 0.906, 0.9),
-            ("special needs", 0, 0, 0, 0, 0, 0, 0, 1.5, 1.5, 1.501),
-            ("resident", 0, 1, 0, 0, 1, 0, 0, 1.0, 1.0, 1.0),
-            ("frail", 0, 0, 0, 0, 0, 0, 0, 1.415, 1.0, 1.0),
-            ("dialysis", 0, 0, 0, 0, 0, 0, 0, 1.0, 1.0, 1.0),
-        ],
-    ).selectExpr("*", "'plan' AS payer", "'feed' AS data_source")
-    interactions = {"DIABETES_HF": "Diabetes and heart", "HF_LUNG": "Heart and lung", "HF_KIDNEY": "Heart and kidney"}
-    report = official_parity(price(plan.at_year_end().member_spells, plan.values), official, interactions)
-    assert dict(listed(report, "person_id", "verdict")) == {
-        "sick": "match",
-        "newcomer": "match",
-        "special needs": "different_raw_score",
-        "resident": "different_interactions",
-        "frail": "different_hccs",
-        "dialysis": "not_in_mart",
-        "no payer": "not_in_official_output",
-    }
-
-
 def labelled(spark, *factors: tuple[str, str, int | None]):
     """One member's (factor type, version, thousandths) in December of payment year 2024."""
     return constant_rows(spark, "factor_type string, model_version string, thousandths bigint", factors).selectExpr(
