@@ -3,10 +3,11 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.columns import literal, literals, named
 from riskloom.llm.lookup import summed_weights
@@ -46,50 +47,65 @@ def train_kneser_ney(texts: DataFrame, order: int, scratch: Scratch) -> KneserNe
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    occurrences = texts.mapInArrow(
-        lambda batches: _count(batches, order), "n int, key long, context long, suffix long, frequency long"
-    )
-    raw = scratch.store(occurrences.groupBy("n", "key", "context", "suffix").agg(*named(frequency="sum(frequency)")))
-    # Shorter n-grams count the different words seen before them; those that begin a text have none.
-    extensions = raw.where("n > 1").groupBy(*named(key="suffix")).agg(*named(extensions="count(*)"))
-    counts = scratch.store(
-        raw.join(extensions, "key", "left").selectExpr(*raw.columns, "coalesce(extensions, frequency) AS adjusted")
-    )
-    spectrum = f"array({', '.join(f'count_if(adjusted = {count})' for count in range(1, 5))})"
-    by_length = counts.groupBy("n").agg(*named(spectrum=spectrum, types="count(*)", total="sum(adjusted)"))
-    summary = {row.n: row for row in by_length.collect()}
-    discounts = [estimate_discounts(summary[n].spectrum if n in summary else [0] * 4) for n in range(1, order + 1)]
-    unknown, unigram_total = 1.0, 1
-    if words := summary.get(1):
-        once, twice = words.spectrum[:2]
-        withheld = float(np.dot(discounts[0], [once, twice, words.types - once - twice]))
-        unknown, unigram_total = withheld / words.total / (words.types + 1), words.total
-
-    table = ", ".join(f"array({literals(row)})" for row in discounts)
-    discounted = counts.selectExpr("*", f"array({table})[n - 1][int(least(adjusted, 3)) - 1] AS discount")
-    contexts = scratch.store(
-        discounted.where("n > 1")
-        .groupBy("context")
-        .agg(*named(total="sum(adjusted)", backoff="sum(discount) / sum(adjusted)", uses="sum(frequency)"))
-    )
-    levels = []
+    counts = _adjusted_counts(scratch.store(texts), order, scratch)
+    spectrum = f"array({', '.join(f'count_if(adjusted = {count})' for count in range(1, 5))}) AS spectrum"
+    totals = spectrum, "count(*) AS types", "sum(adjusted) AS total"
+    weights, steps, unknown, shorter = [], [], 1.0, None
     for n in range(1, order + 1):
-        level = discounted.where(f"n = {n}")
+        summary = counts[n].selectExpr(*totals).first()
+        discounts = estimate_discounts(summary.spectrum)
+        discount = f"array({literals(discounts)})[int(least(adjusted, 3)) - 1]"
         if n == 1:
-            level = level.selectExpr("*", f"{unigram_total}L AS total", f"{literal(unknown)} AS backed_off")
+            unknown = _unknown_probability(summary, discounts)
+            own = f"(adjusted - {discount}) / {literal(summary.total)} AS own"
+            level = counts[n].selectExpr("key", "frequency", own, f"{literal(unknown)} AS backed_off")
         else:
-            shorter = levels[-1].selectExpr("key AS suffix", "probability AS shorter")
-            level = level.join(contexts, "context").join(shorter, "suffix")
-            level = level.selectExpr("*", "backoff * shorter AS backed_off")
-        probability = "(adjusted - discount) / total + backed_off AS probability"
-        levels.append(scratch.store(level.selectExpr("key", "frequency", "backed_off", probability)))
-    gains = stacked(levels).selectExpr("key", "frequency", "ln(probability / backed_off) AS weight")
-    backoffs = contexts.selectExpr("context AS key", "uses AS frequency", "ln(backoff) AS weight")
-    ngrams = scratch.store(
-        stacked([gains, backoffs]).groupBy("key").agg(*named(frequency="max(frequency)", weight="sum(weight)"))
-    )
-    scratch.release(raw, counts, contexts, *levels)
-    return KneserNeyModel(order, ngrams, math.log(unknown))
+            masses = named(total="sum(adjusted)", backoff=f"sum({discount}) / sum(adjusted)", uses="sum(frequency)")
+            contexts = scratch.store(counts[n].groupBy("context").agg(*masses))
+            own = f"(adjusted - {discount}) / total AS own"
+            in_context = counts[n].join(contexts, "context")
+            shares = scratch.store(in_context.selectExpr("key", "suffix", "frequency", own, "backoff"))
+            scratch.release(counts[n])
+            interpolated = shares.join(shorter, "suffix")
+            level = scratch.store(interpolated.selectExpr("key", "frequency", "own", "backoff * shorter AS backed_off"))
+            scratch.release(shares)
+            steps += [contexts, level]
+            weights.append(contexts.selectExpr("context AS key", "uses AS frequency", "ln(backoff) AS weight"))
+        weights.append(level.selectExpr("key", "frequency", "log1p(own / backed_off) AS weight"))
+        shorter = level.selectExpr("key AS suffix", "own + backed_off AS shorter")
+    summed = stacked(weights).groupBy("key").agg(*named(frequency="max(frequency)", weight="sum(weight)"))
+    model = KneserNeyModel(order, scratch.store(summed), math.log(unknown))
+    scratch.release(counts[1], *steps)
+    return model
+
+
+def _adjusted_counts(texts: DataFrame, order: int, scratch: Scratch) -> dict[int, DataFrame]:
+    """The n-grams of each length with their `frequency` and their `adjusted` count.
+
+    That is the number of different words seen before them, or the frequency of those that have none:
+    the longest n-grams, and those that begin a text.
+    """
+    counts: dict[int, DataFrame] = {}
+    for n in range(order, 0, -1):
+        seen = texts.mapInArrow(partial(_count, n=n), "key long, context long, suffix long, frequency long")
+        rows = [seen.selectExpr("*", "bigint(NULL) AS extensions")]
+        if n < order:
+            rows.append(counts[n + 1].selectExpr("suffix AS key", "1L AS extensions"))
+        totals = named(
+            context="max(context)",
+            suffix="max(suffix)",
+            frequency="sum(frequency)",
+            adjusted="coalesce(sum(extensions), sum(frequency))",
+        )
+        counts[n] = scratch.store(stacked(rows).groupBy("key").agg(*totals))
+    return counts
+
+
+def _unknown_probability(words: Row, discounts: Sequence[float]) -> float:
+    """The mass discounted from single words, shared evenly among the known words and one unknown."""
+    once, twice = words.spectrum[:2]
+    withheld = float(np.dot(discounts, [once, twice, words.types - once - twice]))
+    return withheld / words.total / (words.types + 1) if words.types else 1.0
 
 
 def estimate_discounts(spectrum: Sequence[int]) -> tuple[float, ...]:
@@ -123,12 +139,9 @@ def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarra
     yield begins, begins, begins, np.arange(len(begins) + 1)
 
 
-def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        for n, (keys, contexts, suffixes, _) in zip(range(1, order + 1), _ngrams(block["text"], order)):
-            _, first, frequency = np.unique(keys, return_index=True, return_counts=True)
-            key, context, suffix = (part[first].view(np.int64) for part in (keys, contexts, suffixes))
-            length = np.full(len(key), n, np.int32)
-            yield pa.record_batch(
-                {"n": length, "key": key, "context": context, "suffix": suffix, "frequency": frequency}
-            )
+        keys, contexts, suffixes, _ = list(_ngrams(block["text"], n))[n - 1]
+        _, first, frequency = np.unique(keys, return_index=True, return_counts=True)
+        key, context, suffix = (part[first].view(np.int64) for part in (keys, contexts, suffixes))
+        yield pa.record_batch({"key": key, "context": context, "suffix": suffix, "frequency": frequency})
