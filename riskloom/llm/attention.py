@@ -20,6 +20,9 @@ Tree = tuple[np.ndarray, np.ndarray]
 ARITY = 16
 _LOGIT_LIMIT = 30.0
 
+# Attention runs on so many tokens at a time, which keeps its arrays in the processor's cache.
+_TOKENS_PER_SLICE = 2048
+
 
 @dataclass(frozen=True)
 class AttentionShape:
@@ -99,103 +102,140 @@ class Windows:
         return np.ascontiguousarray(frames[:, :-1]), np.flatnonzero(fresh), frames[:, 1:][fresh]
 
 
+class _Attention:
+    """Masked attention within some windows, then a ReLU layer over token and context that fills `hidden`.
+
+    With one head, the key projection folds into `query` and the value projection into the layer.
+    """
+
+    def __init__(self, parameters: Parameters, causal_gate: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
+        tokens = parameters["embedding"].take(inputs, axis=0)
+        flat = tokens.reshape(inputs.size, -1)
+        self._tokens, self._keys = tokens, tokens.transpose(0, 2, 1).copy()
+        self._queries = flat.dot(parameters["query"][0]).reshape(tokens.shape)
+        self._weights = weights = _exponentiate(self._queries @ self._keys)
+        weights *= causal_gate
+        self._ones = np.ones(causal_gate.shape, weights.dtype)
+        weights /= self._row_sums(weights)
+        self._context = (weights @ tokens).reshape(flat.shape)
+        flat.dot(parameters["hidden"][0, : flat.shape[1]], hidden)
+        hidden += self._context.dot(parameters["hidden"][0, flat.shape[1] :])
+        self._hidden = hidden.clip(0, np.inf, hidden)
+
+    def _row_sums(self, values: np.ndarray) -> np.ndarray:
+        return values.reshape(-1, len(self._ones)).dot(self._ones).reshape(values.shape)
+
+    def backward(self, by_hidden: np.ndarray, transposed: list[np.ndarray], by_token: np.ndarray) -> list[np.ndarray]:
+        """Fill in the gradient by each token, and give those by `query`, the scores and the layer's two halves."""
+        tokens, weights, (to_query, to_token, to_context) = self._tokens, self._weights, transposed
+        flat = tokens.reshape(by_token.shape)
+        by_hidden *= self._hidden > 0
+        by_context = by_hidden.dot(to_context).reshape(tokens.shape)
+        by_score = by_context @ self._keys
+        by_score -= self._row_sums(by_score * weights)
+        by_score *= weights
+        by_query = (by_score @ tokens).reshape(flat.shape)
+        by_hidden.dot(to_token, by_token)
+        by_token += by_query.dot(to_query)
+        by_token += (weights.transpose(0, 2, 1) @ by_context).reshape(flat.shape)
+        by_token += (by_score.transpose(0, 2, 1) @ self._queries).reshape(flat.shape)
+        return [flat.T.dot(by_query), by_score.sum(axis=0), flat.T.dot(by_hidden), self._context.T.dot(by_hidden)]
+
+
 class ForwardPass:
     """The `log_probabilities` of a batch's targets, with what is needed to differentiate their sum."""
 
     def __init__(self, parameters: Parameters, tree: Tree, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray):
-        places, cuts = tree
+        (places, cuts), window = tree, inputs.shape[1]
         self._parameters, self._inputs = parameters, inputs
+        self._distances = np.subtract.outer(np.arange(window), np.arange(window))
+        causal_gate = np.exp(parameters["distance"][0, self._distances]) * (self._distances >= 0)
+        hidden = np.empty((inputs.size, parameters["hidden"].shape[2]), causal_gate.dtype)
+        self._slices, step = [], max(_TOKENS_PER_SLICE // window, 1)
+        for first in range(0, len(inputs), step):
+            rows = slice(first * window, (first + step) * window)
+            self._keep(rows, _Attention(parameters, causal_gate, inputs[first : first + step], hidden[rows]))
+            # A constant unit, whose output weights are the biases.
+            hidden[rows, -1] = 1
         # In the order of the leaves, the targets below any node are one range of rows.
-        self._order = np.argsort(places[targets], kind="stable")
+        places = places[targets]
+        self._order = np.argsort(places, kind="stable")
         self._rows = scored[self._order]
-        self._attend()
-        self._predict(places[targets[self._order]], cuts)
+        self._hidden = hidden.take(self._rows, axis=0)
+        self._predict(places[self._order], cuts)
 
     @property
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of each target."""
         steps = np.log(self._odds.ravel()[self._taken] / self._totals)
-        return np.bincount(self._order[ranges(self._firsts, self._visits)], steps)
-
-    def _attend(self) -> None:
-        """Masked attention within each window, then a layer over token and context whose last unit is always 1.
+        return np.bincount(np.concatenate([self._order[rows] for rows, _ in self._products]), steps)
 
-        With one head, the key projection folds into `query` and the value projection into `hidden`.
-        """
-        parameters, (_, window) = self._parameters, self._inputs.shape
-        tokens = parameters["embedding"].take(self._inputs, axis=0)
-        flat = tokens.reshape(self._inputs.size, -1)
-        self._tokens, self._keys = tokens, np.ascontiguousarray(tokens.transpose(0, 2, 1))
-        self._queries = (flat @ parameters["query"][0]).reshape(tokens.shape)
-        self._distances = np.subtract.outer(np.arange(window), np.arange(window))
-        weights = self._queries @ self._keys
-        np.exp(np.clip(weights, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=weights), out=weights)
-        weights *= np.exp(parameters["distance"][0, self._distances]) * (self._distances >= 0)
-        weights /= (weights.reshape(-1, window) @ np.ones((window, window), weights.dtype)).reshape(weights.shape)
-        self._weights = weights
-        features = np.empty((*self._inputs.shape, 2, flat.shape[1]), flat.dtype)
-        features[:, :, 0] = tokens
-        np.matmul(weights, tokens, out=features[:, :, 1])
-        self._features = features.reshape(len(flat), -1).take(self._rows, axis=0)
-        hidden = self._features @ parameters["hidden"][0]
-        self._hidden = np.clip(hidden, 0, np.inf, out=hidden)
-        hidden[:, -1] = 1
+    def _keep(self, rows: slice, attention: _Attention) -> None:
+        self._slices.append((rows, attention))
 
     def _predict(self, sorted_places: np.ndarray, cuts: np.ndarray) -> None:
         """One softmax for each node on each target's path, with one matrix product per node."""
         firsts, ends = np.searchsorted(sorted_places, cuts[:, 0]), np.searchsorted(sorted_places, cuts[:, -1])
         self._nodes = np.flatnonzero(ends > firsts)
-        self._firsts, self._visits = firsts[self._nodes], (ends - firsts)[self._nodes]
-        steps = bounds_of(self._visits).tolist()
-        rows = map(slice, self._firsts.tolist(), ends[self._nodes].tolist())
-        self._products = list(zip(rows, map(slice, steps, steps[1:]), self._parameters["output"][self._nodes]))
+        firsts, ends, self._outputs = firsts[self._nodes], ends[self._nodes], self._parameters["output"][self._nodes]
+        steps = bounds_of(ends - firsts).tolist()
+        self._products = list(zip(map(slice, firsts.tolist(), ends.tolist()), map(slice, steps, steps[1:])))
         logits = np.empty((steps[-1], ARITY), self._hidden.dtype)
-        for rows, own_steps, weights in self._products:
+        for (rows, own_steps), weights in zip(self._products, self._outputs):
             self._hidden[rows].dot(weights, logits[own_steps])
         per_branch = np.diff(np.searchsorted(sorted_places, cuts[self._nodes])).ravel()
         self._taken = np.arange(0, logits.size, ARITY) + np.repeat(np.arange(len(per_branch)) % ARITY, per_branch)
-        self._odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+        self._odds = _exponentiate(logits)
         self._totals = self._odds @ np.ones(ARITY, logits.dtype)
 
     def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Per parameter: the rows that the batch touched, and the gradient of its negative log likelihood there."""
-        parameters, tokens, weights, hidden = self._parameters, self._tokens, self._weights, self._hidden
-        kind, window = tokens.dtype, weights.shape[1]
-        by_logit = np.einsum("ij,i->ij", self._odds, 1 / self._totals)
+        """Per parameter: the rows that the batch touched, and the gradient of its negative log likelihood there.
+
+        This overwrites the activations, so it must be the last use of the pass.
+        """
+        parameters, hidden, by_logit = self._parameters, self._hidden, self._odds
+        by_logit *= (1 / self._totals)[:, None]
         by_logit.ravel()[self._taken] -= 1
-        by_hidden, by_output = np.zeros_like(hidden), np.empty((len(self._nodes), hidden.shape[1], ARITY), kind)
-        for (rows, steps, output), by_node in zip(self._products, by_output):
+        # The extra last row stays zero and stands for the positions that are not scored.
+        by_hidden = np.zeros((len(hidden) + 1, hidden.shape[1]), hidden.dtype)
+        by_output, backwards = np.empty_like(self._outputs), self._outputs.transpose(0, 2, 1).copy()
+        backwards[:, :, -1] = 0
+        for (rows, steps), backward, by_node in zip(self._products, backwards, by_output):
             errors, total = by_logit[steps], by_hidden[rows]
             hidden[rows].T.dot(errors, by_node)
-            total += errors.dot(output.T)
-        by_hidden *= hidden > 0
-        by_hidden[:, -1] = 0
-
-        flat = tokens.reshape(self._inputs.size, -1)
-        sources = np.full(len(flat), len(by_hidden))
-        sources[self._rows] = np.arange(len(by_hidden))
-        in_place = np.concatenate([by_hidden, np.zeros_like(by_hidden[:1])]).take(sources, axis=0)
-        by_token, by_context = (in_place @ half.T for half in np.split(parameters["hidden"][0], 2))
-        by_context = by_context.reshape(tokens.shape)
-        by_score = by_context @ self._keys
-        by_score -= ((by_score * weights).reshape(-1, window) @ np.ones((window, window), kind)).reshape(weights.shape)
-        by_score *= weights
-        by_query = (by_score @ tokens).reshape(flat.shape)
-        by_token += by_query @ parameters["query"][0].T
-        by_token += (weights.transpose(0, 2, 1) @ by_context).reshape(flat.shape)
-        by_token += (by_score.transpose(0, 2, 1) @ self._queries).reshape(flat.shape)
-
+            total += errors.dot(backward)
+
+        sources = np.full(self._inputs.size, len(hidden))
+        sources[self._rows] = np.arange(len(hidden))
+        by_token = np.empty((len(sources), parameters["embedding"].shape[1]), hidden.dtype)
+        transposed = [matrix.T.copy() for matrix in (parameters["query"][0], *np.split(parameters["hidden"][0], 2))]
+        shares = [
+            attention.backward(by_hidden.take(sources[rows], axis=0), transposed, by_token[rows])
+            for rows, attention in self._slices
+        ]
+        by_query, by_score, *by_layer = map(sum, zip(*shares))
+        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_score.ravel()).astype(hidden.dtype)
         whole = np.zeros(1, np.intp)
-        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_score.sum(axis=0).ravel())
         return {
             "embedding": _summed_by_id(self._inputs.ravel(), by_token, len(parameters["embedding"])),
-            "query": (whole, (flat.T @ by_query)[None]),
-            "distance": (whole, by_distance.astype(kind)[None]),
-            "hidden": (whole, (self._features.T @ by_hidden)[None]),
+            "query": (whole, by_query[None]),
+            "distance": (whole, by_distance[None]),
+            "hidden": (whole, np.concatenate(by_layer)[None]),
             "output": (self._nodes, by_output),
         }
 
 
+class ScoringPass(ForwardPass):
+    """A forward pass that cannot be differentiated. It lets go of each slice, so the next reuses its memory."""
+
+    def _keep(self, rows: slice, attention: _Attention) -> None:
+        pass
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, logits), logits)
+
+
 def _summed_by_id(ids: np.ndarray, rows: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids, and the sum of the rows of each."""
     occurs = np.zeros(vocabulary, bool)

@@ -18,6 +18,7 @@ from riskloom.llm.attention import (
     AttentionShape,
     ForwardPass,
     Parameters,
+    ScoringPass,
     Tree,
     Windows,
     huffman_tree,
@@ -31,6 +32,7 @@ from riskloom.sources.scratch import checkpointed
 # Where the phases end, in 64ths of the documents.
 _PHASE_BOUNDS = (0, 1, 8, 64)
 _LEAST_TOKENS_PER_TASK = 1 << 21
+_SCORED_TOKENS_PER_BATCH = 1 << 14
 
 # Batches grow with the steps taken, so a small corpus still gets many updates.
 _FIRST_BATCH_TOKENS, _BATCH_GROWTH, _BATCH_TOKENS = 512, 16, 8192
@@ -165,12 +167,12 @@ def _descend(state: Parameters, gradients: dict[str, tuple[np.ndarray, np.ndarra
 def _score(
     batches: Iterable[pa.RecordBatch], parameters: Parameters, tree: Tree, shape: AttentionShape
 ) -> Iterator[pa.RecordBatch]:
-    step = max(_BATCH_TOKENS // shape.window, 1)
+    step = max(_SCORED_TOKENS_PER_BATCH // shape.window, 1)
     for block in blocks(batches, "ids"):
         tokens, lengths = _unpacked(block, len(parameters["embedding"]))
         windows, totals = Windows(tokens, lengths, shape.window, shape.overlap), np.zeros(len(block))
         for first in range(0, len(windows), step):
             inputs, scored, targets = windows.batch(slice(first, first + step))
-            found = ForwardPass(parameters, tree, inputs, scored, targets).log_probabilities
+            found = ScoringPass(parameters, tree, inputs, scored, targets).log_probabilities
             totals += np.bincount(windows.owners[first + scored // shape.window], found, len(block))
         yield pa.record_batch({"doc_id": block["doc_id"], "n_subwords": lengths, "score": totals / np.log(10)})

@@ -38,9 +38,10 @@ def encode_texts(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) ->
     opens_word = np.zeros(end, bool)
     opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
     for block in blocks(batches, size=_BLOCK_BYTES):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"]))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].cast(pa.string())))
         coded = split.flatten().dictionary_encode()
-        pieces = encoding.encode_to_numpy(" " + " ".join(coded.dictionary.to_pylist())).astype(np.min_scalar_type(end))
+        (distinct,) = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")
+        pieces = encoding.encode_to_numpy(f" {distinct.as_py()}").astype(np.min_scalar_type(end))
         # White space at either end of a text splits off an empty word, which has no subwords.
         lengths = np.zeros(len(coded.dictionary), np.int32)
         is_word = pc.binary_length(coded.dictionary).to_numpy() > 0
