@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named, over
 from riskloom.operators.relational import size_in_bytes
+from riskloom.session import configured
 from riskloom.sources.scratch import Scratch
 
 # A word, as a SQL regular expression: anything between ASCII white space.
@@ -32,15 +33,8 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     an operator needs the disk of its largest step rather than that of all of them. It also hands
     texts to Python in smaller batches.
     """
-    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
-    for name, value in _WORKSPACE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        with Scratch(spark) as scratch:
-            yield scratch
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with configured(spark, _WORKSPACE_SETTINGS), Scratch(spark) as scratch:
+        yield scratch
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
