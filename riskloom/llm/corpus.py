@@ -63,10 +63,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 def sample_ids(labelled: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """At most `max_rows` rows, chosen by a hash of `doc_id` and so alike in every run; marked for broadcast."""
-    draw = f"shiftrightunsigned(xxhash64({seed}, doc_id), 1)"
-    # Thinning first spares the final task the candidates of every partition.
-    share = (2 * max_rows + 100) / max(labelled.count(), 1)
-    return F.broadcast(labelled.where(f"{draw} / pow(2, 63) <= {share}").orderBy(F.expr(draw)).limit(max_rows))
+    shortlist = labelled.where(is_shortlisted(max_rows, f"{labelled.count()}L", seed))
+    return F.broadcast(shortlist.orderBy(F.expr(lot(seed))).limit(max_rows))
+
+
+def lot(seed: int) -> str:
+    """SQL for the lot that a document draws: a hash of its id between 0 and 2**63. Samples take the lowest."""
+    return f"shiftrightunsigned(xxhash64({seed}, doc_id), 1)"
+
+
+def is_shortlisted(wanted: int, candidates: str, seed: int) -> str:
+    """SQL that holds for about twice the `wanted` lowest lots, so that no task has to rank all `candidates`."""
+    return f"{lot(seed)} / pow(2, 63) * {candidates} <= {2 * wanted + 100}"
 
 
 def task_count(spark: SparkSession, amount: int, amount_per_task: int) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import named, over
-from riskloom.llm.corpus import identified, texts_of, workspace
+from riskloom.llm.corpus import broadcast_if_small, identified, is_shortlisted, lot, texts_of, workspace
 from riskloom.llm.words import blocks
 
 UNDETERMINED = "und"
@@ -62,8 +62,10 @@ def train_language_id(
     spark = docs.sparkSession
     with workspace(spark) as scratch:
         labelled = identified(docs, "lang").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-        turn = f"row_number() {over('lang', order=f'xxhash64({seed}, doc_id)')} AS turn"
-        ranked = labelled.selectExpr("doc_id", turn).where(f"turn <= {max_docs_per_language}")
+        sizes = broadcast_if_small(scratch.store(labelled.groupBy("lang").count()))
+        shortlist = labelled.join(sizes, "lang").where(is_shortlisted(max_docs_per_language, "count", seed))
+        turn = f"row_number() {over('lang', order=lot(seed))} AS turn"
+        ranked = shortlist.selectExpr("doc_id", turn).where(f"turn <= {max_docs_per_language}")
         sample = F.broadcast(ranked.orderBy("turn", "doc_id").limit(max_training_docs))
         examples = scratch.store(texts_of(labelled.join(sample, "doc_id"), "string(lang) AS lang", "turn"))
         languages = tuple(sorted(row.lang for row in examples.select("lang").distinct().collect()))
