@@ -1,10 +1,10 @@
 """Toxicity detection by maximum-scoring segments.
 
-Each word scores its log-odds of coming from a toxic rather than a clean document, under a Dirichlet prior.
-A linear scan finds all maximal-scoring segments. In clean text of `n` words, about `K * n * exp(-rate * s)`
-segments reach a score `s` (Karlin and Altschul, 1990); this E-value says which passages are significant,
-and keeps long documents from looking toxic by chance. A document's evidence is the sum of their negative
-log E-values, which a logistic curve turns into a probability.
+Each word scores its log-odds of coming from a toxic rather than a clean document, under a Dirichlet prior;
+a word that is too rare to tell falls back on its stem. A linear scan finds all maximal-scoring segments.
+In clean text of `n` words, about `K * n * exp(-rate * s)` segments reach a score `s` (Karlin and Altschul,
+1990); this E-value says which passages are significant, and keeps long documents from looking toxic by chance.
+A document's evidence is the sum of their negative log E-values, which a logistic curve turns into a probability.
 """
 
 import math
@@ -21,23 +21,27 @@ from riskloom.llm.corpus import identified, sample_ids, texts_of, workspace
 from riskloom.llm.lookup import KeyIndex
 from riskloom.llm.segments import maximal_segments
 from riskloom.llm.words import Words, blocks, bounds_of, folded
+from riskloom.operators.relational import stacked
+from riskloom.session import concurrently
 from riskloom.sources.scratch import Scratch
 
 _SEGMENTS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 
-# A word is a marker if, less this many standard errors, its log-odds are still above the least effect.
-_STANDARD_ERRORS, _LEAST_EFFECT = 3.0, 0.5
+# A word or stem is a marker if a likelihood ratio test puts its log-odds above the least effect by so many
+# standard errors. Unlike a Wald test, that one keeps its power for terms that no clean document has.
+_STANDARD_ERRORS, _LEAST_EFFECT = 4.0, 0.5
 
-# A marker must make up one in so many of the toxic documents' words, so there are no more markers than this.
-_MOST_MARKERS = 1 << 22
+# A marker must make up one in so many of the toxic documents' words, so no more words, or stems, are markers.
+_MOST_MARKERS = 1 << 21
 
+_STEM_BYTES = 6
 _SIGNATURE_WORDS = 5
 _CALIBRATION_FOLDS = 4
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The hashes of the marker words with their positive log-odds, and the pooled log-odds of all other words."""
+    """The hashes of the marker words and stems with their positive log-odds, and the pooled ones of other words."""
 
     keys: np.ndarray
     log_odds: np.ndarray
@@ -62,7 +66,8 @@ def train_toxicity(
 
     The prior adds `prior_docs` occurrences of each word, shared between the classes by their size. Copies and
     close variants of a text are learned from once, or a much-copied toxic page would taint all its words.
-    A quarter of the examples is kept apart for the calibration.
+    The lexicon learns from all examples. For the calibration, each quarter of them is scanned with a lexicon
+    of the other three.
 
     Null labels are ignored, and of conflicting ones toxic counts. Without examples of both classes there
     are no markers, and every document scores the same. Rows without an id are ignored, and repeated ids count once.
@@ -73,11 +78,12 @@ def train_toxicity(
         examples = scratch.store(texts_of(identified(docs).join(sample, "doc_id"), "toxic"))
         signatures = examples.mapInArrow(_signatures, "doc_id long, toxic boolean, signature long")
         originals = signatures.groupBy("signature", "toxic").agg(*named(doc_id="min(doc_id)"))
-        folds = originals.selectExpr("doc_id", f"pmod(xxhash64(signature), {_CALIBRATION_FOLDS}) = 0 AS calibrates")
+        folds = originals.selectExpr("doc_id", f"pmod(xxhash64(signature), {_CALIBRATION_FOLDS}) AS fold")
         examples = examples.join(F.broadcast(scratch.store(folds)), "doc_id")
 
-        lexicon = _fit_lexicon(examples.where("NOT calibrates"), prior_docs, scratch)
-        scanned = scratch.store(_with_segments(examples.where("calibrates").drop("calibrates"), lexicon))
+        *without_fold, lexicon = _fit_lexicons(examples, prior_docs, scratch)
+        unseen = (_with_segments(examples.where(f"fold = {fold}"), other) for fold, other in enumerate(without_fold))
+        scanned = scratch.store(stacked(unseen))
         totals = "sum(n_words)", "sum(size(segments))", "sum(aggregate(segments.score, 0D, (a, b) -> a + b))"
         words, segments, score = (total or 0 for total in scanned.where("NOT toxic").selectExpr(*totals).first())
         # One segment with the score that theory expects of log-odds stands in where clean text shows none.
@@ -102,21 +108,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     )
 
 
-def _fit_lexicon(examples: DataFrame, prior_docs: float, scratch: Scratch) -> Lexicon:
-    partial = examples.mapInArrow(_document_frequencies, "key long, toxic long, clean long")
-    counts = scratch.store(partial.groupBy("key").agg(*named(toxic="sum(toxic)", clean="sum(clean)")))
-    toxic, clean = counts.selectExpr("sum(toxic)", "sum(clean)").first()
+def _fit_lexicons(examples: DataFrame, prior_docs: float, scratch: Scratch) -> list[Lexicon]:
+    """One lexicon without each fold, and then that of all examples. The texts are counted once."""
+    partial = examples.mapInArrow(_document_frequencies, "key long, is_word boolean, fold long, toxic boolean, n long")
+    left_out = range(_CALIBRATION_FOLDS + 1)
+    sums = {
+        f"{name}_{fold}": f"sum(if({has_label} AND fold != {fold}, n, 0))"
+        for fold in left_out
+        for name, has_label in (("toxic", "toxic"), ("clean", "NOT toxic"))
+    }
+    counts = scratch.store(partial.groupBy("key", "is_word").agg(*named(**sums)))
+    views = (counts.select("key", "is_word", *named(toxic=f"toxic_{fold}", clean=f"clean_{fold}")) for fold in left_out)
+    return concurrently(examples.sparkSession, lambda view: _fit_lexicon(view, prior_docs), views)
+
+
+def _fit_lexicon(counts: DataFrame, prior_docs: float) -> Lexicon:
+    toxic, clean = counts.where("is_word").selectExpr("sum(toxic)", "sum(clean)").first()
     if not (toxic and clean):
         return Lexicon(np.empty(0, np.uint64), np.empty(0), -1.0)
     in_toxic = f"(toxic + {literal(prior_docs * toxic / (toxic + clean))})"
     in_clean = f"(clean + {literal(prior_docs * clean / (toxic + clean))})"
+    least_share = 1 / (1 + clean / toxic * math.exp(-_LEAST_EFFECT))
+    deviance = " + ".join(
+        f"if({count} = 0, 0, 2 * {count} * ln({count} / (toxic + clean) / {literal(share)}))"
+        for count, share in (("toxic", least_share), ("clean", 1 - least_share))
+    )
     markers = (
-        counts.selectExpr("*", f"ln({in_toxic} / {in_clean}) - ln({toxic} / {clean}) AS log_odds")
-        .where(f"log_odds - {_STANDARD_ERRORS} * sqrt(1 / {in_toxic} + 1 / {in_clean}) > {_LEAST_EFFECT}")
-        .where(f"toxic * {_MOST_MARKERS} >= {toxic}")
+        counts.where(f"toxic * {_MOST_MARKERS} >= {toxic} AND toxic > {literal(least_share)} * (toxic + clean)")
+        .where(f"{deviance} > {_STANDARD_ERRORS**2}")
+        .selectExpr("*", f"ln({in_toxic} / {in_clean}) - ln({toxic} / {clean}) AS log_odds")
         .toArrow()
     )
-    other_toxic, other_clean = toxic - markers["toxic"].to_numpy().sum(), clean - markers["clean"].to_numpy().sum()
+    words = markers.filter(markers["is_word"])
+    other_toxic, other_clean = toxic - words["toxic"].to_numpy().sum(), clean - words["clean"].to_numpy().sum()
     background = math.log((other_toxic + 1) / (toxic + 2)) - math.log((other_clean + 1) / (clean + 1))
     return Lexicon(markers["key"].to_numpy().view(np.uint64), markers["log_odds"].to_numpy(), background)
 
@@ -163,15 +187,17 @@ def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of a block each word occurs."""
+    """In how many of a block's texts each word and each stem occurs, per fold and label."""
     for block in blocks(batches):
         words = Words(folded(block["text"]))
-        occurrences = pa.table({"key": words.hashes().view(np.int64), "row": words.owners()})
-        present = occurrences.group_by(["key", "row"], use_threads=False).aggregate([])
-        keys, numbers = np.unique(present["key"].to_numpy(), return_inverse=True)
-        is_toxic = block["toxic"].to_numpy(zero_copy_only=False)[present["row"].to_numpy()]
-        toxic, clean = (np.bincount(numbers[side], minlength=len(keys)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"key": keys, "toxic": toxic, "clean": clean})
+        owners, (stemmed, stems) = words.owners(), words.stems(_STEM_BYTES)
+        for is_word, keys, rows in ((True, words.hashes(), owners), (False, stems, owners[stemmed])):
+            occurrences = pa.table({"key": keys.view(np.int64), "row": rows})
+            present = occurrences.group_by(["key", "row"], use_threads=False).aggregate([])
+            found = pa.table(block.select(["fold", "toxic"])).take(present["row"]).add_column(0, "key", present["key"])
+            counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+            counts = counts.rename_columns({"count_all": "n"}).add_column(1, "is_word", pa.repeat(is_word, len(counts)))
+            yield from counts.to_batches()
 
 
 def _scan(
@@ -180,7 +206,8 @@ def _scan(
     index, log_odds = KeyIndex(keys), np.append(log_odds, 0)
     for block in blocks(batches):
         words = Words(folded(block["text"]))
-        scores = log_odds[index.find(words.hashes())]
+        scores, (stemmed, stems) = log_odds[index.find(words.hashes())], words.stems(_STEM_BYTES)
+        scores[stemmed] = np.where(scores[stemmed] > 0, scores[stemmed], log_odds[index.find(stems)])
         hits = np.flatnonzero(scores)
         segments = [
             maximal_segments(zip((own - first).tolist(), scores[own].tolist()), background)

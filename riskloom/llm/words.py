@@ -103,8 +103,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, over all its bytes."""
-        lanes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        lengths = self.ends - self.starts
+        lanes, lengths = self._lanes(), self.ends - self.starts
         total = scrambled(lanes[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
@@ -113,6 +112,11 @@ class Words:
         total[long] += np.add.reduceat(chained(offset.view(np.uint64), rest), bounds_of(further)[:-1])
         return scrambled(total)
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of more than `size` bytes, at most 8, and a hash of those first bytes."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        return longer, scrambled(self._lanes()[self.starts[longer]] & _LOW_BYTES[size])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of windows of `width` consecutive words in each text, and a rolling hash of each window."""
         hashes, counts = self.hashes(), np.maximum(self.counts - width + 1, 0)
@@ -121,3 +125,7 @@ class Words:
         prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
         firsts = ranges(self.bounds[:-1], counts)
         return counts, scrambled((prefixes[firsts + width] - prefixes[firsts]) * inverses[firsts])
+
+    def _lanes(self) -> np.ndarray:
+        """The eight bytes from each position on, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

@@ -42,6 +42,16 @@ def test_every_passage_is_found_and_a_much_copied_page_taints_no_words(spark):
     assert found[0].score > 0.9 and all(found[n].score < 0.1 and not found[n].passages for n in range(1, len(texts)))
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark):
+    training = [prose(seed, 60, 500) + ([f"blargh{seed}", f"blargh{seed}s"] * (seed % 4 == 0)) for seed in range(400)]
+    labels = table(spark, LABELS, [(number, int(number % 4 == 0)) for number in range(400)])
+    filler = prose(400, 60, 500)
+    texts = [filler + ["Blarghing", "blarghers"], filler + ["blarney", "blargo"]]
+    found = by_id(score_toxicity(corpus(spark, texts), train_toxicity(corpus(spark, training), labels)))
+    assert [(passage.start, passage.end) for passage in found[0].passages] == [(60, 62)]
+    assert found[0].score > 0.9 and found[1].score < 0.1
+
+
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
 def test_without_both_classes_all_documents_score_alike(spark, texts):
     docs = corpus(spark, texts)
@@ -53,4 +63,4 @@ def test_held_out_documents_of_the_sample_corpus_are_classified_well(spark, medi
     labels = read_table(spark, medium_tables, "labels")
     judged = toxicity_scores(spark, medium_tables).where("held_out").join(labels, "doc_id")
     hits, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
-    assert hits > 0.95 * flagged and hits > 0.8 * toxic
+    assert hits > 0.95 * flagged and hits > 0.9 * toxic
