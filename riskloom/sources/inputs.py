@@ -65,6 +65,10 @@ class Inputs:
         replaced._opened = self._opened
         return replaced
 
+    def reopened(self) -> "Inputs":
+        """The same inputs with the files that have been added since their tables were opened."""
+        return Inputs(self.spark, self._folder, **self._given)
+
     def signature(self, name: str) -> str:
         """Text that tells whether a later run reads the same table. A DataFrame's holds for one session."""
         if name in self._given:

@@ -1,15 +1,14 @@
 """This year's worklist of last year's chronic HCCs, closed item by item as diagnoses arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
-from riskloom.domain import HCC, MEMBER, V28
+from riskloom.domain import CLAIM, HCC, MEMBER, V28
 from riskloom.functions.columns import named
 from riskloom.operators.encounters import codings
 from riskloom.operators.gaps import CLOSED, OPEN
+from riskloom.operators.relational import broadcast_if_small
 from riskloom.plans.risk import RiskPlan
-from riskloom.sources.scratch import checkpointed
+from riskloom.sources.scratch import Scratch
 from riskloom.streaming.job import StreamJob
 
 _DATES = {"last_prior_date": "max(last_prior_date)", "closed_date": "min(closed_date)"}
@@ -18,18 +17,13 @@ _DATES = {"last_prior_date": "max(last_prior_date)", "closed_date": "min(closed_
 class GapWorklistStream(StreamJob):
     """Chronic V28 HCCs coded in the year before that of `as_of`, and when they were first coded again.
 
-    The claims are read once per start of the job. A closing diagnosis is remembered even if nothing
-    has opened its item yet, so the two may arrive in either order. A location holds one year's worklist.
+    A closing diagnosis is remembered even if nothing has opened its item yet, so the two may arrive in either
+    order. Claims are a table, read again whenever its files have changed: one that loads after its diagnoses
+    counts from the next batch on. A location holds one year's worklist.
     """
 
     key = (*MEMBER, "hcc_code")
 
-    @cached_property
-    def _claims(self) -> DataFrame:
-        """The eligible claims of last year and this, which set this payment year and the next."""
-        year = self.options.as_of.year
-        return checkpointed(RiskPlan(self.inputs, self.options, self.values).for_years(year, year + 1).claim_years)
-
     def stream(self) -> DataFrame:
         year = self.options.as_of.year
         if (stored_year := self.table.notes().get("year", year)) != year:
@@ -37,9 +31,31 @@ class GapWorklistStream(StreamJob):
         return self.feed("diagnoses").drop("recorded_date", "condition_type", "condition_rank")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        paired = self.keyed_table("claims", (*CLAIM, "payment_year"))
+        signature = self.inputs.signature("medical_claims")
+        if paired.notes().get("signature") == signature:
+            self._update(paired.read(), batch, batch_id)
+            return
+        inputs, year = self.inputs.reopened(), self.options.as_of.year
+        with Scratch(inputs.spark) as scratch:
+            # The claims of last year and this set this payment year and the next.
+            claims = scratch.store(RiskPlan(inputs, self.options, self.values).for_years(year, year + 1).claim_years)
+            arrived = scratch.store(claims.subtract(paired.read())) if paired.latest() else claims
+            if self.table.latest():
+                waiting = inputs["diagnoses"].join(broadcast_if_small(arrived), list(CLAIM), "left_semi")
+                batch = batch.unionByName(waiting.select(*batch.columns))
+            self._update(claims, batch, batch_id)
+            # Recorded last: after a stop these claims are paired once more, which changes no date.
+            paired.merge(arrived, signature=signature)
+
+    def result(self) -> DataFrame:
+        due = super().result().where("last_prior_date IS NOT NULL")
+        return due.selectExpr("*", f"if(closed_date IS NULL, '{OPEN}', '{CLOSED}') AS status")
+
+    def _update(self, claims: DataFrame, diagnoses: DataFrame, batch_id: int) -> None:
         is_prior = f"payment_year = {self.options.as_of.year}"
         items = (
-            codings(self._claims, batch, self.values)
+            codings(claims, diagnoses, self.values)
             .where(f"model_version = '{V28}'")
             .join(self.values.chronic_hccs(self.options.chronic_list), list(HCC), "left_semi")
             .selectExpr(
@@ -50,7 +66,3 @@ class GapWorklistStream(StreamJob):
         )
         updated = self.table.alongside(items).groupBy(*self.key).agg(*named(**_DATES))
         self.table.merge(updated, batch=batch_id, year=self.options.as_of.year)
-
-    def result(self) -> DataFrame:
-        due = super().result().where("last_prior_date IS NOT NULL")
-        return due.selectExpr("*", f"if(closed_date IS NULL, '{OPEN}', '{CLOSED}') AS status")

@@ -23,7 +23,7 @@ from riskloom.streaming.hcc_capture import HccCaptureStream
 from riskloom.streaming.hcc_history import HccHistoryStream
 from riskloom.streaming.job import StreamJob
 from riskloom.streaming.kidney_suspects import KidneySuspectStream
-from tests.made_up import CONCEPTS, lab
+from tests.made_up import CONCEPTS, diagnosis, entry, lab, mappings, stay
 from tests.support import arrow_table, assert_same_rows, computed_ahead, listed
 
 DELIVERIES = 3
@@ -125,6 +125,20 @@ def test_the_history_keeps_its_state_off_the_heap_and_leaves_the_session_as_it_w
     assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_a_claim_that_loads_after_its_diagnosis_still_closes_the_item(spark, tmp_path):
+    code_sets = [*mappings("1", years=(2026, 2027)), entry("chronic_hccs", "1", chronic_flag=1)]
+    pq.write_table(arrow_table("code_sets", code_sets), tmp_path / "code_sets.parquet")
+    arrivals = [
+        (stay("opens", "2025-03-01"), [diagnosis("opens", "D1"), diagnosis("closes", "D1")], (None, "open")),
+        (stay("closes", "2026-02-01"), [diagnosis("another", "D1", person="q")], ("2026-02-01", "closed")),
+    ]
+    job = GapWorklistStream(Inputs(spark, tmp_path), tmp_path / "job", OPTIONS)
+    for number, (claim, diagnoses, expected) in enumerate(arrivals):
+        deliver(tmp_path, "medical_claims", number, arrow_table("medical_claims", [claim]))
+        deliver(tmp_path, "diagnoses", number, arrow_table("diagnoses", diagnoses))
+        assert listed(job.catch_up(), "last_prior_date", "closed_date", "status") == [("2025-03-01", *expected)]
+
+
 def test_a_worklist_is_not_continued_in_another_year(spark, tiny_tables, tmp_path):
     GapWorklistStream(Inputs(spark, tiny_tables), tmp_path, OPTIONS).catch_up()
     with pytest.raises(ValueError, match="worklist of 2026"):
