@@ -286,10 +286,12 @@ class _Run:
             concurrently(self._inputs.spark, lambda mart: self._build_mart(mart, names), MARTS)
 
     def _build_mart(self, mart: str, wanted: set[str]) -> None:
-        plan = self._plans[mart]
-        names = {name for name in wanted if TABLES[name].mart == mart}
+        due = {each: {name for name in wanted if TABLES[name].mart == each} for each in MARTS}
+        plan, names = self._plans[mart], due[mart]
         if not names:
             return
+        if mart != SUSPECT and due[RECAPTURE] and due[RISK] - set(ANNUAL_RISK_TABLES):
+            self._plans[RECAPTURE].share_with_risk()
         if names <= set(ANNUAL_RISK_TABLES):
             plan = plan.for_years(self._options.payment_year)
         shared = {name for name, readers in _READERS.items() if len(names.intersection(readers)) > 1}

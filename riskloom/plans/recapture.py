@@ -35,10 +35,20 @@ class RecapturePlan(Plan):
         """Supplies mapped conditions and suspects."""
         return self.related(SuspectPlan)
 
+    def share_with_risk(self) -> None:
+        """Store the eligible claims and the demographics, so that scores and gaps derive them only once."""
+        self.risk.store("claim_years", "demographics")
+        self.eligible_claim_keys = self.risk.claim_years
+
+    @step
+    def eligible_claim_keys(self) -> DataFrame:
+        """Rows that name each claim with an eligible line, once or more."""
+        return self.risk.eligible_lines
+
     @step
     def billed_hccs(self) -> DataFrame:
         """The distinct billed HCCs per claim and day, flagged where the claim is eligible."""
-        eligible_claims = encounters.eligible_claims(self.risk.eligible_lines, self.inputs["diagnoses"])
+        eligible_claims = encounters.eligible_claims(self.eligible_claim_keys, self.inputs["diagnoses"])
         return evidence.billed_hccs(self.suspecting.mapped_conditions, eligible_claims)
 
     @step

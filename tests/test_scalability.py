@@ -10,10 +10,12 @@ from riskloom import Inputs, RecapturePlan, RiskPlan
 from riskloom.analytics.coding_intensity import provider_effects
 from riskloom.plans.refresh import MonthlyScores
 from riskloom.queries.presets import OPTIONS
+from riskloom.queries.recapture import hcc_evidence_enriched, recapturable_hccs
+from riskloom.queries.reports import provider_recapture_scorecard
 from riskloom.sources.scratch import Scratch, checkpointed, shared_folder
 from riskloom.sources.value_sets import ValueSets
-from tests.made_up import coded, mappings
-from tests.support import listed, make_inputs
+from tests.made_up import coded, entry, mappings, patient, span
+from tests.support import listed, make_inputs, write_tables
 
 
 def physical_plan(rows) -> str:
@@ -42,6 +44,13 @@ def test_gaps_and_suspects_join_only_on_equal_keys(large, tiny_tables):
         assert not re.search("Cartesian|NestedLoop|Python|Exchange SinglePartition", physical_plan(rows))
 
 
+def test_scores_and_gaps_of_one_build_derive_claims_and_enrollment_once(large, tiny_tables):
+    plan = RecapturePlan(Inputs(large, tiny_tables), OPTIONS)
+    plan.share_with_risk()
+    for rows in (plan.risk.factor_spells, plan.billed_hccs, plan.member_years):
+        assert not re.search("/(medical_claims|eligibility|patients).parquet", physical_plan(rows))
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(large, tiny_tables):
     inputs = Inputs(large, tiny_tables)
     assert "Broadcast" in physical_plan(RiskPlan(inputs).risk_scores_monthly)
@@ -92,12 +101,49 @@ def test_a_refresh_shuffles_only_the_rows_of_the_persons_it_touches(spark, small
     assert 0 < shuffled_rows(published.restatements(plan, few, plan.calendar)) < shuffled_rows(plan.score_spells) / 20
 
 
-def test_a_member_whom_every_provider_has_seen_is_split_and_steps_free_their_storage(spark, monkeypatch):
-    session, store, plans, held = spark.newSession(), Scratch.store, [], []
+@pytest.fixture(scope="module")
+def skew_sensitive(spark):
+    """A session that takes a partition of a few thousand rows for skewed."""
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    return session
+
+
+@pytest.fixture(scope="module")
+def hot_member_tables(tmp_path_factory) -> str:
+    """Tables in which one member has nine tenths of the claims, each from another provider."""
+    persons = ["hot"] * 9000 + [f"p{number}" for number in range(1000)]
+    feeds = coded(*((person, "2024-05-01", "1") for person in persons), ("p0", "2025-12-01", "1"))
+    for number, claim in enumerate(feeds["medical_claims"]):
+        claim["rendering_npi"] = str(number)
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        patients=map(patient, set(persons)),
+        eligibility=map(span, set(persons)),
+        code_sets=[*mappings("1"), entry("chronic_hccs", "1", chronic_flag=1)],
+        **feeds,
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "join_keys"),
+    [
+        (hcc_evidence_enriched, "person_id, payer, data_source, collection_year]"),
+        (recapturable_hccs, "xxhash64(person_id, payer, data_source, collection_year"),
+        (provider_recapture_scorecard, "person_id, payer, data_source, payment_year, model_version, hcc_code]"),
+    ],
+)
+def test_joins_of_claim_level_rows_on_the_member_split_a_hot_one(query, join_keys, skew_sensitive, hot_member_tables):
+    rows = query(skew_sensitive, hot_member_tables)
+    assert rows.toArrow().num_rows >= 9000
+    assert f"Join(skew=true) [{join_keys}" in re.sub(r"#\d+L?", "", physical_plan(rows))
+
+
+def test_a_member_whom_every_provider_has_seen_is_split_and_steps_free_their_storage(skew_sensitive, monkeypatch):
+    session, store, plans, held = skew_sensitive, Scratch.store, [], []
 
     def watched(scratch, rows, *purpose):
         if "margin" in rows.columns:
