@@ -2,7 +2,8 @@
 
 One attention head with a learned bias per distance feeds a ReLU layer. The next id is predicted by a
 hierarchical softmax over a Huffman tree, which is normalized over the whole vocabulary but costs only
-two or three small softmaxes per token.
+two or three small softmaxes per token. Every softmax takes `(1 + x / 64) ** 64` for `exp(x)`: six squarings
+are vectorized on any processor, and the normalization and the gradients are exact for that function.
 """
 
 import heapq
@@ -10,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from riskloom.llm.words import bounds_of, ranges
+from riskloom.llm.words import bounds_of, ranges, run_bounds
 
 Parameters = dict[str, np.ndarray]
 
@@ -19,9 +20,11 @@ Tree = tuple[np.ndarray, np.ndarray]
 
 ARITY = 16
 _LOGIT_LIMIT = 30.0
+_SQUARINGS = 6
+_POWER = 1 << _SQUARINGS
 
-# Attention runs on so many tokens at a time, which keeps its arrays in the processor's cache.
-_TOKENS_PER_SLICE = 2048
+# Attention and powers run on so many values at a time, which keeps their arrays in the processor's cache.
+_VALUES_PER_SLICE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def initial_parameters(shape: AttentionShape, vocabulary: int, log_shares: np.nd
     """Parameters with which the model predicts each id by its share of the corpus."""
     random = np.random.default_rng(seed)
     output = np.zeros((len(log_shares), shape.hidden, ARITY))
-    output[:, -1] = log_shares
+    output[:, -1] = _POWER * np.expm1(log_shares / _POWER)
     parameters = {
         "embedding": random.normal(0, 0.3, (vocabulary, shape.width)),
         "query": np.zeros((1, shape.width, shape.width)),
@@ -103,99 +106,101 @@ class Windows:
 
 
 class _Attention:
-    """Masked attention within some windows, then a ReLU layer over token and context that fills `hidden`.
+    """Masked attention within some windows. It adds each position's context to `hidden`."""
 
-    With one head, the key projection folds into `query` and the value projection into the layer.
-    """
-
-    def __init__(self, parameters: Parameters, causal_gate: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
-        tokens = parameters["embedding"].take(inputs, axis=0)
-        flat = tokens.reshape(inputs.size, -1)
-        self._tokens, self._keys = tokens, tokens.transpose(0, 2, 1).copy()
-        self._queries = flat.dot(parameters["query"][0]).reshape(tokens.shape)
-        self._weights = weights = _exponentiate(self._queries @ self._keys)
+    def __init__(self, projected: list[np.ndarray], causal_gate: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
+        self._queries, self._keys, self._values = (table.take(inputs, axis=0) for table in projected)
+        self._bases = self._queries @ self._keys.mT
+        self._bases += 1
+        self._weights = weights = _odds(self._bases)
         weights *= causal_gate
-        self._ones = np.ones(causal_gate.shape, weights.dtype)
-        weights /= self._row_sums(weights)
-        self._context = (weights @ tokens).reshape(flat.shape)
-        flat.dot(parameters["hidden"][0, : flat.shape[1]], hidden)
-        hidden += self._context.dot(parameters["hidden"][0, flat.shape[1] :])
-        self._hidden = hidden.clip(0, np.inf, hidden)
-
-    def _row_sums(self, values: np.ndarray) -> np.ndarray:
-        return values.reshape(-1, len(self._ones)).dot(self._ones).reshape(values.shape)
-
-    def backward(self, by_hidden: np.ndarray, transposed: list[np.ndarray], by_token: np.ndarray) -> list[np.ndarray]:
-        """Fill in the gradient by each token, and give those by `query`, the scores and the layer's two halves."""
-        tokens, weights, (to_query, to_token, to_context) = self._tokens, self._weights, transposed
-        flat = tokens.reshape(by_token.shape)
-        by_hidden *= self._hidden > 0
-        by_context = by_hidden.dot(to_context).reshape(tokens.shape)
-        by_score = by_context @ self._keys
-        by_score -= self._row_sums(by_score * weights)
-        by_score *= weights
-        by_query = (by_score @ tokens).reshape(flat.shape)
-        by_hidden.dot(to_token, by_token)
-        by_token += by_query.dot(to_query)
-        by_token += (weights.transpose(0, 2, 1) @ by_context).reshape(flat.shape)
-        by_token += (by_score.transpose(0, 2, 1) @ self._queries).reshape(flat.shape)
-        return [flat.T.dot(by_query), by_score.sum(axis=0), flat.T.dot(by_hidden), self._context.T.dot(by_hidden)]
+        weights *= 1 / _row_sums(weights)
+        hidden += weights @ self._values
+
+    def backward(self, by_hidden: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The gradients by each token's query, key and value, and that by the logarithm of the gate."""
+        by_score = by_hidden @ self._values.mT
+        by_score -= _row_sums(by_score * self._weights)
+        by_score *= self._weights
+        by_gate = by_score.sum(axis=0)
+        by_score /= self._bases
+        by_score *= _POWER
+        return [by_score @ self._keys, by_score.mT @ self._queries, self._weights.mT @ by_hidden], by_gate
 
 
 class ForwardPass:
-    """The `log_probabilities` of a batch's targets, with what is needed to differentiate their sum."""
+    """The `log_probabilities` of a batch's targets, with what is needed to differentiate their sum.
+
+    With one head, the key projection folds into `query`, and the value projection into the half of `hidden` that
+    reads the context. All projections then depend on the id alone, and are computed once per distinct id.
+    """
 
     def __init__(self, parameters: Parameters, tree: Tree, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray):
         (places, cuts), window = tree, inputs.shape[1]
-        self._parameters, self._inputs = parameters, inputs
+        self._parameters = parameters
+        self._ids, self._inputs = _ranked(inputs, len(parameters["embedding"]))
+        self._embedded = embedded = parameters["embedding"].take(self._ids, axis=0)
+        self._projections = [parameters["query"][0] / _POWER, *np.split(parameters["hidden"][0], 2)]
+        queries, own_shares, values = (embedded.dot(projection) for projection in self._projections)
         self._distances = np.subtract.outer(np.arange(window), np.arange(window))
         causal_gate = np.exp(parameters["distance"][0, self._distances]) * (self._distances >= 0)
-        hidden = np.empty((inputs.size, parameters["hidden"].shape[2]), causal_gate.dtype)
-        self._slices, step = [], max(_TOKENS_PER_SLICE // window, 1)
+        hidden = own_shares.take(self._inputs, axis=0)
+        self._slices, step = [], max(_VALUES_PER_SLICE // window**2, 1)
         for first in range(0, len(inputs), step):
-            rows = slice(first * window, (first + step) * window)
-            self._keep(rows, _Attention(parameters, causal_gate, inputs[first : first + step], hidden[rows]))
+            some = slice(first, first + step)
+            self._keep(some, _Attention([queries, embedded, values], causal_gate, self._inputs[some], hidden[some]))
+            hidden[some].clip(0, np.inf, hidden[some])
             # A constant unit, whose output weights are the biases.
-            hidden[rows, -1] = 1
+            hidden[some, :, -1] = 1
         # In the order of the leaves, the targets below any node are one range of rows.
-        places = places[targets]
+        places = places.take(targets)
         self._order = np.argsort(places, kind="stable")
-        self._rows = scored[self._order]
-        self._hidden = hidden.take(self._rows, axis=0)
-        self._predict(places[self._order], cuts)
+        self._rows = scored.take(self._order)
+        self._hidden = hidden.reshape(inputs.size, -1).take(self._rows, axis=0)
+        self._predict(places.take(self._order), cuts)
 
     @property
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of each target."""
-        steps = np.log(self._odds.ravel()[self._taken] / self._totals)
-        return np.bincount(np.concatenate([self._order[rows] for rows, _ in self._products]), steps)
+        steps = self._odds.take(self._taken) / self._totals.ravel()
+        paths, found = np.ones(len(self._order)), np.empty(len(self._order))
+        np.multiply.at(paths, ranges(self._firsts, self._ends - self._firsts), steps.astype(float))
+        found[self._order] = np.log(paths)
+        return found
 
-    def _keep(self, rows: slice, attention: _Attention) -> None:
-        self._slices.append((rows, attention))
+    def _keep(self, windows: slice, attention: _Attention) -> None:
+        self._slices.append((windows, attention))
 
     def _predict(self, sorted_places: np.ndarray, cuts: np.ndarray) -> None:
         """One softmax for each node on each target's path, with one matrix product per node."""
-        firsts, ends = np.searchsorted(sorted_places, cuts[:, 0]), np.searchsorted(sorted_places, cuts[:, -1])
-        self._nodes = np.flatnonzero(ends > firsts)
-        firsts, ends, self._outputs = firsts[self._nodes], ends[self._nodes], self._parameters["output"][self._nodes]
+        runs = run_bounds(sorted_places)
+        leaves = sorted_places[runs[:-1]]
+        targets_before = np.repeat(runs, np.diff(leaves.astype(int), prepend=-1, append=cuts[-1, -1]))
+        self._nodes = np.flatnonzero(targets_before.take(cuts[:, -1]) > targets_before.take(cuts[:, 0]))
+        branches = targets_before.take(cuts[self._nodes])
+        self._firsts, self._ends = firsts, ends = branches[:, 0], branches[:, -1]
         steps = bounds_of(ends - firsts).tolist()
         self._products = list(zip(map(slice, firsts.tolist(), ends.tolist()), map(slice, steps, steps[1:])))
-        logits = np.empty((steps[-1], ARITY), self._hidden.dtype)
-        for (rows, own_steps), weights in zip(self._products, self._outputs):
-            self._hidden[rows].dot(weights, logits[own_steps])
-        per_branch = np.diff(np.searchsorted(sorted_places, cuts[self._nodes])).ravel()
-        self._taken = np.arange(0, logits.size, ARITY) + np.repeat(np.arange(len(per_branch)) % ARITY, per_branch)
-        self._odds = _exponentiate(logits)
-        self._totals = self._odds @ np.ones(ARITY, logits.dtype)
+        self._outputs = self._parameters["output"][self._nodes]
+        to_bases = self._outputs / _POWER
+        to_bases[:, -1] += 1
+        self._bases = bases = np.empty((steps[-1], ARITY), self._hidden.dtype)
+        for (rows, own_steps), weights in zip(self._products, to_bases):
+            self._hidden[rows].dot(weights, bases[own_steps])
+        per_branch = np.diff(branches).ravel()
+        self._taken = np.arange(0, bases.size, ARITY) + np.repeat(np.arange(len(per_branch)) % ARITY, per_branch)
+        self._odds = _odds(bases)
+        self._totals = _row_sums(self._odds)
 
     def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """Per parameter: the rows that the batch touched, and the gradient of its negative log likelihood there.
 
         This overwrites the activations, so it must be the last use of the pass.
         """
-        parameters, hidden, by_logit = self._parameters, self._hidden, self._odds
-        by_logit *= (1 / self._totals)[:, None]
-        by_logit.ravel()[self._taken] -= 1
+        hidden, by_logit = self._hidden, self._odds
+        by_logit *= 1 / self._totals
+        np.subtract.at(by_logit.ravel(), self._taken, by_logit.dtype.type(1))
+        by_logit /= self._bases
         # The extra last row stays zero and stands for the positions that are not scored.
         by_hidden = np.zeros((len(hidden) + 1, hidden.shape[1]), hidden.dtype)
         by_output, backwards = np.empty_like(self._outputs), self._outputs.transpose(0, 2, 1).copy()
@@ -204,46 +209,75 @@ class ForwardPass:
             errors, total = by_logit[steps], by_hidden[rows]
             hidden[rows].T.dot(errors, by_node)
             total += errors.dot(backward)
+        by_hidden[:-1] *= hidden > 0
 
         sources = np.full(self._inputs.size, len(hidden))
         sources[self._rows] = np.arange(len(hidden))
-        by_token = np.empty((len(sources), parameters["embedding"].shape[1]), hidden.dtype)
-        transposed = [matrix.T.copy() for matrix in (parameters["query"][0], *np.split(parameters["hidden"][0], 2))]
-        shares = [
-            attention.backward(by_hidden.take(sources[rows], axis=0), transposed, by_token[rows])
-            for rows, attention in self._slices
-        ]
-        by_query, by_score, *by_layer = map(sum, zip(*shares))
-        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_score.ravel()).astype(hidden.dtype)
+        by_hidden = by_hidden.take(sources.reshape(self._inputs.shape), axis=0)
+        return {**self._attention_gradients(by_hidden), "output": (self._nodes, by_output)}
+
+    def _attention_gradients(self, by_hidden: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Sum the gradient ahead of the ReLU per id, and only then take it through the projections."""
+        embedded, (to_query, to_share, to_value) = self._embedded, self._projections
+        by_query, by_key = np.zeros((2, *embedded.shape), embedded.dtype)
+        by_value, by_share = np.zeros((2, len(embedded), by_hidden.shape[2]), embedded.dtype)
+        by_gate = np.zeros(self._distances.shape)
+        for some, attention in self._slices:
+            (of_query, of_key, of_value), of_gate = attention.backward(by_hidden[some])
+            _add_rows(self._inputs[some], (by_query, of_query), (by_key, of_key))
+            _add_rows(self._inputs[some], (by_value, of_value), (by_share, by_hidden[some]))
+            by_gate += of_gate
+        by_embedding = by_key + by_query.dot(to_query.T) + by_share.dot(to_share.T) + by_value.dot(to_value.T)
+        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_gate.ravel()).astype(embedded.dtype)
         whole = np.zeros(1, np.intp)
         return {
-            "embedding": _summed_by_id(self._inputs.ravel(), by_token, len(parameters["embedding"])),
-            "query": (whole, by_query[None]),
+            "embedding": (self._ids, by_embedding),
+            "query": (whole, embedded.T.dot(by_query)[None] / _POWER),
             "distance": (whole, by_distance[None]),
-            "hidden": (whole, np.concatenate(by_layer)[None]),
-            "output": (self._nodes, by_output),
+            "hidden": (whole, np.concatenate([embedded.T.dot(by_share), embedded.T.dot(by_value)])[None]),
         }
 
 
 class ScoringPass(ForwardPass):
     """A forward pass that cannot be differentiated. It lets go of each slice, so the next reuses its memory."""
 
-    def _keep(self, rows: slice, attention: _Attention) -> None:
+    def _keep(self, windows: slice, attention: _Attention) -> None:
         pass
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, logits), logits)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays. For short rows, a product with ones is much faster than `sum`."""
+    *others, length = values.shape
+    return values.reshape(-1, length).dot(np.ones(length, values.dtype)).reshape(*others, 1)
+
 
+def _odds(bases: np.ndarray) -> np.ndarray:
+    """The powers of `1 + logit / _POWER`. The bases are clipped to the logit limit in place."""
+    odds = np.empty_like(bases)
+    for first in range(0, bases.size, _VALUES_PER_SLICE):
+        base, power = (values.reshape(-1)[first : first + _VALUES_PER_SLICE] for values in (bases, odds))
+        base.clip(1 - _LOGIT_LIMIT / _POWER, 1 + _LOGIT_LIMIT / _POWER, base)
+        for _ in range(_SQUARINGS):
+            base = np.square(base, power)
+    return odds
 
-def _summed_by_id(ids: np.ndarray, rows: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids, and the sum of the rows of each."""
+
+def _ranked(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids, and the position of each id among them."""
     occurs = np.zeros(vocabulary, bool)
-    occurs[ids] = True
-    distinct, width = np.flatnonzero(occurs), rows.shape[1]
-    ranks = np.empty(vocabulary, np.intp)
+    occurs[ids.ravel()] = True
+    distinct, ranks = np.flatnonzero(occurs), np.empty(vocabulary, np.intp)
     ranks[distinct] = np.arange(len(distinct))
-    cells = np.arange(len(distinct) * width).reshape(-1, width).take(ranks[ids], axis=0)
-    sums = np.zeros(len(distinct) * width, rows.dtype)
-    np.add.at(sums, cells.ravel(), rows.ravel())
-    return distinct, sums.reshape(-1, width)
+    return distinct, ranks.take(ids)
+
+
+def _add_rows(numbers: np.ndarray, *additions: tuple[np.ndarray, np.ndarray]) -> None:
+    """For pairs of totals and rows, all equally wide, add each row to the total with its number.
+
+    Where the width allows, two cells go as one complex number, which halves the steps of `np.add.at`.
+    """
+    first = additions[0][0]
+    kind = first.dtype if first.shape[1] % 2 else np.result_type(first.dtype, 1j)
+    cells = np.arange(first.view(kind).size).reshape(len(first), -1).take(numbers, axis=0).ravel()
+    for totals, rows in additions:
+        np.add.at(totals.ravel().view(kind), cells, rows.ravel().view(kind))
