@@ -11,13 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.llm.corpus import task_count
+from riskloom.llm.parcels import PARCELS, Parcels, order_by
 from riskloom.llm.words import Words, blocks, bounds_of, encoded, ranges, run_bounds, scrambled
 
 # The shard takes the high bits of a hash, and `tag` the low 32.
 _RECORD = np.dtype([("tag", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
-_PARCELS = "shard long, records binary"
 _BLOCK_BYTES = 1 << 21
 
+# With so many shards, a block has about ten k-mers for each. Beyond that, parcels go through hubs.
+_MOST_DIRECT_SHARDS = 1 << 15
+
 
 def candidate_runs(texts: DataFrame, k: int, shard_bytes: int) -> DataFrame:
     """Per document with candidates: the half-open ranges `starts`, `ends` of the positions where they begin.
@@ -27,16 +30,17 @@ def candidate_runs(texts: DataFrame, k: int, shard_bytes: int) -> DataFrame:
     """
     total_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     shards = task_count(texts.sparkSession, total_bytes, shard_bytes)
+    parcels = Parcels(_RECORD, shards, max(shard_bytes // 4, 1), _MOST_DIRECT_SHARDS)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _match(batches, shards, max(shard_bytes // 4, 1))
+        return _match(batches, parcels)
 
-    dealt = texts.mapInArrow(lambda batches: _deal(batches, k, shards), _PARCELS)
-    matched = dealt.groupBy("shard").applyInArrow(match, _PARCELS)
-    return matched.groupBy("shard").applyInArrow(_runs, "doc_id long, starts array<int>, ends array<int>")
+    dealt = texts.mapInArrow(lambda batches: _deal(batches, k, parcels), PARCELS)
+    matched = parcels.by_shard(dealt).applyInArrow(match, PARCELS)
+    return parcels.by_shard(matched).applyInArrow(_runs, "doc_id long, starts array<int>, ends array<int>")
 
 
-def _deal(batches: Iterable[pa.RecordBatch], k: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterable[pa.RecordBatch], k: int, parcels: Parcels) -> Iterator[pa.RecordBatch]:
     """Send each distinct k-mer of a block to its shard once, so that a very frequent one floods no shard.
 
     Its further occurrences in the block are candidates already. They go by document to negative shards,
@@ -47,41 +51,30 @@ def _deal(batches: Iterable[pa.RecordBatch], k: int, shards: int) -> Iterator[pa
         records = np.empty(len(hashes), _RECORD)
         records["tag"], records["start"] = hashes, ranges(0, counts)
         records["doc_id"] = np.repeat(block["doc_id"].to_numpy(), counts)
-        order = _order_by(hashes >> 32)
+        order = order_by(hashes >> 32)
         hashes, records = hashes[order], records.take(order)
         is_first, is_repeated = _runs_of_equals(hashes)
-        yield _parcels(((hashes[is_first] >> 32) * shards >> 32).view(np.int64), records.compress(is_first))
-        homes, known = _by_document(records.compress(is_repeated), shards)
-        yield _parcels(-1 - homes, known)
+        shards = ((hashes[is_first] >> 32) * parcels.shards >> 32).view(np.int64)
+        sender = int(scrambled(block["doc_id"].to_numpy()[:1].view(np.uint64))[0])
+        yield parcels.packed(shards, records.compress(is_first), sender)
+        homes, known = _by_document(records.compress(is_repeated), parcels.shards)
+        yield parcels.packed(-1 - homes, known, sender)
 
 
-def _match(batches: Iterable[pa.RecordBatch], shards: int, most_pending: int) -> Iterator[pa.RecordBatch]:
+def _match(batches: Iterable[pa.RecordBatch], parcels: Parcels) -> Iterator[pa.RecordBatch]:
     """Send the records of a shard whose tag repeats to their documents. Memory holds one record per tag."""
     seen = np.empty(0, _RECORD)
-    for shard, arrived in _gathered(batches, most_pending):
+    for shard, arrived in parcels.unpacked(batches):
         if shard < 0:
-            yield _parcels(np.full(len(arrived), -1 - shard), arrived)
+            yield parcels.packed(np.full(len(arrived), -1 - shard), arrived, shard)
             continue
         records = np.concatenate([seen, arrived]) if len(seen) else arrived
-        order = _order_by(records["tag"])
+        order = order_by(records["tag"])
         is_first, is_repeated = _runs_of_equals(records["tag"][order])
-        yield _parcels(*_by_document(records.take(order[is_repeated]), shards))
+        yield parcels.packed(*_by_document(records.take(order[is_repeated]), parcels.shards), shard)
         seen = records.take(order[is_first])
 
 
-def _gathered(batches: Iterable[pa.RecordBatch], most_records: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The number of a shard with its records, a bounded number at a time."""
-    pending = bytearray()
-    for block in blocks(batches, "records"):
-        shard = block["shard"][0].as_py()
-        pending += b"".join(block["records"].to_pylist())
-        if len(pending) >= most_records * _RECORD.itemsize:
-            yield shard, np.frombuffer(pending, _RECORD)
-            pending = bytearray()
-    if pending:
-        yield shard, np.frombuffer(pending, _RECORD)
-
-
 def _runs(parcels: pa.Table) -> pa.Table:
     """Turn the candidates of some documents, which may be listed repeatedly, into ranges of positions."""
     records = np.frombuffer(b"".join(parcels["records"].to_pylist()), _RECORD)
@@ -99,13 +92,6 @@ def _runs(parcels: pa.Table) -> pa.Table:
     )
 
 
-def _order_by(keys: np.ndarray) -> np.ndarray:
-    """The stable order of 32-bit keys. Sorting key and position as one number is much faster than `argsort`."""
-    packed = keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)
-    packed.sort()
-    return (packed & 0xFFFFFFFF).view(np.int64)
-
-
 def _runs_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values open a run of equal ones, and which are in a run of two or more."""
     opens = np.ones(len(values) + 1, bool)
@@ -116,15 +102,7 @@ def _runs_of_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _by_document(records: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards of the records' documents in ascending order, and the records, without tags, in that order."""
     homes = scrambled(records["doc_id"].view(np.uint64)) % shards
-    order = _order_by(homes)
+    order = order_by(homes)
     records = records.take(order)
     records["tag"] = 0
     return homes[order].view(np.int64), records
-
-
-def _parcels(shard_of_record: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each run of records with the same shard."""
-    bounds = run_bounds(shard_of_record)
-    buffers = [None, pa.py_buffer(bounds * _RECORD.itemsize), pa.py_buffer(records.view(np.uint8))]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-    return pa.record_batch({"shard": shard_of_record[bounds[:-1]], "records": packed.cast(pa.binary())})

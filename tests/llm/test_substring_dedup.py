@@ -3,10 +3,12 @@ from collections import Counter
 
 import pytest
 
-from riskloom.llm import substring_dedup
+from riskloom.llm import corpus as shared_steps
+from riskloom.llm import repeated_kmers, substring_dedup
 from riskloom.llm.queries import read_table, repeated_passage_removal
 from riskloom.llm.statements import REPEATED_PASSAGE_REMOVAL_SQL
 from riskloom.llm.substring_dedup import remove_repeated_spans, repeated_spans
+from riskloom.session import configured
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, prose, roughened, run_sql
 from tests.support import assert_same_rows, listed
 
@@ -35,6 +37,13 @@ def test_a_graph_full_of_branches_and_cycles_gives_the_brute_force_cover(spark):
     assert covered(repeated_spans(corpus(spark, TANGLED), 8, shard_bytes=64)) == covered_by_brute_force(TANGLED, 8)
 
 
+def test_the_plan_for_a_very_large_corpus_gives_the_same_cover(spark, monkeypatch):
+    monkeypatch.setattr(repeated_kmers, "_MOST_DIRECT_SHARDS", 4)
+    monkeypatch.setattr(shared_steps, "_BROADCAST_LIMIT_BYTES", -1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert covered(repeated_spans(corpus(spark, TANGLED), 8, shard_bytes=64)) == covered_by_brute_force(TANGLED, 8)
+
+
 def test_verification_refutes_every_false_candidate(spark, monkeypatch):
     def every_kmer(texts, k, shard_bytes):
         sized = texts.selectExpr("doc_id", f"size(split(text, ' ')) - {k - 1} AS kmers").where("kmers > 0")
