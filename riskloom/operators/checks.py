@@ -32,9 +32,14 @@ def accepted_values(column: str, values: Sequence[str | int], severity: str = ER
     return Rule("accepted_values", column, f"{column} NOT IN ({literals(values)})", severity)
 
 
+def failure_counts(rules: Sequence[Rule]) -> dict[str, str]:
+    """For each rule in turn, a name and the SQL aggregate that counts its bad rows."""
+    return {f"failing_{index}": f"count_if({rule.failure})" for index, rule in enumerate(rules)}
+
+
 def check_columns(rows: DataFrame, relation_name: str, rules: Sequence[Rule]) -> DataFrame:
     """One row per rule with its counts and `outcome`. All rules share a single pass over the rows."""
-    failures = {f"failing_{index}": f"count_if({rule.failure})" for index, rule in enumerate(rules)}
+    failures = failure_counts(rules)
     results = ", ".join(
         f"{literals([relation_name, rule.column, rule.name, rule.severity])}, {count}"
         for rule, count in zip(rules, failures)

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from riskloom.operators.checks import ERROR, PASS, Rule, check_columns, count_rows_sharing_a_key
+from riskloom.functions.columns import named
+from riskloom.operators.checks import ERROR, PASS, Rule, check_columns, count_rows_sharing_a_key, failure_counts
 from riskloom.session import side_by_side
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import Draft, Table
 
 _log = logging.getLogger(__name__)
 
@@ -57,16 +58,7 @@ def run_checks(
         lambda: check_columns(rows, name, rules).collect(),
         lambda: count_rows_sharing_a_key(rows, key) if key else 0,
     )
-    results = [CheckResult(*row) for row in counts]
-    if key:
-        outcome = ERROR if sharing_a_key else PASS
-        results.append(CheckResult(name, ", ".join(key), "unique", results[0].checked_rows, sharing_a_key, outcome))
-    for result in results:
-        if result.outcome != PASS:
-            _log.warning("%s", result)
-    if enforce and (errors := [result for result in results if result.outcome == ERROR]):
-        raise CheckFailed(errors)
-    return results
+    return _concluded([CheckResult(*row) for row in counts], key, sharing_a_key, enforce)
 
 
 def publish(
@@ -81,15 +73,41 @@ def publish(
 ) -> DataFrame:
     """Replace a table's rows if they pass their tests, and return the stored rows.
 
+    Column rules are counted during the write; only the columns of `key` are read back.
     The row count and test results are kept in the table's notes. If a test ends in an error and
     `enforce` is set, `CheckFailed` is raised and readers go on seeing the previous rows. They do so too if
     `before_commit`, which is called with the name, raises.
     """
-    draft = table.draft(rows)
-    results = run_checks(draft.rows, name, rules, key, enforce)
+    draft, results = _checked_draft(table, rows, name, rules)
+    results = _concluded(results, key, count_rows_sharing_a_key(draft.rows, key) if key else 0, enforce)
     row_count = results[0].checked_rows
     if before_commit:
         before_commit(name)
     table.commit(draft, row_count=row_count, checks=[asdict(result) for result in results], **notes)
     _log.info("published %s: %d rows at %s", name, row_count, table.location)
     return draft.rows
+
+
+def _checked_draft(table: Table, rows: DataFrame, name: str, rules: Sequence[Rule]) -> tuple[Draft, list[CheckResult]]:
+    """Write a draft, and count the rows that break each rule on their way into it."""
+    observation, failures = Observation(), failure_counts(rules)
+    draft = table.draft(rows.observe(observation, *named(checked_rows="count(*)", **failures)))
+    counts = observation.get
+    return draft, [
+        CheckResult(name, rule.column, rule.name, counts["checked_rows"], failing, rule.severity if failing else PASS)
+        for rule, failing in zip(rules, map(counts.get, failures))
+    ]
+
+
+def _concluded(results: list[CheckResult], key: Sequence[str], sharing_a_key: int, enforce: bool) -> list[CheckResult]:
+    """The results of the column rules with that of the key, once failures are logged and errors enforced."""
+    if key:
+        first, outcome = results[0], ERROR if sharing_a_key else PASS
+        unique = CheckResult(first.relation_name, ", ".join(key), "unique", first.checked_rows, sharing_a_key, outcome)
+        results = [*results, unique]
+    for result in results:
+        if result.outcome != PASS:
+            _log.warning("%s", result)
+    if enforce and (errors := [result for result in results if result.outcome == ERROR]):
+        raise CheckFailed(errors)
+    return results

@@ -83,6 +83,16 @@ def test_a_warning_is_recorded_but_an_error_stops_publication(spark, rows, tmp_p
     assert listed(table.read()) == [("a", 1), ("b", None)]
 
 
+@pytest.mark.parametrize("partition_by", [(), ["key"]])
+@pytest.mark.parametrize(("wanted", "counts"), [("true", (100, 10)), ("false", (0, 0)), ("id < 0", (0, 0))])
+def test_column_rules_count_each_written_row_once(spark, tmp_path, partition_by, wanted, counts):
+    numbers = spark.range(100).where(wanted).join(spark.range(200).repartition(3), "id").sort("id")
+    table = Table(spark, tmp_path, partition_by)
+    publish(table, numbers.selectExpr("id % 2 AS key", "nullif(id % 10, 0) AS value"), "", [not_null("value", WARN)])
+    (check,) = table.notes()["checks"]
+    assert (check["checked_rows"], check["failing_rows"]) == counts and table.read().count() == counts[0]
+
+
 def test_a_batch_of_one_feed_neither_reads_nor_rewrites_the_files_of_another(spark, tmp_path):
     def rows(*values):
         return constant_rows(spark, "key string, feed string, value int", values)
