@@ -74,11 +74,14 @@ class MonthlyScores:
         """The scores that `plan` changes for some stored `persons`, and for everyone in years with other months.
 
         Every large table is cut down to these persons as it is read, ahead of any aggregation or join.
+        That join is on a hash of the person. If it has to shuffle, no later step then relies on its partitions,
+        so a person with very many claims can be split. A colliding hash only rescores one more person.
         """
-        persons = broadcast_if_small(persons)
+        person_hash = f"xxhash64({', '.join(PERSON)}) AS _person"
+        touched = broadcast_if_small(persons).selectExpr(person_hash)
 
         def theirs(rows: DataFrame) -> DataFrame:
-            return rows.join(persons, list(PERSON), "left_semi").select(*rows.columns)
+            return rows.selectExpr("*", person_hash).join(touched, "_person", "left_semi").drop("_person")
 
         narrowed = plan.inputs.replacing(**{name: theirs(plan.inputs[name]) for name in _PERSONAL_INPUTS})
         personal = RiskPlan(narrowed, values=plan.values)

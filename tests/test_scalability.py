@@ -8,10 +8,13 @@ from pyspark import SparkContext
 
 from riskloom import Inputs, RecapturePlan, RiskPlan
 from riskloom.analytics.coding_intensity import provider_effects
+from riskloom.plans import refresh
+from riskloom.plans.loads import FEEDS
 from riskloom.plans.refresh import MonthlyScores
 from riskloom.queries.presets import OPTIONS
 from riskloom.queries.recapture import hcc_evidence_enriched, recapturable_hccs
 from riskloom.queries.reports import provider_recapture_scorecard
+from riskloom.session import configured
 from riskloom.sources.scratch import Scratch, checkpointed, shared_folder
 from riskloom.sources.value_sets import ValueSets
 from tests.made_up import coded, entry, mappings, patient, span
@@ -142,6 +145,24 @@ def test_joins_of_claim_level_rows_on_the_member_split_a_hot_one(query, join_key
     assert f"Join(skew=true) [{join_keys}" in re.sub(r"#\d+L?", "", physical_plan(rows))
 
 
+def test_a_refresh_of_too_many_persons_to_broadcast_splits_a_hot_one(
+    skew_sensitive, hot_member_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(refresh, "broadcast_if_small", lambda rows: rows)
+    inputs = Inputs(skew_sensitive, hot_member_tables)
+    in_several_files = inputs.replacing(**{name: checkpointed(inputs[name].repartition(8)) for name in FEEDS})
+    plan, published = RiskPlan(in_several_files), MonthlyScores(skew_sensitive, tmp_path)
+    published.publish(plan.inputs)
+    everyone = checkpointed(plan.inputs["patients"].select("person_id", "data_source"))
+    changes = published.restatements(plan, everyone, plan.calendar)
+    # This rule would replace the whole plan once it finds the result empty.
+    hiding_the_joins = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    with configured(skew_sensitive, {"spark.sql.adaptive.optimizer.excludedRules": hiding_the_joins}):
+        assert changes.collect() == []
+    # One join for the claims and one for the diagnoses.
+    assert len(re.findall(r"Join\(skew=true\) .*LeftSemi", physical_plan(changes))) >= 2
+
+
 def test_a_member_whom_every_provider_has_seen_is_split_and_steps_free_their_storage(skew_sensitive, monkeypatch):
     session, store, plans, held = skew_sensitive, Scratch.store, [], []
 
