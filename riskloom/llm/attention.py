@@ -7,6 +7,7 @@ are vectorized on any processor, and the normalization and the gradients are exa
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ _LOGIT_LIMIT = 30.0
 _SQUARINGS = 6
 _POWER = 1 << _SQUARINGS
 
-# Attention and powers run on so many values at a time, which keeps their arrays in the processor's cache.
+# Attention and softmaxes run on so many values at a time, which keeps their arrays in the processor's cache.
 _VALUES_PER_SLICE = 1 << 15
 
 
@@ -88,8 +89,8 @@ class Windows:
         counts = np.maximum(-((overlap - lengths) // stride), 1)
         numbers = ranges(0, counts)
         self.owners = np.repeat(np.arange(len(lengths)), counts)
+        self.scored_from = np.where(numbers > 0, overlap, 0)
         self._starts = bounds[self.owners] + numbers * stride
-        self._scored_from = np.where(numbers > 0, overlap, 0)
         self._scored_until = bounds[self.owners + 1] - self._starts
         self._columns = np.arange(window)
         stream = np.concatenate([tokens[-1:], tokens, np.repeat(tokens[-1:], window)])
@@ -98,143 +99,180 @@ class Windows:
     def __len__(self) -> int:
         return len(self._starts)
 
-    def batch(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs of some windows, the flat positions in them that are scored, and the targets there."""
-        frames = self._frames[self._starts[chosen]].astype(np.intp)
-        fresh = (self._columns >= self._scored_from[chosen, None]) & (self._columns < self._scored_until[chosen, None])
-        return np.ascontiguousarray(frames[:, :-1]), np.flatnonzero(fresh), frames[:, 1:][fresh]
+    def batch(self, chosen: np.ndarray | slice, lead: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The inputs of some windows, the flat positions that are scored, and the targets there.
+
+        Positions are counted without the first `lead` columns, which must be context in all these windows.
+        """
+        frames, columns = self._frames[self._starts[chosen]], self._columns[lead:]
+        fresh = (columns >= self.scored_from[chosen, None]) & (columns < self._scored_until[chosen, None])
+        scored = np.flatnonzero(fresh)
+        return frames[:, :-1].astype(np.intp), scored, frames[:, lead + 1 :].take(scored)
 
 
 class _Attention:
-    """Masked attention within some windows. It adds each position's context to `hidden`."""
+    """Masked attention within some windows. It adds their last positions' contexts to `hidden`, a row for each."""
 
     def __init__(self, projected: list[np.ndarray], causal_gate: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
-        self._queries, self._keys, self._values = (table.take(inputs, axis=0) for table in projected)
-        self._bases = self._queries @ self._keys.mT
+        queries, keys, values = projected
+        self._queries = queries.take(inputs[:, -len(causal_gate) :], axis=0)
+        self.keys, self._values = keys.take(inputs, axis=0), values.take(inputs, axis=0)
+        self._bases = self._queries @ self.keys.mT.copy()
         self._bases += 1
         self._weights = weights = _odds(self._bases)
         weights *= causal_gate
-        weights *= 1 / _row_sums(weights)
+        weights /= _spread_sums(weights)
         hidden += weights @ self._values
 
     def backward(self, by_hidden: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The gradients by each token's query, key and value, and that by the logarithm of the gate."""
-        by_score = by_hidden @ self._values.mT
-        by_score -= _row_sums(by_score * self._weights)
+        by_score = by_hidden @ self._values.mT.copy()
+        by_score -= _spread_sums(by_score * self._weights)
         by_score *= self._weights
         by_gate = by_score.sum(axis=0)
         by_score /= self._bases
         by_score *= _POWER
-        return [by_score @ self._keys, by_score.mT @ self._queries, self._weights.mT @ by_hidden], by_gate
+        return [by_score @ self.keys, by_score.mT @ self._queries, self._weights.mT @ by_hidden], by_gate
+
+
+class _Paths:
+    """The steps that targets take through the tree, listed node by node and cut into slices.
+
+    With the targets in the order of the leaves, those below any node are one range of rows. `nodes` are the
+    visited ones. Each of the `slices` has pieces, which are a number among those nodes, rows of targets and rows
+    of the slice, and the flat positions in the slice of the branches that are taken.
+    """
+
+    def __init__(self, sorted_places: np.ndarray, cuts: np.ndarray):
+        runs = run_bounds(sorted_places).astype(np.int32)
+        leaves = sorted_places[runs[:-1]]
+        targets_before = np.repeat(runs, np.diff(leaves.astype(int), prepend=-1, append=cuts[-1, -1]))
+        self.nodes = np.flatnonzero(targets_before.take(cuts[:, -1]) > targets_before.take(cuts[:, 0]))
+        branches = targets_before.take(cuts[self.nodes])
+        bounds, size = bounds_of(branches[:, -1] - branches[:, 0]), _VALUES_PER_SLICE // ARITY
+        taken = np.repeat(np.tile(np.arange(ARITY, dtype=np.uint8), len(branches)), np.diff(branches).ravel())
+        cells, firsts = np.arange(0, size * ARITY, ARITY), np.arange(0, bounds[-1], size)
+        self.slices = [([], cells[: len(some)] + some) for some in np.split(taken, firsts[1:])]
+        edges = np.union1d(bounds, firsts)
+        nodes = np.searchsorted(bounds, edges[:-1], "right") - 1
+        rows = branches[nodes, 0] + edges[:-1] - bounds[nodes]
+        pieces = np.column_stack([nodes, rows, np.diff(edges), *divmod(edges[:-1], size)])
+        for node, row, count, number, step in pieces.tolist():
+            self.slices[number][0].append((node, slice(row, row + count), slice(step, step + count)))
 
 
 class ForwardPass:
-    """The `log_probabilities` of a batch's targets, with what is needed to differentiate their sum.
+    """The `log_probabilities` of a `Windows.batch`, and if it has no `lead` the `gradients` of their sum.
 
     With one head, the key projection folds into `query`, and the value projection into the half of `hidden` that
     reads the context. All projections then depend on the id alone, and are computed once per distinct id.
     """
 
-    def __init__(self, parameters: Parameters, tree: Tree, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray):
+    def __init__(
+        self,
+        parameters: Parameters,
+        tree: Tree,
+        inputs: np.ndarray,
+        scored: np.ndarray,
+        targets: np.ndarray,
+        lead: int = 0,
+    ):
         (places, cuts), window = tree, inputs.shape[1]
-        self._parameters = parameters
         self._ids, self._inputs = _ranked(inputs, len(parameters["embedding"]))
-        self._embedded = embedded = parameters["embedding"].take(self._ids, axis=0)
+        embedded = parameters["embedding"].take(self._ids, axis=0)
         self._projections = [parameters["query"][0] / _POWER, *np.split(parameters["hidden"][0], 2)]
-        queries, own_shares, values = (embedded.dot(projection) for projection in self._projections)
-        self._distances = np.subtract.outer(np.arange(window), np.arange(window))
+        queries, own_shares, values = (embedded @ projection for projection in self._projections)
+        self._distances = np.subtract.outer(np.arange(lead, window), np.arange(window))
         causal_gate = np.exp(parameters["distance"][0, self._distances]) * (self._distances >= 0)
-        hidden = own_shares.take(self._inputs, axis=0)
+        hidden = np.empty((len(inputs), window - lead, values.shape[1]), values.dtype)
         self._slices, step = [], max(_VALUES_PER_SLICE // window**2, 1)
+        zeros = np.zeros_like(hidden[:step])
         for first in range(0, len(inputs), step):
             some = slice(first, first + step)
-            self._keep(some, _Attention([queries, embedded, values], causal_gate, self._inputs[some], hidden[some]))
-            hidden[some].clip(0, np.inf, hidden[some])
+            summed = own_shares.take(self._inputs[some, lead:], axis=0)
+            self._keep(some, _Attention([queries, embedded, values], causal_gate, self._inputs[some], summed))
             # A constant unit, whose output weights are the biases.
-            hidden[some, :, -1] = 1
-        # In the order of the leaves, the targets below any node are one range of rows.
+            summed[:, :, -1] = 1
+            np.maximum(summed, zeros[: len(summed)], out=hidden[some])
         places = places.take(targets)
         self._order = np.argsort(places, kind="stable")
         self._rows = scored.take(self._order)
-        self._hidden = hidden.reshape(inputs.size, -1).take(self._rows, axis=0)
-        self._predict(places.take(self._order), cuts)
+        self._hidden = hidden.reshape(-1, hidden.shape[2]).take(self._rows, axis=0)
+        self._paths = _Paths(places.take(self._order), cuts)
+        self._outputs = parameters["output"].take(self._paths.nodes, axis=0)
 
     @property
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of each target."""
-        steps = self._odds.take(self._taken) / self._totals.ravel()
         paths, found = np.ones(len(self._order)), np.empty(len(self._order))
-        np.multiply.at(paths, ranges(self._firsts, self._ends - self._firsts), steps.astype(float))
+        for pieces, taken, _, odds in self._softmaxes():
+            shares = (odds.take(taken) / (odds @ np.ones(ARITY, odds.dtype))).astype(float)
+            for _, rows, steps in pieces:
+                paths[rows] *= shares[steps]
         found[self._order] = np.log(paths)
         return found
 
-    def _keep(self, windows: slice, attention: _Attention) -> None:
-        self._slices.append((windows, attention))
-
-    def _predict(self, sorted_places: np.ndarray, cuts: np.ndarray) -> None:
-        """One softmax for each node on each target's path, with one matrix product per node."""
-        runs = run_bounds(sorted_places)
-        leaves = sorted_places[runs[:-1]]
-        targets_before = np.repeat(runs, np.diff(leaves.astype(int), prepend=-1, append=cuts[-1, -1]))
-        self._nodes = np.flatnonzero(targets_before.take(cuts[:, -1]) > targets_before.take(cuts[:, 0]))
-        branches = targets_before.take(cuts[self._nodes])
-        self._firsts, self._ends = firsts, ends = branches[:, 0], branches[:, -1]
-        steps = bounds_of(ends - firsts).tolist()
-        self._products = list(zip(map(slice, firsts.tolist(), ends.tolist()), map(slice, steps, steps[1:])))
-        self._outputs = self._parameters["output"][self._nodes]
-        to_bases = self._outputs / _POWER
-        to_bases[:, -1] += 1
-        self._bases = bases = np.empty((steps[-1], ARITY), self._hidden.dtype)
-        for (rows, own_steps), weights in zip(self._products, to_bases):
-            self._hidden[rows].dot(weights, bases[own_steps])
-        per_branch = np.diff(branches).ravel()
-        self._taken = np.arange(0, bases.size, ARITY) + np.repeat(np.arange(len(per_branch)) % ARITY, per_branch)
-        self._odds = _odds(bases)
-        self._totals = _row_sums(self._odds)
-
     def gradients(self) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Per parameter: the rows that the batch touched, and the gradient of its negative log likelihood there.
-
-        This overwrites the activations, so it must be the last use of the pass.
-        """
-        hidden, by_logit = self._hidden, self._odds
-        by_logit *= 1 / self._totals
-        np.subtract.at(by_logit.ravel(), self._taken, by_logit.dtype.type(1))
-        by_logit /= self._bases
+        """Per parameter: the rows that the batch touched, and the gradient of its negative log likelihood there."""
+        hidden = self._hidden
         # The extra last row stays zero and stands for the positions that are not scored.
         by_hidden = np.zeros((len(hidden) + 1, hidden.shape[1]), hidden.dtype)
-        by_output, backwards = np.empty_like(self._outputs), self._outputs.transpose(0, 2, 1).copy()
+        by_output, backwards = np.zeros_like(self._outputs), self._outputs.mT.copy()
         backwards[:, :, -1] = 0
-        for (rows, steps), backward, by_node in zip(self._products, backwards, by_output):
-            errors, total = by_logit[steps], by_hidden[rows]
-            hidden[rows].T.dot(errors, by_node)
-            total += errors.dot(backward)
+        for pieces, taken, bases, by_logit in self._softmaxes():
+            totals = _spread_sums(by_logit)
+            np.subtract.at(by_logit.ravel(), taken, totals.take(taken))
+            totals *= bases
+            by_logit /= totals
+            # Only the first node of a slice can have had steps in an earlier one.
+            continued = by_output[pieces[0][0]].copy()
+            for node, rows, steps in pieces:
+                errors, total = by_logit[steps], by_hidden[rows]
+                hidden[rows].T.dot(errors, by_output[node])
+                total += errors.dot(backwards[node])
+            by_output[pieces[0][0]] += continued
         by_hidden[:-1] *= hidden > 0
 
         sources = np.full(self._inputs.size, len(hidden))
         sources[self._rows] = np.arange(len(hidden))
-        by_hidden = by_hidden.take(sources.reshape(self._inputs.shape), axis=0)
-        return {**self._attention_gradients(by_hidden), "output": (self._nodes, by_output)}
-
-    def _attention_gradients(self, by_hidden: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Sum the gradient ahead of the ReLU per id, and only then take it through the projections."""
-        embedded, (to_query, to_share, to_value) = self._embedded, self._projections
-        by_query, by_key = np.zeros((2, *embedded.shape), embedded.dtype)
-        by_value, by_share = np.zeros((2, len(embedded), by_hidden.shape[2]), embedded.dtype)
+        by_attention = self._attention_gradients(by_hidden, sources.reshape(self._inputs.shape))
+        return {**by_attention, "output": (self._paths.nodes, by_output)}
+
+    def _keep(self, windows: slice, attention: _Attention) -> None:
+        self._slices.append((windows, attention))
+
+    def _softmaxes(self) -> Iterator[tuple[list, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each slice of the paths with the bases and the odds of all branches, from one matrix product per piece."""
+        hidden, to_bases = self._hidden, self._outputs / _POWER
+        to_bases[:, -1] += 1
+        for pieces, taken in self._paths.slices:
+            bases = np.empty((len(taken), ARITY), hidden.dtype)
+            for node, rows, steps in pieces:
+                hidden[rows].dot(to_bases[node], bases[steps])
+            yield pieces, taken, bases, _odds(bases)
+
+    def _attention_gradients(self, by_hidden: np.ndarray, sources: np.ndarray) -> dict[str, tuple[np.ndarray, ...]]:
+        """Take the gradient ahead of the ReLU, whose row for each position is in `sources`, back to the embeddings."""
+        backwards = [projection.T.copy() for projection in self._projections]
+        by_projection = by_query, by_share, by_value = [np.zeros_like(each) for each in self._projections]
+        by_embedding = np.zeros((len(self._ids), len(by_query)), by_hidden.dtype)
         by_gate = np.zeros(self._distances.shape)
         for some, attention in self._slices:
-            (of_query, of_key, of_value), of_gate = attention.backward(by_hidden[some])
-            _add_rows(self._inputs[some], (by_query, of_query), (by_key, of_key))
-            _add_rows(self._inputs[some], (by_value, of_value), (by_share, by_hidden[some]))
+            of_share = by_hidden.take(sources[some], axis=0)
+            (of_query, of_key, of_value), of_gate = attention.backward(of_share)
+            embedded, of_token = _as_rows(attention.keys), _as_rows(of_key)
+            for errors, backward, total in zip(map(_as_rows, (of_query, of_share, of_value)), backwards, by_projection):
+                total += embedded.T @ errors
+                of_token += errors @ backward
+            _add_rows(by_embedding, self._inputs[some], of_token)
             by_gate += of_gate
-        by_embedding = by_key + by_query.dot(to_query.T) + by_share.dot(to_share.T) + by_value.dot(to_value.T)
-        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_gate.ravel()).astype(embedded.dtype)
+        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_gate.ravel()).astype(by_hidden.dtype)
         whole = np.zeros(1, np.intp)
         return {
             "embedding": (self._ids, by_embedding),
-            "query": (whole, embedded.T.dot(by_query)[None] / _POWER),
+            "query": (whole, by_query[None] / _POWER),
             "distance": (whole, by_distance[None]),
-            "hidden": (whole, np.concatenate([embedded.T.dot(by_share), embedded.T.dot(by_value)])[None]),
+            "hidden": (whole, np.concatenate([by_share, by_value])[None]),
         }
 
 
@@ -245,20 +283,22 @@ class ScoringPass(ForwardPass):
         pass
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, which stays. For short rows, a product with ones is much faster than `sum`."""
-    *others, length = values.shape
-    return values.reshape(-1, length).dot(np.ones(length, values.dtype)).reshape(*others, 1)
+def _as_rows(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, values.shape[-1])
+
+
+def _spread_sums(values: np.ndarray) -> np.ndarray:
+    """In each cell, the sum of its row. For short rows, a product with ones is faster than `sum` and broadcasting."""
+    length = values.shape[-1]
+    return (_as_rows(values) @ np.ones((length, length), values.dtype)).reshape(values.shape)
 
 
 def _odds(bases: np.ndarray) -> np.ndarray:
     """The powers of `1 + logit / _POWER`. The bases are clipped to the logit limit in place."""
-    odds = np.empty_like(bases)
-    for first in range(0, bases.size, _VALUES_PER_SLICE):
-        base, power = (values.reshape(-1)[first : first + _VALUES_PER_SLICE] for values in (bases, odds))
-        base.clip(1 - _LOGIT_LIMIT / _POWER, 1 + _LOGIT_LIMIT / _POWER, base)
-        for _ in range(_SQUARINGS):
-            base = np.square(base, power)
+    bases.clip(1 - _LOGIT_LIMIT / _POWER, 1 + _LOGIT_LIMIT / _POWER, bases)
+    odds = np.square(bases)
+    for _ in range(_SQUARINGS - 1):
+        np.square(odds, odds)
     return odds
 
 
@@ -271,13 +311,11 @@ def _ranked(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, ranks.take(ids)
 
 
-def _add_rows(numbers: np.ndarray, *additions: tuple[np.ndarray, np.ndarray]) -> None:
-    """For pairs of totals and rows, all equally wide, add each row to the total with its number.
+def _add_rows(totals: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the total with its number.
 
     Where the width allows, two cells go as one complex number, which halves the steps of `np.add.at`.
     """
-    first = additions[0][0]
-    kind = first.dtype if first.shape[1] % 2 else np.result_type(first.dtype, 1j)
-    cells = np.arange(first.view(kind).size).reshape(len(first), -1).take(numbers, axis=0).ravel()
-    for totals, rows in additions:
-        np.add.at(totals.ravel().view(kind), cells, rows.ravel().view(kind))
+    kind = totals.dtype if totals.shape[1] % 2 else np.result_type(totals.dtype, 1j)
+    cells = np.arange(totals.view(kind).size).reshape(len(totals), -1).take(numbers, axis=0)
+    np.add.at(totals.ravel().view(kind), cells.ravel(), rows.ravel().view(kind))

@@ -159,9 +159,9 @@ def _descend(state: Parameters, gradients: dict[str, tuple[np.ndarray, np.ndarra
     state["steps"] += 1
     for name, (rows, gradient) in gradients.items():
         flat, squares = gradient.reshape(len(rows), -1), state[f"{name}_squares"]
-        squares[rows] += np.einsum("ij,ij->i", flat, flat) / flat.shape[1]
-        flat *= (_LEARNING_RATES[name] / np.sqrt(squares[rows]))[:, None]
-        state[name][rows] -= flat.reshape(gradient.shape)
+        squares[rows] = grown = squares.take(rows) + np.vecdot(flat, flat) / flat.shape[1]
+        flat *= (_LEARNING_RATES[name] / np.sqrt(grown))[:, None]
+        state[name][rows] = state[name].take(rows, axis=0) - flat.reshape(gradient.shape)
 
 
 def _score(
@@ -171,8 +171,12 @@ def _score(
     for block in blocks(batches, "ids"):
         tokens, lengths = _unpacked(block, len(parameters["embedding"]))
         windows, totals = Windows(tokens, lengths, shape.window, shape.overlap), np.zeros(len(block))
-        for first in range(0, len(windows), step):
-            inputs, scored, targets = windows.batch(slice(first, first + step))
-            found = ScoringPass(parameters, tree, inputs, scored, targets).log_probabilities
-            totals += np.bincount(windows.owners[first + scored // shape.window], found, len(block))
+        # Windows that continue a text are batched apart, so that their overlap need not attend to anything.
+        for lead in sorted({0, shape.overlap}):
+            alike = np.flatnonzero(windows.scored_from == lead)
+            for first in range(0, len(alike), step):
+                chosen = alike[first : first + step]
+                inputs, scored, targets = windows.batch(chosen, lead)
+                found = ScoringPass(parameters, tree, inputs, scored, targets, lead).log_probabilities
+                totals += np.bincount(windows.owners[chosen].take(scored // (shape.window - lead)), found, len(block))
         yield pa.record_batch({"doc_id": block["doc_id"], "n_subwords": lengths, "score": totals / np.log(10)})
