@@ -294,9 +294,17 @@ def _spread_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _odds(bases: np.ndarray) -> np.ndarray:
-    """The powers of `1 + logit / _POWER`. The bases are clipped to the logit limit in place."""
-    bases.clip(1 - _LOGIT_LIMIT / _POWER, 1 + _LOGIT_LIMIT / _POWER, bases)
-    odds = np.square(bases)
+    """The powers of `1 + logit / _POWER`, which stay constant beyond the logit limit.
+
+    Gradients are divided by the bases, so those beyond the limit are made infinite in place. A logit that
+    kept its gradient there would be pushed further out at every step, until training diverges.
+    """
+    lowest, highest = 1 - _LOGIT_LIMIT / _POWER, 1 + _LOGIT_LIMIT / _POWER
+    limited = bases
+    if bases.min() < lowest or bases.max() > highest:
+        limited = bases.clip(lowest, highest)
+        np.copyto(bases, np.inf, where=limited != bases)
+    odds = np.square(limited)
     for _ in range(_SQUARINGS - 1):
         np.square(odds, odds)
     return odds

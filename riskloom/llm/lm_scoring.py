@@ -112,9 +112,10 @@ def _after_phase(ids: DataFrame, state: Parameters, tree: Tree, shape: Attention
 
 
 def _added_up(partial: DataFrame, size: int) -> np.ndarray:
-    """The sum of the tasks' sparse vectors of a known size."""
-    sums = partial.groupBy("position").agg(*named(amount="sum(amount)")).toArrow()
-    vector = np.zeros(size, np.int64)
+    """The sum of the tasks' sparse vectors of a known size. High and low bits are added apart, against overflow."""
+    total = f"sum(shiftright(amount, 32)) * pow(2, 32) + sum(amount & {(1 << 32) - 1})"
+    sums = partial.groupBy("position").agg(*named(amount=total)).toArrow()
+    vector = np.zeros(size)
     vector[sums["position"].to_numpy()] = sums["amount"].to_numpy()
     return vector
 

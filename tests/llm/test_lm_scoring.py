@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from riskloom.llm.attention import AttentionShape, ForwardPass, Windows, huffman_tree, initial_parameters
-from riskloom.llm.lm_scoring import AttentionModel, attention_scores, score_ids
+from riskloom.llm.lm_scoring import AttentionModel, _added_up, attention_scores, score_ids
 from riskloom.llm.queries import language_model_scores
 from riskloom.llm.statements import UNIGRAM_SCORES_SQL
 from riskloom.llm.subwords import encode_texts, end_id, read_vocabulary
@@ -50,6 +50,23 @@ def test_gradients_match_finite_differences(model):
         assert (gradient * nudge[rows]).sum() == pytest.approx((lower - upper) / 2, rel=1e-4)
 
 
+@pytest.mark.parametrize("name", ["query", "output"])
+def test_logits_beyond_the_limit_are_not_pushed_further_out(model, name):
+    noise = np.random.default_rng(2)
+    batch = Windows(noise.integers(0, 40, 30), np.array([1, 20, 9]), SHAPE.window, SHAPE.overlap).batch(slice(None))
+    saturated = {**model.parameters, name: 100 * model.parameters[name]}
+    rows, gradient = ForwardPass(saturated, model.tree, *batch).gradients()[name]
+    nudge = 1e-6 * saturated[name]
+    nudged = ({**saturated, name: saturated[name] + sign * nudge} for sign in (-1, 1))
+    lower, upper = (ForwardPass(parameters, model.tree, *batch).log_probabilities.sum() for parameters in nudged)
+    assert (gradient * nudge[rows]).sum() == pytest.approx((lower - upper) / 2, rel=1e-4)
+
+
+def test_the_changes_of_many_tasks_may_add_up_to_more_than_64_bits(spark):
+    changes = table(spark, "position long, amount long", [(0, 1 << 62)] * 8 + [(2, -5), (2, 3)])
+    assert _added_up(changes, 3).tolist() == [1 << 65, 0, -2]
+
+
 def test_overlapping_windows_score_each_token_once_from_earlier_tokens_only(spark, model):
     noise, end = np.random.default_rng(3), VOCABULARY - 1
     texts = [[*noise.integers(0, end, length).tolist(), end] for length in (0, 1, 5, 6, 9, 10, 47)]
