@@ -26,9 +26,7 @@ class ClaimLineTable(KeyedTable):
 
     def apply(self, delivery: DataFrame) -> None:
         """Insert new lines and replace older ones. A delivery that was applied before changes nothing."""
-        versions = self.alongside(conform(delivery, "medical_claims"))
-        newest = first_per_key(versions, CLAIM_LINE, f"{_NEWEST_FIRST}, stored DESC")
-        self.merge(newest.where("NOT stored").drop("stored"))
+        self.upsert(conform(delivery, "medical_claims"), _NEWEST_FIRST)
 
     def backfill(self, medical_claims: DataFrame) -> None:
         """Apply a history of deliveries, one UTC year of loads at a time, so that a stop loses little."""

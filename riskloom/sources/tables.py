@@ -23,6 +23,9 @@ from riskloom.sources.scratch import Scratch
 # A batch with up to so many values in its first key column hands them to the Parquet reader as a filter.
 _PUSHED_VALUES = 200
 
+# Rows whose key the table never held bear this commit number, and lie in folders with this ending.
+_INSERTED, _INSERTS = -1, "-inserts"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -46,6 +49,10 @@ def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _key_hash(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)}) AS _hash"
+
+
 class Table:
     """A table that is replaced as a whole."""
 
@@ -131,7 +138,8 @@ class KeyedTable(Table):
 
     Rows are kept apart by the key columns `partition_by`, such as the feed, and sorted by key within each
     file. A merge writes only the changed rows, and readers lay the changes over a partition's last full
-    copy. A partition gets a new full copy after `max_changes` merges have touched it.
+    copy. The new keys of an `upsert` just extend that copy. A partition gets a new full copy after
+    `max_changes` merges have touched it.
     """
 
     def __init__(
@@ -146,7 +154,7 @@ class KeyedTable(Table):
         self.key = tuple(key)
         self._max_changes = max_changes
         self._scratch = Scratch(spark)
-        self._partition = f"hex(xxhash64({', '.join(['0', *partition_by])})) AS part"
+        self._partition = f"hex(xxhash64({', '.join(['0', *partition_by])}))"
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` may pick some by their keys, ahead of any shuffle."""
@@ -163,17 +171,9 @@ class KeyedTable(Table):
         on, commit = on or self.key, self.latest()
         if commit is None:
             return rows.selectExpr("*", "false AS stored")
-        rows, partitions = self._scratch.store(rows), self._partitions(commit)
-        touched = [f"part={part}" for (part,) in rows.selectExpr(self._partition).distinct().collect()]
-        stored = self._scan([piece for name in touched for piece in partitions.get(name, ())], commit.schema)
-        leading = [value for (value,) in rows.select(on[0]).distinct().take(_PUSHED_VALUES + 1)]
-        if len(leading) <= _PUSHED_VALUES and None not in leading:
-            stored = stored.where(F.col(on[0]).isin(leading))
-        key_hash = f"xxhash64({', '.join(on)}) AS _hash"
-        hashes = broadcast_if_small(self._scratch.store(rows.selectExpr(key_hash).distinct()))
-        versions = stored.selectExpr("*", key_hash).join(hashes, "_hash", "left_semi")
-        current = self._live(first_per_key(versions, self.key, "_commit DESC"))
-        return rows.selectExpr("*", "false AS stored").unionByName(current.selectExpr(*rows.columns, "true AS stored"))
+        rows = self._scratch.store(rows)
+        hashes = broadcast_if_small(self._scratch.store(rows.selectExpr(_key_hash(on)).distinct()))
+        return self._with_current(rows, self._candidates(commit, rows, on).join(hashes, "_hash", "left_semi"))
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         return self._live(super().replace(rows.selectExpr("*", "false AS _deleted", "0 AS _commit"), **notes))
@@ -185,41 +185,87 @@ class KeyedTable(Table):
         """
         previous = self.latest()
         number = previous.number + 1 if previous else 1
-        draft = self.draft(changes.selectExpr("*", f"{delete_where} AS _deleted", f"{number} AS _commit"))
-        self._record(previous, [*(previous.folders if previous else []), *self._pieces(draft.folder)], draft, notes)
-        self._scratch.clear()
-        self.compact(self._max_changes)
-        return self._live(draft.rows)
+        versions = changes.selectExpr("*", f"{delete_where} AS _deleted", f"{number} AS _commit")
+        return self._append(previous, versions, notes)
+
+    def upsert(self, rows: DataFrame, order: str) -> DataFrame:
+        """Keep each key's first row in a SQL `order`, among `rows` and the stored one. Returns those written.
+
+        The keys that are stored already are found by their hashes alone. Unless there are very many of them,
+        the other stored rows cross no shuffle, now or when the table is read, however large the batch is.
+        """
+        commit = self.latest()
+        if commit is None:
+            return self.merge(first_per_key(rows, self.key, order))
+        rows, key_hash = self._scratch.store(rows), _key_hash(self.key)
+        stored = self._candidates(commit, rows, self.key)
+        known = rows.selectExpr(key_hash).distinct().join(stored.select("_hash").hint("merge"), "_hash", "left_semi")
+        known = broadcast_if_small(self._scratch.store(known))
+        versions = self._with_current(rows, stored.join(known, "_hash", "left_semi"))
+        changes = (
+            first_per_key(versions, self.key, f"{order}, stored DESC")
+            .where("NOT stored")
+            .selectExpr("*", key_hash)
+            .join(known.selectExpr("_hash", f"{commit.number + 1} AS _commit"), "_hash", "left")
+            .selectExpr(*rows.columns, "false AS _deleted", f"coalesce(_commit, {_INSERTED}) AS _commit")
+        )
+        return self._append(commit, changes, {})
 
     def compact(self, least_changes: int = 1) -> None:
         """Fold the changes of each partition that has so many into one full copy. Other partitions stay as they are."""
         commit = self.current()
         partitions = self._partitions(commit)
-        if due := [name for name, pieces in partitions.items() if len(pieces) > least_changes]:
-            draft = self.draft(self._overlaid(commit, due, lambda rows: rows).where("NOT _deleted"))
+        writes = {name: {piece.partition("/")[0] for piece in pieces} for name, pieces in partitions.items()}
+        if due := [name for name in partitions if len(writes[name]) > least_changes]:
+            rows = self._overlaid(commit, due, lambda rows: rows).where("NOT _deleted")
+            draft = self.draft(rows.withColumn("_commit", F.lit(0)))
             others = [piece for name, pieces in partitions.items() if name not in due for piece in pieces]
             self._record(commit, [*others, *self._pieces(draft.folder)], draft, commit.notes)
 
+    def _candidates(self, commit: Commit, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored versions, deletions included, that may agree with some of `rows` in `on`, with its hash."""
+        partitions = self._partitions(commit)
+        touched = [f"part={part}" for (part,) in rows.selectExpr(self._partition).distinct().collect()]
+        stored = self._scan([piece for name in touched for piece in partitions.get(name, ())], commit.schema)
+        leading = [value for (value,) in rows.select(on[0]).distinct().take(_PUSHED_VALUES + 1)]
+        if len(leading) <= _PUSHED_VALUES and None not in leading:
+            stored = stored.where(F.col(on[0]).isin(leading))
+        return stored.selectExpr("*", _key_hash(on))
+
+    def _with_current(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        current = self._live(first_per_key(versions, self.key, "_commit DESC"))
+        return rows.selectExpr("*", "false AS stored").unionByName(current.selectExpr(*rows.columns, "true AS stored"))
+
+    def _append(self, previous: Commit | None, versions: DataFrame, notes: dict) -> DataFrame:
+        draft = self.draft(versions)
+        self._record(previous, [*(previous.folders if previous else []), *self._pieces(draft.folder)], draft, notes)
+        self._scratch.clear()
+        self.compact(self._max_changes)
+        return self._live(draft.rows)
+
     def _write(self, rows: DataFrame, location: str) -> None:
-        ordered = rows.selectExpr("*", self._partition).sortWithinPartitions("part", *self.key)
+        part = f"concat({self._partition}, if(_commit = {_INSERTED}, '{_INSERTS}', '')) AS part"
+        ordered = rows.selectExpr("*", part).sortWithinPartitions("part", *self.key)
         ordered.write.partitionBy("part").parquet(location)
 
     def _pieces(self, folder: str) -> list[str]:
         return [join_path(folder, name) for name in Folder(self.spark, self._data(folder)).names()]
 
     def _partitions(self, commit: Commit) -> dict[str, list[str]]:
-        """The folders of each partition: its full copy, then its changes."""
+        """The folders of each partition: its full copy, then its inserts and changes."""
         found: dict[str, list[str]] = {}
         for piece in commit.folders:
             if "/" not in piece:
                 raise ValueError(f"the table at {self.location} has no partitions; build it anew")
-            found.setdefault(piece.rpartition("/")[2], []).append(piece)
+            found.setdefault(piece.rpartition("/")[2].removesuffix(_INSERTS), []).append(piece)
         return found
 
     def _overlaid(self, commit: Commit, names: Sequence[str], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         partitions = self._partitions(commit)
-        rows = narrow(self._scan([partitions[name][0] for name in names], commit.schema))
-        if later := [piece for name in names for piece in partitions[name][1:]]:
+        added = [piece for name in names for piece in partitions[name][1:]]
+        inserts = [piece for piece in added if piece.endswith(_INSERTS)]
+        rows = narrow(self._scan([*(partitions[name][0] for name in names), *inserts], commit.schema))
+        if later := [piece for piece in added if not piece.endswith(_INSERTS)]:
             changes = narrow(self._scan(later, commit.schema))
             untouched = join_nulls_equal(rows, changes.selectExpr(*self.key), self.key, "left_anti")
             rows = untouched.unionByName(first_per_key(changes, self.key, "_commit DESC"))

@@ -5,10 +5,11 @@ from pyspark.errors import PySparkException
 
 from riskloom.operators.checks import WARN, accepted_values, count_rows_sharing_a_key, not_null
 from riskloom.operators.relational import constant_rows
+from riskloom.plans.claim_lines import ClaimLineTable
 from riskloom.plans.publishing import CheckFailed, publish
 from riskloom.sources.files import Folder
 from riskloom.sources.tables import KeyedTable, Table
-from tests.support import listed
+from tests.support import arrow_table, listed
 
 
 @pytest.fixture
@@ -54,6 +55,26 @@ def test_merges_insert_update_and_delete(spark, rows, tmp_path):
     assert listed(table.alongside(rows((None, 9), ("b", 9)))) == [(None, 2, True), (None, 9, False), ("b", 9, False)]
 
 
+def test_an_upsert_keeps_the_best_row_through_deletions_and_compaction(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(rows(("a", 1), ("a", 2), ("b", 5)), "value DESC")
+    table.upsert(rows(("a", 3), ("b", 4), ("c", 7), (None, 1)), "value DESC")
+    table.merge(rows(("c", None)), delete_where="true")
+    table.upsert(rows(("c", 1), (None, 2), ("d", 1)), "value DESC")
+    expected = [(None, 2), ("a", 3), ("b", 5), ("c", 1), ("d", 1)]
+    assert listed(table.read()) == expected
+    table.compact()
+    assert listed(table.read()) == expected and len(table.current().folders) == 1
+
+
+def test_deliveries_of_new_claim_lines_are_read_back_without_a_shuffle(spark, tmp_path):
+    lines = ClaimLineTable(spark, tmp_path)
+    for claim in ("first", "second"):
+        lines.apply(spark.createDataFrame(arrow_table("medical_claims", [{"claim_id": claim}])))
+    assert listed(lines.read(), "claim_id") == ["first", "second"]
+    assert "Exchange" not in lines.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_are_folded_into_a_full_copy_now_and_then(spark, rows, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], max_changes=2)
     for batch in range(4):
