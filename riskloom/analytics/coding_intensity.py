@@ -3,7 +3,8 @@
 The HCCs on a claim are modelled as the overall mean plus a member effect plus a provider effect,
 with a ridge penalty on all effects. Members and providers both grow with the data, so neither
 vector is ever collected: member effects are eliminated algebraically, and the remaining system is
-solved by conjugate gradients in which each step is a pair of joins.
+solved by conjugate gradients in which each step is a pair of joins. Those are marked to shuffle, since
+a broadcast would take a whole vector through the driver at every step.
 """
 
 from pyspark.sql import DataFrame
@@ -47,8 +48,8 @@ def provider_effects(examples: DataFrame, penalty: float = 5.0, tolerance: float
     of dominance bounds the error of every effect. The iteration stops on that bound.
     """
     with Scratch(examples.sparkSession) as scratch:
-        visits = scratch.store(examples.groupBy(*MEMBER, _PROVIDER).agg(*named(claims="count(*)", hccs="sum(hccs)")))
-        state = stored = _initial_state(visits, penalty, scratch)
+        visits, mean = _visits(examples, scratch)
+        state = stored = _initial_state(visits, mean, penalty, scratch)
         previous = None
         while not state.where(f"abs(residual) > {literal(tolerance)} * margin").isEmpty():
             outdated, stored = stored, _probed(state, visits, penalty, scratch)
@@ -57,25 +58,34 @@ def provider_effects(examples: DataFrame, penalty: float = 5.0, tolerance: float
         return checkpointed(state.selectExpr(_PROVIDER, "claims", "hccs / claims AS mean_hccs", "effect"))
 
 
+def _visits(examples: DataFrame, scratch: Scratch) -> tuple[DataFrame, float]:
+    """The stored totals per member and provider, and the overall mean. A `member` is a number, cheap to shuffle."""
+    pairs = scratch.store(examples.groupBy(*MEMBER, _PROVIDER).agg(*named(claims="count(*)", hccs="sum(hccs)")))
+    ((mean,),) = pairs.selectExpr("coalesce(sum(hccs) / sum(claims), 0D)").collect()
+    members = scratch.store(pairs.select(*MEMBER).distinct().selectExpr("*", "monotonically_increasing_id() AS member"))
+    visits = scratch.store(pairs.join(members.hint("merge"), list(MEMBER)).drop(*MEMBER))
+    scratch.release(pairs, members)
+    return visits, mean
+
+
 def _member_effects(valued_visits: DataFrame, penalty: float, scratch: Scratch, **totals: str) -> DataFrame:
     """Each member's shrunken mean of some totals. It is stored, so that a join with it can split a hot member."""
     shrunk = {name: f"sum({total}) / (sum(claims) + {literal(penalty)})" for name, total in totals.items()}
-    return scratch.store(valued_visits.groupBy(*MEMBER).agg(*named(**shrunk)))
+    return scratch.store(valued_visits.groupBy("member").agg(*named(**shrunk)))
 
 
 def _through_members(visits: DataFrame, member_effects: DataFrame) -> DataFrame:
     """Per provider, the part of each total that the effects of its members would absorb."""
-    absorbed = {name: f"sum(claims * {name})" for name in member_effects.columns if name not in MEMBER}
+    absorbed = {name: f"sum(claims * {name})" for name in member_effects.columns if name != "member"}
     return (
-        visits.join(member_effects, list(MEMBER))
+        visits.join(member_effects.hint("merge"), "member")
         .groupBy(_PROVIDER)
         .agg(*named(claims="sum(claims)", hccs="sum(hccs)", **absorbed))
     )
 
 
-def _initial_state(visits: DataFrame, penalty: float, scratch: Scratch) -> DataFrame:
-    mean = literal(visits.selectExpr("coalesce(sum(hccs) / sum(claims), 0D)").collect()[0][0])
-    excess = f"hccs - claims * {mean}"
+def _initial_state(visits: DataFrame, mean: float, penalty: float, scratch: Scratch) -> DataFrame:
+    excess = f"hccs - claims * {literal(mean)}"
     member_effects = _member_effects(visits, penalty, scratch, absorbed=excess, coupling="claims")
     state = _through_members(visits, member_effects).select(
         _PROVIDER,
@@ -98,11 +108,11 @@ def _initial_state(visits: DataFrame, penalty: float, scratch: Scratch) -> DataF
 def _probed(state: DataFrame, visits: DataFrame, penalty: float, scratch: Scratch) -> DataFrame:
     """The stored state with the preconditioned residual as `probe`, and what the system makes of it."""
     state = state.selectExpr("*", "residual / diagonal AS probe")
-    probed_visits = visits.join(state.select(_PROVIDER, "probe"), _PROVIDER)
+    probed_visits = visits.join(state.select(_PROVIDER, "probe").hint("shuffle_hash"), _PROVIDER)
     member_effects = _member_effects(probed_visits, penalty, scratch, absorbed="claims * probe")
     absorbed = _through_members(visits, member_effects).select(_PROVIDER, "absorbed")
     image = "residual - absorbed AS probe_image"
-    stored = scratch.store(state.join(absorbed, _PROVIDER).selectExpr(*state.columns, image))
+    stored = scratch.store(state.join(absorbed.hint("merge"), _PROVIDER).selectExpr(*state.columns, image))
     scratch.release(member_effects)
     return stored
 
