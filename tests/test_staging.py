@@ -6,7 +6,9 @@ import pytest
 from riskloom import Inputs
 from riskloom.operators import relational
 from riskloom.plans.staging import stage_core_tables
+from riskloom.queries.staging import staged_diagnoses, staged_lab_results
 from tests.support import listed, write_tables
+from tests.test_scalability import physical_plan
 
 
 @pytest.fixture
@@ -22,3 +24,11 @@ def test_a_large_table_is_staged_by_as_many_tasks_as_its_rows_need(spark, large_
     counts = stage_core_tables(Inputs(spark, large_tables), str(tmp_path / "staged"))
     assert listed(counts) == [("diagnoses", "feed", 2000, 1000, 1), ("lab_results", "feed", 2000, 1000, 1)]
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "staged/diagnoses").rglob("*.parquet")) <= 100
+
+
+@pytest.mark.parametrize("query", [staged_diagnoses, staged_lab_results])
+def test_the_tasks_that_read_a_large_table_hold_none_of_its_rows(spark, large_tables, query):
+    rows = query(spark, large_tables)
+    after_shuffle, before_shuffle = physical_plan(rows).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+    assert rows.count() == 1000
