@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import literal, named
-from riskloom.llm.corpus import broadcast_if_small, identified, sample_ids, texts_of, workspace
+from riskloom.llm.corpus import broadcast_if_small, identified, texts_of, workspace
 from riskloom.llm.kneser_ney import train_kneser_ney
 from riskloom.sources.scratch import checkpointed
 
@@ -17,15 +17,15 @@ def classify_by_perplexity(
     trusted: DataFrame,
     order: int = 3,
     quantile: float = 0.99,
-    max_training_docs: int = 5_000,
     seed: int = 0,
 ) -> DataFrame:
     """Per document: `lang`, `n_tokens`, Kneser-Ney `perplexity`, its language's `threshold`, and `kept`.
 
-    `trusted` lists the `doc_id`s of known good documents. The model is fitted on two thirds of them, but on
-    no more than `max_training_docs`. All the others set the thresholds: a language's is the `quantile` of
-    their perplexities in it, so that share of good documents passes however much junk the corpus holds. A
-    language with too few of them to resolve the quantile gets at least the quantile of all languages.
+    `trusted` lists the `doc_id`s of known good documents, and all of them are used, however many. The model
+    counts every n-gram of two thirds of them. The other third, which it must not have seen, sets the thresholds:
+    a language's is the `quantile` of their perplexities in it, so that share of good documents passes however
+    much junk the corpus holds. A language with too few of them to resolve the quantile gets at least the
+    quantile of all languages.
 
     A document at the threshold is kept. One without words, null text included, is rejected. A language without
     such trusted documents has a null threshold and rejects nothing else; the null language is one of its own.
@@ -36,14 +36,15 @@ def classify_by_perplexity(
     with workspace(docs.sparkSession) as scratch:
         docs = identified(docs, "lang")
         trusted = scratch.store(trusted.selectExpr("bigint(doc_id) AS doc_id").distinct())
-        training = sample_ids(trusted.where(f"pmod(xxhash64(doc_id, {seed}), 3) > 0"), max_training_docs, seed)
+        is_held_out = f"(pmod(xxhash64(doc_id, {seed}), 3) = 0)"
+        training = broadcast_if_small(trusted).where(f"NOT {is_held_out}")
         model = train_kneser_ney(texts_of(docs.join(training, "doc_id", "left_semi")), order, scratch)
         scores = scratch.store(
             model.log_probabilities(texts_of(docs))
             .join(docs.select("doc_id", "lang"), "doc_id")
             .selectExpr("*", f"ceil(-{_STEPS_PER_NAT} * log_probability / n_tokens) AS level")
         )
-        unseen = scores.where("n_tokens > 1").join(trusted, "doc_id", "left_semi").join(training, "doc_id", "left_anti")
+        unseen = scores.where(f"n_tokens > 1 AND {is_held_out}").join(trusted, "doc_id", "left_semi")
         cutoffs = broadcast_if_small(scratch.store(_cutoffs(unseen, quantile)))
         verdicts = named(
             perplexity="exp(-log_probability / n_tokens)",

@@ -77,6 +77,14 @@ def test_each_language_has_its_own_threshold(spark):
     assert 170 <= sum(found[number].kept for number in range(180)) < 180
 
 
+def test_every_trusted_document_is_learned_unless_it_is_held_out_for_the_thresholds(spark):
+    docs = corpus(spark, [f"own{number}" for number in range(9000)])
+    found = by_id(classify_by_perplexity(docs, docs.select("doc_id"), order=1))
+    unseen = max(row.perplexity for row in found.values())
+    held_out = by_id(docs.where("pmod(xxhash64(doc_id, 0), 3) = 0"))
+    assert {number for number, row in found.items() if row.perplexity == unseen} == set(held_out)
+
+
 def test_without_trusted_text_only_empty_documents_go(spark):
     nobody = table(spark, "doc_id long", [])
     found = by_id(classify_by_perplexity(corpus(spark, ["a b", None]), nobody, order=2))
