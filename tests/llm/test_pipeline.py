@@ -31,6 +31,16 @@ def test_every_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp
     assert all(before[row.doc_id].text.startswith(row.text) and row.n_chars == len(row.text) for row in mixed)
 
 
+def test_the_quality_stage_knows_the_phrases_of_any_number_of_trusted_documents(spark, tmp_path):
+    phrases = [f"a{number} b{number} " * 6 for number in range(9000)]
+    docs = corpus(spark, [phrase + "and so on" for phrase in phrases] + phrases)
+    trusted = spark.range(len(phrases)).selectExpr("id AS doc_id", "1 AS quality")
+    trusted.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = by_id(corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)))
+    learned = by_id(trusted.where("pmod(xxhash64(doc_id, 0), 3) > 0"))
+    assert {number - len(phrases) for number in kept if number >= len(phrases)} == set(learned)
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tiny_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, tiny_tables, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
