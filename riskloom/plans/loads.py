@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from riskloom.domain import PERSON
 from riskloom.functions.columns import literal, literals, named
 from riskloom.functions.dates import utc_date
+from riskloom.operators.encounters import SERVICE_DATE
 from riskloom.operators.relational import broadcast_if_small, stacked
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.scratch import Scratch
@@ -18,12 +19,18 @@ from riskloom.sources.scratch import Scratch
 FEEDS = ("medical_claims", "diagnoses")
 
 _LOAD = ["table_name", "data_source", "load_day"]
-_RECORD = {"row_count": "count(*)", "checksum": "sum(row_hash)", "last_loaded": "max(ingest_datetime)"}
+
+# The exact sum of 56-bit hashes. Their halves are added as whole numbers, which is cheaper than adding decimals.
+_CHECKSUM = "cast(sum(shiftright({0}, 28)) * 268435456BD + sum({0} & 268435455) AS decimal(28,0))"
+_RECORD = {"row_count": "count(*)", "checksum": _CHECKSUM.format("row_hash"), "last_loaded": "max(ingest_datetime)"}
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The `loads` that the feeds hold now, and the `persons` whose rows may have changed; None if nobody's have."""
+    """The `loads` that the feeds hold now, and the `persons` whose rows may have changed; None if nobody's have.
+
+    If rows were only added, a person is listed once for each `payment_year` that they bear on.
+    """
 
     loads: DataFrame
     persons: DataFrame | None
@@ -46,7 +53,7 @@ def find_arrivals(inputs: Inputs, recorded: DataFrame, scratch: Scratch) -> Arri
     rows = rows.selectExpr("*", "coalesce(ingest_datetime <= read_until, false) AS was_read")
     comparison = named(
         read_rows="nullif(count_if(was_read), 0)",
-        read_checksum="sum(if(was_read, row_hash, NULL))",
+        read_checksum=_CHECKSUM.format("if(was_read, row_hash, NULL)"),
         first_arrival="min(if(was_read, NULL, ingest_datetime))",
     )
     loads = scratch.store(rows.groupBy(*_LOAD).agg(*named(**_RECORD), *comparison))
@@ -62,19 +69,30 @@ def find_arrivals(inputs: Inputs, recorded: DataFrame, scratch: Scratch) -> Arri
         touched.append(rows.where(f"ingest_datetime >= timestamp_micros({since}) AND NOT was_read"))
     if altered_feeds:
         touched.append(inputs["patients"].where(f"data_source IN ({literals(altered_feeds)})"))
-    persons = scratch.store(stacked(found.select(*PERSON) for found in touched).distinct()) if touched else None
+        persons = scratch.store(stacked(found.select(*PERSON) for found in touched).distinct())
+    else:
+        persons = scratch.store(_person_years(stacked(touched), inputs["medical_claims"], scratch)) if touched else None
     return Arrivals(loads.select(*_LOAD, *_RECORD), persons)
 
 
+def _person_years(arrived: DataFrame, medical_claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """The payment years that new rows can change. A diagnosis counts in the years of its claim's lines."""
+    claim_hash = f"xxhash64({', '.join(PERSON)}, claim_id) AS _claim"
+    claims = broadcast_if_small(scratch.store(arrived.selectExpr(claim_hash).distinct()))
+    lines = medical_claims.selectExpr(*PERSON, f"year({SERVICE_DATE}) + 1 AS payment_year", claim_hash)
+    return lines.join(claims, "_claim", "left_semi").drop("_claim").distinct()
+
+
 def _feed_rows(inputs: Inputs) -> DataFrame:
     return stacked(
         inputs[name].select(
             *PERSON,
+            "claim_id",
             "ingest_datetime",
             *named(
                 table_name=literal(name),
                 load_day=utc_date("ingest_datetime"),
-                row_hash=f"cast(shiftright(xxhash64({', '.join(inputs[name].columns)}), 8) AS decimal(18,0))",
+                row_hash=f"shiftright(xxhash64({', '.join(inputs[name].columns)}), 8)",
             ),
         )
         for name in FEEDS

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.domain import MEMBER, PERSON
 from riskloom.functions.columns import literals, named
+from riskloom.operators.encounters import SERVICE_DATE
 from riskloom.operators.periods import Calendar
 from riskloom.operators.relational import broadcast_if_small, join_nulls_equal, stacked
 from riskloom.plans.loads import FEEDS, find_arrivals, record_loads
@@ -73,22 +74,36 @@ class MonthlyScores:
     def restatements(self, plan: RiskPlan, persons: DataFrame, before: Calendar) -> DataFrame:
         """The scores that `plan` changes for some stored `persons`, and for everyone in years with other months.
 
-        Every large table is cut down to these persons as it is read, ahead of any aggregation or join.
-        That join is on a hash of the person. If it has to shuffle, no later step then relies on its partitions,
-        so a person with very many claims can be split. A colliding hash only rescores one more person.
+        If `persons` has a `payment_year`, only those years of theirs are rescored. Every large table is cut down
+        as it is read, ahead of any aggregation or join. That join is on a hash of the person. If it has to
+        shuffle, no later step then relies on its partitions, so a person with very many claims can be split.
         """
+        years = {*before.payment_years, *plan.calendar.payment_years}
+        resized = sorted(year for year in years if before.months_of(year) != plan.calendar.months_of(year))
+        # Calendars differ only at their ends, so the other years form one run.
+        first, last = min(years.difference(resized), default=1), max(years.difference(resized), default=0)
+        is_settled, by_year = f"payment_year BETWEEN {first} AND {last}", "payment_year" in persons.columns
+        touched = broadcast_if_small(persons).where(is_settled if by_year else "true")
         person_hash = f"xxhash64({', '.join(PERSON)}) AS _person"
-        touched = broadcast_if_small(persons).selectExpr(person_hash)
-
-        def theirs(rows: DataFrame) -> DataFrame:
-            return rows.selectExpr("*", person_hash).join(touched, "_person", "left_semi").drop("_person")
 
-        narrowed = plan.inputs.replacing(**{name: theirs(plan.inputs[name]) for name in _PERSONAL_INPUTS})
-        personal = RiskPlan(narrowed, values=plan.values)
-        personal.calendar = plan.calendar
-        changes = _differences(self.scores.read(theirs), personal.risk_scores_monthly)
-        years = {*before.payment_years, *plan.calendar.payment_years}
-        if not (resized := sorted(year for year in years if before.months_of(year) != plan.calendar.months_of(year))):
+        def theirs(rows: DataFrame, year: str | None = None) -> DataFrame:
+            if not (by_year and year):
+                wanted, keyed = touched.selectExpr(person_hash), rows.selectExpr("*", person_hash)
+            else:
+                wanted = touched.selectExpr(person_hash, "payment_year AS _year")
+                keyed = rows.selectExpr("*", person_hash, f"{year} AS _year")
+            # A colliding hash only rescores one more person.
+            return keyed.join(wanted, wanted.columns, "left_semi").drop(*wanted.columns)
+
+        year_of = {"medical_claims": f"year({SERVICE_DATE}) + 1"}
+        narrowed = {name: theirs(plan.inputs[name], year_of.get(name)) for name in _PERSONAL_INPUTS}
+        personal = RiskPlan(plan.inputs.replacing(**narrowed), values=plan.values)
+        personal.calendar = plan.calendar.narrowed(first, last)
+        if by_year:
+            personal.demographics = theirs(personal.demographics, "payment_year")
+        published = self.scores.read(lambda rows: theirs(rows.where(is_settled), "payment_year"))
+        changes = _differences(published, personal.risk_scores_monthly)
+        if not resized:
             return changes
         is_resized = f"payment_year IN ({literals(resized)})"
         everyone = _differences(

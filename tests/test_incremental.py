@@ -5,6 +5,8 @@ from datetime import datetime
 import pytest
 
 from riskloom import Inputs, RiskPlan
+from riskloom.functions.columns import assigned
+from riskloom.plans import refresh
 from riskloom.plans.claim_lines import ClaimLineTable
 from riskloom.plans.refresh import MonthlyScores
 from riskloom.sources.tables import KeyedTable
@@ -63,6 +65,24 @@ def test_refreshes_end_equal_to_a_full_run_despite_stops_and_repeats(
     assert published.scores.current() == state
 
 
+def test_late_diagnoses_rescore_only_the_years_of_their_claims(spark, sql_engine, tiny_tables, tmp_path, monkeypatch):
+    inputs, published = Inputs(spark, tiny_tables), MonthlyScores(spark, tmp_path)
+    years = inputs["medical_claims"].selectExpr("claim_id", "year(coalesce(claim_end_date, claim_start_date)) AS year")
+    of_2024 = years.where("year = 2024").join(years.where("year != 2024"), "claim_id", "left_anti").distinct()
+    loaded = assigned(ingest_datetime="if(year = 2024, TIMESTAMP'2041-01-01', ingest_datetime)")
+    inputs = inputs.replacing(diagnoses=inputs["diagnoses"].join(of_2024, "claim_id", "left").withColumns(loaded))
+    published.publish(inputs, datetime(2040, 1, 1))
+    differences, compared = refresh._differences, []
+
+    def watched(old, new):
+        compared.extend(listed(old.unionByName(new), "payment_year"))
+        return differences(old, new)
+
+    monkeypatch.setattr(refresh, "_differences", watched)
+    assert set(listed(published.refresh(inputs), "payment_year")) == set(compared) == {2025}
+    assert_same_rows(published.scores.read(), sql_engine(tiny_tables).result("risk_scores_monthly"))
+
+
 def test_a_change_in_enrollment_is_picked_up_and_can_delete_scores(spark, tiny_tables, tmp_path):
     inputs = Inputs(spark, tiny_tables)
     published = MonthlyScores(spark, tmp_path)
