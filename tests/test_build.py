@@ -10,6 +10,7 @@ from riskloom.plans.build import RUN_STAMP
 from riskloom.plans.marts import RECAPTURE, TABLES, select_tables
 from riskloom.plans.publishing import CheckFailed
 from riskloom.quality.audit import AuditFailed
+from riskloom.queries.jobs import build_resume_after_stop
 from riskloom.queries.presets import OPTIONS
 from riskloom.sources.files import Folder
 from riskloom.sources.schemas import SchemaError
@@ -116,6 +117,18 @@ def test_a_build_that_dies_is_resumed_and_keeps_finished_tables(spark, build, ti
         assert_same_rows(warehouse.read(name).drop(RUN_STAMP), build.warehouse.read(name).drop(RUN_STAMP))
 
 
+def test_a_stop_between_marts_costs_only_the_table_that_was_being_written(spark, tiny_tables, monkeypatch):
+    draft, written = Table.draft, []
+
+    def watched(table: Table, rows):
+        written.append(Path(table.location).name)
+        return draft(table, rows)
+
+    monkeypatch.setattr(Table, "draft", watched)
+    assert listed(build_resume_after_stop(spark, tiny_tables), "built_in_run") == [1] * 5 + [2] * 9
+    assert sorted(written) == sorted([*TABLES, "suspect_list_all", "test_report"])
+
+
 def test_resuming_rebuilds_a_table_whose_options_or_inputs_changed(spark, tiny_tables, small_tables, tmp_path):
     folder = copy_of(tiny_tables, tmp_path / "input", "diagnoses", "pharmacy_claims", "code_sets")
 
