@@ -54,6 +54,12 @@ def test_scores_and_gaps_of_one_build_derive_claims_and_enrollment_once(large, t
         assert not re.search("/(medical_claims|eligibility|patients).parquet", physical_plan(rows))
 
 
+def test_the_ledger_is_not_shuffled_again_after_it_has_met_its_gaps(large, tiny_tables):
+    status = RecapturePlan(Inputs(large, tiny_tables), OPTIONS).ledger_status
+    per_year = status.groupBy("person_id", "payer", "data_source", "payment_year", "model_version").count()
+    assert physical_plan(per_year).count("Exchange") == physical_plan(status).count("Exchange")
+
+
 def test_nothing_is_broadcast_beyond_the_size_limit(large, tiny_tables):
     inputs = Inputs(large, tiny_tables)
     assert "Broadcast" in physical_plan(RiskPlan(inputs).risk_scores_monthly)
