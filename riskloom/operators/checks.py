@@ -70,11 +70,15 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def count_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[int, int]:
     """How many keys occur more than once, nulls equal, and how many rows have such a key. Runs the counts.
 
-    A sound table is cleared by shuffling eight bytes per row. The keys themselves are compared only
-    for rows whose hash repeats, so the answer is exact either way.
+    A sound table is cleared by shuffling hashes. If the key has a date, its month is kept as one bit beside
+    the hash, so a year of month-end rows travels as one. The keys themselves are compared only where a hash
+    has more rows than months, so the answer is exact either way.
     """
-    hashed = rows.selectExpr(*key, f"xxhash64({', '.join(key)}) AS _hash")
-    repeated_hashes = hashed.groupBy("_hash").count().where("count > 1")
+    day = next((name for name, kind in rows.dtypes if name in key and kind == "date"), None)
+    parts = (f"year({day}), datediff(last_day({day}), {day})" if name == day else name for name in key)
+    months = f"bit_count(bit_or(shiftleft(1, coalesce(month({day}), 0))))" if day else "1"
+    hashed = rows.selectExpr(*key, f"xxhash64({', '.join(parts)}) AS _hash")
+    repeated_hashes = hashed.groupBy("_hash").agg(*named(_repeats=f"count(*) > {months}")).where("_repeats")
     if not repeated_hashes.count():
         return 0, 0
     repeated = repeated_keys(hashed.join(repeated_hashes, "_hash", "left_semi"), key)
