@@ -32,3 +32,13 @@ def test_the_tasks_that_read_a_large_table_hold_none_of_its_rows(spark, large_ta
     after_shuffle, before_shuffle = physical_plan(rows).split("Exchange")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
     assert rows.count() == 1000
+
+
+@pytest.mark.parametrize("rows_per_task, tasks", [(5, 200), (1, 250)])
+def test_tasks_grow_up_to_eightfold_so_that_readers_need_not_sort_their_rows(
+    spark, large_tables, monkeypatch, rows_per_task, tasks
+):
+    monkeypatch.setattr(relational, "_DISTINCT_ROWS_PER_TASK", rows_per_task)
+    rows = staged_diagnoses(spark, large_tables)
+    assert rows.rdd.getNumPartitions() == tasks
+    assert listed(rows, "claim_id") == sorted(map(str, range(1000)))
