@@ -1,42 +1,59 @@
-"""An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), kept as a sharded table."""
+"""An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), kept as sharded tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.columns import literal, literals, named
-from riskloom.llm.lookup import summed_weights
-from riskloom.llm.words import BEGIN_MARK, END_MARK, Words, blocks, bounds_of, chained, encoded, ranges
-from riskloom.operators.relational import stacked
+from riskloom.llm.lookup import WEIGHT_SCALE, KeyIndex, summed_weights
+from riskloom.llm.ngram_counts import NgramCounts, count_ngrams, distinct, ngrams_of
+from riskloom.llm.ngram_layout import NgramLayout
+from riskloom.llm.words import BEGIN_MARK, END_MARK, chained
 from riskloom.sources.scratch import Scratch
 
 # The discounts for counts of 1, 2 and more where the text is too small or odd to estimate them.
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# The discounts of each n-gram length from 2 up to the model's order.
+Discounts = Mapping[int, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """The model in additive form.
 
-    An n-gram's `weight` is the log probability that it gains over backing off to the next shorter n-gram,
-    plus the log weight of backing off from it for the following word. A text's log probability is then the
-    sum of the weights of all its known n-grams, plus `unknown_log_probability` for each token.
+    An n-gram's weight is the log probability that it gains over backing off to the next shorter n-gram, and a
+    context's is the log weight of backing off from it. A text's log probability is then the sum of the weights
+    of all its known n-grams and contexts, plus `unknown_log_probability` for each token.
+
+    Most weights follow from the `counts` of one shard, and are worked out there when needed. The table `shared`
+    has those that depend on several shards: of single words, and of contexts that end in a very common word.
+    These too are added in a shard, their `home`, unless the n-grams that need them go to more than one.
     """
 
     order: int
-    ngrams: DataFrame
+    counts: NgramCounts
+    shared: DataFrame
+    discounts: Discounts
     unknown_log_probability: float
 
     def log_probabilities(self, texts: DataFrame) -> DataFrame:
         """Per text: `n_tokens`, its words and one end, and their natural `log_probability`."""
-        order = self.order
-        sums = summed_weights(texts, self.ngrams, lambda block: [(k, b) for k, _, _, b in _ngrams(block, order)])
-        total = f"weight + n_tokens * {literal(self.unknown_log_probability)}"
+        layout, unknown = self.counts.layout, self.unknown_log_probability
+        sums = summed_weights(texts, self.shared.where("home IS NULL"), lambda block: _word_keys(block, layout.value))
+        total = f"weight + n_tokens * {literal(unknown)}"
+        if self.order > 1:
+            shards = "if(home IS NULL OR array_contains(shards, home), shards, concat(shards, array(home)))"
+            needed = self.shared.selectExpr(f"explode({shards}) AS shard", "key", "total", "weight")
+            weigher = partial(_weigher, discounts=self.discounts, unknown=math.exp(unknown))
+            sums = sums.join(self.counts.summed_by_text(texts, needed, weigher), "doc_id", "left")
+            total += f" + coalesce(subtotal, 0) / {WEIGHT_SCALE}"
         return sums.selectExpr("doc_id", "n_tokens", f"{total} AS log_probability")
 
 
@@ -47,58 +64,27 @@ def train_kneser_ney(texts: DataFrame, order: int, scratch: Scratch) -> KneserNe
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    counts = _adjusted_counts(scratch.store(texts), order, scratch)
-    spectrum = f"array({', '.join(f'count_if(adjusted = {count})' for count in range(1, 5))}) AS spectrum"
-    totals = spectrum, "count(*) AS types", "sum(adjusted) AS total"
-    weights, steps, unknown, shorter = [], [], 1.0, None
-    for n in range(1, order + 1):
-        summary = counts[n].selectExpr(*totals).first()
-        discounts = estimate_discounts(summary.spectrum)
-        discount = f"array({literals(discounts)})[int(least(adjusted, 3)) - 1]"
-        if n == 1:
-            unknown = _unknown_probability(summary, discounts)
-            own = f"(adjusted - {discount}) / {literal(summary.total)} AS own"
-            level = counts[n].selectExpr("key", "frequency", own, f"{literal(unknown)} AS backed_off")
-        else:
-            masses = named(total="sum(adjusted)", backoff=f"sum({discount}) / sum(adjusted)", uses="sum(frequency)")
-            contexts = scratch.store(counts[n].groupBy("context").agg(*masses))
-            own = f"(adjusted - {discount}) / total AS own"
-            in_context = counts[n].join(contexts, "context")
-            shares = scratch.store(in_context.selectExpr("key", "suffix", "frequency", own, "backoff"))
-            scratch.release(counts[n])
-            interpolated = shares.join(shorter, "suffix")
-            level = scratch.store(interpolated.selectExpr("key", "frequency", "own", "backoff * shorter AS backed_off"))
-            scratch.release(shares)
-            steps += [contexts, level]
-            weights.append(contexts.selectExpr("context AS key", "uses AS frequency", "ln(backoff) AS weight"))
-        weights.append(level.selectExpr("key", "frequency", "log1p(own / backed_off) AS weight"))
-        shorter = level.selectExpr("key AS suffix", "own + backed_off AS shorter")
-    summed = stacked(weights).groupBy("key").agg(*named(frequency="max(frequency)", weight="sum(weight)"))
-    model = KneserNeyModel(order, scratch.store(summed), math.log(unknown))
-    scratch.release(counts[1], *steps)
-    return model
-
-
-def _adjusted_counts(texts: DataFrame, order: int, scratch: Scratch) -> dict[int, DataFrame]:
-    """The n-grams of each length with their `frequency` and their `adjusted` count.
-
-    That is the number of different words seen before them, or the frequency of those that have none:
-    the longest n-grams, and those that begin a text.
-    """
-    counts: dict[int, DataFrame] = {}
-    for n in range(order, 0, -1):
-        seen = texts.mapInArrow(partial(_count, n=n), "key long, context long, suffix long, frequency long")
-        rows = [seen.selectExpr("*", "bigint(NULL) AS extensions")]
-        if n < order:
-            rows.append(counts[n + 1].selectExpr("suffix AS key", "1L AS extensions"))
-        totals = named(
-            context="max(context)",
-            suffix="max(suffix)",
-            frequency="sum(frequency)",
-            adjusted="coalesce(sum(extensions), sum(frequency))",
-        )
-        counts[n] = scratch.store(stacked(rows).groupBy("key").agg(*totals))
-    return counts
+    counts = count_ngrams(texts, max(order, 2), scratch)
+    discounts = _discounts(counts, order)
+    shares = counts.map_shards(
+        partial(_shares, discounts=discounts), "key long, frequency long, total long, withheld double, home long"
+    )
+    sums = named(frequency="sum(frequency)", total="sum(total)", withheld="sum(withheld)")
+    totals = scratch.store(shares.groupBy("key").agg(*sums, *named(home="max(home)", shards="collect_list(shard)")))
+    is_word = "withheld IS NULL"
+    spectrum = f"array({', '.join(f'count_if(total = {count})' for count in range(1, 5))}) AS spectrum"
+    words = totals.where(is_word).selectExpr(spectrum, "count(*) AS types", "sum(total) AS total").first()
+    word_discounts = estimate_discounts(words.spectrum)
+    unknown = _unknown_probability(words, word_discounts)
+    own = f"(total - array({literals(word_discounts)})[int(least(total, 3)) - 1]) / {literal(words.total)}"
+    weight = f"if({is_word}, log1p({own} / {literal(unknown)}), ln(withheld / total)) AS weight"
+    return KneserNeyModel(order, counts, totals.selectExpr("*", weight), discounts, math.log(unknown))
+
+
+def _discounts(counts: NgramCounts, order: int) -> Discounts:
+    spectra = counts.map_shards(_spectra, "n long, adjusted long, types long").groupBy("n", "adjusted").sum("types")
+    types = {(n, adjusted): number for n, adjusted, number in spectra.collect()}
+    return {n: estimate_discounts([types.get((n, count), 0) for count in range(1, 5)]) for n in range(2, order + 1)}
 
 
 def _unknown_probability(words: Row, discounts: Sequence[float]) -> float:
@@ -117,31 +103,104 @@ def estimate_discounts(spectrum: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _USUAL_DISCOUNTS
 
 
-def _ngrams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per length from 1 up: the keys of all n-grams, of their contexts and of their suffixes, and the texts' bounds.
+class _Level(NamedTuple):
+    """A shard's n-grams of one length, each with the position of its `suffix` among the next shorter ones.
 
-    Last come the begin marks, which are never predicted but are the context of each first word.
+    The `adjusted` count is the number of different words seen before an n-gram, or the frequency of those that
+    have none: the longest n-grams, and those that begin a text.
     """
-    words = Words(encoded(texts))
-    bounds = bounds_of(words.counts + 2)
-    tokens = np.full(bounds[-1], END_MARK)
-    tokens[bounds[:-1]] = BEGIN_MARK
-    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-    ending_here, shorter = tokens, np.zeros_like(tokens)
-    for n in range(1, order + 1):
-        if n > 1:
-            ending_here, shorter = chained(np.roll(ending_here, 1), tokens), ending_here
-        skipped = max(n - 1, 1)
-        counts = np.maximum(words.counts + 2 - skipped, 0)
-        lasts = ranges(bounds[:-1] + skipped, counts)
-        yield ending_here[lasts], shorter[lasts - 1], shorter[lasts], bounds_of(counts)
-    begins = tokens[bounds[:-1]]
-    yield begins, begins, begins, np.arange(len(begins) + 1)
-
-
-def _count(batches: Iterable[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        keys, contexts, suffixes, _ = list(_ngrams(block["text"], n))[n - 1]
-        _, first, frequency = np.unique(keys, return_index=True, return_counts=True)
-        key, context, suffix = (part[first].view(np.int64) for part in (keys, contexts, suffixes))
-        yield pa.record_batch({"key": key, "context": context, "suffix": suffix, "frequency": frequency})
+
+    ngrams: np.ndarray
+    frequency: np.ndarray
+    adjusted: np.ndarray
+    suffix: np.ndarray | None = None
+
+    def withheld(self, discounts: Sequence[float]) -> np.ndarray:
+        return np.take(discounts, np.minimum(self.adjusted, 3).astype(np.int64) - 1)
+
+
+def _levels(counts: np.ndarray) -> dict[int, _Level]:
+    """A shard's n-grams by length. The counts of single words are only its share; all others are complete."""
+    ngrams, levels = counts[1:], {}
+    frequency = adjusted = counts[0].astype(np.float64)
+    for n in range(len(ngrams), 1, -1):
+        shorter, suffix = distinct(ngrams[1:])
+        whole, positions = _is_whole(ngrams), np.cumsum(_is_whole(shorter)) - 1
+        levels[n] = _Level(ngrams.compress(whole, axis=1), frequency[whole], adjusted[whole], positions[suffix[whole]])
+        frequency, adjusted = np.bincount(suffix, frequency), np.bincount(suffix, np.where(whole, 1, adjusted))
+        ngrams = shorter
+    return levels | {1: _Level(ngrams, frequency, adjusted)}
+
+
+def _is_whole(ngrams: np.ndarray) -> np.ndarray:
+    """False where further begin marks only pad a shorter n-gram."""
+    return (ngrams[1:2] != BEGIN_MARK).all(axis=0)
+
+
+def _spectra(counts: np.ndarray, layout: NgramLayout) -> Iterator[pa.RecordBatch]:
+    """How many of a shard's n-grams of each length have the adjusted counts 1 to 4."""
+    levels = _levels(counts)
+    for n in range(2, layout.order + 1):
+        types = [np.count_nonzero(levels[n].adjusted == count) for count in range(1, 5)]
+        yield pa.record_batch({"n": [n] * 4, "adjusted": range(1, 5), "types": types})
+
+
+def _shares(counts: np.ndarray, layout: NgramLayout, discounts: Discounts) -> Iterator[pa.RecordBatch]:
+    """What a shard adds to the counts of single words, and to the totals of the contexts that it shares."""
+
+    def rows(
+        keys: np.ndarray, frequency: np.ndarray, total: np.ndarray, withheld: pa.Array, home: pa.Array
+    ) -> pa.RecordBatch:
+        columns = [keys.view(np.int64), frequency.astype(np.int64), total.astype(np.int64), withheld, home]
+        return pa.record_batch(columns, ["key", "frequency", "total", "withheld", "home"])
+
+    levels = _levels(counts)
+    (words,), frequency, adjusted, _ = levels[1]
+    has_home = ~layout.is_split(words) & (words != END_MARK) & bool(discounts)
+    home = pa.array(layout.shard_of(np.stack([words, words])), mask=~has_home)
+    yield rows(words, frequency, adjusted if discounts else frequency, pa.nulls(len(words), pa.float64()), home)
+    for n in discounts:
+        level = levels[n]
+        split = np.flatnonzero(layout.is_split(level.ngrams[-2]))
+        contexts, context = distinct(level.ngrams[:-1, split])
+        terms = level.frequency, level.adjusted, level.withheld(discounts[n])
+        uses, total, withheld = (np.bincount(context, term[split]) for term in terms)
+        home = pa.array(layout.shard_of(contexts)) if n > 2 else pa.nulls(len(total), pa.int64())
+        yield rows(chained(*contexts), uses, total, pa.array(withheld, pa.float64()), home)
+
+
+def _word_keys(texts: pa.Array, layout: NgramLayout) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of all tokens, then those of the very common words as contexts, each with the texts' bounds."""
+    (previous, tokens), bounds = ngrams_of(texts, 2)
+    yield tokens, bounds
+    split = np.flatnonzero(layout.is_split(previous))
+    yield chained(previous[split]), np.searchsorted(split, bounds)
+
+
+def _weigher(
+    counts: np.ndarray, shared: pa.Table, layout: NgramLayout, discounts: Discounts, unknown: float
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that adds up, for each longest n-gram, the weights in it that belong to this shard."""
+    levels, shared_keys = _levels(counts), KeyIndex(shared["key"].to_numpy().view(np.uint64))
+    totals, shared_weights = shared["total"].to_numpy(), np.append(shared["weight"].to_numpy(), 0)
+    probability, tables = unknown * np.exp(shared_weights[shared_keys.find(levels[1].ngrams[0])]), []
+
+    def add(span: slice, keys: np.ndarray, weights: np.ndarray) -> None:
+        tables.append((span, KeyIndex(keys), np.append(np.rint(weights * WEIGHT_SCALE).astype(np.int64), 0)))
+
+    for n in discounts:
+        level = levels[n]
+        contexts, context = distinct(level.ngrams[:-1])
+        withheld, total = level.withheld(discounts[n]), np.bincount(context, level.adjusted)
+        backoff = np.bincount(context, withheld) / total
+        keys, split = chained(*contexts), layout.is_split(contexts[-1])
+        found = shared_keys.find(keys[split])
+        total[split], backoff[split] = totals[found], np.exp(shared_weights[found])
+        own, backed_off = (level.adjusted - withheld) / total[context], backoff[context] * probability[level.suffix]
+        probability = own + backed_off
+        as_word = shared_weights[shared_keys.find(contexts[0][~split])] if n == 2 else 0
+        add(slice(-n, -1), keys[~split], np.log(backoff[~split]) + as_word)
+        ngram_keys = chained(*level.ngrams)
+        as_context = shared_weights[shared_keys.find(ngram_keys)] if n < layout.order else 0
+        add(slice(-n, None), ngram_keys, np.log1p(own / backed_off) + as_context)
+    return lambda ngrams: sum(weights[index.find(chained(*ngrams[span]))] for span, index, weights in tables)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from riskloom.llm import ngram_counts
 from riskloom.llm.corpus import texts_of
 from riskloom.llm.kneser_ney import estimate_discounts, train_kneser_ney
 from riskloom.llm.perplexity_filter import classify_by_perplexity
@@ -66,6 +67,21 @@ def test_the_joins_give_the_probabilities_of_the_recursive_definition(spark, ord
         assert found[number].log_probability == pytest.approx(textbook.log_probability(text), abs=1e-6)
 
 
+def test_split_words_copied_shards_and_several_passes_change_no_probability(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_TOKENS_PER_PART", 40)
+    monkeypatch.setattr(ngram_counts, "_TOKENS_PER_LANE", 300)
+    monkeypatch.setattr(ngram_counts, "_FEWEST_TOKENS_PER_PASS", 100)
+    training = [zipf_text(seed) for seed in range(60)] + ["", "one"]
+    texts = training[:5] + [zipf_text(seed) for seed in range(60, 75)] + ["w1 w1 " * 40] * 12 + ["", "one", "new"]
+    textbook = TextbookModel(training, 4)
+    with Scratch(spark) as scratch:
+        model = train_kneser_ney(texts_of(corpus(spark, training)), 4, scratch)
+        assert len(model.counts.layout.value.parts) > 3
+        found = by_id(model.log_probabilities(texts_of(corpus(spark, texts))))
+    expected = {number: textbook.log_probability(text) for number, text in enumerate(texts)}
+    assert {number: row.log_probability for number, row in found.items()} == pytest.approx(expected, abs=1e-6)
+
+
 def test_each_language_has_its_own_threshold(spark):
     plain, rich = [prose(seed, 60, 5) for seed in range(90)], [prose(seed, 60, 400) for seed in range(90, 180)]
     texts = plain + rich + [prose(200, 60, 100)] * 3 + [prose(201, 30_000), None, ""]

@@ -1,6 +1,7 @@
 import corpus_pipeline
 from riskloom.llm.queries import read_table
-from riskloom.sources.scratch import checkpointed
+from riskloom.sources import scratch
+from riskloom.sources.scratch import Scratch, checkpointed
 from tests.llm.made_up import by_id, corpus, prose, roughened, table
 
 
@@ -41,6 +42,22 @@ def test_the_quality_stage_knows_the_phrases_of_any_number_of_trusted_documents(
     assert {number - len(phrases) for number in kept if number >= len(phrases)} == set(learned)
 
 
+def test_the_quality_stage_stores_only_a_few_bytes_per_trusted_word(spark, tmp_path, monkeypatch):
+    docs = corpus(spark, [prose(seed, 1000, 5000) for seed in range(300)])
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    folder, store, sizes = tmp_path / "shared", Scratch.store, []
+
+    def measured(*arguments):
+        stored = store(*arguments)
+        sizes.append(sum(file.stat().st_size for file in folder.rglob("*.parquet")))
+        return stored
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(folder))
+    monkeypatch.setattr(Scratch, "store", measured)
+    assert corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path)).count() >= 298
+    assert max(sizes) / (300 * 1000) < 15
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tiny_tables, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, tiny_tables, name).where("false").write.parquet(f"{tmp_path}/{name}.parquet")
