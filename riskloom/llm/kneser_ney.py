@@ -1,6 +1,7 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), kept as sharded tables."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 from riskloom.functions.columns import literal, literals, named
 from riskloom.llm.lookup import WEIGHT_SCALE, KeyIndex, summed_weights
-from riskloom.llm.ngram_counts import NgramCounts, count_ngrams, distinct, ngrams_of
+from riskloom.llm.ngram_counts import NgramCounts, count_ngrams, distinct, ngrams_of, sections
 from riskloom.llm.ngram_layout import NgramLayout
 from riskloom.llm.words import BEGIN_MARK, END_MARK, chained
 from riskloom.sources.scratch import Scratch
@@ -139,10 +140,10 @@ def _is_whole(ngrams: np.ndarray) -> np.ndarray:
 
 def _spectra(counts: np.ndarray, layout: NgramLayout) -> Iterator[pa.RecordBatch]:
     """How many of a shard's n-grams of each length have the adjusted counts 1 to 4."""
-    levels = _levels(counts)
-    for n in range(2, layout.order + 1):
-        types = [np.count_nonzero(levels[n].adjusted == count) for count in range(1, 5)]
-        yield pa.record_batch({"n": [n] * 4, "adjusted": range(1, 5), "types": types})
+    for levels in map(_levels, sections(counts)):
+        for n in range(2, layout.order + 1):
+            types = [np.count_nonzero(levels[n].adjusted == count) for count in range(1, 5)]
+            yield pa.record_batch({"n": [n] * 4, "adjusted": range(1, 5), "types": types})
 
 
 def _shares(counts: np.ndarray, layout: NgramLayout, discounts: Discounts) -> Iterator[pa.RecordBatch]:
@@ -154,19 +155,23 @@ def _shares(counts: np.ndarray, layout: NgramLayout, discounts: Discounts) -> It
         columns = [keys.view(np.int64), frequency.astype(np.int64), total.astype(np.int64), withheld, home]
         return pa.record_batch(columns, ["key", "frequency", "total", "withheld", "home"])
 
-    levels = _levels(counts)
-    (words,), frequency, adjusted, _ = levels[1]
+    singles = []
+    for levels in map(_levels, sections(counts)):
+        singles.append(levels[1][:3])
+        for n in discounts:
+            level = levels[n]
+            split = np.flatnonzero(layout.is_split(level.ngrams[-2]))
+            contexts, context = distinct(level.ngrams[:-1, split])
+            terms = level.frequency, level.adjusted, level.withheld(discounts[n])
+            uses, total, withheld = (np.bincount(context, term[split]) for term in terms)
+            home = pa.array(layout.shard_of(contexts)) if n > 2 else pa.nulls(len(total), pa.int64())
+            yield rows(chained(*contexts), uses, total, pa.array(withheld, pa.float64()), home)
+    words, *terms = map(np.hstack, zip(*singles))
+    (words,), word = distinct(words)
+    frequency, adjusted = (np.bincount(word, term) for term in terms)
     has_home = ~layout.is_split(words) & (words != END_MARK) & bool(discounts)
     home = pa.array(layout.shard_of(np.stack([words, words])), mask=~has_home)
     yield rows(words, frequency, adjusted if discounts else frequency, pa.nulls(len(words), pa.float64()), home)
-    for n in discounts:
-        level = levels[n]
-        split = np.flatnonzero(layout.is_split(level.ngrams[-2]))
-        contexts, context = distinct(level.ngrams[:-1, split])
-        terms = level.frequency, level.adjusted, level.withheld(discounts[n])
-        uses, total, withheld = (np.bincount(context, term[split]) for term in terms)
-        home = pa.array(layout.shard_of(contexts)) if n > 2 else pa.nulls(len(total), pa.int64())
-        yield rows(chained(*contexts), uses, total, pa.array(withheld, pa.float64()), home)
 
 
 def _word_keys(texts: pa.Array, layout: NgramLayout) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -181,26 +186,37 @@ def _weigher(
     counts: np.ndarray, shared: pa.Table, layout: NgramLayout, discounts: Discounts, unknown: float
 ) -> Callable[[np.ndarray], np.ndarray]:
     """The function that adds up, for each longest n-gram, the weights in it that belong to this shard."""
-    levels, shared_keys = _levels(counts), KeyIndex(shared["key"].to_numpy().view(np.uint64))
+    shared_keys = KeyIndex(shared["key"].to_numpy().view(np.uint64))
     totals, shared_weights = shared["total"].to_numpy(), np.append(shared["weight"].to_numpy(), 0)
-    probability, tables = unknown * np.exp(shared_weights[shared_keys.find(levels[1].ngrams[0])]), []
+    pending = defaultdict(list)
 
     def add(span: slice, keys: np.ndarray, weights: np.ndarray) -> None:
-        tables.append((span, KeyIndex(keys), np.append(np.rint(weights * WEIGHT_SCALE).astype(np.int64), 0)))
-
-    for n in discounts:
-        level = levels[n]
-        contexts, context = distinct(level.ngrams[:-1])
-        withheld, total = level.withheld(discounts[n]), np.bincount(context, level.adjusted)
-        backoff = np.bincount(context, withheld) / total
-        keys, split = chained(*contexts), layout.is_split(contexts[-1])
-        found = shared_keys.find(keys[split])
-        total[split], backoff[split] = totals[found], np.exp(shared_weights[found])
-        own, backed_off = (level.adjusted - withheld) / total[context], backoff[context] * probability[level.suffix]
-        probability = own + backed_off
-        as_word = shared_weights[shared_keys.find(contexts[0][~split])] if n == 2 else 0
-        add(slice(-n, -1), keys[~split], np.log(backoff[~split]) + as_word)
-        ngram_keys = chained(*level.ngrams)
-        as_context = shared_weights[shared_keys.find(ngram_keys)] if n < layout.order else 0
-        add(slice(-n, None), ngram_keys, np.log1p(own / backed_off) + as_context)
+        pending[span].append((keys, np.rint(weights * WEIGHT_SCALE).astype(np.int64)))
+
+    def add_section(levels: dict[int, _Level]) -> None:
+        probability = unknown * np.exp(shared_weights[shared_keys.find(levels[1].ngrams[0])])
+        for n in discounts:
+            level = levels[n]
+            contexts, context = distinct(level.ngrams[:-1])
+            withheld, total = level.withheld(discounts[n]), np.bincount(context, level.adjusted)
+            backoff = np.bincount(context, withheld) / total
+            keys, split = chained(*contexts), layout.is_split(contexts[-1])
+            found = shared_keys.find(keys[split])
+            total[split], backoff[split] = totals[found], np.exp(shared_weights[found])
+            own, backed_off = (level.adjusted - withheld) / total[context], backoff[context] * probability[level.suffix]
+            probability = own + backed_off
+            as_word = shared_weights[shared_keys.find(contexts[0][~split])] if n == 2 else 0
+            add(slice(-n, -1), keys[~split], np.log(backoff[~split]) + as_word)
+            ngram_keys = chained(*level.ngrams)
+            as_context = shared_weights[shared_keys.find(ngram_keys)] if n < layout.order else 0
+            add(slice(-n, None), ngram_keys, np.log1p(own / backed_off) + as_context)
+
+    def indexed(span: slice) -> tuple[slice, KeyIndex, np.ndarray]:
+        keys, weights = zip(*pending.pop(span))
+        keys, weights = np.hstack(keys), np.hstack([*weights, 0])
+        return span, KeyIndex(keys), weights
+
+    for section in sections(counts):
+        add_section(_levels(section))
+    tables = [indexed(span) for span in reversed(list(pending))]
     return lambda ngrams: sum(weights[index.find(chained(*ngrams[span]))] for span, index, weights in tables)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.functions.columns import named
-from riskloom.llm.words import blocks, bounds_of, scrambled, sums_between
+from riskloom.llm.words import blocks, scrambled, sums_between
 
 # Weights are whole multiples of 1 / WEIGHT_SCALE, so their sums don't depend on the order of addition.
 WEIGHT_SCALE = 1 << 30
@@ -47,13 +47,13 @@ class KeyIndex:
     """Finds evenly spread 64-bit keys in an array, in constant time each."""
 
     def __init__(self, keys: np.ndarray):
-        order = np.argsort(keys)
         bucket_bits = len(keys).bit_length() + 1
         self._shift = 64 - bucket_bits
-        self._keys = np.append(keys[order], np.iinfo(np.uint64).max)
-        self._positions = np.append(order, -1)
-        buckets = (keys >> self._shift).view(np.int64)
-        self._first = bounds_of(np.bincount(buckets, minlength=1 << bucket_bits)).astype(np.int32)
+        self._positions = np.append(np.argsort(keys), -1)
+        self._keys = np.append(keys[self._positions[:-1]], np.iinfo(np.uint64).max)
+        self._first = np.zeros((1 << bucket_bits) + 1, np.int32)
+        np.add.at(self._first[1:], (self._keys[:-1] >> self._shift).view(np.int64), np.int32(1))
+        np.cumsum(self._first, dtype=np.int32, out=self._first)
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each wanted key, or -1."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from riskloom.functions.columns import named
 from riskloom.llm.corpus import task_count
 from riskloom.llm.lookup import MAX_REPLICATED_KEYS, key_filter
 from riskloom.llm.ngram_layout import NGRAM_PARCELS, NgramLayout
+from riskloom.llm.parcels import order_by
 from riskloom.llm.words import (
     BEGIN_MARK,
     END_MARK,
@@ -35,6 +37,8 @@ _TOKENS_PER_SHARD = 1 << 19
 _TOKENS_PER_PART = 1 << 17
 _TOKENS_PER_LANE = 1 << 22
 _MOST_PENDING = 1 << 19
+_NGRAMS_PER_SECTION = 1 << 16
+_BYTES_PER_WORD = 6
 _FEWEST_TOKENS_PER_PASS = 1 << 22
 _MOST_PASSES = 4
 
@@ -73,13 +77,7 @@ class NgramCounts:
         spark, layout = texts.sparkSession, self.layout
 
         def weighed(held: pa.Table, asked: pa.Table) -> pa.Table:
-            sums, is_parcel = [np.empty((2, 0), np.int64)], held["records"].is_valid()
-            for counts in layout.value.unpacked(held.filter(is_parcel).to_batches()):
-                weigh = make_weigher(counts, held.filter(held["records"].is_null()), layout.value)
-                for records in _gathered(layout.value.unpacked(asked.to_batches())):
-                    bounds = run_bounds(records[0])
-                    sums.append([records[0][bounds[:-1]].view(np.int64), sums_between(weigh(records[1:]), bounds)])
-            return pa.table(list(np.hstack(sums)), ["doc_id", "subtotal"])
+            return _weighed(held, asked, layout.value, make_weigher)
 
         demand = self._demand(texts)
         lanes = -(-demand // _TOKENS_PER_LANE)
@@ -112,15 +110,10 @@ def count_ngrams(texts: DataFrame, order: int, scratch: Scratch) -> NgramCounts:
     layout = texts.sparkSession.sparkContext.broadcast(_fitting_layout(texts, order, scratch))
 
     def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ngrams in _gathered(ngrams_of(block["text"], order)[0] for block in blocks(batches)):
-            counts = _added_up(np.insert(ngrams, 0, 1, axis=0))
-            yield layout.value.packed(layout.value.shard_of(counts[1:]), counts)
+        return _dealt(batches, layout.value)
 
     def merged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.empty((order + 1, 0), np.uint64)
-        for arrived in _gathered(layout.value.unpacked(batches)):
-            counts = _added_up(np.hstack([counts, arrived]))
-        yield layout.value.packed(np.full(counts.shape[1], key[0].as_py()), counts)
+        yield _merged(key[0].as_py(), batches, layout.value)
 
     by_shard = texts.mapInArrow(dealt, NGRAM_PARCELS).repartition(layout.value.shards, "address").groupBy("address")
     parcels = scratch.store(by_shard.applyInArrow(merged, NGRAM_PARCELS))
@@ -142,12 +135,48 @@ def ngrams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams, and the position of each given one among them."""
-    positions, keys = pd.factorize(chained(*ngrams))
-    examples = np.empty(len(keys), np.int64)
-    examples[positions] = np.arange(len(positions))
+    examples, positions = _examples(chained(*ngrams))
     return ngrams.take(examples, axis=1), positions
 
 
+def sections(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The counts in small portions, to be worked on in turn. Like shards, they go by the last word but one."""
+    numbers = scrambled(counts[-2]) % max(-(-counts.shape[1] // _NGRAMS_PER_SECTION), 1)
+    order = order_by(numbers)
+    return (counts.take(order[start:end], axis=1) for start, end in pairwise(run_bounds(numbers[order])))
+
+
+def _dealt(batches: Iterable[pa.RecordBatch], layout: NgramLayout) -> Iterator[pa.RecordBatch]:
+    """Parcels of the counts in some texts."""
+
+    def packed(uses: np.ndarray) -> pa.RecordBatch:
+        counts = _added_up(uses)
+        return layout.packed(layout.shard_of(counts[1:]), counts)
+
+    uses = (np.insert(ngrams_of(block["text"], layout.order)[0], 0, 1, axis=0) for block in _small_blocks(batches))
+    return map(packed, _gathered(uses, _MOST_PENDING))
+
+
+def _merged(shard: int, batches: Iterable[pa.RecordBatch], layout: NgramLayout) -> pa.RecordBatch:
+    """One parcel with the sums of all counts that were dealt to a shard."""
+    counts = np.empty((layout.order + 1, 0), np.uint64)
+    for arrived in _gathered(layout.unpacked(batches), _MOST_PENDING):
+        counts = np.hstack([counts, arrived]) if counts.size else arrived
+        counts = _added_up(counts)
+    return layout.packed(np.broadcast_to(shard, counts.shape[1]), counts)
+
+
+def _weighed(held: pa.Table, asked: pa.Table, layout: NgramLayout, make_weigher: Weigher) -> pa.Table:
+    """Subtotals by text of the n-grams `asked` of a lane, which has `held` its shard's parcel and further rows."""
+    sums, further = [np.empty((2, 0), np.int64)], held.filter(held["records"].is_null())
+    parcels = layout.unpacked(held.filter(held["records"].is_valid()).to_batches())
+    for weigh in map(lambda counts: make_weigher(counts, further, layout), parcels):
+        for records in _gathered(layout.unpacked(asked.to_batches()), _NGRAMS_PER_SECTION):
+            bounds = run_bounds(records[0])
+            sums.append([records[0][bounds[:-1]].view(np.int64), sums_between(weigh(records[1:]), bounds)])
+    return pa.table(list(np.hstack(sums)), ["doc_id", "subtotal"])
+
+
 def _fitting_layout(texts: DataFrame, order: int, scratch: Scratch) -> NgramLayout:
     tallies = texts.mapInArrow(_tally_words, "key long, frequency long")
     words = scratch.store(tallies.groupBy("key").agg(*named(frequency="sum(frequency)")))
@@ -163,7 +192,7 @@ def _fitting_layout(texts: DataFrame, order: int, scratch: Scratch) -> NgramLayo
 
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     marked = (np.append(ngrams_of(block["text"], 1)[0], np.full(len(block), BEGIN_MARK)) for block in blocks(batches))
-    for tokens in _gathered(marked):
+    for tokens in _gathered(marked, _MOST_PENDING):
         keys, frequency = np.unique(tokens, return_counts=True)
         yield pa.record_batch({"key": keys.view(np.int64), "frequency": frequency})
 
@@ -193,23 +222,56 @@ def _requests(
         records = np.vstack([addresses.view(np.uint64), np.repeat(doc_ids, sizes), ngrams.take(chosen, axis=1)])
         return records.compress(is_due[addresses], axis=1)
 
-    for records in _gathered(map(addressed, blocks(batches))):
-        yield layout.value.packed(records[0].view(np.int64), records[1:])
+    def packed(records: np.ndarray) -> pa.RecordBatch:
+        return layout.value.packed(records[0].view(np.int64), records[1:])
+
+    return map(packed, _gathered(map(addressed, _small_blocks(batches)), _MOST_PENDING))
+
+
+def _small_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts with about as many n-grams as a section."""
+    return blocks(batches, size=_NGRAMS_PER_SECTION * _BYTES_PER_WORD)
 
 
 def _added_up(counts: np.ndarray) -> np.ndarray:
-    ngrams, positions = distinct(counts[1:])
-    return np.vstack([np.bincount(positions, counts[0]).astype(np.uint64), ngrams])
+    """Add up the counts of equal n-grams in place, and return the columns that then hold the sums."""
+    stays = np.zeros(counts.shape[1], bool)
+    keys = chained(*counts[1:])
+    numbers = (keys % max(-(-len(keys) // _NGRAMS_PER_SECTION), 1)).astype(np.uint32)
+    order = order_by(numbers)
+    for start, end in pairwise(run_bounds(numbers[order])):
+        section = order[start:end]
+        examples, positions = _examples(keys[section])
+        counts[0, section[examples]], stays[section[examples]] = np.bincount(positions, counts[0, section]), True
+    size = np.count_nonzero(stays)
+    for row in counts:
+        row[:size] = row[stays]
+    return counts[:, :size]
+
+
+def _examples(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each different key, and the position of each given key among those."""
+    positions, different = pd.factorize(keys)
+    examples = np.empty(len(different), np.int64)
+    examples[positions] = np.arange(len(positions))
+    return examples, positions
+
+
+def _gathered(arrays: Iterable[np.ndarray], most: int) -> Iterator[np.ndarray]:
+    """The columns of all arrays, at most `most` at a time. A portion is freed as soon as its user lets go of it."""
+    pending, room = [], most
 
+    def emptied() -> np.ndarray:
+        whole = np.hstack(pending)
+        pending.clear()
+        return whole
 
-def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """The columns of all arrays, about `_MOST_PENDING` at a time."""
-    pending, size = [], 0
     for array in arrays:
+        while array.shape[-1] >= room:
+            pending.append(array[..., :room])
+            array, room = array[..., room:], most
+            yield emptied()
         pending.append(array)
-        size += array.shape[-1]
-        if size >= _MOST_PENDING:
-            whole, pending, size = np.hstack(pending), [], 0
-            yield whole
-    if size:
-        yield np.hstack(pending)
+        room -= array.shape[-1]
+    if room < most:
+        yield emptied()

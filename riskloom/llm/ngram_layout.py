@@ -3,7 +3,7 @@
 N-grams are the columns of an array of word hashes. Records are such an array below a row of counts or document ids.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -51,27 +51,28 @@ class NgramLayout:
 
         Records are left out if their last word but one is unknown, since no shard has anything on them.
         """
-        coded = np.stack([records[0], *map(self._coded, records[1:])])
+        coded = [records[0], *map(self._coded, records[1:])]
         sent = np.flatnonzero(coded[-2])
         sent = sent[order_by(addresses[sent])]
-        addresses, coded = addresses[sent], coded.take(sent, axis=1)
-        # Bytes of equal significance lie together, so that the high bytes of small numbers compress to nothing.
-        planes, bounds = coded.view(np.uint8).reshape(*coded.shape, 8).transpose(2, 0, 1), run_bounds(addresses)
-        parcels = [pa.compress(planes[..., start:end].copy(), "zstd", asbytes=True) for start, end in pairwise(bounds)]
+        addresses = addresses[sent]
+        bounds = run_bounds(addresses)
+        parcels = [_compressed(coded, sent[start:end]) for start, end in pairwise(bounds)]
         return pa.record_batch(
             {"address": addresses[bounds[:-1]], "size": np.diff(bounds), "records": pa.array(parcels, pa.binary())}
         )
 
     def unpacked(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         """The records of each parcel."""
-        width, words = self.order + 1, self._words_by_code
         for batch in batches:
-            for size, parcel in zip(batch["size"].to_pylist(), batch["records"]):
-                planes = np.frombuffer(pa.decompress(parcel.as_buffer(), 8 * width * size, "zstd"), np.uint8)
-                records = np.stack(planes.reshape(8, -1), axis=1).view(np.uint64).reshape(width, size)
-                codes = records[1:]
-                records[1:] = np.where(codes < len(words), words.take(codes.view(np.int64), mode="clip"), codes)
-                yield records
+            yield from map(self._records, batch["size"].to_pylist(), batch["records"])
+
+    def _records(self, size: int, parcel: pa.Scalar) -> np.ndarray:
+        records, words = np.empty((self.order + 1, size), np.uint64), self._words_by_code
+        planes = np.frombuffer(pa.decompress(parcel.as_buffer(), records.nbytes, "zstd", asbytes=True), np.uint8)
+        np.stack(planes.reshape(8, -1), axis=1, out=records.view(np.uint8).reshape(-1, 8))
+        for codes in records[1:]:
+            codes[:] = np.where(codes < len(words), words.take(codes.view(np.int64), mode="clip"), codes)
+        return records
 
     def _coded(self, words: np.ndarray) -> np.ndarray:
         """A frequent word's rank from 1 up, a rare word's hash, and zero for a word that is surely unknown."""
@@ -92,3 +93,11 @@ class NgramLayout:
     @cached_property
     def _words_by_code(self) -> np.ndarray:
         return np.append(_UNKNOWN_MARK, self.frequent)
+
+
+def _compressed(rows: Sequence[np.ndarray], chosen: np.ndarray) -> bytes:
+    # Bytes of equal significance lie together, so that the high bytes of small numbers compress to nothing.
+    planes = np.empty((8, len(rows), len(chosen)), np.uint8)
+    for number, row in enumerate(rows):
+        planes[:, number] = row[chosen].view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes, "zstd", asbytes=True)

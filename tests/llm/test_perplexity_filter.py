@@ -1,14 +1,19 @@
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import ngram_counts
 from riskloom.llm.corpus import texts_of
-from riskloom.llm.kneser_ney import estimate_discounts, train_kneser_ney
+from riskloom.llm.kneser_ney import _shares, _spectra, _weigher, estimate_discounts, train_kneser_ney
+from riskloom.llm.ngram_layout import NgramLayout
 from riskloom.llm.perplexity_filter import classify_by_perplexity
 from riskloom.llm.queries import perplexity_verdicts
+from riskloom.llm.words import scrambled
 from riskloom.sources.scratch import Scratch
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, prose, roughened, table, words_of
 
@@ -82,6 +87,39 @@ def test_split_words_copied_shards_and_several_passes_change_no_probability(spar
     assert {number: row.log_probability for number, row in found.items()} == pytest.approx(expected, abs=1e-6)
 
 
+def test_working_in_small_sections_changes_no_probability(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "_TOKENS_PER_PART", 40)
+    monkeypatch.setattr(ngram_counts, "_NGRAMS_PER_SECTION", 7)
+    monkeypatch.setattr(ngram_counts, "_MOST_PENDING", 30)
+    training = [zipf_text(seed) for seed in range(60)] + ["", "one"]
+    texts = training[:5] + [zipf_text(seed) for seed in range(60, 75)] + ["w1 w1 " * 40, "", "one", "new"]
+    textbook = TextbookModel(training, 4)
+    with Scratch(spark) as scratch:
+        model = train_kneser_ney(texts_of(corpus(spark, training)), 4, scratch)
+        found = by_id(model.log_probabilities(texts_of(corpus(spark, texts))))
+    expected = {number: textbook.log_probability(text) for number, text in enumerate(texts)}
+    assert {number: row.log_probability for number, row in found.items()} == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_full_shard_is_worked_on_in_a_few_times_its_own_size():
+    words, discounts = scrambled(np.arange(1, 100_000, dtype=np.uint64)), dict.fromkeys((2, 3), (0.5, 1.0, 1.5))
+    layout = NgramLayout(3, 1, words, parts=np.empty(0, np.uint64), rare=np.zeros(2, np.uint64))
+    counts = np.insert(np.random.default_rng(0).choice(words, (3, 500_000)), 0, 1, axis=0)
+    shared = pa.table({"key": words.view(np.int64), "total": np.ones(len(words), int), "weight": np.ones(len(words))})
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1] / counts.nbytes
+        finally:
+            tracemalloc.stop()
+
+    assert peak(lambda: _weigher(counts, shared, layout, discounts, 1e-6)) < 5
+    assert peak(lambda: list(_spectra(counts, layout))) < 2
+    assert peak(lambda: list(_shares(counts, layout, discounts))) < 4
+
+
 def test_each_language_has_its_own_threshold(spark):
     plain, rich = [prose(seed, 60, 5) for seed in range(90)], [prose(seed, 60, 400) for seed in range(90, 180)]
     texts = plain + rich + [prose(200, 60, 100)] * 3 + [prose(201, 30_000), None, ""]
