@@ -9,6 +9,7 @@ are vectorized on any processor, and the normalization and the gradients are exa
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -105,9 +106,12 @@ class Windows:
         Positions are counted without the first `lead` columns, which must be context in all these windows.
         """
         frames, columns = self._frames[self._starts[chosen]], self._columns[lead:]
-        fresh = (columns >= self.scored_from[chosen, None]) & (columns < self._scored_until[chosen, None])
+        fresh = np.ones((len(frames), len(columns)), bool)
+        first, end = self.scored_from[chosen], self._scored_until[chosen]
+        partly = np.flatnonzero((first > lead) | (end <= columns[-1]))
+        fresh[partly] = (columns >= first[partly, None]) & (columns < end[partly, None])
         scored = np.flatnonzero(fresh)
-        return frames[:, :-1].astype(np.intp), scored, frames[:, lead + 1 :].take(scored)
+        return frames[:, :-1].astype(np.intp), scored, _picked(frames[:, lead + 1 :].ravel(), scored)
 
 
 class _Attention:
@@ -115,9 +119,9 @@ class _Attention:
 
     def __init__(self, projected: list[np.ndarray], causal_gate: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
         queries, keys, values = projected
-        self._queries = queries.take(inputs[:, -len(causal_gate) :], axis=0)
-        self.keys, self._values = keys.take(inputs, axis=0), values.take(inputs, axis=0)
-        self._bases = self._queries @ self.keys.mT.copy()
+        self._queries = _picked(queries, inputs[:, -causal_gate.shape[1] :])
+        self.keys, self._values = _picked(keys, inputs), _picked(values, inputs)
+        self._bases = self._queries @ self.keys.mT
         self._bases += 1
         self._weights = weights = _odds(self._bases)
         weights *= causal_gate
@@ -126,7 +130,7 @@ class _Attention:
 
     def backward(self, by_hidden: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """The gradients by each token's query, key and value, and that by the logarithm of the gate."""
-        by_score = by_hidden @ self._values.mT.copy()
+        by_score = by_hidden @ self._values.mT
         by_score -= _spread_sums(by_score * self._weights)
         by_score *= self._weights
         by_gate = by_score.sum(axis=0)
@@ -147,18 +151,21 @@ class _Paths:
         runs = run_bounds(sorted_places).astype(np.int32)
         leaves = sorted_places[runs[:-1]]
         targets_before = np.repeat(runs, np.diff(leaves.astype(int), prepend=-1, append=cuts[-1, -1]))
-        self.nodes = np.flatnonzero(targets_before.take(cuts[:, -1]) > targets_before.take(cuts[:, 0]))
-        branches = targets_before.take(cuts[self.nodes])
+        self.nodes = np.flatnonzero(_picked(targets_before, cuts[:, -1]) > _picked(targets_before, cuts[:, 0]))
+        branches = _picked(targets_before, _picked(cuts, self.nodes))
         bounds, size = bounds_of(branches[:, -1] - branches[:, 0]), _VALUES_PER_SLICE // ARITY
         taken = np.repeat(np.tile(np.arange(ARITY, dtype=np.uint8), len(branches)), np.diff(branches).ravel())
         cells, firsts = np.arange(0, size * ARITY, ARITY), np.arange(0, bounds[-1], size)
-        self.slices = [([], cells[: len(some)] + some) for some in np.split(taken, firsts[1:])]
-        edges = np.union1d(bounds, firsts)
+        edges = np.sort(np.concatenate([bounds, firsts]))
+        edges = edges[run_bounds(edges)[:-1]]
         nodes = np.searchsorted(bounds, edges[:-1], "right") - 1
-        rows = branches[nodes, 0] + edges[:-1] - bounds[nodes]
-        pieces = np.column_stack([nodes, rows, np.diff(edges), *divmod(edges[:-1], size)])
-        for node, row, count, number, step in pieces.tolist():
-            self.slices[number][0].append((node, slice(row, row + count), slice(step, step + count)))
+        rows, steps, counts = branches[nodes, 0] + edges[:-1] - bounds[nodes], edges[:-1] % size, np.diff(edges)
+        spans = (map(slice, starts.tolist(), (starts + counts).tolist()) for starts in (rows, steps))
+        pieces, ends = list(zip(nodes.tolist(), *spans)), np.searchsorted(edges, [*firsts, bounds[-1]]).tolist()
+        self.slices = [
+            (pieces[first:end], cells[: edges[end] - edges[first]] + taken[edges[first] : edges[end]])
+            for first, end in pairwise(ends)
+        ]
 
 
 class ForwardPass:
@@ -187,18 +194,19 @@ class ForwardPass:
         hidden = np.empty((len(inputs), window - lead, values.shape[1]), values.dtype)
         self._slices, step = [], max(_VALUES_PER_SLICE // window**2, 1)
         zeros = np.zeros_like(hidden[:step])
+        gates, projected = np.tile(causal_gate, (len(zeros), 1, 1)), [queries, embedded, values]
         for first in range(0, len(inputs), step):
             some = slice(first, first + step)
-            summed = own_shares.take(self._inputs[some, lead:], axis=0)
-            self._keep(some, _Attention([queries, embedded, values], causal_gate, self._inputs[some], summed))
+            summed = _picked(own_shares, self._inputs[some, lead:])
+            self._keep(some, _Attention(projected, gates[: len(summed)], self._inputs[some], summed))
             # A constant unit, whose output weights are the biases.
             summed[:, :, -1] = 1
             np.maximum(summed, zeros[: len(summed)], out=hidden[some])
-        places = places.take(targets)
+        places = _picked(places, targets)
         self._order = np.argsort(places, kind="stable")
-        self._rows = scored.take(self._order)
-        self._hidden = hidden.reshape(-1, hidden.shape[2]).take(self._rows, axis=0)
-        self._paths = _Paths(places.take(self._order), cuts)
+        self._rows = _picked(scored, self._order)
+        self._hidden = _picked(_as_rows(hidden), self._rows)
+        self._paths = _Paths(_picked(places, self._order), cuts)
         self._outputs = parameters["output"].take(self._paths.nodes, axis=0)
 
     @property
@@ -206,7 +214,7 @@ class ForwardPass:
         """The natural log probability of each target."""
         paths, found = np.ones(len(self._order)), np.empty(len(self._order))
         for pieces, taken, _, odds in self._softmaxes():
-            shares = (odds.take(taken) / (odds @ np.ones(ARITY, odds.dtype))).astype(float)
+            shares = (_picked(odds.ravel(), taken) / (odds @ np.ones(ARITY, odds.dtype))).astype(float)
             for _, rows, steps in pieces:
                 paths[rows] *= shares[steps]
         found[self._order] = np.log(paths)
@@ -221,7 +229,7 @@ class ForwardPass:
         backwards[:, :, -1] = 0
         for pieces, taken, bases, by_logit in self._softmaxes():
             totals = _spread_sums(by_logit)
-            np.subtract.at(by_logit.ravel(), taken, totals.take(taken))
+            np.subtract.at(by_logit.ravel(), taken, _picked(totals.ravel(), taken))
             totals *= bases
             by_logit /= totals
             # Only the first node of a slice can have had steps in an earlier one.
@@ -258,7 +266,7 @@ class ForwardPass:
         by_embedding = np.zeros((len(self._ids), len(by_query)), by_hidden.dtype)
         by_gate = np.zeros(self._distances.shape)
         for some, attention in self._slices:
-            of_share = by_hidden.take(sources[some], axis=0)
+            of_share = _picked(by_hidden, sources[some])
             (of_query, of_key, of_value), of_gate = attention.backward(of_share)
             embedded, of_token = _as_rows(attention.keys), _as_rows(of_key)
             for errors, backward, total in zip(map(_as_rows, (of_query, of_share, of_value)), backwards, by_projection):
@@ -283,6 +291,11 @@ class ScoringPass(ForwardPass):
         pass
 
 
+def _picked(values: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The rows with these numbers, which are known to exist. Clipping them is faster than checking them."""
+    return values.take(numbers, axis=0, mode="clip")
+
+
 def _as_rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
@@ -316,7 +329,7 @@ def _ranked(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     occurs[ids.ravel()] = True
     distinct, ranks = np.flatnonzero(occurs), np.empty(vocabulary, np.intp)
     ranks[distinct] = np.arange(len(distinct))
-    return distinct, ranks.take(ids)
+    return distinct, _picked(ranks, ids)
 
 
 def _add_rows(totals: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:

@@ -33,15 +33,16 @@ def end_id(ranks: dict[bytes, int]) -> int:
 
 def encode_texts(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     """`doc_id` and packed `ids`: the subwords of each word after a space, A to Z lower-cased, then the end id."""
-    encoding = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
     end = end_id(ranks)
+    # Without any special token, tiktoken's search for them matches at every byte. No word contains this one.
+    encoding = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={"\n": end})
     opens_word = np.zeros(end, bool)
     opens_word[[rank for piece, rank in ranks.items() if piece.startswith(b" ")]] = True
     for block in blocks(batches, size=_BLOCK_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(block["text"].cast(pa.string())))
         coded = split.flatten().dictionary_encode()
         (distinct,) = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")
-        pieces = encoding.encode_to_numpy(f" {distinct.as_py()}").astype(np.min_scalar_type(end))
+        pieces = encoding.encode_to_numpy(f" {distinct.as_py()}", disallowed_special=()).astype(np.min_scalar_type(end))
         # White space at either end of a text splits off an empty word, which has no subwords.
         lengths = np.zeros(len(coded.dictionary), np.int32)
         is_word = pc.binary_length(coded.dictionary).to_numpy() > 0

@@ -9,11 +9,17 @@ from pyspark.sql import Column, DataFrame
 from riskloom.functions.columns import named
 from riskloom.llm.corpus import identified, texts_of, workspace
 from riskloom.llm.lookup import summed_weights
-from riskloom.llm.words import END_MARK, Words, blocks, encoded
+from riskloom.llm.parcels import PARCELS, Parcels
+from riskloom.llm.words import END_MARK, Words, blocks, encoded, run_bounds, sums_between
 from riskloom.sources.scratch import checkpointed
 
 _TOKENS_PER_COUNT = 1 << 22
 
+# Counts travel as parcels, one for all keys with the same leading bits.
+_SHARD_BITS = 12
+_COUNT = np.dtype([("key", "<u8"), ("frequency", "<i8")])
+_PARCELS = Parcels(_COUNT, shards=1 << _SHARD_BITS, most_pending=1 << 16, most_direct=1 << _SHARD_BITS)
+
 
 def unigram_scores(docs: DataFrame, is_training: Column | str) -> DataFrame:
     """Score every document by the token counts of those whose `doc_id` satisfies `is_training`.
@@ -26,8 +32,9 @@ def unigram_scores(docs: DataFrame, is_training: Column | str) -> DataFrame:
     """
     with workspace(docs.sparkSession) as scratch:
         texts = texts_of(identified(docs))
-        partial = texts.where(is_training).mapInArrow(_count, "key long, frequency long")
-        counts = scratch.store(partial.groupBy("key").agg(*named(frequency="sum(frequency)")))
+        parcels = texts.where(is_training).mapInArrow(_count, PARCELS)
+        by_shard = parcels.repartition("shard").sortWithinPartitions("shard")
+        counts = scratch.store(by_shard.mapInArrow(_add_up, "key long, frequency long"))
         kinds, total = counts.selectExpr("count(*)", "coalesce(sum(frequency), 0)").first()
         gains = counts.selectExpr("*", "log10(2 * frequency + 1) AS weight")
         sums = summed_weights(texts, gains, lambda block: [_tokens(block)])
@@ -44,7 +51,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
         keys, frequency = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch({"key": keys.view(np.int64), "frequency": frequency})
+        return _PARCELS.packed(_shard_of(keys), _records(keys, frequency), sender=0)
 
     pending = []
     for block in blocks(batches):
@@ -54,3 +61,30 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = []
     if pending:
         yield counted(pending)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each key's total, from parcels in the order of their shards. Only the sums of the latest shard are held back."""
+
+    def rows(counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({name: counts[name].astype(np.int64) for name in _COUNT.names})
+
+    unfinished = np.empty(0, _COUNT)
+    for _, arrived in _PARCELS.unpacked(batches):
+        counts = np.concatenate([unfinished, arrived])
+        counts = counts.take(np.argsort(counts["key"]))
+        bounds = run_bounds(counts["key"])
+        sums = _records(counts["key"][bounds[:-1]], sums_between(counts["frequency"], bounds))
+        finished, unfinished = np.split(sums, [run_bounds(_shard_of(sums["key"]))[-2]])
+        yield rows(finished)
+    yield rows(unfinished)
+
+
+def _shard_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> (64 - _SHARD_BITS)).view(np.int64)
+
+
+def _records(keys: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    records = np.empty(len(keys), _COUNT)
+    records["key"], records["frequency"] = keys, frequency
+    return records

@@ -1,16 +1,17 @@
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskloom.llm.attention import AttentionShape, ForwardPass, Windows, huffman_tree, initial_parameters
+from riskloom.llm.attention import AttentionShape, ForwardPass, ScoringPass, Windows, huffman_tree, initial_parameters
 from riskloom.llm.lm_scoring import AttentionModel, _added_up, attention_scores, score_ids
 from riskloom.llm.queries import language_model_scores
 from riskloom.llm.statements import UNIGRAM_SCORES_SQL
 from riskloom.llm.subwords import encode_texts, end_id, read_vocabulary
-from riskloom.llm.unigram import unigram_scores
+from riskloom.llm.unigram import _add_up, _count, unigram_scores
 from tests.llm.made_up import ODD_TEXTS, by_id, corpus, roughened, run_sql, table
 
 SHAPE, VOCABULARY = AttentionShape(width=4, hidden=6, window=6, overlap=2), 300
@@ -78,6 +79,23 @@ def test_overlapping_windows_score_each_token_once_from_earlier_tokens_only(spar
         assert (found[number].n_subwords, found[number].score) == (len(text), pytest.approx(one_by_one / math.log(10)))
 
 
+def test_a_scoring_pass_of_many_slices_agrees_with_small_training_passes(model):
+    tokens = np.random.default_rng(4).integers(0, VOCABULARY, 30_000)
+    windows = Windows(tokens, np.array([1, 20_000, 9_999]), SHAPE.window, SHAPE.overlap)
+    parts = map(windows.batch, np.array_split(np.arange(len(windows)), 100))
+    expected = np.concatenate([ForwardPass(model.parameters, model.tree, *part).log_probabilities for part in parts])
+    found = ScoringPass(model.parameters, model.tree, *windows.batch(slice(None))).log_probabilities
+    assert len(found) == len(tokens) and found == pytest.approx(expected, rel=1e-10)
+
+
+def test_word_counts_cross_the_shuffle_in_few_rows_and_add_up_exactly():
+    texts = [" ".join(f"w{number}" for number in range(words)) for words in (50_000, 70_000, 90_000)]
+    sent = pa.Table.from_batches([rows for text in texts for rows in _count([pa.record_batch({"text": [text]})])])
+    assert len(sent) < 13_000
+    totals = pa.Table.from_batches(_add_up(sent.sort_by("shard").to_batches(100)))
+    assert Counter(totals["frequency"].to_pylist()) == {3: 50_001, 2: 20_000, 1: 20_000}
+
+
 def test_subwords_spell_the_lower_cased_words():
     ranks = read_vocabulary()
     pieces = {rank: piece for piece, rank in ranks.items()} | {end_id(ranks): b"<end>"}
